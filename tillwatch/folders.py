@@ -27,7 +27,7 @@ class Folder:
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""

@@ -1,18 +1,19 @@
 """Logistic regression whose training cost doesn't grow with the number of examples."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.scratch import materialize
+
 _REGULARISATION = 1e-5
 _MAX_ITERATIONS = 40
 
 
-def tally(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+def tally(examples: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Merge examples that agree in `label` and `columns` into one with a `weight`.
 
     With coarse features few are left, so the table is read once and not once per iteration.
@@ -20,17 +21,12 @@ def tally(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return examples.groupBy("label", *columns).agg(F.count("*").cast("double").alias("weight"))
 
 
-def fit_classifier(tallied: DataFrame, vectoriser: Transformer) -> PipelineModel:
+def fit_classifier(tallied: DataFrame, vectoriser: Transformer) -> LogisticRegressionModel:
     """Fit on tallied examples, from which `vectoriser` makes `features`.
 
     A faint featureless example of each class is added, so there is a model even if a class is absent.
     """
     both_classes = tallied.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.01D AS weight")
-    examples = vectoriser.transform(tallied.unionByName(both_classes, allowMissingColumns=True).fillna(0.0))
+    examples = materialize(tallied.unionByName(both_classes, allowMissingColumns=True).fillna(0.0).hint("rebalance"))
     learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    return PipelineModel([vectoriser, learner.fit(examples)])
-
-
-def positive_probability() -> Column:
-    """The score in the output of a fitted classifier."""
-    return vector_to_array(F.col("probability"))[1]
+    return learner.fit(vectoriser.transform(examples))

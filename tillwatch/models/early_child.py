@@ -1,13 +1,14 @@
 """Predicting from the first loads which pairs will end up meeting the small-payment rule."""
 
 import math
-from functools import reduce
+from collections.abc import Iterable
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.classifier import fit_classifier, positive_probability, tally
+from tillwatch.models.classifier import fit_classifier, tally
 from tillwatch.operators.pairs import comparable
 from tillwatch.operators.patterns import ChildRule
 from tillwatch.schemas import PAIR
@@ -34,6 +35,11 @@ def _features(rule: ChildRule) -> dict[str, Column]:
     return {name: F.rint(value * 10) / 10 for name, value in features.items()}
 
 
+def _probability(model: LogisticRegressionModel, features: Iterable[str]) -> Column:
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def predict_children(
     silver: DataFrame, *, early_loads: int = 3, folds: int = 2, rule: ChildRule = ChildRule()
 ) -> DataFrame:
@@ -60,16 +66,11 @@ def predict_children(
             *PAIR,
             "early_count",
             F.zeroifnull(rule.holds().cast("int")).alias("label"),
-            F.pmod(F.xxhash64(*PAIR), F.lit(folds)).alias("fold"),
+            F.pmod(F.xxhash64(*PAIR), F.lit(folds)).cast("int").alias("fold"),
             *[value.alias(name) for name, value in features.items()],
         )
     )
-    tallied = materialize(tally(pairs, ["fold", *features]))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    scored = [
-        fit_classifier(tallied.where(F.col("fold") != fold), assembler).transform(pairs.where(F.col("fold") == fold))
-        for fold in range(folds)
-    ]
-    return reduce(DataFrame.union, scored).select(
-        *PAIR, "early_count", (F.col("label") == 1).alias("became_child"), positive_probability().alias("score")
-    )
+    models = [fit_classifier(tally(pairs.where(F.col("fold") != fold), features), assembler) for fold in range(folds)]
+    score = F.get(F.array([_probability(model, features) for model in models]), "fold")
+    return pairs.select(*PAIR, "early_count", (F.col("label") == 1).alias("became_child"), score.alias("score"))

@@ -2,10 +2,11 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.classifier import fit_classifier, positive_probability, tally
+from tillwatch.models.classifier import fit_classifier, tally
 
 # As SQL, the preparation is saved with the model and needs no code from here when loaded.
 _PREPARATION = """
@@ -30,15 +31,16 @@ def fraud_label() -> Column:
     return F.when(F.col("fraud").isin("0", "1"), F.col("fraud").try_cast("int"))
 
 
-def train_fraud_model(bronze: DataFrame) -> PipelineModel:
-    """Learn from the labelled rows. The model takes bronze rows as they are."""
+def train_fraud_model(bronze: DataFrame, model_path: str) -> None:
+    """Learn from the labelled rows, and save a model that takes bronze rows as they are."""
     preparation = SQLTransformer(statement=_PREPARATION)
     labelled = bronze.withColumn("label", fraud_label()).where("label IS NOT NULL")
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
     classifier = fit_classifier(tally(preparation.transform(labelled), _FEATURES), hasher)
-    return PipelineModel([preparation, *classifier.stages])
+    PipelineModel([preparation, hasher, classifier]).save(model_path)
 
 
-def score_fraud(model: PipelineModel, bronze: DataFrame) -> DataFrame:
-    """The rows of `bronze` with a `score` from 0 to 1, higher for likelier fraud."""
-    return model.transform(bronze).select(*bronze.columns, positive_probability().alias("score"))
+def score_fraud(bronze: DataFrame, model_path: str) -> DataFrame:
+    """The rows of a bronze table or stream with a `score` from 0 to 1, higher for likelier fraud."""
+    scored = PipelineModel.load(model_path).transform(bronze)
+    return scored.select(*bronze.columns, vector_to_array(F.col("probability"))[1].alias("score"))

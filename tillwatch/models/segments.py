@@ -1,11 +1,13 @@
 """Grouping customers by how often, how widely and how much they pay."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.scratch import materialize_measuring
+from tillwatch.scratch import materialize
 
 _MEASURES = ("txn_count", "merchant_count", "avg_value")
 
@@ -22,18 +24,25 @@ def customer_profiles(silver: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(silver: DataFrame, *, segments: int = 4, restarts: int = 2) -> DataFrame:
-    """Each customer's profile and `segment`, by k-means on the standardised logarithms of the measures.
+def _standardised_point(profiles: DataFrame) -> Column:
+    """Each measure's logarithm, scaled over all customers to mean 0 and variance 1; 0 if it is constant."""
+    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
+    moments = profiles.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms]).first()
+    scaled = [F.try_divide(value - mean, F.lit(spread)) for value, (mean, spread) in zip(logarithms, moments)]
+    return F.array([F.coalesce(value, F.lit(0.0)) for value in scaled])
+
+
+def _nearest_centre(point: Column, centres: Sequence[np.ndarray]) -> Column:
+    distances = F.array([sum((point[i] - x) ** 2 for i, x in enumerate(centre.tolist())) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
 
-    k-means can settle on a poor split, so the best of `restarts` starts is kept.
-    """
-    profiles, measured = materialize_measuring(customer_profiles(silver), customers=F.count("*"))
-    if measured["customers"] < 2:
+def segment_customers(silver: DataFrame, *, segments: int = 4, seed: int = 1) -> DataFrame:
+    """Each customer's profile and `segment`, by k-means on the standardised logarithms of the measures."""
+    profiles = materialize(customer_profiles(silver))
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
 
-    logarithms = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
-    vectors = VectorAssembler(inputCols=list(logarithms), outputCol="point").transform(profiles.withColumns(logarithms))
-    points = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    models = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points) for seed in range(restarts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*profiles.columns, "segment")
+    points = profiles.withColumn("features", _standardised_point(profiles))
+    centres = KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()
+    return points.select(*profiles.columns, _nearest_centre(F.col("features"), centres).alias("segment"))

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_sorted
 from tillwatch.operators.pairs import comparable
 from tillwatch.operators.patterns import ChildRule, Rules
-from tillwatch.schemas import DETECTION_COLUMNS, FINDING, PAIR
+from tillwatch.schemas import DETECTION_COLUMNS, FINDING, MATCH_COLUMNS, PAIR
 from tillwatch.scratch import materialize
 
 
 def without_findings(matches: DataFrame, known: DataFrame) -> DataFrame:
-    """The matches whose finding isn't in `known`."""
-    return null_safe_join(matches, known.select(*FINDING).distinct(), FINDING, "left_anti")
+    """The matches whose finding isn't in `known`. One aggregate does it, however often a finding repeats."""
+    is_known = F.col("actiontype").isNull()
+    return (
+        matches.unionByName(known.select(*FINDING), allowMissingColumns=True)
+        .groupBy(*FINDING)
+        .agg(F.max("actiontype").alias("actiontype"), F.bool_or(is_known).alias("is_known"))
+        .where("NOT is_known")
+        .select(*MATCH_COLUMNS)
+    )
 
 
 def earliest_detections(detections: DataFrame) -> DataFrame:

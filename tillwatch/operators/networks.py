@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.schemas import PAIR
-from tillwatch.scratch import materialize, materialize_measuring
+from tillwatch.scratch import materialize
 
 MERCHANT, CUSTOMER = "merchant", "customer"
 
@@ -34,7 +34,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = materialize(edges.distinct())
-        neighbourhoods = (
+        neighbourhoods = materialize(
             edges.selectExpr("stack(2, node, lower, lower, node) AS (centre, neighbour)")
             .groupBy("centre")
             .agg(
@@ -42,8 +42,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
                 F.expr("count(*) > 1 AND min(neighbour) < centre AS is_unsettled"),
             )
         )
-        neighbourhoods, measured = materialize_measuring(neighbourhoods, unsettled=F.count_if("is_unsettled"))
-        if not measured["unsettled"]:
+        if neighbourhoods.where("is_unsettled").isEmpty():
             return edges
         large_stars = (
             edges.join(neighbourhoods, F.col("lower") == F.col("centre"))
@@ -90,8 +89,8 @@ def importance(
     """
     edges = _from_both_ends(materialize(links), "weight")
     profile = [F.sum("weight").alias("total_weight"), F.ceil(F.count("*") / shard_links).alias("shards")]
-    nodes, measured = materialize_measuring(edges.groupBy(_NODE).agg(*profile), nodes=F.count("*"))
-    even_share = 1 / max(measured["nodes"], 1)
+    nodes = materialize(edges.groupBy(_NODE).agg(*profile))
+    even_share = 1 / max(nodes.count(), 1)
 
     hubs = materialize(nodes.where("shards > 1").select(*_NODE, "shards"))
     shard = F.pmod(F.xxhash64("other_id"), F.coalesce("shards", F.lit(1)))

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import with_running
-from tillwatch.scratch import materialize, materialize_measuring
+from tillwatch.scratch import materialize
 
 # A merchant with up to this many pairs is ranked by one task. Larger ones are spread over the cluster.
 WINDOW_PAIRS = 100_000
 
+# Up to this many merchants are picked by a filter on the scan instead of a join.
+_LISTED_MERCHANTS = 50
+
 # Values within about 0.1% of each other share a band.
 _BANDS_PER_LOG_UNIT = 1_024
 
@@ -32,13 +35,19 @@ def rank_pairs(pairs: DataFrame, *, min_txns: int = 0, window_pairs: int = WINDO
     strictly higher count. `pairs` is read more than once, so pass a stored table.
     """
     pairs = pairs.select("merchant", "customer", "txn_count", "avg_value").where("merchant IS NOT NULL")
-    sizes = pairs.groupBy("merchant").agg(F.sum("txn_count").alias("total_txns"), F.count("*").alias("pair_count"))
-    sizes, measured = materialize_measuring(sizes.where(F.col("total_txns") > min_txns), largest=F.max("pair_count"))
-    if measured["largest"] is None:
-        return _rank_by_window(pairs.limit(0))
-
-    wanted = pairs.join(sizes, "merchant", "left_semi") if min_txns > 0 else pairs
-    if measured["largest"] <= window_pairs:
+    sizes = (
+        pairs.groupBy("merchant")
+        .agg(F.sum("txn_count").alias("total_txns"), F.count("*").alias("pair_count"))
+        .where(F.col("total_txns") > min_txns)
+    )
+    largest = sizes.orderBy(F.desc("pair_count")).take(_LISTED_MERCHANTS + 1)
+    if min_txns <= 0:
+        wanted = pairs
+    elif len(largest) <= _LISTED_MERCHANTS:
+        wanted = pairs.where(F.col("merchant").isin([size.merchant for size in largest]))
+    else:
+        wanted = pairs.join(materialize(sizes), "merchant", "left_semi")
+    if not largest or largest[0].pair_count <= window_pairs:
         return _rank_by_window(wanted)
 
     crowded = materialize(sizes.where(F.col("pair_count") > window_pairs))

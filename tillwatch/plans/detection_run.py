@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.times import run_stamps
 from tillwatch.operators.patterns import Rules, detect
 from tillwatch.schemas import require_columns
-from tillwatch.scratch import materialize_measuring, scratch_scope
+from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.sinks.gold import GoldFolder
 
 logger = logging.getLogger(__name__)
@@ -27,8 +26,8 @@ class DetectionRun:
 def run_detection(silver: DataFrame, rules: Rules = Rules(), run_at: datetime | None = None) -> DetectionRun:
     """Find the three patterns in `silver` and stamp them with `run_at`, by default now."""
     stamps = run_stamps(run_at)
-    counts = {pattern_id: F.count_if(F.col("patternid") == pattern_id) for pattern_id in rules.pattern_ids}
-    detections, match_counts = materialize_measuring(detect(silver, rules).withColumns(stamps), **counts)
+    detections = materialize(detect(silver, rules).withColumns(stamps))
+    match_counts = dict.fromkeys(rules.pattern_ids, 0) | dict(detections.groupBy("patternid").count().collect())
     logger.info("matches per pattern: %s", match_counts)
     return DetectionRun(detections, match_counts)
 

@@ -35,8 +35,7 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def regular_customer_networks(spark: SparkSession, data_dir: str, min_txns: int = ChildRule.min_txns) -> DataFrame:
     """Merchants and their habitual customers, grouped into networks whose findings belong together."""
     links = networks.payment_links(read_silver(spark, data_dir))
-    members = networks.connected_networks(links.where(F.col("weight") >= min_txns))
-    return members.select("node_kind", "node_id", "network_id", "merchant_count", "customer_count")
+    return networks.connected_networks(links.where(F.col("weight") >= min_txns))
 
 
 def customer_merchant_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +47,9 @@ def fraud_scoring(spark: SparkSession, data_dir: str, model_path: str | None = N
     """Learn from the earlier loads' fraud labels, save the model, and score every row of the newest load."""
     bronze = read_bronze(spark, data_dir)
     newest = F.lit(bronze.agg(F.max("load_no")).first()[0])
-    model = train_fraud_model(bronze.where(F.col("load_no") < newest))
-    model.save(model_path or scratch_path(spark, "fraud-model"))
-    scored = score_fraud(model, bronze.where(F.col("load_no") == newest))
+    model_path = model_path or scratch_path(spark, "fraud-model")
+    train_fraud_model(bronze.where(F.col("load_no") < newest), model_path)
+    scored = score_fraud(bronze.where(F.col("load_no") == newest), model_path)
     return scored.select("seq_no", fraud_label().alias("fraud_label"), "score")
 
 

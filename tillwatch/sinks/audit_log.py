@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
+from tillwatch.schemas import no_rows
 from tillwatch.session import workload_defaults
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ AUDIT_TYPES = {
     "error_message": "string",
     "inserted_at": "timestamp",
 }
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in AUDIT_TYPES.items())
 _DEFAULTS = {"chunk_id": "", "file_path": "", "row_count": 0, "error_message": ""}
 
 
@@ -76,21 +78,30 @@ class AuditLog:
         return self._publish(key, write)
 
     @contextmanager
-    def step(self, job_name: str, *, key: str | None = None, row_count: int = 0) -> Iterator[None]:
+    def step(
+        self, job_name: str, *, key: str | None = None, count_rows: Callable[[], int] | None = None
+    ) -> Iterator[None]:
         """Log STARTED, then SUCCESS once the block has ended, or FAILURE before its error goes on."""
-        self.log(job_name, STARTED, key=key and f"{key}-started", row_count=row_count)
         try:
+            self.log(job_name, STARTED, key=key and f"{key}-started", row_count=count_rows and count_rows())
             yield
         except Exception as error:
             self.log(job_name, FAILURE, error_message=describe(error))
             raise
         self.log(job_name, SUCCESS, key=key and f"{key}-ended")
 
+    def successes(self, job_name: str) -> DataFrame:
+        """A job's SUCCESS events up to now; none if the table can't be reached."""
+        try:
+            return self.read().where((F.col("job_name") == job_name) & (F.col("status") == SUCCESS))
+        except Exception:
+            logger.exception("the audit table %s could not be read", self.folder)
+            return no_rows(self.spark, _SCHEMA)
+
     def read(self) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in AUDIT_TYPES.items())
         paths = [self.folder.path] if self.folder.exists() else []
         with workload_defaults(self.spark):
-            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+            return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
 
     def _publish(self, key: str | None, write: Callable[[Folder], None]) -> bool:
         name = f"entry={key or uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.folders import Folder
 from tillwatch.functions.csv import READ_OPTIONS, csv_line
 from tillwatch.operators.ordering import Numbered
-from tillwatch.scratch import materialize_measuring, scratch_scope
+from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog
 from tillwatch.sinks.text_files import write_text_files
@@ -22,12 +22,8 @@ CHUNK_JOB = "CHUNK_WRITE"
 _ROWS_PER_TASK = 1_000_000
 
 
-@dataclass(frozen=True)
-class ChunkReport:
-    """What an export did: a row for each chunk, and how many of them failed."""
-
-    chunks: DataFrame
-    failed: int
+def count_failed(report: DataFrame) -> int:
+    return report.where(F.col("status") == FAILURE).count()
 
 
 @dataclass(frozen=True)
@@ -49,37 +45,34 @@ class ChunkExporter:
     def chunk_count(self) -> int:
         return math.ceil(self.source.total / self.chunk_rows)
 
-    def export(self, chunks: range | None = None) -> ChunkReport:
-        """Write and audit the given chunks, by default all, in one Spark job.
+    def export(self, chunks: range | None = None) -> DataFrame:
+        """Write and audit the given chunks, by default all, in one Spark job. Returns a row for each.
 
         A chunk that can't be written is reported as FAILURE and doesn't stop the others.
         """
-        error = F.col("error_message")
-        outcome = write_text_files(self.files(range(self.chunk_count) if chunks is None else chunks), self.landing)
-        report, measured = materialize_measuring(
-            outcome.drop("file_name").withColumns(
-                {
-                    "status": F.when(error == "", SUCCESS).otherwise(FAILURE),
-                    "file_path": F.concat(F.lit(f"{self.landing}/chunk_"), "chunk_id"),
-                }
-            ),
-            failed=F.count_if(error != ""),
-        )
-        confirmed = self.audit.read().where((F.col("job_name") == CHUNK_JOB) & (F.col("status") == SUCCESS))
-        unconfirmed = report.join(confirmed, ["file_path", "status"], "left_anti")
-        self.audit.append(unconfirmed.withColumn("job_name", F.lit(CHUNK_JOB)))
-        return ChunkReport(report, measured["failed"])
+        return self._export(range(self.chunk_count) if chunks is None else chunks, self.audit.successes(CHUNK_JOB))
 
     def export_paced(self, chunks_per_tick: int = 1, tick_seconds: float = 1.0) -> Iterator[int]:
         """Release the chunks a few at a time, as a live feed would, yielding each tick's failures."""
+        confirmed = self.audit.successes(CHUNK_JOB)
         next_tick = time.monotonic()
         for first in range(0, self.chunk_count, chunks_per_tick):
             time.sleep(max(0.0, next_tick - time.monotonic()))
             next_tick = time.monotonic() + tick_seconds
             with scratch_scope():
-                failed = self.export(range(first, first + chunks_per_tick)).failed
+                failed = count_failed(self._export(range(first, first + chunks_per_tick), confirmed))
             yield failed
 
+    def _export(self, chunks: range, confirmed: DataFrame) -> DataFrame:
+        outcome = {
+            "status": F.when(F.col("error_message") == "", SUCCESS).otherwise(FAILURE),
+            "file_path": F.concat(F.lit(f"{self.landing}/chunk_"), "chunk_id"),
+        }
+        report = materialize(write_text_files(self.files(chunks), self.landing).drop("file_name").withColumns(outcome))
+        unconfirmed = report.join(confirmed, ["file_path", "status"], "left_anti")
+        self.audit.append(unconfirmed.withColumn("job_name", F.lit(CHUNK_JOB)))
+        return report
+
     def files(self, chunks: range) -> DataFrame:
         """A row per chunk with its CSV text. A group never exceeds `chunk_rows` lines."""
         rows = self.source.between(chunks.start * self.chunk_rows, chunks.stop * self.chunk_rows)

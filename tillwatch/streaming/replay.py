@@ -12,6 +12,10 @@ from tillwatch.session import workload_defaults
 from tillwatch.sources.parquet import parquet_stream
 from tillwatch.streaming.job import catch_up
 
+# The copy is cut into enough files for every batch to keep the cores busy.
+_FILES_PER_CORE = 4
+_MIN_FILE_ROWS = 20_000
+
 
 class Replay:
     """A stored table as a file stream, delivered load by load in ascending order.
@@ -25,8 +29,9 @@ class Replay:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._waiting = self._folder / "waiting"
         by_load = table.withColumn("load", F.col("load_no") if load is None else load)
+        file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
         with workload_defaults(spark):
-            by_load.write.partitionBy("load").parquet(self._waiting.path)
+            by_load.write.partitionBy("load").option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
         loads = self._waiting.numbered("load")
         loads_per_batch = math.ceil(len(loads) / max_batches) if loads and max_batches else 1
         self.batches = [loads[first : first + loads_per_batch] for first in range(0, len(loads), loads_per_batch)]

@@ -30,7 +30,7 @@ class SilverJob(BatchJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{batch_no}").hex
-        with self.audit.step(f"WRITE_BATCH_{batch_no}", key=key, row_count=batch.count()):
+        with self.audit.step(f"WRITE_BATCH_{batch_no}", key=key, count_rows=batch.count):
             self.table.append(batch, batch_no)
 
 
