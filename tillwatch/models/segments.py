@@ -44,5 +44,6 @@ def segment_customers(silver: DataFrame, *, segments: int = 4, seed: int = 1) ->
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.withColumn("features", _standardised_point(profiles))
-    centres = KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()
+    # The block solver fails when there are fewer distinct points than segments.
+    centres = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points).clusterCenters()
     return points.select(*profiles.columns, _nearest_centre(F.col("features"), centres).alias("segment"))

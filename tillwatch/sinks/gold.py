@@ -54,7 +54,7 @@ class GoldFolder:
         """
         if self.has_run(run_no):
             return False
-        last_run = run_no - 1 if self.has_run(run_no - 1) else self.last_run()
+        last_run = self.last_run()
         if last_run is not None and last_run > run_no:
             raise ValueError(f"run {run_no} can't follow run {last_run}")
 
