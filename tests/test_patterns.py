@@ -27,21 +27,50 @@ def rank_by_brute_force(pairs, min_txns):
     return set(ranked)
 
 
-@pytest.mark.parametrize(("min_txns", "window_pairs"), [(0, 10_000), (0, 100), (1, 0), (150, 10_000), (10**6, 0)])
-def test_percentiles_are_exact_whichever_way_a_merchant_is_ranked(spark, min_txns, window_pairs):
+@pytest.fixture(scope="module")
+def pairs():
     rng = random.Random(3)
     values = [None, -5.0, -1e-9, 0.0, 1e-9, 9.99, 9.990000001, 1e300]
     sizes = {"chain": 400, "shop": 40, "": 2, None: 5} | {f"stall{number}": 1 for number in range(200)}
-    pairs = [
+    return [
         (merchant, str(n) if n else None, rng.choice([1, 1, 2, 3, 90]), rng.choice([*values, rng.uniform(-9, 90)]))
         for merchant, size in sizes.items()
         for n in range(size)
     ]
+
+
+@pytest.mark.parametrize(("min_txns", "window_pairs"), [(0, 10_000), (0, 100), (1, 0), (150, 10_000), (10**6, 0)])
+def test_percentiles_are_exact_whichever_way_a_merchant_is_ranked(spark, pairs, min_txns, window_pairs):
     ranked = rows_of(rank_pairs(table(spark, pairs, PAIRS), min_txns=min_txns, window_pairs=window_pairs))
     assert len(set(ranked)) == len(ranked)
     assert set(ranked) == rank_by_brute_force(pairs, min_txns)
 
 
+@pytest.mark.parametrize(
+    "rule",
+    [
+        UpgradeRule(150, 0.7, 0.05),
+        UpgradeRule(0, 0.0, 0.4),
+        UpgradeRule(1, 0.5, 0.6, least_frequent=True),
+        UpgradeRule(150, 0.3, 1.0),
+    ],
+)
+def test_cutoffs_pick_the_same_customers_as_ranking_them_all(spark, pairs, rule):
+    expected = {
+        (merchant, customer)
+        for merchant, customer, _, _, fewer, more, cheaper, _ in rank_by_brute_force(pairs, rule.min_txns)
+        if (more if rule.least_frequent else fewer) >= rule.min_txn_percentile and cheaper <= rule.max_value_percentile
+    }
+    chosen = rows_of(rule.matches(table(spark, pairs, PAIRS), window_pairs=0).select("merchant", "customer"))
+    assert expected and len(chosen) == len(expected) and set(chosen) == expected
+
+
+def test_percentiles_must_be_shares():
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        UpgradeRule(min_txn_percentile=90)
+
+
+@pytest.mark.parametrize("window_pairs", [100, 0])
 @pytest.mark.parametrize(
     ("rule", "customers"),
     [
@@ -51,10 +80,10 @@ def test_percentiles_are_exact_whichever_way_a_merchant_is_ranked(spark, min_txn
         (UpgradeRule(min_txns=65, max_value_percentile=0.0), ["11"]),
     ],
 )
-def test_upgrade_rule_at_its_limits(spark, rule, customers):
+def test_upgrade_rule_at_its_limits(spark, rule, customers, window_pairs):
     low_values = {11: None, 10: 1.0, 9: 1.0, 1: 1.0}
     pairs = [("M", str(count), count, low_values.get(count, 50.0)) for count in range(1, 12)]
-    matches = rule.matches(table(spark, [*pairs, ("alone", "only", 99, 1.0)], PAIRS))
+    matches = rule.matches(table(spark, [*pairs, ("alone", "only", 99, 1.0)], PAIRS), window_pairs=window_pairs)
     assert sorted(row.customer for row in matches.collect()) == customers
 
 

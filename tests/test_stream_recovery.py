@@ -49,7 +49,7 @@ CASES = [
     Case("silver_to_gold_each_version", detection.ExportAllJob, in_gold, needs="gold"),
     Case("stream_first_detections", detection.ExportNewJob, in_gold, needs="gold"),
     Case("stream_pair_stats_upsert", aggregates.PairStatsJob, lambda job: job.result()),
-    Case("stream_gender_balance", aggregates.GenderBalanceJob, lambda job: job.table.read()),
+    Case("stream_gender_balance", aggregates.GenderBalanceJob, lambda job: job.result()),
     Case("stream_child_alerts", alerts.ChildAlertJob, lambda job: job.alerts.read()),
     Case("stream_merchant_milestones", alerts.MilestoneJob, lambda job: job.signals.read()),
     Case("windowed_pair_stats", event_time.DailyPairStatsJob, lambda job: job.result(), "bronze"),

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import SILVER, rows_of, table
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
-from tillwatch.schemas import MissingColumnsError
+from tillwatch.schemas import MATCH_COLUMNS, MissingColumnsError
 from tillwatch.sinks.audit_log import AuditLog
+from tillwatch.sinks.gold import GoldFolder
+from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.streaming.aggregates import BusyMerchantsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
-from tillwatch.streaming.detection import DetectionJob
+from tillwatch.streaming.detection import DetectionJob, ExportAllJob, ExportNewJob
 from tillwatch.streaming.event_time import DailyPairStatsJob, SlidingChildJob
 from tillwatch.streaming.job_watch import StalledRunsJob
 from tillwatch.streaming.replay import Replay
@@ -38,6 +40,19 @@ def after_each_load(job, loads, schema: str, look) -> list:
     return seen
 
 
+@pytest.fixture
+def large_totals(monkeypatch):
+    """Treat totals of any size as too large to rewrite with every batch."""
+    monkeypatch.setattr(TotalsTable, "small_bytes", 0)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_totals(request):
+    if request.param == "large":
+        request.getfixturevalue("large_totals")
+
+
+@pytest.mark.usefixtures("any_totals")
 def test_incremental_detection_equals_a_full_run_after_every_batch(spark, tmp_path):
     rng = random.Random(5)
     rules = Rules(UpgradeRule(60, 0.5, 0.4), ChildRule(4, 10.0), DeiRule(6))
@@ -50,19 +65,52 @@ def test_incremental_detection_equals_a_full_run_after_every_batch(spark, tmp_pa
     assert set(seen[1]) - set(seen[2])
 
 
+@pytest.mark.usefixtures("large_totals")
+@pytest.mark.parametrize(
+    ("job_class", "merchants"),
+    [
+        (DetectionJob, [None, "idle", "new"]),
+        (ExportAllJob, [None, None, "dear", "idle", "idle", "new"]),
+        (ExportNewJob, [None, "dear", "idle", "new"]),
+    ],
+)
+def test_findings_of_merchants_without_new_rows_are_carried_over(spark, tmp_path, job_class, merchants):
+    loads = [[(merchant, "C", "F", 1.0) for merchant in (None, "dear", "idle")]]
+    loads.append([("dear", "C", "F", 99.0), ("new", "C", "F", 1.0), (None, "C", "F", 2.0)])
+    gold = [] if job_class is DetectionJob else [GoldFolder(spark, str(tmp_path / "gold"), file_rows=2)]
+    job = job_class(spark, str(tmp_path / "job"), *gold, Rules(child=ChildRule(min_txns=1)))
+    stored = gold[0].contents if gold else job.current.read
+    seen = after_each_load(job, loads, SILVER, lambda: stored().select(*MATCH_COLUMNS))
+    assert rows_of(job.totals.keys_of(1).select("merchant")) == [(None,), ("dear",), ("new",)]
+    assert seen[-1] == [("PatId2", "CHILD", "C", merchant) for merchant in merchants]
+
+
+@pytest.mark.usefixtures("large_totals")
+def test_changed_rules_apply_to_merchants_without_new_rows_too(spark, tmp_path):
+    replay = replay_of(spark, [[("idle", "C", "F", 1.0)], [("new", "C", "F", 1.0)]], SILVER)
+    for min_txns in (2, 1):
+        replay.deliver_next()
+        job = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns)))
+        job.run(replay.stream)
+    assert rows_of(job.current.read().select("merchant")) == [("idle",), ("new",)]
+
+
 def test_detection_refuses_a_stream_without_the_required_columns(spark, tmp_path):
     replay = replay_of(spark, [[("M", "C")]], "merchant string, customer string")
     with pytest.raises(MissingColumnsError, match="amount, gender"):
         DetectionJob(spark, str(tmp_path)).run(replay.stream)
 
 
+@pytest.mark.usefixtures("any_totals")
 def test_a_child_alert_comes_once_in_the_batch_that_causes_it(spark, tmp_path):
     job = ChildAlertJob(spark, str(tmp_path), ChildRule(3, 10.0))
-    loads = [[(None, "C", None, amount) for amount in load] for load in ([None, 28.0], [2.0, 0.0, 0.0, 99.0], [-99.0], [0.0])]
+    amounts = [None, 28.0], [2.0, 0.0, 0.0, 99.0], [-99.0], [0.0]
+    loads = [[(None, "C", None, amount) for amount in load] for load in amounts]
     alert = (None, "C", 4, 5, 7.5)
     assert after_each_load(job, loads, SILVER, job.alerts.read) == [[], [alert], [alert], [alert]]
 
 
+@pytest.mark.usefixtures("any_totals")
 def test_a_milestone_must_be_exceeded_not_just_reached(spark, tmp_path):
     job = MilestoneJob(spark, str(tmp_path), milestones=[2, 3, 5])
     seen = after_each_load(job, [[("M",)] * 2, [(None,)] * 3 + [("M",)] * 3], "merchant string", job.signals.read)
@@ -95,7 +143,8 @@ def test_a_timely_end_that_arrives_late_clears_its_alert(spark, tmp_path):
     ]
     job = StalledRunsJob(spark, str(tmp_path))
     schema = "job_name string, status string, inserted_at timestamp"
-    assert after_each_load(job, loads, schema, lambda: job.alerts().select("job_name")) == [[], [("a",), ("b",)], [("b",)]]
+    seen = after_each_load(job, loads, schema, lambda: job.alerts().select("job_name"))
+    assert seen == [[], [("a",), ("b",)], [("b",)]]
 
 
 def test_busy_merchants_summary_stays_small_and_within_its_error(spark, tmp_path):

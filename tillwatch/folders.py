@@ -5,6 +5,7 @@ therefore see all of it or none of it, and nothing is ever overwritten. This nee
 atomic folder renames, such as HDFS, ADLS Gen2 or a POSIX mount.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,8 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def uri(self) -> str:
@@ -53,8 +57,10 @@ class Folder:
         fs, path = self._resolve()
         if not fs.exists(path):
             return []
-        names = (entry.getPath().getName().partition("=") for entry in fs.listStatus(path))
-        return sorted(int(number) for prefix, _, number in names if prefix == label)
+        # As one text, since a stream leaves far too many entries to fetch each from the JVM by itself.
+        entries = self._hadoop("fs.FileUtil").stat2Paths(fs.listStatus(path))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+        return sorted(map(int, re.findall(rf"/{label}=(-?[0-9]+)(?:,|}}$)", listing)))
 
     def move_to(self, target: "Folder") -> None:
         fs, path = self._resolve()

@@ -15,7 +15,12 @@ FEW_ROWS = 200
 
 @dataclass(frozen=True)
 class Numbered:
-    """Rows with a `row_no` that runs from 0 to `total` - 1 and is the same on every read."""
+    """Rows with a `row_no` that runs from 0 to `total` - 1 and is the same on every read.
+
+    `stored` has an `_id` that is consecutive within each block of rows. `blocks` has a row per block:
+    its key, the `_shift` from its ids to row numbers, and the row number at which it has its `_end`.
+    Without `blocks`, the ids are the row numbers.
+    """
 
     stored: DataFrame
     total: int
@@ -23,42 +28,58 @@ class Numbered:
 
     @property
     def rows(self) -> DataFrame:
-        return self._numbered(self.stored)
+        return self._numbered(self.stored, self.blocks)
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The rows from `start` to just before `stop`. The scan skips files that hold none of them."""
-        stored = self.stored
-        if self.blocks is not None and start < min(stop, self.total):
-            ends, shifts = self.blocks["_end"].to_numpy(), self.blocks["_shift"].to_numpy()
-            touched = shifts[ends.searchsorted(start, "right") : ends.searchsorted(stop) + 1]
-            stored = stored.where(F.col("_id").between(start - int(touched.max()), stop - int(touched.min())))
-        return self._numbered(stored).where(F.col("row_no").between(start, stop - 1))
-
-    def _numbered(self, stored: DataFrame) -> DataFrame:
-        if self.blocks is None:
+        stored, blocks = self.stored, self.blocks
+        if blocks is not None and start < min(stop, self.total):
+            ends = blocks["_end"].to_numpy()
+            blocks = blocks[ends.searchsorted(start, "right") : ends.searchsorted(stop) + 1]
+            shifts = blocks["_shift"].to_numpy()
+            stored = stored.where(F.col("_id").between(start - int(shifts.max()), stop - int(shifts.min())))
+        return self._numbered(stored, blocks).where(F.col("row_no").between(start, stop - 1))
+
+    def part(self, start: int, stop: int) -> "Numbered":
+        """Like `between`, but numbered from 0 again."""
+        rows = self.between(start, stop).withColumn("_id", F.col("row_no") - start).drop("row_no")
+        return Numbered(rows, max(0, min(stop, self.total) - start))
+
+    @staticmethod
+    def _numbered(stored: DataFrame, blocks: pa.Table | None) -> DataFrame:
+        if blocks is None:
             return stored.withColumnRenamed("_id", "row_no")
+        key = [name for name in blocks.column_names if name not in ("_end", "_shift")]
         return (
-            stored.join(stored.sparkSession.createDataFrame(self.blocks), "_block")
-            .withColumn("row_no", F.col("_id") + F.col("_shift"))
-            .drop("_id", *self.blocks.column_names)
+            stored.join(stored.sparkSession.createDataFrame(blocks), key)
+            .withColumn("row_no", F.expr("_id + _shift"))
+            .drop("_id", *blocks.column_names)
         )
 
 
-def number_rows(rows: DataFrame, block: Column | None = None) -> Numbered:
-    """Number rows as they lie, block after block, without shuffling them.
-
-    A block is a stretch of rows that one task reads in one piece: by default a partition. The rows
-    are stored with ids that are consecutive within a block, and only each block's size is collected.
-    """
-    block = F.spark_partition_id() if block is None else block
-    stored = materialize(rows.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
-    sizes = stored.groupBy("_block").agg(F.max("_id").alias("last_id"), F.count("*").alias("size"))
-    blocks = sizes.toArrow().sort_by("_block")
+def _number_blocks(stored: DataFrame, key: Sequence[str]) -> Numbered:
+    """Put the blocks in the order of their `key`. Only a row per block, so about one per task, is collected."""
+    sizes = stored.groupBy(*key).agg(F.expr("max(_id) AS last_id"), F.expr("count(*) AS size"))
+    blocks = sizes.toArrow().sort_by([(name, "ascending") for name in key])
     ends = blocks["size"].to_numpy().cumsum()
     shifts = ends - 1 - blocks["last_id"].to_numpy()
-    return Numbered(
-        stored, int(ends.max(initial=0)), pa.table({"_block": blocks["_block"], "_end": ends, "_shift": shifts})
-    )
+    offsets = pa.table({**{name: blocks[name] for name in key}, "_end": ends, "_shift": shifts})
+    return Numbered(stored, int(ends.max(initial=0)), offsets)
+
+
+def number_rows(rows: DataFrame, block: Sequence[Column] = ()) -> Numbered:
+    """Store rows and number them as they lie, block after block, without shuffling them.
+
+    A block is a stretch of rows that one task reads in one piece: by default a partition.
+    """
+    key = {f"_block{index or ''}": value for index, value in enumerate(block or [F.spark_partition_id()])}
+    return _number_blocks(materialize(rows.withColumns({**key, "_id": F.monotonically_increasing_id()})), list(key))
+
+
+def number_stored(parquet_rows: DataFrame) -> Numbered:
+    """Like `number_rows` for an unfiltered read of Parquet files, which needn't be stored again."""
+    positions = {"_block": F.col("_metadata.file_path"), "_id": F.col("_metadata.row_index")}
+    return _number_blocks(parquet_rows.withColumns(positions), ["_block"])
 
 
 def number_sorted(rows: DataFrame, order: Sequence[str], known_total: int | None = None) -> Numbered:

@@ -37,12 +37,9 @@ def pair_stats_over_categories(silver: DataFrame) -> DataFrame:
     )
 
 
-def pair_totals(silver: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """All that the three patterns need to know of each pair, in one shuffle.
-
-    Totals add up, so passing those of `earlier` rows gives the totals of the whole history.
-    """
-    rows = silver.selectExpr(
+def as_totals(silver: DataFrame) -> DataFrame:
+    """Each transaction as what it adds to the totals of its pair."""
+    return silver.selectExpr(
         *PAIR,
         "1L AS txn_count",
         "bigint(amount IS NOT NULL) AS amount_count",
@@ -50,9 +47,13 @@ def pair_totals(silver: DataFrame, earlier: DataFrame | None = None) -> DataFram
         "gender <=> 'M' AS is_male",
         "gender <=> 'F' AS is_female",
     )
+
+
+def pair_totals(silver: DataFrame) -> DataFrame:
+    """All that the three patterns need to know of each pair, in one shuffle."""
     sums = [F.sum(name).alias(name) for name in ("txn_count", "amount_count", "amount_sum")]
     flags = [F.bool_or(name).alias(name) for name in ("is_male", "is_female")]
-    return (rows if earlier is None else rows.unionByName(earlier)).groupBy(*PAIR).agg(*sums, *flags)
+    return as_totals(silver).groupBy(*PAIR).agg(*sums, *flags)
 
 
 def merchant_totals(silver: DataFrame) -> DataFrame:

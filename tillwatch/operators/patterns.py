@@ -7,8 +7,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.cutoffs import exact_cutoffs
 from tillwatch.operators.pairs import gender_balance, mean_of_totals, merchant_totals, pair_totals
-from tillwatch.operators.percentiles import rank_pairs
+from tillwatch.operators.percentiles import WINDOW_PAIRS, of_merchants_above, rank_by_window
 from tillwatch.schemas import MATCH_COLUMNS, require_columns
 from tillwatch.scratch import materialize
 
@@ -33,6 +34,10 @@ class UpgradeRule:
     pattern_id: str = "PatId1"
     action_type: str = "UPGRADE"
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.min_txn_percentile <= 1 and 0 <= self.max_value_percentile <= 1):
+            raise ValueError("percentiles are shares from 0 to 1")
+
     def is_eligible(self) -> Column:
         """Whether upgrades have begun at the merchant of a row with `total_txns`."""
         return F.col("merchant").isNotNull() & (F.col("total_txns") > self.min_txns)
@@ -40,12 +45,27 @@ class UpgradeRule:
     def eligible_transactions(self, silver: DataFrame) -> DataFrame:
         return silver.join(materialize(merchant_totals(silver).where(self.is_eligible())), "merchant", "left_semi")
 
-    def matches(self, pairs: DataFrame) -> DataFrame:
-        """The matching rows of a stored table of pair statistics."""
-        frequency = F.col("txn_percentile_desc" if self.least_frequent else "txn_percentile")
-        chosen = rank_pairs(pairs, min_txns=self.min_txns).where(
-            (frequency >= self.min_txn_percentile) & (F.col("value_percentile") <= self.max_value_percentile)
-        )
+    def cutoffs(self, pairs: DataFrame) -> DataFrame:
+        """The count and the mean value that a customer must reach at each merchant in a stored table of `pairs`."""
+        return exact_cutoffs(pairs, self.min_txn_percentile, self.max_value_percentile, self.least_frequent)
+
+    def matches(self, pairs: DataFrame, *, window_pairs: int = WINDOW_PAIRS) -> DataFrame:
+        """The matching rows of a stored table of pair statistics.
+
+        If a merchant has too many customers to rank in one task, pairs are compared with cut-offs instead.
+        """
+        eligible, most_pairs = of_merchants_above(pairs, self.min_txns)
+        if most_pairs <= window_pairs:
+            frequency = F.col("txn_percentile_desc" if self.least_frequent else "txn_percentile")
+            chosen = rank_by_window(eligible).where(
+                (frequency >= self.min_txn_percentile) & (F.col("value_percentile") <= self.max_value_percentile)
+            )
+        else:
+            chosen = (
+                pairs.join(materialize(self.cutoffs(eligible)), "merchant")
+                .where("txn_count <= count_cutoff" if self.least_frequent else "txn_count >= count_cutoff")
+                .where("avg_value IS NULL OR avg_value <= value_cutoff")
+            )
         return _labelled(chosen, self.pattern_id, self.action_type, "txn_count", "avg_value", "total_txns")
 
 
@@ -109,7 +129,9 @@ def detect(silver: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return rules.matches(materialize(pair_totals(require_columns(silver))))
 
 
-def sweep_child_thresholds(pairs: DataFrame, txn_thresholds: Sequence[int], value_thresholds: Sequence[int]) -> DataFrame:
+def sweep_child_thresholds(
+    pairs: DataFrame, txn_thresholds: Sequence[int], value_thresholds: Sequence[int]
+) -> DataFrame:
     """How much the small-payment rule would flag under each combination of thresholds."""
     settings = F.inline(
         F.array(

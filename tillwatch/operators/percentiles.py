@@ -13,7 +13,7 @@ WINDOW_PAIRS = 100_000
 _LISTED_MERCHANTS = 50
 
 # Values within about 0.1% of each other share a band.
-_BANDS_PER_LOG_UNIT = 1_024
+BANDS_PER_LOG_UNIT = 1_024
 
 _RANKED = (
     "merchant",
@@ -27,6 +27,23 @@ _RANKED = (
 )
 
 
+def _merchant_sizes(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("merchant").agg(F.expr("sum(txn_count) AS total_txns"), F.expr("count(*) AS pair_count"))
+
+
+def of_merchants_above(pairs: DataFrame, min_txns: int) -> tuple[DataFrame, int]:
+    """The pairs of non-null merchants with more than `min_txns` transactions, and the most that any of them has."""
+    pairs = pairs.select("merchant", "customer", "txn_count", "avg_value").where("merchant IS NOT NULL")
+    sizes = _merchant_sizes(pairs).where(F.col("total_txns") > min_txns)
+    largest = sizes.orderBy(F.desc("pair_count")).take(_LISTED_MERCHANTS + 1)
+    most_pairs = largest[0].pair_count if largest else 0
+    if min_txns <= 0:
+        return pairs, most_pairs
+    if len(largest) <= _LISTED_MERCHANTS:
+        return pairs.where(F.col("merchant").isin([size.merchant for size in largest])), most_pairs
+    return pairs.join(materialize(sizes.select("merchant")), "merchant", "left_semi"), most_pairs
+
+
 def rank_pairs(pairs: DataFrame, *, min_txns: int = 0, window_pairs: int = WINDOW_PAIRS) -> DataFrame:
     """The pairs of non-null merchants with more than `min_txns` transactions, with their percentiles.
 
@@ -34,28 +51,16 @@ def rank_pairs(pairs: DataFrame, *, min_txns: int = 0, window_pairs: int = WINDO
     lower `txn_count` and `avg_value`, null being lowest; `txn_percentile_desc` is the share with a
     strictly higher count. `pairs` is read more than once, so pass a stored table.
     """
-    pairs = pairs.select("merchant", "customer", "txn_count", "avg_value").where("merchant IS NOT NULL")
-    sizes = (
-        pairs.groupBy("merchant")
-        .agg(F.sum("txn_count").alias("total_txns"), F.count("*").alias("pair_count"))
-        .where(F.col("total_txns") > min_txns)
-    )
-    largest = sizes.orderBy(F.desc("pair_count")).take(_LISTED_MERCHANTS + 1)
-    if min_txns <= 0:
-        wanted = pairs
-    elif len(largest) <= _LISTED_MERCHANTS:
-        wanted = pairs.where(F.col("merchant").isin([size.merchant for size in largest]))
-    else:
-        wanted = pairs.join(materialize(sizes), "merchant", "left_semi")
-    if not largest or largest[0].pair_count <= window_pairs:
-        return _rank_by_window(wanted)
-
-    crowded = materialize(sizes.where(F.col("pair_count") > window_pairs))
-    ordinary = _rank_by_window(wanted.join(crowded, "merchant", "left_anti"))
-    return ordinary.unionByName(_rank_by_histogram(pairs.join(crowded, "merchant")))
+    wanted, most_pairs = of_merchants_above(pairs, min_txns)
+    if most_pairs <= window_pairs:
+        return rank_by_window(wanted)
+    crowded = materialize(_merchant_sizes(wanted).where(F.col("pair_count") > window_pairs))
+    ordinary = rank_by_window(wanted.join(crowded, "merchant", "left_anti"))
+    return ordinary.unionByName(_rank_by_histogram(wanted.join(crowded, "merchant")))
 
 
-def _rank_by_window(pairs: DataFrame) -> DataFrame:
+def rank_by_window(pairs: DataFrame) -> DataFrame:
+    """As `rank_pairs`, for merchants that are known to be small enough for one task each."""
     merchant = Window.partitionBy("merchant")
     return pairs.withColumns(
         {
@@ -93,10 +98,11 @@ def _histogram(pairs: DataFrame, measure: str) -> DataFrame:
         {"through": F.col("tied")},
         keys=["merchant"],
         position=F.struct(measure),
-        section=_band(F.col(measure)),
+        section=band(F.col(measure)),
     )
     return running.select("merchant", measure, "tied", (F.col("through") - F.col("tied")).alias("below"))
 
 
-def _band(value: Column) -> Column:
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+def band(value: Column, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
+    """A coarse stand-in for `value` that never falls as it rises. Its steps widen with the magnitude."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)

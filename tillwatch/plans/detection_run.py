@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.times import run_stamps
+from tillwatch.operators.ordering import number_stored
 from tillwatch.operators.patterns import Rules, detect
 from tillwatch.schemas import require_columns
 from tillwatch.scratch import materialize, scratch_scope
@@ -47,5 +48,5 @@ def detect_and_export(
         return 0
     with scratch_scope():
         run = run_detection(silver, rules, run_at)
-        gold.export(run_no, run.detections, backlog=backlog)
+        gold.export(run_no, number_stored(run.detections), backlog=backlog)
     return sum(run.match_counts.values())

@@ -61,7 +61,7 @@ def stream_gender_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's exact male and female customers, kept up to date as transactions arrive."""
     job = GenderBalanceJob(spark, scratch_path(spark, "gender-balance"))
     _feed_silver(job, data_dir, max_batches=BACKFILL_BATCHES)
-    return job.table.read()
+    return job.result()
 
 
 def approx_busy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

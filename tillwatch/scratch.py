@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.folders import Folder, OwnFolder
-from tillwatch.session import workload_defaults
+from tillwatch.session import is_single_machine, workload_defaults
 
 _scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 
@@ -19,7 +19,7 @@ def _shared_path(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path:
         return path
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()

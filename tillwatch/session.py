@@ -5,23 +5,54 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# A cluster that allocates executors on demand starts with few cores, and a stream keeps its
+# number of state partitions for good.
+_LEAST_CLUSTER_TASKS = 200
 
-def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+_DEFAULTS = {
+    # Chunk and gold files are small: let a task take more of them.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # Splitting a chain merchant's join partition is worth an additional shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same steps over and over, which need compiling only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # State has a row per merchant and customer, which outgrows executor heaps.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk the standard checkpoint manager starts shell commands for every rename, and
+# Hadoop keeps checksums already.
+_SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Into how many tasks work must be cut at least to keep all cores busy."""
     cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _LEAST_CLUSTER_TASKS)
+
+
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+    slots = task_slots(spark)
     defaults = {
-        # Chunk and gold files are small: let a task take more of them, and list their folders
-        # with one task per core instead of one per folder.
-        "spark.sql.files.openCostInBytes": str(1024 * 1024),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.shuffle.partitions": str(2 * cores),
-        # Splitting a chain merchant's join partition is worth an additional shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # State has a row per merchant and customer, which outgrows executor heaps.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        **_DEFAULTS,
+        **(_SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {}),
+        "spark.sql.shuffle.partitions": str(2 * slots),
+        # List chunk folders with one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots),
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 

@@ -12,7 +12,7 @@ from tillwatch.folders import Folder
 from tillwatch.functions.csv import READ_OPTIONS, csv_line
 from tillwatch.operators.ordering import Numbered
 from tillwatch.scratch import materialize, scratch_scope
-from tillwatch.session import workload_defaults
+from tillwatch.session import task_slots, workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog
 from tillwatch.sinks.text_files import write_text_files
 
@@ -82,8 +82,8 @@ class ChunkExporter:
             F.col("seq_no" if "seq_no" in rows.columns else "row_no").try_cast("bigint").alias("seq_no"),
             F.struct("row_no", csv_line([f"`{name}`" for name in columns]).alias("text")).alias("line"),
         )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(len(chunks), cores), len(chunks) * self.chunk_rows // _ROWS_PER_TASK)
+        slots = task_slots(rows.sparkSession)
+        tasks = max(1, min(len(chunks), slots), len(chunks) * self.chunk_rows // _ROWS_PER_TASK)
         header = csv_line([F.lit(name) for name in columns])
         chunk_id = F.format_string("%s-%08d", F.lit(self.export_id), "chunk_no")
         return (

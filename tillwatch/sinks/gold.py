@@ -10,7 +10,7 @@ from tillwatch.folders import Folder
 from tillwatch.operators.ordering import Numbered, number_rows, number_sorted
 from tillwatch.schemas import DETECTION_COLUMNS, text_schema
 from tillwatch.scratch import scratch_scope
-from tillwatch.session import workload_defaults
+from tillwatch.session import task_slots, workload_defaults
 
 FILE_ROWS = 50
 
@@ -46,7 +46,9 @@ class GoldFolder:
     def has_run(self, run_no: int) -> bool:
         return (self.folder / f"run_no={run_no}").exists()
 
-    def export(self, run_no: int, detections: DataFrame | None = None, *, backlog: DataFrame | None = None) -> bool:
+    def export(
+        self, run_no: int, detections: DataFrame | Numbered | None = None, *, backlog: DataFrame | None = None
+    ) -> bool:
         """Export `detections` in full files, queue their remainder, and drain the queue oldest first.
 
         `backlog` joins the queue as it is, for instance a queue taken over from elsewhere. Runs must
@@ -60,42 +62,45 @@ class GoldFolder:
 
         with scratch_scope():
             queue, queue_size = self._queue_after(last_run), self._queue_size_after(last_run)
-            if backlog is not None:
-                queue = queue.unionByName(backlog.select(*DETECTION_COLUMNS))
-                queue_size += backlog.count()
-
             routed, direct_files = [], 0
             if detections is not None:
-                own = number_rows(detections.select(*DETECTION_COLUMNS))
+                own = detections if isinstance(detections, Numbered) else number_rows(detections)
                 direct_files, remainder = divmod(own.total, self.file_rows)
-                routed.append(self._route(own, DIRECT, first_file=0).where(F.col("route") == DIRECT))
-                queue = queue.unionByName(own.between(own.total - remainder, own.total).drop("row_no"))
+                if direct_files:
+                    routed.append(self._route(own, DIRECT, first_file=0).where(F.col("route") == DIRECT))
+                queue = queue.union(own.between(own.total - remainder, own.total).select(*DETECTION_COLUMNS))
                 queue_size += remainder
 
-            waiting = number_sorted(queue, QUEUE_ORDER, queue_size)
+            if backlog is None:
+                waiting = number_sorted(queue, QUEUE_ORDER, known_total=queue_size)
+            else:
+                waiting = number_sorted(queue.union(backlog.select(*DETECTION_COLUMNS)), QUEUE_ORDER)
+            drained_files, still_queued = divmod(waiting.total, self.file_rows)
             routed.append(self._route(waiting, DRAINED, first_file=direct_files))
-            self._publish(run_no, reduce(DataFrame.unionByName, routed), direct_files + queue_size // self.file_rows)
-        self._queue_sizes = {run_no: queue_size % self.file_rows}
+            self._publish(run_no, reduce(DataFrame.union, routed), direct_files + drained_files)
+        self._queue_sizes = {run_no: still_queued}
         return True
 
     def _route(self, numbered: Numbered, route: str, first_file: int) -> DataFrame:
         """Give the rows of full files their folder, and send the others to the queue."""
         files = numbered.total // self.file_rows
-        per_folder = min(_FILES_PER_FOLDER, math.ceil(max(files, 1) / self.spark.sparkContext.defaultParallelism))
-        return numbered.rows.withColumns(
-            {
-                "route": F.when(F.col("row_no") < files * self.file_rows, route).otherwise(QUEUED),
-                "folder_no": F.expr(f"int(row_no div {per_folder * self.file_rows})"),
-            }
-        ).withColumn("first_file", F.col("folder_no").cast("bigint") * per_folder + first_file)
+        per_folder = min(_FILES_PER_FOLDER, math.ceil(max(files, 1) / task_slots(self.spark)))
+        folder_no = f"row_no div {per_folder * self.file_rows}"
+        return numbered.rows.selectExpr(
+            *DETECTION_COLUMNS,
+            "row_no",
+            f"if(row_no < {files * self.file_rows}, '{route}', '{QUEUED}') AS route",
+            f"int({folder_no}) AS folder_no",
+            f"{first_file} + ({folder_no}) * {per_folder} AS first_file",
+        )
 
     def _publish(self, run_no: int, routed: DataFrame, files: int) -> None:
-        tasks = max(self.spark.sparkContext.defaultParallelism, files // _FILES_PER_FOLDER)
+        tasks = max(task_slots(self.spark), files // _FILES_PER_FOLDER)
         with self.folder.publishing(f"run_no={run_no}") as draft:
             (
                 routed.repartitionById(tasks, "folder_no")
                 .sortWithinPartitions("route", "first_file", "row_no")
-                .drop("folder_no", "row_no")
+                .select(*DETECTION_COLUMNS, "route", "first_file")
                 .write.partitionBy("route", "first_file")
                 .option("maxRecordsPerFile", self.file_rows)
                 .parquet(draft.path)

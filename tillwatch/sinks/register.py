@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.findings import without_findings
 from tillwatch.schemas import FINDING, MATCH_COLUMNS, text_schema
-from tillwatch.sinks.tables import BatchTable, SnapshotTable
+from tillwatch.sinks.tables import LookupTable, SnapshotTable
 
 
 class FindingRegister:
@@ -50,7 +50,7 @@ class NewFindingsLedger:
     """Lets each finding through once, over any number of runs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, text_schema(MATCH_COLUMNS))
+        self.table = LookupTable(spark, path, text_schema(MATCH_COLUMNS))
 
     def admit(self, matches: DataFrame, run_no: int, *known_elsewhere: DataFrame) -> DataFrame:
         """Record and return the matches that no earlier run admitted and no other table holds.

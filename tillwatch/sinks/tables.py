@@ -4,6 +4,7 @@ A step is a stream's batch or a job's run. It is published whole under its numbe
 number that exists does nothing. That is all a job needs to be replayed safely after a stop.
 """
 
+import json
 import math
 from collections import deque
 from collections.abc import Callable, Sequence
@@ -72,22 +73,33 @@ class SnapshotTable:
         return self.at(self.versions.latest())
 
 
-class HighWaterMark:
-    """A number that only rises, such as the latest event time that a stream has seen."""
+class StoredValue:
+    """A single number or text that a stream keeps from step to step."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = Versions(spark, path)
 
-    def before(self, version: int) -> int | None:
+    def before(self, version: int) -> int | str | None:
         latest = self.versions.latest(before=version)
-        return None if latest is None else int(self.versions[latest].read_file("mark"))
+        return None if latest is None else json.loads(self.versions[latest].read_file("value.json"))
+
+    def change_to(self, value: int | str, version: int) -> bool:
+        """Record `value` for later steps. Returns whether it differs from the one that this step found."""
+        if value == self.before(version):
+            return False
+        self.versions.publish(version, lambda draft: draft.write_file("value.json", json.dumps(value).encode()))
+        return True
+
+
+class HighWaterMark(StoredValue):
+    """A number that only rises, such as the latest event time that a stream has seen."""
 
     def raise_to(self, value: int | None, version: int) -> int | None:
         """Record `value` if it is above the mark, and return the mark after this step."""
         mark = self.before(version)
         if value is None or (mark is not None and value <= mark):
             return mark
-        self.versions.publish(version, lambda draft: draft.write_file("mark", str(value).encode()))
+        self.change_to(value, version)
         return value
 
 
@@ -138,16 +150,16 @@ class BatchTable:
     def batch(self, batch_no: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._batch(batch_no).path)
 
-    def batches_after(self, batch_no: int | None) -> DataFrame:
-        """The later batches as they were appended, with their `batch_no`."""
-        paths = [self._batch(number).path for number in self.batch_numbers(after=batch_no)]
+    def batches(self, numbers: Sequence[int]) -> DataFrame:
+        """These batches as they were appended, with their `batch_no`."""
+        paths = [self._batch(number).path for number in numbers]
         return self._reader().option("basePath", self.folder.create().path).parquet(*paths)
 
     def history(self) -> DataFrame:
         """All rows, each with the `batch_no` that brought it and the `data_file` that holds it now."""
         spans = self._compacted.numbered("through")
         data_file = F.col("_metadata.file_path")
-        newer = self.batches_after(max(spans, default=None)).withColumn("data_file", data_file)
+        newer = self.batches(self.batch_numbers(after=max(spans, default=None))).withColumn("data_file", data_file)
         if not spans:
             return newer
         older = self._reader().parquet(*[f"{self._compacted}/through={last}" for last in spans])
@@ -171,39 +183,20 @@ class BatchTable:
         batches = self.batch_numbers(after=done)
         if not batches:
             return
-        rows = self.batches_after(done).where(F.col("batch_no") <= batches[-1])
+        rows = self.batches(batches)
         files = math.ceil(sum(self._batch(batch_no).size() for batch_no in batches) / file_bytes)
         packed = rows.coalesce(files) if files <= rows.rdd.getNumPartitions() else rows.repartition(files)
         with self._compacted.publishing(f"through={batches[-1]}") as draft:
             packed.write.parquet(draft.path)
 
 
-class UpsertTable:
-    """A table with one row per key, of which each step updates some and inserts others.
-
-    A step writes only its own rows, and reading takes each key's newest. Every `fold_every` steps the
-    result is stored as a snapshot, so a read never merges more than that many batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 32):
-        self.keys = keys
-        self.fold_every = fold_every
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._folded = SnapshotTable(spark, f"{path}/folded", schema)
+class LookupTable(BatchTable):
+    """A batch table that every step reads in full. It compacts itself, so that a read opens few files."""
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> bool:
-        """Apply `rows`, at most one per key. Returns False if this batch was applied before."""
-        applied = self._changes.append(rows, batch_no)
-        if (batch_no + 1) % self.fold_every == 0:
-            self._folded.write(self.read(), batch_no)
-        return applied
+    compact_every = 100
 
-    def read(self) -> DataFrame:
-        folded_at = self._folded.versions.latest()
-        folded = self._folded.at(folded_at).withColumn("batch_no", F.lit(folded_at).cast("long"))
-        values = [name for name in self._changes.schema.names if name not in self.keys]
-        return (
-            folded.unionByName(self._changes.batches_after(folded_at))
-            .groupBy(*self.keys)
-            .agg(*[F.max_by(name, "batch_no").alias(name) for name in values])
-        )
+    def append(self, rows: DataFrame, batch_no: int) -> bool:
+        appended = super().append(rows, batch_no)
+        if (batch_no + 1) % self.compact_every == 0:
+            self.compact()
+        return appended

@@ -28,11 +28,7 @@ def read_source(spark: SparkSession, path: str, *, multiline: bool = False) -> N
     """
     records = spark.read.options(multiLine=multiline, enforceSchema=False, **READ_OPTIONS).csv(path)
     # Shorter names go first, so that part-100000 follows part-99999.
-    split = F.struct(
-        F.length("_metadata.file_path").alias("name_length"),
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-    )
+    split = [F.length("_metadata.file_path"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
     trimmed = records.withColumnsRenamed({name: name.strip() for name in records.columns})
     return number_rows(trimmed, block=split)
 

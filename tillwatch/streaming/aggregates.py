@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.patterns import DeiRule
 from tillwatch.schemas import PAIR
+from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.tables import SnapshotTable
 from tillwatch.streaming.job import BatchJob, UpsertJob, advance_state, first_sightings
 
@@ -39,24 +40,22 @@ class GenderBalanceJob(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, rule: DeiRule = DeiRule()):
         super().__init__(spark, folder)
         self.rule = rule
-        schema = "merchant string, m_customers bigint, f_customers bigint, dei_needed boolean"
-        self.table = SnapshotTable(spark, f"{folder}/table", schema)
+        schema = "merchant string, m_customers bigint, f_customers bigint"
+        self.table = TotalsTable(spark, f"{folder}/table", schema, ["merchant"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream.where("customer IS NOT NULL AND gender IN ('M', 'F')"), [*PAIR, "gender"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        newcomers = batch.selectExpr("merchant", "bigint(gender = 'M')", "bigint(gender = 'F')")
-        balance = (
-            self.table.before(batch_no)
-            .select("merchant", "m_customers", "f_customers")
-            .union(newcomers)
-            .groupBy("merchant")
-            .agg(F.sum("m_customers").alias("m_customers"), F.sum("f_customers").alias("f_customers"))
+        newcomers = batch.selectExpr(
+            "merchant", "bigint(gender = 'M') AS m_customers", "bigint(gender = 'F') AS f_customers"
         )
-        if not self.table.write(balance.withColumn("dei_needed", self.rule.holds()), batch_no):
+        if not self.table.merge(newcomers, batch_no):
             advance_state(batch)
 
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("dei_needed", self.rule.holds())
+
 
 class BusyMerchantsJob(BatchJob):
     """The merchants that dominate the stream, from a Misra-Gries summary of at most `counters` rows.

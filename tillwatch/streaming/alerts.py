@@ -14,7 +14,9 @@ from tillwatch.operators.ordering import with_running
 from tillwatch.operators.pairs import mean_of_totals
 from tillwatch.operators.patterns import ChildRule, UpgradeRule
 from tillwatch.schemas import PAIR
-from tillwatch.sinks.tables import BatchTable, SnapshotTable
+from tillwatch.scratch import materialize
+from tillwatch.sinks.keyed_tables import TotalsTable
+from tillwatch.sinks.tables import BatchTable, LookupTable
 from tillwatch.streaming.job import BatchJob
 
 MILESTONES = (500, 5_000, UpgradeRule.min_txns)
@@ -36,17 +38,14 @@ class ChildAlertJob(BatchJob):
     """Appends to `alerts` the transaction with which a pair first meets the small-payment rule."""
 
     _SUMS = ("txn_count", "amount_count", "amount_sum")
-    _TOTALS_SCHEMA = (
-        "merchant string, customer string, txn_count bigint, amount_count bigint, amount_sum double, "
-        "earlier_txn_count bigint, earlier_amount_count bigint, earlier_amount_sum double, alerted boolean"
-    )
 
     def __init__(self, spark: SparkSession, folder: str, rule: ChildRule = ChildRule()):
         super().__init__(spark, folder)
         self.rule = rule
-        self.totals = SnapshotTable(spark, f"{folder}/totals", self._TOTALS_SCHEMA)
-        schema = "merchant string, customer string, seq_no bigint, txn_count bigint, avg_value double"
-        self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
+        totals = "merchant string, customer string, txn_count bigint, amount_count bigint, amount_sum double"
+        alerts = "merchant string, customer string, seq_no bigint, txn_count bigint, avg_value double"
+        self.totals = TotalsTable(spark, f"{folder}/totals", totals, PAIR)
+        self.alerts = LookupTable(spark, f"{folder}/alerts", alerts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
@@ -59,31 +58,24 @@ class ChildAlertJob(BatchJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.totals.write(self._totals_after(batch, batch_no), batch_no)
-        candidates = self.totals.at(batch_no).where(self.rule.is_frequent() & F.col("alerted").isNull())
-        rows = null_safe_join(batch, candidates.drop(*self._SUMS), PAIR)
+        self.totals.merge(batch, batch_no)
+        frequent = self.totals.read(among=self.totals.keys_of(batch_no)).where(self.rule.is_frequent()).select(*PAIR)
+        candidates = materialize(null_safe_join(frequent, self.alerts.read(before=batch_no), PAIR, "left_anti"))
+
+        # Having no place in the stream, a pair's earlier totals sort before its transactions.
+        earlier = self.totals.read(before=batch_no, among=candidates)
+        rows = null_safe_join(batch, candidates, PAIR, "left_semi").unionByName(earlier, allowMissingColumns=True)
         first = F.min(F.struct("load_no", "seq_no", "txn_count", "avg_value")).alias("first")
         alerts = (
             _with_running_sums(rows, {name: F.col(name) for name in self._SUMS}, PAIR)
-            .withColumns({name: F.expr(f"{name} + zeroifnull(earlier_{name})") for name in self._SUMS})
             .withColumn("avg_value", mean_of_totals())
-            .where(self.rule.holds())
+            .where(self.rule.holds() & F.col("seq_no").isNotNull())
             .groupBy(*PAIR)
             .agg(first)
             .select(*PAIR, "first.seq_no", "first.txn_count", "first.avg_value")
         )
         self.alerts.append(alerts, batch_no)
 
-    def _totals_after(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Each pair's sums with and without this batch, and whether an earlier batch raised its alert."""
-        earlier = {f"earlier_{name}": F.col(name) for name in self._SUMS}
-        rows = self.totals.before(batch_no).withColumns(earlier).unionByName(batch, allowMissingColumns=True)
-        if batch_no > 0:
-            just_alerted = self.alerts.batch(batch_no - 1).select(*PAIR, F.lit(True).alias("alerted"))
-            rows = rows.unionByName(just_alerted, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in (*self._SUMS, *earlier)]
-        return rows.groupBy(*PAIR).agg(*sums, F.bool_or("alerted").alias("alerted"))
-
 
 class MilestoneJob(BatchJob):
     """Appends to `signals` the transaction with which a merchant's count exceeds each milestone."""
@@ -91,7 +83,7 @@ class MilestoneJob(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = MILESTONES):
         super().__init__(spark, folder)
         self.milestones = list(milestones)
-        self.totals = SnapshotTable(spark, f"{folder}/totals", "merchant string, txns bigint, earlier_txns bigint")
+        self.totals = TotalsTable(spark, f"{folder}/totals", "merchant string, txns bigint", ["merchant"])
         schema = "merchant string, milestone int, seq_no bigint, load_no int"
         self.signals = BatchTable(spark, f"{folder}/signals", schema)
 
@@ -99,17 +91,13 @@ class MilestoneJob(BatchJob):
         return stream.where("merchant IS NOT NULL").select("merchant", "load_no", "seq_no")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        totals = (
-            self.totals.before(batch_no)
-            .withColumn("earlier_txns", F.col("txns"))
-            .unionByName(batch.selectExpr("merchant", "1L AS txns", "0L AS earlier_txns"))
-            .groupBy("merchant")
-            .agg(F.sum("txns").alias("txns"), F.sum("earlier_txns").alias("earlier_txns"))
-        )
-        self.totals.write(totals, batch_no)
+        self.totals.merge(batch.selectExpr("merchant", "1L AS txns"), batch_no)
+        merchants = self.totals.keys_of(batch_no)
+        earlier = self.totals.read(before=batch_no, among=merchants).withColumnRenamed("txns", "earlier_txns")
+        totals = self.totals.read(among=merchants).join(earlier, "merchant", "left").fillna(0)
 
         crosses = F.exists(F.lit(self.milestones), lambda mark: mark.between(F.col("earlier_txns"), F.col("txns") - 1))
-        rows = batch.join(self.totals.at(batch_no).where(crosses), "merchant")
+        rows = batch.join(materialize(totals.where(crosses)), "merchant")
         txns_before = F.expr("earlier_txns + place - 1")
         signals = (
             _with_running_sums(rows, {"place": F.lit(1)}, ["merchant"])

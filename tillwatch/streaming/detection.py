@@ -1,9 +1,11 @@
 """Keeping the three patterns up to date from new silver rows alone.
 
-Each batch is merged into a stored table of pair totals, and the rules run on that. The result equals
-a run over all rows so far, yet no transaction is read twice.
+Each batch is added to a stored table of pair totals. No rule looks beyond one merchant, so the rules
+run again on the totals of the batch's merchants, and the findings of all others stay as they were.
+The result equals a run over all rows so far, yet no transaction is read twice.
 """
 
+from abc import abstractmethod
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import run_stamps
 from tillwatch.operators.findings import without_findings
-from tillwatch.operators.pairs import TOTALS_SCHEMA, pair_totals
+from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.ordering import number_stored
+from tillwatch.operators.pairs import TOTALS_SCHEMA, as_totals
 from tillwatch.operators.patterns import Rules
-from tillwatch.schemas import MATCH_COLUMNS, REQUIRED_COLUMNS, require_columns, text_schema
+from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, no_rows, require_columns, text_schema
+from tillwatch.scratch import materialize
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.tables import BatchTable, SnapshotTable
+from tillwatch.sinks.keyed_tables import TotalsTable
+from tillwatch.sinks.tables import BatchTable, LookupTable, SnapshotTable, StoredValue
 from tillwatch.streaming.job import BatchJob
 
 RAISED, WITHDRAWN = "raised", "withdrawn"
@@ -27,14 +33,26 @@ class _TotalsJob(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules):
         super().__init__(spark, folder)
         self.rules = rules
-        self.totals = SnapshotTable(spark, f"{folder}/totals", TOTALS_SCHEMA)
+        self.totals = TotalsTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
+        self._rules_in_force = StoredValue(spark, f"{folder}/rules")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return require_columns(stream).select(*REQUIRED_COLUMNS)
 
+    @abstractmethod
+    def _carried_over(self, batch_no: int) -> DataFrame:
+        """The earlier findings that go on to this batch unless their merchant is checked again."""
+
     def _findings_after(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        self.totals.write(pair_totals(require_columns(batch), self.totals.before(batch_no)), batch_no)
-        return self.rules.matches(self.totals.at(batch_no))
+        self.totals.merge(as_totals(require_columns(batch)), batch_no)
+        rules_changed = self._rules_in_force.change_to(f"{type(self).__name__} {self.rules}", batch_no)
+        pairs = self.totals.keys_of(batch_no)
+        if pairs is None or rules_changed:
+            return self.findings()
+        merchants = materialize(pairs.select("merchant").distinct())
+        checked_again = self.rules.matches(materialize(self.totals.read(among=merchants)))
+        untouched = null_safe_join(self._carried_over(batch_no), merchants, ["merchant"], "left_anti")
+        return checked_again.unionByName(untouched)
 
     def findings(self) -> DataFrame:
         """The findings that hold over all rows so far."""
@@ -48,20 +66,20 @@ class DetectionJob(_TotalsJob):
         super().__init__(spark, folder, rules)
         self.current = SnapshotTable(spark, f"{folder}/current", _MATCH_SCHEMA)
 
+    def _carried_over(self, batch_no: int) -> DataFrame:
+        return self.current.before(batch_no)
+
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.current.write(self._findings_after(batch, batch_no), batch_no)
 
 
-class ExportAllJob(_TotalsJob):
-    """Exports every finding that holds after each batch, so a finding recurs for as long as it holds.
-
-    `passed_on` notes what each batch gave to gold, whether it left in a file at once or was queued.
-    """
+class _ExportJob(_TotalsJob):
+    """`passed_on` notes what each batch gave to gold, whether it left in a file at once or was queued."""
 
     def __init__(self, spark: SparkSession, folder: str, gold: GoldFolder, rules: Rules = Rules()):
         super().__init__(spark, folder, rules)
         self.gold = gold
-        self.passed_on = BatchTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
+        self.passed_on = LookupTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
 
     def _worth_exporting(self, findings: DataFrame, batch_no: int) -> DataFrame:
         return findings
@@ -70,12 +88,22 @@ class ExportAllJob(_TotalsJob):
         started_at = datetime.now(UTC)
         self.passed_on.append(self._worth_exporting(self._findings_after(batch, batch_no), batch_no), batch_no)
         stamps = run_stamps(started_at, detected_at=datetime.now(UTC))
-        self.gold.export(batch_no, self.passed_on.batch(batch_no).withColumns(stamps))
+        self.gold.export(batch_no, number_stored(self.passed_on.batch(batch_no).withColumns(stamps)))
+
 
+class ExportAllJob(_ExportJob):
+    """Exports every finding that holds after each batch, so a finding recurs for as long as it holds."""
 
-class ExportNewJob(ExportAllJob):
+    def _carried_over(self, batch_no: int) -> DataFrame:
+        return self.passed_on.batch(batch_no - 1)
+
+
+class ExportNewJob(_ExportJob):
     """Exports each finding once, after the first batch with which it holds."""
 
+    def _carried_over(self, batch_no: int) -> DataFrame:
+        return no_rows(self.spark, _MATCH_SCHEMA)
+
     def _worth_exporting(self, findings: DataFrame, batch_no: int) -> DataFrame:
         return without_findings(findings, self.passed_on.read(before=batch_no))
 

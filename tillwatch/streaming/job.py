@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import workload_defaults
-from tillwatch.sinks.tables import UpsertTable
+from tillwatch.sinks.keyed_tables import UpsertTable
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -65,14 +65,15 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, interval_seconds: float = 0) -> None:
         """Process what is waiting, at most one batch per interval, then stop."""
-        if not interval_seconds:
-            self._start(stream, availableNow=True).awaitTermination()
-            return
-        query = self.start(stream, interval_seconds)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        with workload_defaults(self.spark):
+            if not interval_seconds:
+                self._start(stream, availableNow=True).awaitTermination()
+                return
+            query = self.start(stream, interval_seconds)
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 class AppendJob(StreamJob):
@@ -114,7 +115,7 @@ class UpsertJob(BatchJob):
         self.table = UpsertTable(spark, f"{folder}/table", self.schema, self.keys)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if not self.table.upsert(batch, batch_no):
+        if not self.table.merge(batch, batch_no):
             advance_state(batch)
 
     def result(self) -> DataFrame:

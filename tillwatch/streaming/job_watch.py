@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.audit_reports import STATUS_ORDER, event_key, status_of, time_of
 from tillwatch.sinks.audit_log import FAILURE, STARTED, SUCCESS
-from tillwatch.sinks.tables import BatchTable, HighWaterMark, SnapshotTable
+from tillwatch.sinks.tables import HighWaterMark, LookupTable, SnapshotTable
 from tillwatch.streaming.job import BatchJob, UpsertJob
 
 # How long a job may take from its start to its end.
@@ -49,7 +49,7 @@ class StalledRunsJob(BatchJob):
         super().__init__(spark, folder)
         self.allowance_us = allowance // timedelta(microseconds=1)
         self.clock = HighWaterMark(spark, f"{folder}/clock")
-        self.answered = BatchTable(spark, f"{folder}/answered", "job string, from_us bigint, to_us bigint")
+        self.answered = LookupTable(spark, f"{folder}/answered", "job string, from_us bigint, to_us bigint")
         self.waiting = SnapshotTable(spark, f"{folder}/waiting", "job_name string, at_us bigint, stalled boolean")
 
     def _slot(self, micros: str) -> Column:
@@ -76,7 +76,8 @@ class StalledRunsJob(BatchJob):
         by_slot = recent.withColumn("slot", F.explode(F.array(self._slot("from_us"), self._slot("to_us"))))
         answers = F.expr("job_name = job AND at_us BETWEEN from_us AND to_us") & (self._slot("at_us") == F.col("slot"))
         starts = batch.where(F.col("status") == STARTED).select("job_name", "at_us")
-        waiting = self.waiting.before(batch_no).drop("stalled").union(starts).distinct().join(by_slot, answers, "left_anti")
+        open_starts = self.waiting.before(batch_no).drop("stalled").union(starts).distinct()
+        waiting = open_starts.join(by_slot, answers, "left_anti")
         self.waiting.write(waiting.withColumn("stalled", F.col("at_us") + self.allowance_us < now), batch_no)
 
     def alerts(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.folders import Folder
 from tillwatch.scratch import scratch_path
-from tillwatch.session import workload_defaults
+from tillwatch.session import task_slots, workload_defaults
 from tillwatch.sources.parquet import parquet_stream
 from tillwatch.streaming.job import catch_up
 
@@ -29,7 +29,7 @@ class Replay:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._waiting = self._folder / "waiting"
         by_load = table.withColumn("load", F.col("load_no") if load is None else load)
-        file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
+        file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
         with workload_defaults(spark):
             by_load.write.partitionBy("load").option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
         loads = self._waiting.numbered("load")
