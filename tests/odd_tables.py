@@ -114,7 +114,8 @@ def _audit_events(rng: random.Random) -> list[tuple]:
 
 
 def _detections(rng: random.Random, day: int, count: int) -> list[tuple]:
-    patterns = [("PatId1", "UPGRADE"), ("PatId2", "CHILD"), ("PatId2", "UPGRADE"), ("PatId3", "DEI-NEEDED"), ("P9", "?")]
+    patterns = [("PatId1", "UPGRADE"), ("PatId2", "CHILD"), ("PatId2", "UPGRADE")]
+    patterns += [("PatId3", "DEI-NEEDED"), ("P9", "?")]
     customers = [None, "", "a", "b", "c", "d", "swing", "C400", "'X1'", "😀", "￮"]
     merchants = [None, "", "EDGE", "EDGE", "CHAIN", "X1", "gone"]
     times = [(f"2024-12-{day:02} 10:00:0{second}", f"2024-12-{day:02}_10:00:00") for second in range(3)]

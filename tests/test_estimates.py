@@ -78,13 +78,15 @@ def test_busy_merchants(spark, data_dir):
 
 
 def test_a_merchant_with_far_more_customers_than_a_sketch_holds(spark):
-    silver = spark.range(400_000).selectExpr(
+    silver = spark.range(400_000, numPartitions=8).selectExpr(
         "'chain' AS merchant", "string(id) AS customer", "if(id < 250000, 'M', 'F') AS gender", "1 AS load_no"
     )
     ((_, male, female, suspected),) = balance = rows_of(sketches.estimate_gender_balance(silver))
     assert (male, female) == pytest.approx((250_000, 150_000), rel=0.03) and suspected
     assert rows_of(sketches.estimate_gender_balance(silver.union(silver).repartition(3))) == balance
+    assert rows_of(sketches.estimate_gender_balance(silver, fan_in=3)) == balance
 
     returning = silver.where("gender = 'F'").replace(1, 2, "load_no")
-    reach = rows_of(sketches.estimate_reach(sketches.summarise_reach(silver.union(returning))))
-    assert reach[1][3:] == pytest.approx((150_000, 400_000), rel=0.03)
+    for fan_in in (sketches.FAN_IN, 3):
+        reach = rows_of(sketches.estimate_reach(sketches.summarise_reach(silver.union(returning), fan_in)))
+        assert reach[1][2] == 150_000 and reach[1][3:] == pytest.approx((150_000, 400_000), rel=0.03)

@@ -58,6 +58,12 @@ def test_fields_are_split_as_the_standard_library_splits_them(spark, lines):
     assert evaluate(spark, csv_columns.split_fields, lines) == [next(csv.reader([line])) for line in lines]
 
 
+def test_the_first_record_follows_blank_lines_and_may_span_lines(spark):
+    contents = [' \r\n\n"a\nb",c\nd\n', 'a"b\nc"', "only", " \n "]
+    assert evaluate(spark, csv_columns.first_record, contents) == ['"a\nb",c', 'a"b', "only", " "]
+    assert evaluate(spark, csv_columns.after_first_record, contents) == ["d\n", 'c"', "", ""]
+
+
 def test_a_very_long_quoted_field_is_split(spark):
     assert evaluate(spark, csv_columns.split_fields, ['"' + 'a,""' * 50_000 + '",b']) == [['a,"' * 50_000, "b"]]
 

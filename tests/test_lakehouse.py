@@ -11,6 +11,7 @@ from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
+from tillwatch.plans.views import VIEWS
 from tillwatch.sinks.tables import BatchTable
 
 HEADER = "customer,gender,merchant,amount\n"
@@ -28,7 +29,8 @@ def source(tmp_path) -> Source:
 @pytest.fixture
 def open_lakehouse(spark, tmp_path):
     def opened(**options) -> Lakehouse:
-        return Lakehouse(spark, str(tmp_path / "lake"), rules=Rules(child=ChildRule(min_txns=3)), file_rows=3, **options)
+        rules = Rules(child=ChildRule(min_txns=3))
+        return Lakehouse(spark, str(tmp_path / "lake"), rules=rules, file_rows=3, **options)
 
     return opened
 
@@ -76,6 +78,24 @@ def test_a_run_stopped_at_each_stage_in_turn_finishes_without_duplicates(open_la
     assert files_below(tmp_path / "lake" / "gold") == exported
 
 
+def test_every_view_describes_a_finished_run_with_layers_kept_apart(open_lakehouse, source, tmp_path):
+    layers = {layer: str(tmp_path / f"own {layer}") for layer in ("landing", "bronze", "silver", "gold", "audit")}
+    open_lakehouse(**layers).run_once(source)
+    assert [path.name for path in (tmp_path / "lake").iterdir()] == ["detector"]
+
+    shown = {name: view(open_lakehouse(**layers)).collect() for name, view in VIEWS.items()}
+    assert {name for name, rows in shown.items() if not rows} == {
+        "raw_copies",
+        "bronze_rescued",
+        "audit_outages",
+        "audit_errors",
+    }
+    assert [len(shown[name]) for name in ("raw", "bronze", "silver", "findings", "gold")] == [21, 21, 21, 7, 6]
+    assert [row.verdict for row in shown["audit_chunks"]] == ["match"] * 6
+    assert {row.outcome for row in shown["audit_runs"]} == {"SUCCESS"}
+    assert (shown["silver_versions"], shown["gold_runs"]) == ([(0, 21, 21)], [(0, 2, 0, 1)])
+
+
 def test_live_run_stops_all_streams_on_a_failure_and_recovers(spark, open_lakehouse, source):
     pace = {"chunks_per_tick": 3, "tick_seconds": 0.2}
     broken = open_lakehouse()
@@ -156,7 +176,12 @@ def test_command_line_runs_the_stages_one_by_one(spark, open_lakehouse, source,
     assert_all_through_once(open_lakehouse())
 
     main(["show", root, "layers", "--output", str(tmp_path / "layers")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "layers"))) == [(name, 21, 21) for name in ("bronze", "raw", "silver")]
+    counts = spark.read.parquet(str(tmp_path / "layers"))
+    assert rows_of(counts) == [(name, 21, 21) for name in ("bronze", "raw", "silver")]
+
+    statement = "SELECT count(*) AS payments FROM Silver JOIN gold_queue USING (merchant, customer)"
+    main(["sql", root, statement, "--output", str(tmp_path / "answer")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(3,)]
 
 
 def test_command_line_lists_and_runs_ready_made_jobs(spark, sample_dir, capsys):

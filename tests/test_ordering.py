@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, settings, table
-from tillwatch.operators.ordering import number_rows, number_sorted, with_running
+from tillwatch.operators.ordering import number_rows, number_sorted, number_stored, with_running
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -23,6 +23,18 @@ def test_between_gives_exactly_the_asked_stretch(spark):
         assert rows_of(numbered.between(start, stop)) == [(n, n) for n in range(start, min(stop, 100))]
 
 
+def test_a_part_is_numbered_from_zero(spark):
+    part = number_rows(spark.range(100, numPartitions=10)).part(88, 120)
+    assert part.total == 12 and rows_of(part.between(1, 3)) == [(89, 1), (90, 2)]
+
+
+def test_stored_rows_are_numbered_file_by_file(spark, tmp_path):
+    spark.range(100, numPartitions=4).write.parquet(str(tmp_path / "rows"))
+    numbered = number_stored(spark.read.parquet(str(tmp_path / "rows")))
+    assert rows_of(numbered.rows) == [(n, n) for n in range(100)]
+    assert rows_of(numbered.between(20, 60)) == [(n, n) for n in range(20, 60)]
+
+
 def test_nothing_to_number(spark):
     numbered = number_sorted(spark.range(0), ["id"])
     assert (numbered.total, numbered.rows.count(), numbered.between(0, 5).count()) == (0, 0, 0)

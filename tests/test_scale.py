@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from tests.helpers import settings
 from tillwatch.operators.file_checks import find_duplicate_files
 from tillwatch.operators.networks import connected_networks
+from tillwatch.operators.patterns import UpgradeRule
 from tillwatch.operators.percentiles import rank_pairs
 from tillwatch.queries import audit, gold, patterns, silver
 
@@ -33,7 +34,11 @@ def plan_of(capsys):
 @pytest.mark.parametrize(
     ("job", "shuffles", "columns"),
     [
-        (silver.clean_transactions, 0, "seq_no:bigint,load_no:int,customer:string,gender:string,merchant:string,amount"),
+        (
+            silver.clean_transactions,
+            0,
+            "seq_no:bigint,load_no:int,customer:string,gender:string,merchant:string,amount",
+        ),
         (patterns.merchant_totals, 1, "struct<merchant:string>"),
         (patterns.patid2_child, 1, "struct<customer:string,merchant:string,amount:string>"),
         (patterns.patid3_dei, 2, "struct<customer:string,gender:string,merchant:string>"),
@@ -71,6 +76,17 @@ def test_a_dominant_merchant_with_one_price_is_ranked_by_many_tasks(spark, plan_
     assert any("txn_count" in join for join in joins) and any("avg_value" in join for join in joins)
 
 
+def test_a_chains_customers_are_upgraded_without_being_shuffled_or_sorted(spark, plan_of):
+    pairs = spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'chain', string(id % 999)) AS merchant",
+        "string(id) AS customer",
+        "1 + id % 50 AS txn_count",
+        "double(id % 777) AS avg_value",
+    )
+    plan = plan_of(UpgradeRule().matches(pairs, window_pairs=1_000), executed=True)
+    assert not any(word in plan for word in ("hashpartitioning", "Sort", "Window"))
+
+
 def test_a_mass_of_copies_of_one_file_is_joined_by_many_tasks(spark, plan_of):
     files = spark.range(9_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS chunk_id",

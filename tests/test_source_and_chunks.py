@@ -58,7 +58,12 @@ def test_source_order_survives_splitting_and_packing_of_files(spark, tmp_path):
 # The last primary is made up for the test: it claims to be compressed, and isn't.
 @pytest.mark.parametrize(
     ("name", "content", "first_status"),
-    [("a.csv", None, "FAILURE"), ("a.csv", "", "SUCCESS"), ("a.csv", "till\n", "SUCCESS"), ("a.csv.gz", "x", "FAILURE")],
+    [
+        ("a.csv", None, "FAILURE"),
+        ("a.csv", "", "SUCCESS"),
+        ("a.csv", "till\n", "SUCCESS"),
+        ("a.csv.gz", "x", "FAILURE"),
+    ],
 )
 def test_standby_replaces_an_unusable_primary(spark, tmp_path, audit, name, content, first_status):
     if content is not None:
@@ -128,3 +133,10 @@ def test_paced_export_releases_chunks_tick_by_tick(exporter):
     landed = [len(files_below(Path(exporter.landing))) for _ in exporter.export_paced(3, tick_seconds=4)]
     assert landed == [3, 5] and time.monotonic() - started >= 4
     assert_complete(exporter)
+
+
+def test_a_resumed_paced_export_spends_one_tick_on_what_was_released_before(exporter):
+    exporter.export(range(3))
+    landed = [len(files_below(Path(exporter.landing))) for _ in exporter.export_paced(1, tick_seconds=0)]
+    assert landed == [3, 4, 5]
+    assert_complete(exporter)

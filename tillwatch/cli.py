@@ -10,21 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule
 from tillwatch.plans.lakehouse import BATCH_FILES, Lakehouse, Source
 from tillwatch.plans.live import run_live
+from tillwatch.plans.views import VIEWS, query_views
 from tillwatch.queries import audit, gold, ingest, insights, patterns, silver, streams
 from tillwatch.session import build_session
 from tillwatch.sinks.chunks import CHUNK_ROWS
 from tillwatch.sinks.gold import FILE_ROWS
 from tillwatch.sinks.tables import DEFAULT_FILE_BYTES
 
-_VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
-    "layers": lambda lakehouse: lakehouse.layer_counts(),
-    "audit": lambda lakehouse: lakehouse.audit.read(),
-    "columns": lambda lakehouse: lakehouse.bronze.schema_history(),
-    "rescued": lambda lakehouse: lakehouse.bronze.rescued_rows(),
-    "findings": lambda lakehouse: lakehouse.detector.findings(),
-    "exported": lambda lakehouse: lakehouse.gold.exported(),
-    "queue": lambda lakehouse: lakehouse.gold.queue(),
-}
+_LAYERS = ("landing", "bronze", "silver", "gold", "audit")
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -40,8 +33,8 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _lakehouse_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("root", help="folder that holds the layers")
-    options.add_argument("--landing", help="landing folder, if not below the root")
-    options.add_argument("--gold", help="gold folder, if not below the root")
+    for layer in _LAYERS:
+        options.add_argument(f"--{layer}", help=f"{layer} folder, if not below the root")
     options.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
     options.add_argument("--file-rows", type=int, default=FILE_ROWS, help="detections per gold file")
     options.add_argument("--repeat-findings", action="store_true", help="export findings again while they hold")
@@ -80,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     command("detect", parents=[layers], help="detect over silver and export to gold")
     compact = command("compact", parents=[layers], help="merge silver's small files")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
-    command("show", parents=[layers, output], help="look into the layers").add_argument("view", choices=_VIEWS)
+    command("show", parents=[layers, output], help="look into the layers").add_argument("view", choices=VIEWS)
+    sql = command("sql", parents=[layers, output], help="query the layers")
+    sql.add_argument("statement", help=f"Spark SQL over the views {', '.join(VIEWS)}")
     query = command("query", parents=[output], help="run a ready-made job over archived tables")
     query.add_argument("name", choices=ready_made_jobs(), metavar="name", help="see the command `list`")
     query.add_argument("data_dir")
@@ -95,8 +90,7 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(
         build_session(),
         args.root,
-        landing=args.landing,
-        gold=args.gold,
+        **{layer: getattr(args, layer) for layer in _LAYERS},
         rules=Rules(upgrade, ChildRule(args.child_min_txns, args.child_value_limit), DeiRule(args.dei_female_floor)),
         file_rows=args.file_rows,
         multiline=args.multiline,
@@ -136,7 +130,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "compact":
             _lakehouse(args).silver.table.compact(args.file_bytes)
         case "show":
-            _deliver(_VIEWS[args.view](_lakehouse(args)), args.output)
+            _deliver(VIEWS[args.view](_lakehouse(args)), args.output)
+        case "sql":
+            _deliver(query_views(_lakehouse(args), args.statement), args.output)
         case "query":
             _deliver(ready_made_jobs()[args.name](build_session(), args.data_dir), args.output)
         case "list":

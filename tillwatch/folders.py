@@ -101,6 +101,11 @@ class Folder:
             draft.remove()
             raise
 
+    def publish_file(self, name: str, content: bytes) -> None:
+        """Like `write_file`, but the file appears only once it is complete."""
+        with self.publishing(name) as draft:
+            self.write_file(draft.path.rpartition("/")[2], content)
+
 
 class OwnFolder(Folder):
     """A folder that this run made under a name of its own. Only such folders can be removed."""

@@ -22,8 +22,8 @@ WRITE_OPTIONS = {
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 _QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
-_FIELD_IN_FILE = rf"(?:{_QUOTED})?[^,\n]*+"
-_RECORD_IN_FILE = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
+_RECORD = rf'((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")*+)\n?'
+_FIRST_RECORD = rf"\A(?: *+\r?\n)*+{_RECORD}"
 
 
 def split_lines(content: Column) -> Column:
@@ -31,9 +31,18 @@ def split_lines(content: Column) -> Column:
     return F.filter(F.split(content, r"\r?\n|\r\z"), lambda line: F.trim(line) != "")
 
 
-def split_records(content: Column) -> Column:
-    """A file cut at every LF outside quotes, so that values may hold line breaks."""
-    return F.regexp_extract_all(content, F.lit(_RECORD_IN_FILE))
+def split_records(text: Column) -> Column:
+    """Text cut at every LF outside quotes, so that values may hold line breaks."""
+    return F.when(text.contains("\n"), F.regexp_extract_all(text, F.lit(_RECORD))).otherwise(F.array(text))
+
+
+def first_record(text: Column) -> Column:
+    """The record that follows any leading blank lines. The text after it isn't looked at."""
+    return F.when(text.contains("\n"), F.regexp_extract(text, _FIRST_RECORD, 1)).otherwise(text)
+
+
+def after_first_record(text: Column) -> Column:
+    return F.regexp_replace(text, _FIRST_RECORD, "")
 
 
 def without_carriage_return(line: Column) -> Column:

@@ -34,6 +34,5 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
-def utc_day_end(time: Column | str) -> Column:
-    """The midnight that ends the UTC day of `time`."""
-    return F.timestamp_seconds((F.floor(F.unix_seconds(time) / DAY_SECONDS) + 1) * DAY_SECONDS)
+def utc_day_start(time: Column | str) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / DAY_SECONDS) * DAY_SECONDS)

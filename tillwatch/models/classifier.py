@@ -14,19 +14,17 @@ _MAX_ITERATIONS = 40
 
 
 def tally(examples: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Merge examples that agree in `label` and `columns` into one with a `weight`.
+    """A stored training set in which examples that agree in `label` and `columns` are one, with a `weight`.
 
-    With coarse features few are left, so the table is read once and not once per iteration.
+    With coarse features few are left, so the table is read once and not once per iteration. A faint
+    featureless example of each class is added, so there is a model even if a class is absent.
     """
-    return examples.groupBy("label", *columns).agg(F.count("*").cast("double").alias("weight"))
+    merged = examples.groupBy("label", *columns).agg(F.count("*").cast("double").alias("weight"))
+    both_classes = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.01D AS weight")
+    return materialize(merged.unionByName(both_classes, allowMissingColumns=True).fillna(0.0).hint("rebalance"))
 
 
 def fit_classifier(tallied: DataFrame, vectoriser: Transformer) -> LogisticRegressionModel:
-    """Fit on tallied examples, from which `vectoriser` makes `features`.
-
-    A faint featureless example of each class is added, so there is a model even if a class is absent.
-    """
-    both_classes = tallied.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "0.01D AS weight")
-    examples = materialize(tallied.unionByName(both_classes, allowMissingColumns=True).fillna(0.0).hint("rebalance"))
+    """Fit on tallied examples, from which `vectoriser` makes `features`."""
     learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    return learner.fit(vectoriser.transform(examples))
+    return learner.fit(vectoriser.transform(tallied))

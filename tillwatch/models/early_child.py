@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -71,6 +72,8 @@ def predict_children(
         )
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    models = [fit_classifier(tally(pairs.where(F.col("fold") != fold), features), assembler) for fold in range(folds)]
+    training_sets = [tally(pairs.where(F.col("fold") != fold), features) for fold in range(folds)]
+    with ThreadPoolExecutor(folds) as pool:
+        models = list(pool.map(lambda examples: fit_classifier(examples, assembler), training_sets))
     score = F.get(F.array([_probability(model, features) for model in models]), "fold")
     return pairs.select(*PAIR, "early_count", (F.col("label") == 1).alias("became_child"), score.alias("score"))

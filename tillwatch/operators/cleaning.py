@@ -7,6 +7,8 @@ from tillwatch.functions.text import strip_apostrophes, to_number
 from tillwatch.functions.times import event_time
 from tillwatch.schemas import REQUIRED_COLUMNS, SOURCE_FIELDS, require_columns
 
+UNUSED_FIELDS = tuple(name for name in SOURCE_FIELDS if name not in REQUIRED_COLUMNS)
+
 _QUOTED_FIELDS = ("customer", "gender", "merchant", "category")
 
 
@@ -16,7 +18,7 @@ def clean(bronze: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     Ids and gender lose their apostrophes, amount becomes a number or null, and the source fields that
     detection doesn't use are dropped unless named in `keep`. All other columns pass unchanged.
     """
-    unused = [name for name in SOURCE_FIELDS if name not in REQUIRED_COLUMNS and name not in keep]
+    unused = [name for name in UNUSED_FIELDS if name not in keep]
     stripped = {name: strip_apostrophes(name) for name in _QUOTED_FIELDS if name not in unused}
     return require_columns(bronze).withColumns({**stripped, "amount": to_number(F.col("amount"))}).drop(*unused)
 

@@ -1,4 +1,4 @@
-"""Checks on archived chunk files: a table with a row per file and its text in `content`."""
+"""Checks on chunk files, given as a table with a row per file and its text in `content`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

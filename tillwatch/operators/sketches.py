@@ -1,5 +1,7 @@
 """Estimates from summaries of bounded size, for when exact answers cost too much."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,24 +13,45 @@ SKETCH_BITS = 14
 # Approximate percentiles are off by at most one in this many ranks.
 RANK_ACCURACY = 1_000
 
+# Every scan task has a sketch for each chain. Beyond this many, they are first merged in groups.
+FAN_IN = 1_000
+
 
 def _customer_code() -> Column:
     """Sketches skip empty text, which is a customer id like any other, so they are given its hash."""
     return F.when(F.col("customer").isNotNull(), F.xxhash64("customer"))
 
 
-def estimate_gender_balance(silver: DataFrame, rule: DeiRule = DeiRule()) -> DataFrame:
+def _summarise(
+    rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, tuple[Column, Callable[[str], Column]]], fan_in: int
+) -> DataFrame:
+    """Aggregate by `keys`. Each summary is given as its aggregate and the function that merges results of it."""
+    built = [aggregate.alias(name) for name, (aggregate, _) in summaries.items()]
+    if rows.rdd.getNumPartitions() <= fan_in:
+        return rows.groupBy(*keys).agg(*built)
+    by_task_group = rows.withColumn("_tasks", F.floor(F.spark_partition_id() / fan_in)).groupBy(*keys, "_tasks")
+    merged = [merge(name).alias(name) for name, (_, merge) in summaries.items()]
+    return by_task_group.agg(*built).groupBy(*keys).agg(*merged)
+
+
+def estimate_gender_balance(silver: DataFrame, rule: DeiRule = DeiRule(), fan_in: int = FAN_IN) -> DataFrame:
     """Each merchant's estimated male and female customers, without shuffling any customer.
 
     Theta sketches depend only on the set of customers, not on the order or number of their rows.
     """
 
-    def customers(gender: str) -> Column:
-        sketch = F.theta_sketch_agg(F.when(F.col("gender") == gender, _customer_code()), SKETCH_BITS)
-        return F.theta_sketch_estimate(sketch)
+    def sketch(gender: str) -> Column:
+        return F.theta_sketch_agg(F.when(F.col("gender") == gender, _customer_code()), SKETCH_BITS)
 
-    estimates = silver.groupBy("merchant").agg(customers("M").alias("m_estimate"), customers("F").alias("f_estimate"))
-    return estimates.withColumn("dei_suspected", rule.holds("m_estimate", "f_estimate"))
+    def merge(name: str) -> Column:
+        return F.theta_union_agg(name, SKETCH_BITS)
+
+    summaries = {"m_estimate": (sketch("M"), merge), "f_estimate": (sketch("F"), merge)}
+    return (
+        _summarise(silver, ["merchant"], summaries, fan_in)
+        .withColumns({name: F.theta_sketch_estimate(name) for name in summaries})
+        .withColumn("dei_suspected", rule.holds("m_estimate", "f_estimate"))
+    )
 
 
 def estimate_upgrade_cutoffs(pairs: DataFrame, rule: UpgradeRule = UpgradeRule()) -> DataFrame:
@@ -44,13 +67,14 @@ def estimate_upgrade_cutoffs(pairs: DataFrame, rule: UpgradeRule = UpgradeRule()
     )
 
 
-def summarise_reach(silver: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of customers per merchant and load: 8 kB at most, and meant to be stored."""
-    return (
-        silver.where("merchant IS NOT NULL AND customer IS NOT NULL")
-        .groupBy("merchant", "load_no")
-        .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg(_customer_code(), SKETCH_BITS).alias("customers"))
-    )
+def summarise_reach(silver: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
+    """A HyperLogLog sketch of customers per merchant and load: 16 kB at most, and meant to be stored."""
+    summaries = {
+        "txn_count": (F.count("*"), F.sum),
+        "customers": (F.hll_sketch_agg(_customer_code(), SKETCH_BITS), F.hll_union_agg),
+    }
+    named = silver.where("merchant IS NOT NULL AND customer IS NOT NULL")
+    return _summarise(named, ["merchant", "load_no"], summaries, fan_in)
 
 
 def estimate_reach(summaries: DataFrame) -> DataFrame:

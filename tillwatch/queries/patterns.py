@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import pairs
 from tillwatch.operators.cleaning import clean
 from tillwatch.operators.patterns import ChildRule, DeiRule, UpgradeRule, sweep_child_thresholds
-from tillwatch.operators.percentiles import rank_pairs
+from tillwatch.operators.percentiles import of_merchants_above, rank_pairs
 from tillwatch.plans.detection_run import run_detection
 from tillwatch.queries.inputs import ARCHIVE_RUN_AT, read_bronze, read_silver
 from tillwatch.scratch import materialize
@@ -39,6 +39,14 @@ def pair_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_pairs(materialize(pairs.pair_stats(read_silver(spark, data_dir)))).drop("total_txns")
 
 
+def upgrade_cutoffs(
+    spark: SparkSession, data_dir: str, rule: UpgradeRule = UpgradeRule(min(UPGRADE_SIZES))
+) -> DataFrame:
+    """Exactly how often, and how cheaply, a customer must pay to be upgraded at each merchant that is large enough."""
+    eligible, _ = of_merchants_above(materialize(pairs.pair_stats(read_silver(spark, data_dir))), rule.min_txns)
+    return rule.cutoffs(eligible)
+
+
 def _upgrades_by_size(stats: DataFrame, rule: UpgradeRule, sizes: Sequence[int]) -> DataFrame:
     """A merchant's ranking doesn't depend on the size limit, so one ranking serves all of `sizes`."""
     matches = replace(rule, min_txns=min(sizes)).matches(materialize(stats))

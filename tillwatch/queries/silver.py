@@ -42,6 +42,11 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.where(F.col("job_name").startswith("WRITE_BATCH_")).drop("chunk_id", "file_path")
 
 
+def silver_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the loads into silver, and list its versions with the rows that each added and the rows to date."""
+    return _streamed_silver(spark, data_dir).table.growth()
+
+
 def silver_compaction(spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Compact the small files that streaming leaves in silver; show each load's totals and file counts."""
     table = _streamed_silver(spark, data_dir).table

@@ -108,3 +108,12 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.feed(job.start(replay.stream))
     merchant = strip_apostrophes("merchant").alias("merchant")
     return job.table.read().select("seq_no", "load_no", merchant, "event_time", "hours_behind")
+
+
+def restated_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reprocess the rows that came too late: the corrected count and mean value of each closed day that they touch."""
+    replay = Replay(read_bronze(spark, data_dir))
+    days = DailyPairStatsJob(spark, scratch_path(spark, "daily-stats"))
+    late = LateRowsJob(spark, scratch_path(spark, "late-rows"))
+    replay.feed(days.start(replay.stream), late.start(replay.stream))
+    return days.restated(late.table.read())

@@ -38,7 +38,7 @@ def describe(error: BaseException) -> str:
 
 
 class AuditLog:
-    """An append-only Parquet table with a folder per append, so that jobs can log side by side.
+    """An append-only Parquet table with an entry per append, so that jobs can log side by side.
 
     An append that names a `key` happens only once, however often its job is replayed.
     """
@@ -53,19 +53,19 @@ class AuditLog:
         A single row is encoded directly, as a Spark job for it would often outlast the step it reports.
         """
 
-        def write(draft: Folder) -> None:
+        def write(entry: str) -> None:
             given = {name: value for name, value in details.items() if value is not None}
             event = {"job_name": job_name, "status": status, **_DEFAULTS, **given, "inserted_at": datetime.now(UTC)}
             encoded = io.BytesIO()
             pq.write_table(pa.Table.from_pylist([event]), encoded)
-            draft.write_file("event.parquet", encoded.getvalue())
+            self.folder.publish_file(entry, encoded.getvalue())
 
         return self._publish(key, write)
 
     def append(self, events: DataFrame, *, key: str | None = None) -> bool:
         """Append any number of events. Absent or null values get their defaults, and the time is now."""
 
-        def write(draft: Folder) -> None:
+        def write(entry: str) -> None:
             defaults = {**_DEFAULTS, "inserted_at": F.current_timestamp()}
             filled = events.withColumns(
                 {
@@ -73,7 +73,8 @@ class AuditLog:
                     for name, default in defaults.items()
                 }
             )
-            filled.select([F.col(name).cast(kind) for name, kind in AUDIT_TYPES.items()]).write.parquet(draft.path)
+            with self.folder.publishing(entry) as draft:
+                filled.select([F.col(name).cast(kind) for name, kind in AUDIT_TYPES.items()]).write.parquet(draft.path)
 
         return self._publish(key, write)
 
@@ -103,12 +104,11 @@ class AuditLog:
         with workload_defaults(self.spark):
             return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def _publish(self, key: str | None, write: Callable[[Folder], None]) -> bool:
-        name = f"entry={key or uuid.uuid4().hex}"
+    def _publish(self, key: str | None, write: Callable[[str], None]) -> bool:
+        entry = f"entry-{key or uuid.uuid4().hex}.parquet"
         try:
-            if key is None or not (self.folder / name).exists():
-                with self.folder.publishing(name) as draft:
-                    write(draft)
+            if key is None or not (self.folder / entry).exists():
+                write(entry)
         except Exception:
             logger.exception("events could not be added to the audit table %s", self.folder)
             return False

@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +51,29 @@ class ChunkExporter:
 
         A chunk that can't be written is reported as FAILURE and doesn't stop the others.
         """
-        return self._export(range(self.chunk_count) if chunks is None else chunks, self.audit.successes(CHUNK_JOB))
+        return self._export(range(self.chunk_count) if chunks is None else chunks, self._confirmed())
 
     def export_paced(self, chunks_per_tick: int = 1, tick_seconds: float = 1.0) -> Iterator[int]:
-        """Release the chunks a few at a time, as a live feed would, yielding each tick's failures."""
-        confirmed = self.audit.successes(CHUNK_JOB)
+        """Release the chunks a few at a time, as a live feed would, yielding each tick's failures.
+
+        As many chunks as an earlier run has released are all checked in the first tick.
+        """
+        confirmed = materialize(self._confirmed())
+        released = min(confirmed.count(), self.chunk_count)
+        starts = sorted({0, *range(released, self.chunk_count, chunks_per_tick)})
         next_tick = time.monotonic()
-        for first in range(0, self.chunk_count, chunks_per_tick):
+        for start, stop in pairwise([*starts, self.chunk_count]):
             time.sleep(max(0.0, next_tick - time.monotonic()))
             next_tick = time.monotonic() + tick_seconds
             with scratch_scope():
-                failed = count_failed(self._export(range(first, first + chunks_per_tick), confirmed))
+                failed = count_failed(self._export(range(start, stop), confirmed))
             yield failed
 
+    def _confirmed(self) -> DataFrame:
+        """The chunks of this export that the audit table has as written."""
+        is_own = F.col("file_path").startswith(f"{self.landing}/chunk_{self.export_id}-")
+        return self.audit.successes(CHUNK_JOB).where(is_own).select("file_path", "status")
+
     def _export(self, chunks: range, confirmed: DataFrame) -> DataFrame:
         outcome = {
             "status": F.when(F.col("error_message") == "", SUCCESS).otherwise(FAILURE),

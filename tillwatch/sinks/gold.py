@@ -133,6 +133,15 @@ class GoldFolder:
         """Every detection, exported or queued. The columns that describe the file are null while queued."""
         return self.exported().unionByName(self.queue(), allowMissingColumns=True)
 
+    def manifest(self) -> DataFrame:
+        """A row per exported file, with its size and the span of its detection times."""
+        files = self.exported().groupBy("run_no", "file_no", "route", "file_name")
+        return files.agg(
+            F.count("*").alias("row_count"),
+            F.min("detectiontime").alias("first_detected"),
+            F.max("detectiontime").alias("last_detected"),
+        )
+
     def run_summary(self) -> DataFrame:
         """For each run that stored anything: its `direct_files`, `drained_files` and `queued_after`."""
         run_no = F.regexp_extract("_metadata.file_path", "/run_no=([0-9]+)/_queue/", 1).cast("bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tillwatch.operators.joins import null_safe_join
+from tillwatch.scratch import materialize
 from tillwatch.sinks.tables import BatchTable, SnapshotTable
 
 # The table is rewritten once the later batches have this share of its size.
@@ -66,6 +67,11 @@ class KeyedTable(ABC):
             parts = null_safe_join(parts, among, among.columns, "left_semi")
         return self._combine(parts) if later else parts
 
+    def read_merged_once(self) -> DataFrame:
+        """The table now, for readers that pass over it several times."""
+        version, later = self._stored()
+        return materialize(self.read()) if later else self._whole.at(version)
+
     def keys_of(self, batch_no: int) -> DataFrame | None:
         """The keys that a merged batch brought; None if it rewrote the table, which then needs no merging."""
         version, later = self._stored(batch_no + 1)

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.folders import Folder, OwnFolder
+from tillwatch.operators.ordering import with_running
 from tillwatch.schemas import no_rows
 from tillwatch.sources.parquet import parquet_stream
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
+_BATCHES_PER_SECTION = 100_000
+
 
 class Versions:
     """Subfolders `version=N` of which only the latest matter.
@@ -170,6 +173,16 @@ class BatchTable:
         rows = self.history() if before is None else self.history().where(F.col("batch_no") < before)
         return rows.drop("batch_no", "data_file")
 
+    def growth(self) -> DataFrame:
+        """For each batch that brought any: its `added_rows`, and the table's `total_rows` after it."""
+        return with_running(
+            self.history().groupBy("batch_no").agg(F.count("*").alias("added_rows")),
+            {"total_rows": F.col("added_rows")},
+            keys=[],
+            position=F.col("batch_no"),
+            section=F.expr(f"batch_no div {_BATCHES_PER_SECTION}"),
+        )
+
     def stream(self) -> DataFrame:
         """The table as a stream of its batches."""
         return parquet_stream(self.folder, self.schema)

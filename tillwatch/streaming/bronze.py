@@ -11,7 +11,7 @@ from tillwatch.streaming.job import BatchJob
 
 
 class BronzeJob(BatchJob):
-    """Loads a stream of landed lines into `table`, and notes each file's header in `headers`.
+    """Loads a stream of landed text into `table`, and notes each file's header in `headers`.
 
     The headers are the tracked schema. Columns that later files bring are stored in the map
     `added_fields`, so a new column stops neither this stream nor those that read bronze.
@@ -23,12 +23,12 @@ class BronzeJob(BatchJob):
         self.headers = BatchTable(spark, f"{folder}/headers", landing.HEADERS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        lines = landing.with_line_positions(batch)
-        headers = landing.file_headers(lines)
-        # A replayed batch may be split differently, which changes the line positions stored earlier.
+        pieces = landing.with_positions(batch)
+        headers = landing.file_headers(pieces)
+        # A replayed batch may be split differently, which changes the positions stored earlier.
         stored_now = self.headers.append(headers, batch_no)
         headers = self.headers.batch(batch_no) if stored_now else materialize(headers)
-        self.table.append(landing.parse_records(lines, headers), batch_no)
+        self.table.append(landing.parse_records(pieces, headers), batch_no)
 
     def added_columns(self) -> list[str]:
         """The names that any header has had beyond the source fields."""

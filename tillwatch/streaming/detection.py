@@ -56,7 +56,7 @@ class _TotalsJob(BatchJob):
 
     def findings(self) -> DataFrame:
         """The findings that hold over all rows so far."""
-        return self.rules.matches(self.totals.read())
+        return self.rules.matches(self.totals.read_merged_once())
 
 
 class DetectionJob(_TotalsJob):

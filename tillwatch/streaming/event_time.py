@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, STEP_ORIGIN, utc_day_end
+from tillwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, STEP_ORIGIN, utc_day_start
 from tillwatch.operators.cleaning import clean, with_event_time
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.pairs import comparable
 from tillwatch.operators.patterns import ChildRule
 from tillwatch.schemas import PAIR, SOURCE_FIELDS, text_schema
@@ -25,7 +26,7 @@ class DailyPairStatsJob(AppendJob):
     State is kept only for open days. Rows that come later are dropped here; `LateRowsJob` keeps them.
     """
 
-    schema = _WINDOW_SCHEMA
+    schema = f"{_WINDOW_SCHEMA}, amount_count bigint"
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, folder)
@@ -36,8 +37,35 @@ class DailyPairStatsJob(AppendJob):
             clean(with_event_time(stream))
             .withWatermark("event_time", f"{int(self.delay.total_seconds())} seconds")
             .groupBy(F.window("event_time", "1 day"), *PAIR)
-            .agg(F.count("*").alias("txn_count"), F.avg("amount").alias("avg_value"))
-            .select(F.col("window.start").alias("window_start"), *PAIR, "txn_count", "avg_value")
+            .agg(
+                F.count("*").alias("txn_count"),
+                F.try_divide(F.sum("amount"), F.count("amount")).alias("avg_value"),
+                F.count("amount").alias("amount_count"),
+            )
+            .select(F.col("window.start").alias("window_start"), *PAIR, "txn_count", "avg_value", "amount_count")
+        )
+
+    def result(self) -> DataFrame:
+        return super().result().drop("amount_count")
+
+    def restated(self, late_rows: DataFrame) -> DataFrame:
+        """The figures of the days and pairs that `late_rows` concern, as if those had come in time."""
+        late = (
+            clean(late_rows)
+            .groupBy(utc_day_start("event_time").alias("window_start"), *PAIR)
+            .agg(
+                F.count("*").alias("late_count"),
+                F.count("amount").alias("late_amounts"),
+                F.sum("amount").alias("late_sum"),
+            )
+        )
+        both = null_safe_join(late, super().result(), ["window_start", *PAIR], "left").fillna(0)
+        return both.selectExpr(
+            "window_start",
+            *PAIR,
+            "late_count",
+            "txn_count + late_count AS txn_count",
+            "try_divide(avg_value * amount_count + late_sum, amount_count + late_amounts) AS avg_value",
         )
 
 
@@ -58,7 +86,7 @@ class LateRowsJob(BatchJob):
         seconds = F.unix_seconds("event_time")
         if (latest := self.latest_event.before(batch_no)) is not None:
             watermark = latest - int(self.delay.total_seconds())
-            late = batch.where(F.unix_seconds(utc_day_end("event_time")) <= watermark)
+            late = batch.where(F.unix_seconds(utc_day_start("event_time")) + DAY_SECONDS <= watermark)
             self.table.append(late.withColumn("hours_behind", F.floor((watermark - seconds) / HOUR_SECONDS)), batch_no)
         self.latest_event.raise_to(batch.agg(F.max(seconds)).first()[0], batch_no)
 
@@ -74,7 +102,12 @@ class SlidingChildJob(UpsertJob):
     schema = _WINDOW_SCHEMA
 
     def __init__(
-        self, spark: SparkSession, folder: str, rule: ChildRule = ChildRule(), window_days: int = 28, slide_days: int = 7
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: ChildRule = ChildRule(),
+        window_days: int = 28,
+        slide_days: int = 7,
     ):
         super().__init__(spark, folder)
         self.rule = rule

@@ -48,13 +48,15 @@ class Replay:
         self._delivered += 1
         return True
 
-    def feed(self, query: StreamingQuery) -> None:
-        """Deliver everything to a running query, each batch finished before the next, then stop it."""
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Deliver everything to running queries, each batch finished before the next, then stop them."""
         try:
             while self.deliver_next():
-                catch_up(query)
+                for query in queries:
+                    catch_up(query)
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
 
     def load_no(self, batch_no: Column) -> Column:
         """The last load that came with a batch."""

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.cleaning import clean
+from tillwatch.operators.cleaning import UNUSED_FIELDS, clean
 from tillwatch.operators.findings import action_flags
 from tillwatch.schemas import PAIR, SOURCE_FIELDS
 from tillwatch.scratch import materialize
@@ -24,14 +24,14 @@ class SilverJob(BatchJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         with self.audit.step("SILVER_CLEAN"):
-            silver = clean(stream)
-        self.table.schema = silver.schema
-        return silver
+            self.table.schema = clean(stream).schema
+        # Values are cleaned only as they are written, so that counting a batch doesn't parse them too.
+        return stream.drop(*UNUSED_FIELDS)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{batch_no}").hex
         with self.audit.step(f"WRITE_BATCH_{batch_no}", key=key, count_rows=batch.count):
-            self.table.append(batch, batch_no)
+            self.table.append(clean(batch), batch_no)
 
 
 class UniqueSilverJob(BatchJob):
@@ -49,9 +49,10 @@ class UniqueSilverJob(BatchJob):
         self.table = BatchTable(spark, f"{folder}/table", self.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        first = F.min(F.struct("load_no", "seq_no")).alias("first")
-        originals = first_sightings(stream, list(SOURCE_FIELDS), first)
-        return clean(originals.select("first.seq_no", "first.load_no", *SOURCE_FIELDS))
+        # Load and position as one decimal, as Spark would sort all rows to find the least struct.
+        seq_no = F.expr("bigint(min(load_no * 1E20BD + seq_no) - min(load_no) * 1E20BD) AS seq_no")
+        originals = first_sightings(stream, list(SOURCE_FIELDS), seq_no, F.min("load_no").alias("load_no"))
+        return clean(originals.select("seq_no", "load_no", *SOURCE_FIELDS))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if not self.table.append(batch, batch_no):
