@@ -12,6 +12,7 @@ from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
 from tillwatch.plans.views import VIEWS
+from tillwatch.sinks.chunks import SourceChangedError
 from tillwatch.sinks.tables import BatchTable
 
 HEADER = "customer,gender,merchant,amount\n"
@@ -83,19 +84,27 @@ def test_every_view_describes_a_finished_run_with_layers_kept_apart(open_lakehou
     open_lakehouse(**layers).run_once(source)
     assert [path.name for path in (tmp_path / "lake").iterdir()] == ["detector"]
 
+    open_lakehouse(**layers).watch_jobs()
     shown = {name: view(open_lakehouse(**layers)).collect() for name, view in VIEWS.items()}
-    assert {name for name, rows in shown.items() if not rows} == {
-        "raw_copies",
-        "bronze_rescued",
-        "audit_outages",
-        "audit_errors",
-    }
+    troubles = {"raw_copies", "bronze_rescued", "audit_outages", "audit_errors"}
+    assert {name for name, rows in shown.items() if not rows} - {"job_stalls"} == troubles
+    assert {row.status for row in shown["job_status"]} == {"SUCCESS"}
     assert [len(shown[name]) for name in ("raw", "bronze", "silver", "findings", "gold")] == [21, 21, 21, 7, 6]
     assert [row.verdict for row in shown["audit_chunks"]] == ["match"] * 6
     assert {row.outcome for row in shown["audit_runs"]} == {"SUCCESS"}
     assert (shown["silver_versions"], shown["gold_runs"]) == ([(0, 21, 21)], [(0, 2, 0, 1)])
 
 
+def test_a_new_delivery_under_the_same_path_needs_an_export_id(open_lakehouse, source):
+    lakehouse = open_lakehouse()
+    lakehouse.export_chunks(source)
+    Path(source.path).write_text(HEADER + "'C9','F','M',2\n")
+    with pytest.raises(SourceChangedError):
+        lakehouse.export_chunks(source)
+    lakehouse.export_chunks(Source(source.path, export_id="tuesday"))
+    assert lakehouse.landed_records().count() == 22
+
+
 def test_live_run_stops_all_streams_on_a_failure_and_recovers(spark, open_lakehouse, source):
     pace = {"chunks_per_tick": 3, "tick_seconds": 0.2}
     broken = open_lakehouse()
@@ -175,6 +184,11 @@ def test_command_line_runs_the_stages_one_by_one(spark, open_lakehouse, source,
     main(["detect", root, "--child-min-txns", "3", "--file-rows", "3"])
     assert_all_through_once(open_lakehouse())
 
+    main(["watch", root])
+    assert open_lakehouse().status_board.result().where("job_name = 'GOLD_EXPORT'").first().status == "SUCCESS"
+    main(["repack", root, str(tmp_path / "repacked"), "--file-rows", "3"])
+    assert_all_through_once(open_lakehouse(gold=str(tmp_path / "repacked")))
+
     main(["show", root, "layers", "--output", str(tmp_path / "layers")])
     counts = spark.read.parquet(str(tmp_path / "layers"))
     assert rows_of(counts) == [(name, 21, 21) for name in ("bronze", "raw", "silver")]

@@ -1,12 +1,15 @@
 import csv
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.helpers import files_below, rows_of, settings
+from tillwatch.folders import Folder
+from tillwatch.operators.ordering import number_rows
 from tillwatch.sinks.audit_log import AuditLog
-from tillwatch.sinks.chunks import ChunkExporter, count_failed
+from tillwatch.sinks.chunks import ChunkExporter, SourceChangedError, count_failed, read_chunks
 from tillwatch.sources.csv_source import SourceUnavailableError, load_source, read_source
 
 RECORDS = [[str(number * 7 % 23), f" 'C{number}', \"é\" "] for number in range(23)]
@@ -94,6 +97,33 @@ def test_chunks_hold_consecutive_records_under_a_trimmed_header(exporter):
     assert_complete(exporter)
 
 
+@pytest.mark.parametrize(("blocks", "chunk_rows"), [(3, 7), (60, 45), (5, 1)])
+def test_chunks_are_whole_however_their_rows_are_spread_over_tasks(spark, tmp_path, audit, blocks, chunk_rows):
+    source = number_rows(spark.range(250, numPartitions=blocks).selectExpr("id", "repeat('x', id * 37 % 99) AS pad"))
+    exporter = ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=chunk_rows, columns=["id"])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        report = rows_of(exporter.export().select("first_seq_no", "last_seq_no", "row_count"))
+    expected = [range(first, min(first + chunk_rows, 250)) for first in range(0, 250, chunk_rows)]
+    assert report == [(numbers[0], numbers[-1], len(numbers)) for numbers in expected]
+    for chunk_no, numbers in enumerate(expected):
+        assert chunk_file(exporter, chunk_no).read_text().split("\n") == ["id", *map(str, numbers), ""]
+
+
+def test_an_export_id_stays_with_the_rows_it_began_with(spark, tmp_path, exporter):
+    exporter.claim().claim()
+    reordered = replace(exporter, source=read_source(spark, write_csv(tmp_path / "other.csv", RECORDS[::-1])))
+    for changed in (reordered, replace(exporter, chunk_rows=6)):
+        with pytest.raises(SourceChangedError, match="export id of its own"):
+            changed.claim()
+    replace(reordered, export_id="second").claim()
+
+
+@pytest.mark.parametrize("unfit", [{"export_id": "../up"}, {"chunk_rows": 0}])
+def test_unfit_export_options_are_refused(exporter, unfit):
+    with pytest.raises(ValueError):
+        replace(exporter, **unfit)
+
+
 def test_resuming_keeps_finished_chunks_and_replaces_the_others(exporter):
     exporter.export(range(3))
     # Made-up damage: a chunk cut off by a copy that was not atomic.
@@ -104,6 +134,13 @@ def test_resuming_keeps_finished_chunks_and_replaces_the_others(exporter):
     assert finished.items() <= files_below(Path(exporter.landing)).items()
 
 
+def test_a_replaced_chunk_is_not_held_to_the_checksums_of_the_cut_off_one(spark, exporter):
+    # Made-up damage: a chunk that a Hadoop tool had begun to write.
+    Folder(spark, str(chunk_file(exporter, 0).parent)).write_file("payments.csv", b"till,cust")
+    exporter.export()
+    assert read_chunks(spark, exporter.landing, "till string, customer string").count() == len(RECORDS)
+
+
 def test_chunks_written_just_before_a_stop_get_their_audit_rows_on_resuming(exporter, monkeypatch):
     with monkeypatch.context() as stopped:
         stopped.setattr(exporter.audit, "append", lambda events: False)

@@ -17,7 +17,8 @@ from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.streaming.aggregates import BusyMerchantsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
 from tillwatch.streaming.detection import DetectionJob, ExportAllJob, ExportNewJob
-from tillwatch.streaming.event_time import DailyPairStatsJob, SlidingChildJob
+from tillwatch.streaming.event_time import DailyPairStatsJob, LateRowsJob, SlidingChildJob
+from tillwatch.streaming.job import CheckpointLostError
 from tillwatch.streaming.job_watch import StalledRunsJob
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.silver import SilverJob
@@ -95,6 +96,21 @@ def test_changed_rules_apply_to_merchants_without_new_rows_too(spark, tmp_path):
     assert rows_of(job.current.read().select("merchant")) == [("idle",), ("new",)]
 
 
+def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    job = DetectionJob(spark, str(tmp_path))
+    job.current.write(job.current.read(), 0)
+    with pytest.raises(CheckpointLostError):
+        job.run(replay_of(spark, [[("M", "C", "F", 1.0)]], SILVER).stream)
+
+
+def test_a_detector_refuses_a_gold_folder_that_another_job_has_filled(spark, tmp_path):
+    gold = GoldFolder(spark, str(tmp_path / "gold"))
+    gold.export(0)
+    job = ExportNewJob(spark, str(tmp_path / "job"), gold)
+    with pytest.raises(StreamingQueryException, match="exported by another job"):
+        after_each_load(job, [[("M", "C", "F", 1.0)]], SILVER, gold.contents)
+
+
 def test_detection_refuses_a_stream_without_the_required_columns(spark, tmp_path):
     replay = replay_of(spark, [[("M", "C")]], "merchant string, customer string")
     with pytest.raises(MissingColumnsError, match="amount, gender"):
@@ -124,6 +140,19 @@ def test_a_day_is_written_when_it_closes_and_its_state_is_dropped(spark, tmp_pat
     assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 1
 
 
+def test_with_batches_back_to_back_a_late_row_is_set_aside_and_not_also_counted(spark, tmp_path):
+    for load in ([("3", "2"), ("25", "1")], [("4", "10"), ("26", "1")]):
+        rows = [(0, 0, step, "M", "C", "F", amount) for step, amount in load]
+        bronze = table(spark, rows, f"seq_no bigint, load_no int, {BRONZE}")
+        bronze.coalesce(1).write.mode("append").parquet(str(tmp_path / "bronze"))
+    stream = spark.readStream.schema(bronze.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "bronze"))
+    days, late = DailyPairStatsJob(spark, str(tmp_path / "days")), LateRowsJob(spark, str(tmp_path / "late"))
+    days.run(stream)
+    late.run(stream)
+    assert rows_of(days.result().select("txn_count", "avg_value")) == [(1, 2.0)]
+    assert rows_of(days.restated(late.table.read()).select("txn_count", "avg_value")) == [(2, 6.0)]
+
+
 def test_a_late_row_corrects_its_sliding_windows(spark, tmp_path):
     job = SlidingChildJob(spark, str(tmp_path), ChildRule(2, 10.0))
     loads = [[("1", "M", "C", "F", "4"), ("2", "M", "C", "F", "6"), ("5000", "M", "C", "F", "1")]]

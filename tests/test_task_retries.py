@@ -13,7 +13,7 @@ from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.tables import BatchTable
-from tillwatch.sinks.text_files import write_text_files
+from tillwatch.sinks.text_files import write_numbered_lines
 
 ROWS = 1_020
 
@@ -64,9 +64,12 @@ def test_gold_export(spark, tmp_path, numbers, dying_once):
 
 
 def test_chunk_export(spark, tmp_path, numbers, dying_once, monkeypatch):
-    monkeypatch.setattr(chunks, "write_text_files", lambda files, folder: dying_once(write_text_files(files, folder)))
+    def write_then_die(*args, **options) -> DataFrame:
+        return dying_once(write_numbered_lines(*args, **options))
+
+    monkeypatch.setattr(chunks, "write_numbered_lines", write_then_die)
     audit = AuditLog(spark, str(tmp_path / "audit"))
-    exporter = chunks.ChunkExporter(number_rows(numbers), str(tmp_path / "landing"), audit, chunk_rows=600)
+    exporter = chunks.ChunkExporter(number_rows(numbers), str(tmp_path / "landing"), audit, chunk_rows=200)
     assert chunks.count_failed(exporter.export()) == 0
-    assert rows_of(chunks.read_chunks(spark, exporter.landing, "id bigint")) == [(n, n // 600) for n in range(ROWS)]
-    assert rows_of(audit.read().select("row_count")) == [(ROWS - 600,), (600,)]
+    assert rows_of(chunks.read_chunks(spark, exporter.landing, "id bigint")) == [(n, n // 200) for n in range(ROWS)]
+    assert rows_of(audit.read().select("row_count")) == [(ROWS % 200,)] + [(200,)] * (ROWS // 200)

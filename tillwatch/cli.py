@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule
 from tillwatch.plans.lakehouse import BATCH_FILES, Lakehouse, Source
 from tillwatch.plans.live import run_live
+from tillwatch.plans.maintenance import repack_gold
 from tillwatch.plans.views import VIEWS, query_views
 from tillwatch.queries import audit, gold, ingest, insights, patterns, silver, streams
 from tillwatch.session import build_session
 from tillwatch.sinks.chunks import CHUNK_ROWS
-from tillwatch.sinks.gold import FILE_ROWS
+from tillwatch.sinks.gold import FILE_ROWS, GoldFolder
 from tillwatch.sinks.tables import DEFAULT_FILE_BYTES
 
 _LAYERS = ("landing", "bronze", "silver", "gold", "audit")
@@ -55,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="CSV file, or folder of them, with a header")
     source.add_argument("--standby", help="copy to use if the source is unreadable or empty")
     source.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    source.add_argument("--export-id", help="name of this delivery, if others have come under the same path")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result there as Parquet instead of showing its start")
 
@@ -73,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     command("detect", parents=[layers], help="detect over silver and export to gold")
     compact = command("compact", parents=[layers], help="merge silver's small files")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    repack = command("repack", parents=[layers], help="copy gold to a new folder, each finding once")
+    repack.add_argument("target")
+    command("watch", parents=[layers], help="update the jobs' status board and stall alerts")
     command("show", parents=[layers, output], help="look into the layers").add_argument("view", choices=VIEWS)
     sql = command("sql", parents=[layers, output], help="query the layers")
     sql.add_argument("statement", help=f"Spark SQL over the views {', '.join(VIEWS)}")
@@ -99,7 +104,7 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
 
 
 def _source(args: argparse.Namespace) -> Source:
-    return Source(args.source, args.standby, args.chunk_rows)
+    return Source(args.source, args.standby, args.chunk_rows, export_id=args.export_id)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -129,6 +134,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             _lakehouse(args).export_detections()
         case "compact":
             _lakehouse(args).silver.table.compact(args.file_bytes)
+        case "repack":
+            gold = _lakehouse(args).gold
+            repack_gold(gold.contents(), GoldFolder(gold.spark, args.target, gold.file_rows))
+        case "watch":
+            _lakehouse(args).watch_jobs()
         case "show":
             _deliver(VIEWS[args.view](_lakehouse(args)), args.output)
         case "sql":

@@ -52,6 +52,10 @@ class Folder:
         fs, path = self._resolve()
         return fs.getContentSummary(path).getLength()
 
+    def file_count(self) -> int:
+        fs, path = self._resolve()
+        return fs.getContentSummary(path).getFileCount()
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named `<label>=<number>`, ascending."""
         fs, path = self._resolve()

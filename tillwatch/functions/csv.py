@@ -4,6 +4,8 @@ Spark's CSV reader applies one column order to all files and can't tell how many
 Landed files each bring their own header and may be ragged, so their lines are split here instead.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -65,9 +67,9 @@ def field_at(fields: Column, index: Column) -> Column:
     return F.nullif(F.get(fields, index), F.lit(""))
 
 
-def column_names(header_line: Column) -> Column:
+def column_names(header: Column) -> Column:
     """A header's names as they are matched: trimmed and lower-cased."""
-    return F.transform(split_fields(header_line), lambda name: F.lower(F.trim(name)))
+    return F.transform(split_fields(header), lambda name: F.lower(F.trim(name)))
 
 
 def index_of(names: Column, name: Column | str) -> Column:
@@ -77,3 +79,9 @@ def index_of(names: Column, name: Column | str) -> Column:
 
 def csv_line(values: Sequence[Column | str]) -> Column:
     return F.to_csv(F.struct(*values), WRITE_OPTIONS)
+
+
+def header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow(names)
+    return line.getvalue().removesuffix("\r\n")

@@ -63,8 +63,10 @@ def _number_blocks(stored: DataFrame, key: Sequence[str]) -> Numbered:
     blocks = sizes.toArrow().sort_by([(name, "ascending") for name in key])
     ends = blocks["size"].to_numpy().cumsum()
     shifts = ends - 1 - blocks["last_id"].to_numpy()
-    offsets = pa.table({**{name: blocks[name] for name in key}, "_end": ends, "_shift": shifts})
-    return Numbered(stored, int(ends.max(initial=0)), offsets)
+    total = int(ends.max(initial=0))
+    if not shifts.any():
+        return Numbered(stored.drop(*key), total)
+    return Numbered(stored, total, pa.table({**{name: blocks[name] for name in key}, "_end": ends, "_shift": shifts}))
 
 
 def number_rows(rows: DataFrame, block: Sequence[Column] = ()) -> Numbered:

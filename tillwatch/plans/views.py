@@ -46,6 +46,8 @@ VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "audit_outages": lambda lake: audit_reports.failure_streaks(lake.audit.read()),
     "audit_errors": lambda lake: audit_reports.error_groups(lake.audit.read()),
     "audit_chunks": chunk_verdicts,
+    "job_status": lambda lake: lake.status_board.result(),
+    "job_stalls": lambda lake: lake.stalled_runs.alerts(),
     "layers": Lakehouse.layer_counts,
 }
 

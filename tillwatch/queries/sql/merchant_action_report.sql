@@ -6,7 +6,8 @@ WITH actions AS (
     FROM stored_detections WHERE merchant IS NOT NULL GROUP BY merchant
 ),
 flagged AS (
-    SELECT DISTINCT merchant, customer, true AS is_flagged FROM stored_detections WHERE actiontype IN ('UPGRADE', 'CHILD')
+    SELECT DISTINCT merchant, customer, true AS is_flagged
+    FROM stored_detections WHERE actiontype IN ('UPGRADE', 'CHILD')
 ),
 trade AS (SELECT * FROM silver LEFT JOIN flagged USING (merchant, customer))
 SELECT actions.*, count(seq_no) AS total_txns, count(is_flagged) AS flagged_txns,

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from tillwatch.folders import Folder, OwnFolder
 from tillwatch.session import is_single_machine, workload_defaults
 
 _scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def _shared_path(spark: SparkSession) -> str:
@@ -25,17 +25,20 @@ def _shared_path(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_path: str) -> OwnFolder:
-    folder = Folder(spark, shared_path).unique("tillwatch")
-    folder.create()
-    folder.remove_at_exit()
-    return folder
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    shared_path = _shared_path(spark)
+    key = spark.sparkContext.applicationId, shared_path
+    if key not in _application_folders:
+        folder = Folder(spark, shared_path).unique("tillwatch")
+        folder.create()
+        folder.remove_at_exit()
+        _application_folders[key] = folder
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh shared path. It lasts until the application, or the enclosing `scratch_scope`, ends."""
-    folder = _application_folder(spark, _shared_path(spark)).unique(label)
+    folder = _application_folder(spark).unique(label)
     if (scope := _scoped.get()) is not None:
         scope.append(folder)
     return folder.path

@@ -1,5 +1,7 @@
 """Spark settings that suit this workload: many small files, skewed keys and large stream state."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +21,8 @@ _DEFAULTS = {
     # Streams and iterations run the same steps over and over, which need compiling only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lower-casing header names doesn't need ICU, which takes each executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # State has a row per merchant and customer, which outgrows executor heaps.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -34,6 +38,10 @@ _SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# For each session and lent setting, how many blocks are using it.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = threading.Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
@@ -45,16 +53,22 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, _LEAST_CLUSTER_TASKS)
 
 
-def _missing_defaults(spark: SparkSession) -> dict[str, str]:
+def _defaults(spark: SparkSession) -> dict[str, str]:
     slots = task_slots(spark)
-    defaults = {
+    return {
         **_DEFAULTS,
         **(_SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {}),
         "spark.sql.shuffle.partitions": str(2 * slots),
         # List chunk folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots),
     }
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def _set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    return is_unset
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,19 +83,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _missing_defaults(spark).items():
-        spark.conf.set(key, value)
+    for key, value in _defaults(spark).items():
+        _set_if_unset(spark, key, value)
     return spark
 
 
 @contextmanager
-def workload_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the workload's defaults to a session built elsewhere, for the length of the block."""
-    lent = _missing_defaults(spark)
-    for key, value in lent.items():
-        spark.conf.set(key, value)
+def workload_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Lend the workload's defaults, and `more`, to a session built elsewhere, for the length of the block."""
+    wanted = {**_defaults(spark), **(more or {})}
+    with _lending:
+        lent = [key for key, value in wanted.items() if _borrowers[spark, key] or _set_if_unset(spark, key, value)]
+        _borrowers.update((spark, key) for key in lent)
     try:
         yield
     finally:
-        for key in lent:
-            spark.conf.unset(key)
+        with _lending:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.folders import Folder
 from tillwatch.schemas import no_rows
 from tillwatch.session import workload_defaults
+from tillwatch.sources.parquet import parquet_stream
 
 logger = logging.getLogger(__name__)
 
@@ -104,6 +105,9 @@ class AuditLog:
         with workload_defaults(self.spark):
             return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
 
+    def stream(self) -> DataFrame:
+        return parquet_stream(self.folder, _SCHEMA)
+
     def _publish(self, key: str | None, write: Callable[[str], None]) -> bool:
         entry = f"entry-{key or uuid.uuid4().hex}.parquet"
         try:

@@ -1,26 +1,36 @@
 """Cutting the source into fixed-size CSV chunks in the landing folder."""
 
 import math
+import re
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
-from tillwatch.functions.csv import READ_OPTIONS, csv_line
+from tillwatch.functions.csv import READ_OPTIONS, csv_line, header_line
 from tillwatch.operators.ordering import Numbered
 from tillwatch.scratch import materialize, scratch_scope
-from tillwatch.session import task_slots, workload_defaults
+from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog
-from tillwatch.sinks.text_files import write_text_files
+from tillwatch.sinks.text_files import write_numbered_lines
 
 CHUNK_ROWS = 10_000
 CHUNK_JOB = "CHUNK_WRITE"
 
-_ROWS_PER_TASK = 1_000_000
+# Up to this many chunks, shuffling them all is quicker than writing them in two passes.
+_FEW_CHUNKS = 4
+
+
+class SourceChangedError(RuntimeError):
+    """An export was begun with other rows, or another chunk size, than it is now given."""
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in names]
 
 
 def count_failed(report: DataFrame) -> int:
@@ -42,12 +52,37 @@ class ChunkExporter:
     chunk_rows: int = CHUNK_ROWS
     columns: Sequence[str] | None = None
 
+    def __post_init__(self) -> None:
+        if self.chunk_rows < 1:
+            raise ValueError("a chunk needs at least one row")
+        if not re.fullmatch(r"[\w.-]+", self.export_id, re.ASCII):
+            raise ValueError("an export id may hold only letters, digits, dots, dashes and underscores")
+
     @property
     def chunk_count(self) -> int:
         return math.ceil(self.source.total / self.chunk_rows)
 
+    def claim(self) -> "ChunkExporter":
+        """Tie `export_id` to these rows, or fail if it is tied to others.
+
+        Streams know a chunk by its name, so they would never load new rows written under an old one.
+        """
+        if self.source.total:
+            rows = self.source.rows
+            (checksum,) = rows.agg(F.bit_xor(F.xxhash64("row_no", *_quoted(self._columns(rows))))).first()
+            content = f"{self.source.total} rows in chunks of {self.chunk_rows}, checksum {checksum}"
+            claims = Folder(rows.sparkSession, self.landing) / "_exports"
+            if not (claims / self.export_id).exists():
+                claims.publish_file(self.export_id, content.encode())
+            if (claimed := claims.read_file(self.export_id).decode()) != content:
+                raise SourceChangedError(
+                    f"export {self.export_id} began with {claimed}, but now has {content}; "
+                    "give a new delivery an export id of its own"
+                )
+        return self
+
     def export(self, chunks: range | None = None) -> DataFrame:
-        """Write and audit the given chunks, by default all, in one Spark job. Returns a row for each.
+        """Write and audit the given chunks, by default all. Returns a row for each.
 
         A chunk that can't be written is reported as FAILURE and doesn't stop the others.
         """
@@ -75,39 +110,59 @@ class ChunkExporter:
         return self.audit.successes(CHUNK_JOB).where(is_own).select("file_path", "status")
 
     def _export(self, chunks: range, confirmed: DataFrame) -> DataFrame:
-        outcome = {
-            "status": F.when(F.col("error_message") == "", SUCCESS).otherwise(FAILURE),
-            "file_path": F.concat(F.lit(f"{self.landing}/chunk_"), "chunk_id"),
-        }
-        report = materialize(write_text_files(self.files(chunks), self.landing).drop("file_name").withColumns(outcome))
+        chunk_id = F.format_string(f"{self.export_id}-%08d", self._chunk_no())
+        report = self._write(chunks).select(
+            self._chunk_no().alias("chunk_no"),
+            chunk_id.alias("chunk_id"),
+            F.concat(F.lit(f"{self.landing}/chunk_"), chunk_id).alias("file_path"),
+            F.when(F.col("error_message") == "", SUCCESS).otherwise(FAILURE).alias("status"),
+            "error_message",
+            "row_count",
+            "first_seq_no",
+            "last_seq_no",
+        )
         unconfirmed = report.join(confirmed, ["file_path", "status"], "left_anti")
         self.audit.append(unconfirmed.withColumn("job_name", F.lit(CHUNK_JOB)))
         return report
 
-    def files(self, chunks: range) -> DataFrame:
-        """A row per chunk with its CSV text. A group never exceeds `chunk_rows` lines."""
+    def _write(self, chunks: range) -> DataFrame:
+        """Tasks write the chunks that they hold in full. Only those that straddle two tasks are shuffled."""
         rows = self.source.between(chunks.start * self.chunk_rows, chunks.stop * self.chunk_rows)
-        columns = self.columns or [name for name in rows.columns if name != "row_no"]
+        columns = self._columns(rows)
+        seq_no = F.col("seq_no" if "seq_no" in rows.columns else "row_no").try_cast("bigint")
         lines = rows.select(
-            F.expr(f"row_no div {self.chunk_rows}").alias("chunk_no"),
-            F.col("seq_no" if "seq_no" in rows.columns else "row_no").try_cast("bigint").alias("seq_no"),
-            F.struct("row_no", csv_line([f"`{name}`" for name in columns]).alias("text")).alias("line"),
+            "row_no",
+            F.expr("1L AS row_count"),
+            seq_no.alias("first_seq_no"),
+            seq_no.alias("last_seq_no"),
+            csv_line(_quoted(columns)).alias("text"),
         )
-        slots = task_slots(rows.sparkSession)
-        tasks = max(1, min(len(chunks), slots), len(chunks) * self.chunk_rows // _ROWS_PER_TASK)
-        header = csv_line([F.lit(name) for name in columns])
-        chunk_id = F.format_string("%s-%08d", F.lit(self.export_id), "chunk_no")
-        return (
-            lines.repartitionById(tasks, (F.col("chunk_no") % tasks).cast("int"))
-            .groupBy("chunk_no")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min("seq_no").alias("first_seq_no"),
-                F.max("seq_no").alias("last_seq_no"),
-                F.concat_ws("\n", header, F.sort_array(F.collect_list("line"))["text"], F.lit("")).alias("content"),
+
+        def write(stretches: DataFrame) -> DataFrame:
+            outcome = write_numbered_lines(
+                stretches,
+                self.landing,
+                name_format=f"chunk_{self.export_id}-%08d/payments.csv",
+                header=header_line(columns),
+                file_rows=self.chunk_rows,
+                total_rows=self.source.total,
             )
-            .withColumns({"chunk_id": chunk_id, "file_name": F.format_string("chunk_%s/payments.csv", chunk_id)})
-        )
+            return materialize(outcome)
+
+        def gathered(stretches: DataFrame) -> DataFrame:
+            return stretches.repartition(self._chunk_no()).sortWithinPartitions("row_no")
+
+        if len(chunks) <= _FEW_CHUNKS:
+            return write(gathered(lines))
+        in_place = write(lines)
+        straddling = in_place.where("error_message IS NULL")
+        return in_place.where("error_message IS NOT NULL").union(write(gathered(straddling)))
+
+    def _chunk_no(self) -> Column:
+        return F.expr(f"row_no div {self.chunk_rows}")
+
+    def _columns(self, rows: DataFrame) -> Sequence[str]:
+        return self.columns or [name for name in rows.columns if name != "row_no"]
 
 
 def read_chunks(spark: SparkSession, landing: str, schema: str) -> DataFrame:

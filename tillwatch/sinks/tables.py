@@ -21,6 +21,7 @@ from tillwatch.sources.parquet import parquet_stream
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 _BATCHES_PER_SECTION = 100_000
+_LEFT_IN_PLACE = "_left_in_place.json"
 
 
 class Versions:
@@ -139,12 +140,15 @@ class BatchTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(StructType(list(self.schema)).add("batch_no", "long"))
 
+    def has_batch(self, batch_no: int) -> bool:
+        return self._batch(batch_no).exists()
+
     def batch_numbers(self, after: int | None = None) -> list[int]:
         return [batch_no for batch_no in self.folder.numbered("batch_no") if after is None or batch_no > after]
 
     def append(self, rows: DataFrame, batch_no: int) -> bool:
         """Store `rows` as this batch. Returns False, without computing them, if it is there already."""
-        if self._batch(batch_no).exists():
+        if self.has_batch(batch_no):
             return False
         with self.folder.publishing(f"batch_no={batch_no}") as draft:
             rows.write.parquet(draft.path)
@@ -161,12 +165,13 @@ class BatchTable:
     def history(self) -> DataFrame:
         """All rows, each with the `batch_no` that brought it and the `data_file` that holds it now."""
         spans = self._compacted.numbered("through")
+        done = max(spans, default=None)
         data_file = F.col("_metadata.file_path")
-        newer = self.batches(self.batch_numbers(after=max(spans, default=None))).withColumn("data_file", data_file)
+        appended = self.batches(self._left_in_place(done) + self.batch_numbers(after=done))
         if not spans:
-            return newer
-        older = self._reader().parquet(*[f"{self._compacted}/through={last}" for last in spans])
-        return older.withColumn("data_file", data_file).unionByName(newer)
+            return appended.withColumn("data_file", data_file)
+        packed = self._reader().parquet(*[f"{self._compacted}/through={last}" for last in spans])
+        return packed.withColumn("data_file", data_file).unionByName(appended.withColumn("data_file", data_file))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that step `before` found."""
@@ -190,17 +195,28 @@ class BatchTable:
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Copy the batches since the last compaction into files of about `file_bytes` each.
 
-        The batch folders stay, as streams may not have read them yet; retention may expire them later.
+        Batches whose files average half of that are left as they are. The folders of the others stay
+        too, as streams may not have read them yet.
         """
         done = max(self._compacted.numbered("through"), default=None)
-        batches = self.batch_numbers(after=done)
-        if not batches:
+        sizes = {batch_no: self._batch(batch_no).size() for batch_no in self.batch_numbers(after=done)}
+        small = {no: size for no, size in sizes.items() if 2 * size < self._batch(no).file_count() * file_bytes}
+        if not small:
             return
-        rows = self.batches(batches)
-        files = math.ceil(sum(self._batch(batch_no).size() for batch_no in batches) / file_bytes)
-        packed = rows.coalesce(files) if files <= rows.rdd.getNumPartitions() else rows.repartition(files)
-        with self._compacted.publishing(f"through={batches[-1]}") as draft:
+        rows, files = self.batches(list(small)), math.ceil(sum(small.values()) / file_bytes)
+        if files <= rows.rdd.getNumPartitions():
+            packed = rows.coalesce(files)
+        else:
+            by_file = rows.withColumn("_file", F.col("_metadata.file_path"))
+            packed = by_file.repartitionByRange(files, "batch_no", "_file").drop("_file")
+        left_in_place = self._left_in_place(done) + sorted(sizes.keys() - small.keys())
+        with self._compacted.publishing(f"through={max(sizes)}") as draft:
             packed.write.parquet(draft.path)
+            draft.write_file(_LEFT_IN_PLACE, json.dumps(left_in_place).encode())
+
+    def _left_in_place(self, done: int | None) -> list[int]:
+        """The batches up to `done` that no compaction has copied."""
+        return [] if done is None else json.loads((self._compacted / f"through={done}").read_file(_LEFT_IN_PLACE))
 
 
 class LookupTable(BatchTable):

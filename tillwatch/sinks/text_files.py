@@ -1,53 +1,122 @@
-"""Writing each row of a table as a text file of its own.
+"""Writing text files under given names from within Spark's tasks.
 
 Spark's writers choose the file names and fail as a whole. Landed files need given names, must appear
-complete to the stream that watches them, and must succeed or fail one by one.
+complete to the stream that watches them, and must succeed or fail one by one. The functions that run
+in tasks are nested, so that they travel by value and executors need Arrow but not this package.
 """
 
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
 
+Batches = Iterator[pa.RecordBatch]
 
-def write_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """Plan to write each row's `content` to `file_name` below `folder`; tasks write as it is computed.
 
-    The result has the other columns and `error_message`, empty on success. A file that is there in
-    full is left alone, so retried tasks and resumed runs are harmless. Other files are written under
-    a hidden name and renamed into place.
-    """
-    uri = Folder(files.sparkSession, folder).uri()
+def _writer_for(folder: Folder) -> Callable[[], Callable[[str, bytes], str]]:
+    """What a task calls to get a function that writes a file and returns its error, empty on success.
 
-    # Self-contained, so that executors need Arrow but not this package.
-    def write_batches(batches):
-        import posixpath
-        import uuid
-
-        import pyarrow as pa
-        from pyarrow import fs
+    A file that is there in full is left alone, so retried tasks and resumed runs are harmless. Other
+    files are written under a hidden name and renamed into place.
+    """
+    uri = folder.uri()
 
+    def connect() -> Callable[[str, bytes], str]:
         if uri.startswith("file:"):
             store, root = fs.LocalFileSystem(), uri.removeprefix("file:")
         else:
             store, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-        def write(file_name, content):
-            path = posixpath.join(root, file_name)
+        def put(path: str, content: bytes) -> None:
+            draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+            with store.open_output_stream(draft) as stream:
+                stream.write(content)
+            store.move(draft, path)
+
+        def write(file_name: str, content: bytes) -> str:
+            parent, name = posixpath.split(posixpath.join(root, file_name))
             try:
-                if store.get_file_info(path).size != content.size:
-                    store.create_dir(posixpath.dirname(path))
-                    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-                    with store.open_output_stream(draft) as stream:
-                        stream.write(content)
-                    store.move(draft, path)
+                found = store.get_file_info(f"{parent}/{name}")
+                if found.size != len(content):
+                    # Hadoop would hold the new file to the checksums of the old one, unless they are empty.
+                    if found.is_file and (checksums := store.get_file_info(f"{parent}/.{name}.crc")).is_file:
+                        put(checksums.path, b"")
+                    store.create_dir(parent)
+                    put(found.path, content)
             except OSError as error:
                 return f"{type(error).__name__}: {error}"
             return ""
 
+        return write
+
+    return connect
+
+
+def write_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """Plan to write each row's `content` to `file_name` below `folder`. Each row gives an `error_message`."""
+    connect = _writer_for(Folder(files.sparkSession, folder))
+
+    def write_batches(batches: Batches) -> Batches:
+        write = connect()
+        for batch in batches:
+            errors = [write(name.as_py(), content.as_py()) for name, content in zip(*batch.columns)]
+            yield pa.record_batch({"error_message": pa.array(errors, batch["file_name"].type)})
+
+    return files.select("file_name", F.col("content").cast("binary")).mapInArrow(write_batches, "error_message string")
+
+
+def write_numbered_lines(
+    stretches: DataFrame, folder: str, *, name_format: str, header: str, file_rows: int, total_rows: int
+) -> DataFrame:
+    """Plan to cut numbered lines into files of `file_rows`, as far as that is possible without a shuffle.
+
+    A row of `stretches` has the `text` of `row_count` lines of one file, from `row_no` on, and their
+    `first_seq_no` and `last_seq_no`. Each task joins the stretches that follow each other. Those that
+    make a whole file are written and get an `error_message` in place of their text. The others keep
+    it, and can be passed in again once they have been brought together.
+    """
+    connect = _writer_for(Folder(stretches.sparkSession, folder))
+
+    def keyed_slices(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        """Lines belong together as long as their file, and the number of lines skipped so far, stay the same."""
+        seen = 0
         for batch in batches:
-            errors = [write(name.as_py(), text.as_buffer()) for name, text in zip(batch["file_name"], batch["content"])]
-            yield batch.drop_columns("content").append_column("error_message", pa.array(errors, pa.string()))
+            row_no, counts = batch["row_no"].to_numpy(), batch["row_count"].to_numpy()
+            file_no, skipped = row_no // file_rows, row_no + counts - counts.cumsum() - seen
+            cuts = np.flatnonzero(np.diff(file_no) | np.diff(skipped)) + 1
+            for start, stop in pairwise([0, *cuts, len(batch)]):
+                yield (file_no[start], skipped[start]), batch[start:stop]
+            seen += counts.sum()
+
+    def joined(lines: pa.RecordBatch) -> dict:
+        texts = pa.ListArray.from_arrays([0, len(lines)], lines["text"])
+        return {
+            "row_no": lines["row_no"][0].as_py(),
+            "row_count": pc.sum(lines["row_count"]).as_py(),
+            "first_seq_no": pc.min(lines["first_seq_no"]).as_py(),
+            "last_seq_no": pc.max(lines["last_seq_no"]).as_py(),
+            "text": pc.binary_join(texts, pa.scalar("\n", lines["text"].type))[0].as_py(),
+        }
+
+    def write_batches(batches: Batches) -> Batches:
+        write = connect()
+        for (file_no, _), slices in groupby(keyed_slices(batches), key=itemgetter(0)):
+            lines = pa.concat_batches([part for _, part in slices])
+            stretch = joined(lines)
+            if stretch["row_count"] == min(file_rows, total_rows - file_no * file_rows):
+                content = "\n".join([header, stretch.pop("text"), ""])
+                stretch["error_message"] = write(name_format % file_no, content.encode())
+            yield pa.RecordBatch.from_pylist([stretch], lines.schema)
 
-    outcome = files.drop("content").withColumn("error_message", F.lit(""))
-    return files.mapInArrow(write_batches, outcome.schema)
+    unwritten = stretches.withColumn("error_message", F.lit(None).cast("string"))
+    return unwritten.mapInArrow(write_batches, unwritten.schema.toNullable())

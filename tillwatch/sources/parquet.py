@@ -29,6 +29,6 @@ def read_old_gold(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("file_name", unescape_path(name))
 
 
-def parquet_stream(folder: Folder, schema: StructType) -> DataFrame:
+def parquet_stream(folder: Folder, schema: str | StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below `folder`."""
     return folder.spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder.create().path)

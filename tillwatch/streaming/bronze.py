@@ -37,7 +37,8 @@ class BronzeJob(BatchJob):
 
     def widened(self) -> DataFrame:
         """Bronze with a text column for each added name, null in the rows of files that lack it."""
-        added = [F.col("added_fields")[name].alias(name) for name in self.added_columns()]
+        taken = {"chunk_id": "chunk_id_in_file"}
+        added = [F.col("added_fields")[name].alias(taken.get(name, name)) for name in self.added_columns()]
         return self.table.read().select("chunk_id", *SOURCE_FIELDS, *added)
 
     def rescued_rows(self) -> DataFrame:

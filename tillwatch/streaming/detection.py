@@ -85,6 +85,8 @@ class _ExportJob(_TotalsJob):
         return findings
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        if self.gold.has_run(batch_no) and not self.passed_on.has_batch(batch_no):
+            raise FileExistsError(f"run {batch_no} in {self.gold.folder} was exported by another job")
         started_at = datetime.now(UTC)
         self.passed_on.append(self._worth_exporting(self._findings_after(batch, batch_no), batch_no), batch_no)
         stamps = run_stamps(started_at, detected_at=datetime.now(UTC))

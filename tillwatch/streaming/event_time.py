@@ -27,6 +27,8 @@ class DailyPairStatsJob(AppendJob):
     """
 
     schema = f"{_WINDOW_SCHEMA}, amount_count bigint"
+    # Spark otherwise still takes rows for a closed day in the next batch, and both jobs would keep them.
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, folder)

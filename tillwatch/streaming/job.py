@@ -1,16 +1,22 @@
 """What the streaming jobs have in common: where they keep things and how they are run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.folders import Folder
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.keyed_tables import UpsertTable
 
 
+class CheckpointLostError(RuntimeError):
+    """A job's output exists, but not the record of how far the job had read."""
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a running query has processed every file that exists now."""
     # The first wait can be ended by a listing that began before the newest files appeared.
@@ -41,6 +47,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -55,9 +62,14 @@ class StreamJob(ABC):
         """Say where the transformed stream goes."""
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        folder = Folder(self.spark, self.folder)
+        checkpoint = folder / "checkpoint"
+        # Batches would count from 0 again, and new rows would be skipped as stored already.
+        if not checkpoint.exists() and folder.exists() and folder.size():
+            raise CheckpointLostError(f"{folder} holds data but no checkpoint; restore it or use an empty folder")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with workload_defaults(self.spark):
-            return self._sink(writer.option("checkpointLocation", f"{self.folder}/checkpoint")).start()
+        with workload_defaults(self.spark, self.settings):
+            return self._sink(writer.option("checkpointLocation", checkpoint.path)).start()
 
     def start(self, stream: DataFrame, interval_seconds: float = 0) -> StreamingQuery:
         """Run in the background, looking for new data at most once per interval."""
