@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -18,8 +19,9 @@ def spark(tmp_path_factory):
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    # As on a cluster, a task that fails is tried again.
-    session = build_session("local[*,2]", settings)
+    # As on a cluster, tasks can't import this package, and one that fails is tried again.
+    with chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -28,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]).absolute() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from tillwatch.plans.detection_run import detect_and_export
 from tillwatch.plans.maintenance import repack_gold
 from tillwatch.schemas import DETECTION_COLUMNS, MATCH_COLUMNS, MissingColumnsError, text_schema
 from tillwatch.sinks.gold import GoldFolder
+from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.register import FindingRegister, NewFindingsLedger
 from tillwatch.sources.parquet import read_old_gold
 
@@ -109,11 +110,13 @@ def test_old_exports_are_read_with_and_without_the_stray_column(spark, tmp_path)
     ]
 
 
-def test_register_is_unchanged_by_a_repeated_or_interrupted_merge(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("small_bytes", [TotalsTable.small_bytes, 0])
+def test_register_is_unchanged_by_a_repeated_or_interrupted_merge(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(TotalsTable, "small_bytes", small_bytes)
     register = FindingRegister(spark, str(tmp_path))
     register.merge(detections(spark, 1), queued=False)
     with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
-        stopped.setattr(register._findings, "write", stop_before_publishing)
+        stopped.setattr(register._findings, "merge", stop_before_publishing)
         register.merge(detections(spark, 2, "t2"), queued=True)
     assert rows_of(register.read()) == [("PatId2", "M", None, "t1", "t1", 1, "kept")]
 

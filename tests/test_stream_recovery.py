@@ -1,7 +1,7 @@
 """Each streaming job gives the same result when it is restarted for every load and made to repeat a batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tillwatch.queries.sql import expected_sql
 from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
+from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sources.parquet import read_table
 from tillwatch.streaming import aggregates, alerts, detection, event_time, job_watch, silver
 from tillwatch.streaming.job import StreamJob
@@ -27,6 +28,7 @@ class Case:
     result: Callable[[StreamJob], DataFrame]
     input: str = "silver"
     needs: str | None = None
+    large_totals: bool = False
 
 
 def batch_events(job):
@@ -58,6 +60,7 @@ CASES = [
     Case("stream_job_status", job_watch.StatusBoardJob, lambda job: job.result(), "audit"),
     Case("stream_stalled_runs", job_watch.StalledRunsJob, lambda job: job.alerts(), "audit"),
 ]
+CASES += [replace(case, large_totals=True) for case in CASES if case.input == "silver"]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +82,11 @@ def results(request, spark, odd_dir, tmp_path_factory):
                 "gold": lambda: GoldFolder(spark, str(folder / "gold")),
                 "detections": lambda: read_table(spark, odd_dir, "gold_detections"),
             }
-            return case.job(spark, str(folder), *([extras[case.needs]()] if case.needs else []))
+            job = case.job(spark, str(folder), *([extras[case.needs]()] if case.needs else []))
+            for part in vars(job).values():
+                if case.large_totals and isinstance(part, TotalsTable):
+                    part.small_bytes = 0
+            return job
 
         for delivery in range(len(replay.batches)):
             replay.deliver_next()
@@ -92,7 +99,7 @@ def results(request, spark, odd_dir, tmp_path_factory):
     yield from run_ahead(request, run_with_stops)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.sql_name}")
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.sql_name}-{case.large_totals}")
 def test_restarts_and_replays_change_nothing(case, results, odd_dir):
     actual = results[case].result()
     assert_same_rows(actual, run_sql(expected_sql(case.sql_name), odd_dir).select(actual.column_names))

@@ -29,8 +29,8 @@ _FIRST_RECORD = rf"\A(?: *+\r?\n)*+{_RECORD}"
 
 
 def split_lines(content: Column) -> Column:
-    """The non-blank lines of a file, without their LF or CRLF."""
-    return F.filter(F.split(content, r"\r?\n|\r\z"), lambda line: F.trim(line) != "")
+    """The non-blank lines of a file. Those that ended in CRLF still have the CR."""
+    return F.filter(F.split(content, "\n"), lambda line: ~F.ltrim(line).isin("", "\r"))
 
 
 def split_records(text: Column) -> Column:

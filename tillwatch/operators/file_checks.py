@@ -7,15 +7,23 @@ from tillwatch.functions import csv
 from tillwatch.functions.text import to_integer, to_number
 from tillwatch.schemas import REQUIRED_COLUMNS
 from tillwatch.scratch import materialize
+from tillwatch.session import task_slots
 
 # From narrowest to widest: a column takes the widest type that any of its values needs.
 _TYPES = ("bigint", "double", "string")
 
+# The lines of a larger file are shared out among tasks before their values are examined.
+_LARGE_FILE_BYTES = 256 * 1024
+
 
 def _with_lines(chunk_files: DataFrame) -> DataFrame:
     return chunk_files.withColumn("lines", csv.split_lines(F.col("content")))
 
 
+def _header() -> Column:
+    return csv.without_carriage_return(F.get("lines", 0))
+
+
 def with_record_count(chunk_files: DataFrame) -> DataFrame:
     """Add each file's non-blank `lines`, and `row_count`: how many of them follow the header."""
     return _with_lines(chunk_files).withColumn("row_count", F.expr("bigint(greatest(size(lines) - 1, 0))"))
@@ -23,7 +31,7 @@ def with_record_count(chunk_files: DataFrame) -> DataFrame:
 
 def check_required_columns(chunk_files: DataFrame) -> DataFrame:
     """For each file, the required columns that its header lacks."""
-    names = csv.column_names(F.coalesce(F.get("lines", 0), F.lit("")))
+    names = csv.column_names(F.coalesce(_header(), F.lit("")))
     missing = F.array_join(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names), ",")
     return (
         with_record_count(chunk_files)
@@ -36,12 +44,20 @@ def _narrowest_type(value: Column) -> Column:
     return F.when(to_integer(value).isNotNull(), 0).when(to_number(value).isNotNull(), 1).when(value.isNotNull(), 2)
 
 
+def _records_with_header(chunk_files: DataFrame) -> DataFrame:
+    """A row per record, and one with a null `line` for a file without any."""
+    files = _with_lines(chunk_files).withColumn("header", csv.split_fields(_header()))
+    return files.select("chunk_id", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"))
+
+
 def infer_column_types(chunk_files: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all of its values."""
+    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
+    shared_out = _records_with_header(chunk_files.where(is_large)).repartition(task_slots(chunk_files.sparkSession))
     records = (
-        _with_lines(chunk_files)
-        .withColumn("header", csv.split_fields(F.get("lines", 0)))
-        .select("chunk_id", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        _records_with_header(chunk_files.where(~is_large))
+        .union(shared_out)
+        .withColumn("line", csv.without_carriage_return(F.col("line")))
         .withColumn("fields", csv.split_fields(F.col("line")))
     )
     cells = records.select("chunk_id", "fields", F.posexplode("header").alias("index", "name"))

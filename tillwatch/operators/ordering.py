@@ -87,7 +87,7 @@ def number_stored(parquet_rows: DataFrame) -> Numbered:
 def number_sorted(rows: DataFrame, order: Sequence[str], known_total: int | None = None) -> Numbered:
     """Number rows by `order`, ascending with nulls first. Tied rows are numbered in any order."""
     if known_total is not None and known_total <= FEW_ROWS:
-        in_order = rows.repartition(1).sortWithinPartitions(*order, *rows.columns)
+        in_order = rows.repartition(1).sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
         return Numbered(in_order.withColumn("_id", F.monotonically_increasing_id()), known_total)
     # Breaking ties by input partition lets the sort spread a mass of equal rows over many tasks.
     return number_rows(rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie"))

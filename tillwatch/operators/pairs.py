@@ -12,6 +12,13 @@ TOTALS_SCHEMA = (
     "merchant string, customer string, txn_count bigint, amount_count bigint, amount_sum double, "
     "is_male boolean, is_female boolean"
 )
+TOTALS_AGGREGATES = {
+    "txn_count": "sum",
+    "amount_count": "sum",
+    "amount_sum": "sum",
+    "is_male": "bool_or",
+    "is_female": "bool_or",
+}
 
 
 def comparable(mean: Column) -> Column:
@@ -51,9 +58,8 @@ def as_totals(silver: DataFrame) -> DataFrame:
 
 def pair_totals(silver: DataFrame) -> DataFrame:
     """All that the three patterns need to know of each pair, in one shuffle."""
-    sums = [F.sum(name).alias(name) for name in ("txn_count", "amount_count", "amount_sum")]
-    flags = [F.bool_or(name).alias(name) for name in ("is_male", "is_female")]
-    return as_totals(silver).groupBy(*PAIR).agg(*sums, *flags)
+    totals = [F.expr(f"{function}({name}) AS {name}") for name, function in TOTALS_AGGREGATES.items()]
+    return as_totals(silver).groupBy(*PAIR).agg(*totals)
 
 
 def merchant_totals(silver: DataFrame) -> DataFrame:

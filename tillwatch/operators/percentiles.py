@@ -1,6 +1,6 @@
 """Exact percentiles of each customer within a merchant, however many customers the merchant has."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import with_running
@@ -61,14 +61,16 @@ def rank_pairs(pairs: DataFrame, *, min_txns: int = 0, window_pairs: int = WINDO
 
 def rank_by_window(pairs: DataFrame) -> DataFrame:
     """As `rank_pairs`, for merchants that are known to be small enough for one task each."""
-    merchant = Window.partitionBy("merchant")
-    return pairs.withColumns(
-        {
-            "txn_percentile": F.percent_rank().over(merchant.orderBy("txn_count")),
-            "txn_percentile_desc": F.percent_rank().over(merchant.orderBy(F.desc("txn_count"))),
-            "value_percentile": F.percent_rank().over(merchant.orderBy("avg_value")),
-            "total_txns": F.sum("txn_count").over(merchant),
-        }
+    merchant = "PARTITION BY merchant"
+    pair_count = f"count(*) OVER ({merchant})"
+    # Counted from the ascending order, which saves a third sort.
+    more = f"{pair_count} - count(*) OVER ({merchant} ORDER BY txn_count)"
+    return pairs.selectExpr(
+        "*",
+        f"percent_rank() OVER ({merchant} ORDER BY txn_count) AS txn_percentile",
+        f"({more}) / greatest({pair_count} - 1, 1) AS txn_percentile_desc",
+        f"percent_rank() OVER ({merchant} ORDER BY avg_value) AS value_percentile",
+        f"sum(txn_count) OVER ({merchant}) AS total_txns",
     ).select(*_RANKED)
 
 

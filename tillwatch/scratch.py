@@ -36,12 +36,16 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
     return _application_folders[key]
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh shared path. It lasts until the application, or the enclosing `scratch_scope`, ends."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A fresh shared folder. It lasts until the application, or the enclosing `scratch_scope`, ends."""
     folder = _application_folder(spark).unique(label)
     if (scope := _scoped.get()) is not None:
         scope.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    return scratch_folder(spark, label).path
 
 
 @contextmanager

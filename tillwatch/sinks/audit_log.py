@@ -53,6 +53,7 @@ class AuditLog:
 
         A single row is encoded directly, as a Spark job for it would often outlast the step it reports.
         """
+        logger.info("%s %s %s", job_name, status, details.get("error_message") or "")
 
         def write(entry: str) -> None:
             given = {name: value for name, value in details.items() if value is not None}

@@ -1,5 +1,6 @@
 """The gold layer: detections leave in Parquet files of a fixed size, and remainders wait in a queue."""
 
+import logging
 import math
 from functools import reduce
 
@@ -12,6 +13,8 @@ from tillwatch.schemas import DETECTION_COLUMNS, text_schema
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import task_slots, workload_defaults
 
+logger = logging.getLogger(__name__)
+
 FILE_ROWS = 50
 
 # Oldest first; the other columns make the order total.
@@ -79,6 +82,7 @@ class GoldFolder:
             routed.append(self._route(waiting, DRAINED, first_file=direct_files))
             self._publish(run_no, reduce(DataFrame.union, routed), direct_files + drained_files)
         self._queue_sizes = {run_no: still_queued}
+        logger.info("run %d: %d direct files, %d drained, %d queued", run_no, direct_files, drained_files, still_queued)
         return True
 
     def _route(self, numbered: Numbered, route: str, first_file: int) -> DataFrame:

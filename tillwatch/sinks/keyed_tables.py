@@ -1,4 +1,4 @@
-"""Tables with one row per key, into which each batch of a stream merges rows of its own.
+"""Tables with one row per key, into which each batch merges rows of its own.
 
     version=7/                     the whole table after batch 7
     version=7/_later/batch_no=8/   what batch 8 brought
@@ -8,18 +8,19 @@ and then, so a small batch stays cheap however many keys the history has.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.scratch import materialize
 from tillwatch.sinks.tables import BatchTable, SnapshotTable
 
-# The table is rewritten once the later batches have this share of its size.
+# The table is rewritten once the later batches have this share of its size, or are this many.
 _FOLD_SHARE = 0.25
+_FOLD_EVERY = 100
 
 
 class KeyedTable(ABC):
@@ -28,7 +29,7 @@ class KeyedTable(ABC):
     # Up to this size the table is rewritten by every batch.
     small_bytes = 0
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = _FOLD_EVERY):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
@@ -72,6 +73,10 @@ class KeyedTable(ABC):
         version, later = self._stored()
         return materialize(self.read()) if later else self._whole.at(version)
 
+    def next_batch_no(self) -> int:
+        version, later = self._stored()
+        return 0 if version is None else max(later, default=version) + 1
+
     def keys_of(self, batch_no: int) -> DataFrame | None:
         """The keys that a merged batch brought; None if it rewrote the table, which then needs no merging."""
         version, later = self._stored(batch_no + 1)
@@ -98,17 +103,25 @@ class KeyedTable(ABC):
 
 
 class TotalsTable(KeyedTable):
-    """Running totals: a key's numbers add up, and its flags stay set once any row has set them."""
+    """Running totals. A key's values add up, unless `aggregates` names another function for their column."""
 
     # Every batch reads the totals again, and while they are small, rewriting beats merging them twice.
     small_bytes = 64 * 1024 * 1024
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        aggregates: Mapping[str, str] | None = None,
+        fold_every: int = _FOLD_EVERY,
+    ):
+        super().__init__(spark, path, schema, keys, fold_every)
+        self.aggregates = {name: "sum" for name in self.schema.names if name not in keys} | dict(aggregates or {})
+
     def _combine(self, parts: DataFrame) -> DataFrame:
-        totals = [
-            F.expr(f"{'bool_or' if field.dataType == BooleanType() else 'sum'}({field.name}) AS {field.name}")
-            for field in self.schema
-            if field.name not in self.keys
-        ]
+        totals = [F.expr(f"{function}({name}) AS {name}") for name, function in self.aggregates.items()]
         return parts.groupBy(self.keys).agg(*totals)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.findings import without_findings
 from tillwatch.schemas import FINDING, MATCH_COLUMNS, text_schema
-from tillwatch.sinks.tables import LookupTable, SnapshotTable
+from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
+from tillwatch.sinks.tables import LookupTable
 
 
 class FindingRegister:
@@ -16,14 +17,16 @@ class FindingRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        seen = f"{text_schema(FINDING)}, first_seen string, last_seen string"
-        self._runs = SnapshotTable(spark, f"{path}/runs", f"{seen}, starttime string, exported boolean, queued boolean")
-        self._findings = SnapshotTable(spark, f"{path}/findings", f"{seen}, run_count bigint, outcome string")
+        run, seen = (*FINDING, "starttime"), "first_seen string, last_seen string"
+        runs = f"{text_schema(run)}, {seen}, exported boolean, queued boolean"
+        aggregates = {"first_seen": "min", "last_seen": "max", "exported": "bool_or", "queued": "bool_or"}
+        findings = f"{text_schema(FINDING)}, {seen}, run_count bigint, outcome string"
+        self._runs = TotalsTable(spark, f"{path}/runs", runs, run, aggregates)
+        self._findings = UpsertTable(spark, f"{path}/findings", findings, FINDING)
 
     def merge(self, detections: DataFrame, *, queued: bool) -> None:
         """Update the findings that are known and insert the others. Readers see all of it or none."""
-        last = self._runs.versions.latest()
-        version = 0 if last is None else last + 1
+        batch_no = self._runs.next_batch_no()
         incoming = detections.select(
             *FINDING,
             "starttime",
@@ -32,14 +35,19 @@ class FindingRegister:
             F.lit(not queued).alias("exported"),
             F.lit(queued).alias("queued"),
         )
-        span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-        origins = [F.bool_or("exported").alias("exported"), F.bool_or("queued").alias("queued")]
-        runs = self._runs.at(last).unionByName(incoming).groupBy(*FINDING, "starttime").agg(*span, *origins)
-        self._runs.write(runs, version)
+        self._runs.merge(incoming, batch_no)
 
+        # After a merge that stopped halfway, other findings than this one's are out of date too.
+        brought = self._runs.keys_of(batch_no) if self._findings.next_batch_no() == batch_no else None
+        runs = self._runs.read(among=None if brought is None else brought.select(*FINDING))
         outcome = F.when(~F.bool_or("queued"), "kept").when(F.bool_or("exported"), "updated").otherwise("inserted")
-        findings = self._runs.at(version).groupBy(*FINDING)
-        self._findings.write(findings.agg(*span, F.count("*").alias("run_count"), outcome.alias("outcome")), version)
+        findings = runs.groupBy(*FINDING).agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("run_count"),
+            outcome.alias("outcome"),
+        )
+        self._findings.merge(findings, batch_no)
 
     def read(self) -> DataFrame:
         """`outcome` tells what queued detections did to a finding: inserted it, updated it, or kept it as it was."""

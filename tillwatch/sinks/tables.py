@@ -18,7 +18,8 @@ from tillwatch.operators.ordering import with_running
 from tillwatch.schemas import no_rows
 from tillwatch.sources.parquet import parquet_stream
 
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+# What Spark gives one task to read.
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 _BATCHES_PER_SECTION = 100_000
 _LEFT_IN_PLACE = "_left_in_place.json"
@@ -188,9 +189,9 @@ class BatchTable:
             section=F.expr(f"batch_no div {_BATCHES_PER_SECTION}"),
         )
 
-    def stream(self) -> DataFrame:
-        """The table as a stream of its batches."""
-        return parquet_stream(self.folder, self.schema)
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The table as a stream of the files that are appended to it."""
+        return parquet_stream(self.folder, self.schema, max_files)
 
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Copy the batches since the last compaction into files of about `file_bytes` each.

@@ -1 +1 @@
-"""Readers: the source CSV, the landing folder, stored tables and their replay as streams."""
+"""Readers: the source CSV, the landing folder and stored tables."""

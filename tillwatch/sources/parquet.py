@@ -29,6 +29,7 @@ def read_old_gold(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("file_name", unescape_path(name))
 
 
-def parquet_stream(folder: Folder, schema: str | StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below `folder`."""
-    return folder.spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(folder.create().path)
+def parquet_stream(folder: Folder, schema: str | StructType, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere below `folder`, at most `max_files` a batch."""
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    return folder.spark.readStream.schema(schema).options(**WATCH_OPTIONS, **limit).parquet(folder.create().path)

@@ -21,8 +21,8 @@ from tillwatch.streaming.job import BatchJob
 
 MILESTONES = (500, 5_000, UpgradeRule.min_txns)
 
-# `seq_no` is unique, so no task ever sorts more than 2^20 rows of one key together.
-_SECTION_BITS = 20
+# `seq_no` is unique, so no task ever sorts more than 2^16 rows of one key together.
+_SECTION_BITS = 16
 
 
 def _arrival() -> Column:

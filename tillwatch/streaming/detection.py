@@ -15,7 +15,7 @@ from tillwatch.functions.times import run_stamps
 from tillwatch.operators.findings import without_findings
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
-from tillwatch.operators.pairs import TOTALS_SCHEMA, as_totals
+from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, as_totals
 from tillwatch.operators.patterns import Rules
 from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, no_rows, require_columns, text_schema
 from tillwatch.scratch import materialize
@@ -33,7 +33,7 @@ class _TotalsJob(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules):
         super().__init__(spark, folder)
         self.rules = rules
-        self.totals = TotalsTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR)
+        self.totals = TotalsTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR, TOTALS_AGGREGATES)
         self._rules_in_force = StoredValue(spark, f"{folder}/rules")
 
     def transform(self, stream: DataFrame) -> DataFrame:

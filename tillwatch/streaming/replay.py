@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.folders import Folder
-from tillwatch.scratch import scratch_path
+from tillwatch.scratch import scratch_folder
 from tillwatch.session import task_slots, workload_defaults
 from tillwatch.sources.parquet import parquet_stream
 from tillwatch.streaming.job import catch_up
@@ -26,7 +25,7 @@ class Replay:
 
     def __init__(self, table: DataFrame, load: Column | None = None, *, max_batches: int | None = None):
         spark = table.sparkSession
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._folder = scratch_folder(spark, "replay")
         self._waiting = self._folder / "waiting"
         by_load = table.withColumn("load", F.col("load_no") if load is None else load)
         file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
@@ -49,7 +48,7 @@ class Replay:
         return True
 
     def feed(self, *queries: StreamingQuery) -> None:
-        """Deliver everything to running queries, each batch finished before the next, then stop them."""
+        """Deliver everything to running queries, batch after batch. Then stop them and drop the copy."""
         try:
             while self.deliver_next():
                 for query in queries:
@@ -57,6 +56,7 @@ class Replay:
         finally:
             for query in queries:
                 query.stop()
+            self._folder.remove()
 
     def load_no(self, batch_no: Column) -> Column:
         """The last load that came with a batch."""
