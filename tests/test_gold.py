@@ -1,5 +1,10 @@
+from functools import reduce
+
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tests.helpers import SILVER, files_below, rows_of, table
 from tillwatch.folders import OwnFolder
@@ -40,6 +45,17 @@ def test_every_detection_is_in_a_full_file_or_in_the_queue(spark, gold, tmp_path
     assert rows_of(gold.contents().select(*DETECTION_COLUMNS)) == rows_of(detections(spark, count))
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(file_rows=st.integers(1, 9), run_sizes=st.lists(st.integers(0, 25), min_size=3, max_size=3))
+def test_any_series_of_runs_is_accounted_for(spark, tmp_path_factory, file_rows, run_sizes):
+    gold = GoldFolder(spark, str(tmp_path_factory.mktemp("gold")), file_rows)
+    runs = [detections(spark, size, f"t{run_no}") for run_no, size in enumerate(run_sizes)]
+    for run_no, run in enumerate(runs):
+        gold.export(run_no, run)
+    assert rows_of(gold.contents().select(*DETECTION_COLUMNS)) == rows_of(reduce(DataFrame.union, runs))
+    assert rows_of(gold.manifest().select("row_count")) == [(file_rows,)] * (sum(run_sizes) // file_rows)
+
+
 def test_the_queue_survives_restarts_and_drains_oldest_first(spark, gold):
     for run_no, count, time in [(0, 30, "t2"), (1, 0, "t3"), (5, 80, "t1")]:
         GoldFolder(spark, gold.folder.path).export(run_no, detections(spark, count, time))

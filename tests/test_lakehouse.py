@@ -12,6 +12,7 @@ from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
 from tillwatch.plans.views import VIEWS
+from tillwatch.schemas import MissingColumnsError
 from tillwatch.sinks.chunks import SourceChangedError
 from tillwatch.sinks.tables import BatchTable
 
@@ -95,9 +96,22 @@ def test_every_view_describes_a_finished_run_with_layers_kept_apart(open_lakehou
     assert (shown["silver_versions"], shown["gold_runs"]) == ([(0, 21, 21)], [(0, 2, 0, 1)])
 
 
-def test_a_new_delivery_under_the_same_path_needs_an_export_id(open_lakehouse, source):
+def test_a_lakehouse_can_be_looked_into_before_anything_has_arrived(open_lakehouse):
+    lakehouse = open_lakehouse()
+    assert {name for name, view in VIEWS.items() if not view(lakehouse).isEmpty()} == {"layers"}
+
+
+def test_a_source_without_the_required_columns_is_refused_before_anything_lands(open_lakehouse, source):
+    Path(source.path).write_text("customer,shop,amount\nC,M,1\n")
+    with pytest.raises(MissingColumnsError, match="gender, merchant"):
+        open_lakehouse().run_once(source)
+    assert not Path(open_lakehouse().landing).exists()
+
+
+def test_a_source_is_known_by_its_path_and_a_new_delivery_needs_an_export_id(open_lakehouse, source):
     lakehouse = open_lakehouse()
     lakehouse.export_chunks(source)
+    lakehouse.export_chunks(Source(source.path.replace("/source.csv", "/lake/../source.csv"), chunk_rows=4))
     Path(source.path).write_text(HEADER + "'C9','F','M',2\n")
     with pytest.raises(SourceChangedError):
         lakehouse.export_chunks(source)

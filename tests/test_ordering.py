@@ -35,6 +35,12 @@ def test_stored_rows_are_numbered_file_by_file(spark, tmp_path):
     assert rows_of(numbered.between(20, 60)) == [(n, n) for n in range(20, 60)]
 
 
+def test_no_column_of_the_rows_is_overwritten(spark):
+    assert rows_of(number_rows(spark.range(5, 6).toDF("_id")).rows) == [(5, 0)]
+    with pytest.raises(ValueError, match="row_no"):
+        number_rows(spark.range(1).toDF("Row_No"))
+
+
 def test_nothing_to_number(spark):
     numbered = number_sorted(spark.range(0), ["id"])
     assert (numbered.total, numbered.rows.count(), numbered.between(0, 5).count()) == (0, 0, 0)

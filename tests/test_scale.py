@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from tests.helpers import settings
 from tillwatch.operators.file_checks import find_duplicate_files
 from tillwatch.operators.networks import connected_networks
+from tillwatch.operators.ordering import number_rows
 from tillwatch.operators.patterns import UpgradeRule
 from tillwatch.operators.percentiles import rank_pairs
 from tillwatch.queries import audit, gold, patterns, silver
@@ -87,6 +88,12 @@ def test_a_chains_customers_are_upgraded_without_being_shuffled_or_sorted(spark,
     assert not any(word in plan for word in ("hashpartitioning", "Sort", "Window"))
 
 
+def test_numbered_rows_are_never_shuffled_and_a_stretch_is_filtered_in_the_scan(spark, plan_of):
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(number_rows(spark.range(100, numPartitions=10)).between(15, 45), executed=True)
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(_row_id" in plan
+
+
 def test_a_mass_of_copies_of_one_file_is_joined_by_many_tasks(spark, plan_of):
     files = spark.range(9_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS chunk_id",

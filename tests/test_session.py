@@ -1,5 +1,8 @@
 from contextlib import ExitStack
 
+import pytest
+
+from tillwatch.scratch import scratch_path
 from tillwatch.session import workload_defaults
 
 SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -23,3 +26,26 @@ def test_defaults_stay_until_the_last_of_overlapping_jobs_has_ended(spark):
         first_job.close()
         assert foreign.conf.get(SKEW) == "true"
     assert foreign.conf.get(SKEW, None) is None
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """A session that looks as if it ran on a cluster that names no shared folder and no number of partitions."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    get = session.conf.get
+    monkeypatch.setattr(session.conf, "get", lambda key, *rest: None if "checkpoint.dir" in key else get(key, *rest))
+    return session
+
+
+def test_a_cluster_that_starts_small_still_gets_many_partitions(cluster):
+    with workload_defaults(cluster):
+        assert int(cluster.conf.get("spark.sql.shuffle.partitions")) >= 400
+        assert cluster.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(cluster):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")

@@ -177,3 +177,12 @@ def test_a_resumed_paced_export_spends_one_tick_on_what_was_released_before(expo
     landed = [len(files_below(Path(exporter.landing))) for _ in exporter.export_paced(1, tick_seconds=0)]
     assert landed == [3, 4, 5]
     assert_complete(exporter)
+
+
+def test_a_paced_export_that_falls_behind_catches_up(exporter):
+    releases = exporter.export_paced(1, tick_seconds=0.25)
+    next(releases)
+    assert len(files_below(Path(exporter.landing))) == 1
+    time.sleep(1)
+    assert list(releases) == [0]
+    assert_complete(exporter)

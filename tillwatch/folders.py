@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,13 @@ class Folder:
         fs, path = self._resolve()
         return fs.makeQualified(path).toString()
 
+    def absolute(self) -> str:
+        """The same text for all relative spellings of a path. One with a scheme is left as it is."""
+        if urlsplit(self.path).scheme:
+            return self.path
+        fs, path = self._resolve()
+        return fs.makeQualified(path).toUri().getPath()
+
     def exists(self) -> bool:
         fs, path = self._resolve()
         return fs.exists(path)

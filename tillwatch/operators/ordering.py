@@ -12,13 +12,16 @@ from tillwatch.scratch import materialize
 # Up to this many rows, one small task sorts and numbers them faster than a shuffle would start.
 FEW_ROWS = 200
 
+# At 16 bytes each, this many blocks take 64 MB. They cover 500 TB in splits of 128 MB.
+_BROADCAST_BLOCKS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Numbered:
     """Rows with a `row_no` that runs from 0 to `total` - 1 and is the same on every read.
 
-    `stored` has an `_id` that is consecutive within each block of rows. `blocks` has a row per block:
-    its key, the `_shift` from its ids to row numbers, and the row number at which it has its `_end`.
+    `stored` has a `_block` and an `_row_id` that is consecutive within it. `blocks` has a row for each
+    `_block`: the `_shift` from its ids to row numbers, and the row number at which it has its `_end`.
     Without `blocks`, the ids are the row numbers.
     """
 
@@ -28,7 +31,7 @@ class Numbered:
 
     @property
     def rows(self) -> DataFrame:
-        return self._numbered(self.stored, self.blocks)
+        return _with_row_no(self.stored, self.blocks)
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The rows from `start` to just before `stop`. The scan skips files that hold none of them."""
@@ -37,36 +40,39 @@ class Numbered:
             ends = blocks["_end"].to_numpy()
             blocks = blocks[ends.searchsorted(start, "right") : ends.searchsorted(stop) + 1]
             shifts = blocks["_shift"].to_numpy()
-            stored = stored.where(F.col("_id").between(start - int(shifts.max()), stop - int(shifts.min())))
-        return self._numbered(stored, blocks).where(F.col("row_no").between(start, stop - 1))
+            stored = stored.where(f"_row_id BETWEEN {start - shifts.max()} AND {stop - shifts.min()}")
+        return _with_row_no(stored, blocks).where(f"row_no >= {start} AND row_no < {stop}")
 
     def part(self, start: int, stop: int) -> "Numbered":
         """Like `between`, but numbered from 0 again."""
-        rows = self.between(start, stop).withColumn("_id", F.col("row_no") - start).drop("row_no")
+        rows = self.between(start, stop).withColumn("_row_id", F.col("row_no") - start).drop("row_no")
         return Numbered(rows, max(0, min(stop, self.total) - start))
 
-    @staticmethod
-    def _numbered(stored: DataFrame, blocks: pa.Table | None) -> DataFrame:
-        if blocks is None:
-            return stored.withColumnRenamed("_id", "row_no")
-        key = [name for name in blocks.column_names if name not in ("_end", "_shift")]
-        return (
-            stored.join(stored.sparkSession.createDataFrame(blocks), key)
-            .withColumn("row_no", F.expr("_id + _shift"))
-            .drop("_id", *blocks.column_names)
-        )
-
-
-def _number_blocks(stored: DataFrame, key: Sequence[str]) -> Numbered:
-    """Put the blocks in the order of their `key`. Only a row per block, so about one per task, is collected."""
-    sizes = stored.groupBy(*key).agg(F.expr("max(_id) AS last_id"), F.expr("count(*) AS size"))
-    blocks = sizes.toArrow().sort_by([(name, "ascending") for name in key])
+
+def _with_row_no(stored: DataFrame, blocks: pa.Table | None) -> DataFrame:
+    if blocks is None:
+        return stored.withColumnRenamed("_row_id", "row_no")
+    if len(blocks) == 1:
+        (block,) = blocks.to_pylist()
+        shifted = stored.where(F.col("_block") == block["_block"]).withColumn("_shift", F.lit(block["_shift"]))
+    else:
+        shifts = stored.sparkSession.createDataFrame(blocks.drop_columns("_end"))
+        shifted = stored.join(F.broadcast(shifts) if len(blocks) <= _BROADCAST_BLOCKS else shifts, "_block")
+    return shifted.withColumn("row_no", F.expr("_row_id + _shift")).drop("_row_id", "_block", "_shift")
+
+
+def _number_blocks(stored: DataFrame, order: Sequence[str]) -> Numbered:
+    """Number the blocks that the columns `order` tell apart. A row per block, so about one per task, is collected."""
+    code = F.xxhash64(*order)
+    sizes = stored.groupBy(*order).agg(
+        code.alias("code"), F.max("_row_id").alias("last_id"), F.count("*").alias("size")
+    )
+    blocks = sizes.toArrow().sort_by([(name, "ascending") for name in order])
+    if len(blocks["code"].unique()) < len(blocks):
+        raise RuntimeError("two blocks of rows have the same 64-bit hash; read the input in splits of another size")
     ends = blocks["size"].to_numpy().cumsum()
-    shifts = ends - 1 - blocks["last_id"].to_numpy()
-    total = int(ends.max(initial=0))
-    if not shifts.any():
-        return Numbered(stored.drop(*key), total)
-    return Numbered(stored, total, pa.table({**{name: blocks[name] for name in key}, "_end": ends, "_shift": shifts}))
+    offsets = pa.table({"_block": blocks["code"], "_end": ends, "_shift": ends - 1 - blocks["last_id"].to_numpy()})
+    return Numbered(stored.withColumn("_block", code).drop(*order), int(ends.max(initial=0)), offsets)
 
 
 def number_rows(rows: DataFrame, block: Sequence[Column] = ()) -> Numbered:
@@ -74,21 +80,24 @@ def number_rows(rows: DataFrame, block: Sequence[Column] = ()) -> Numbered:
 
     A block is a stretch of rows that one task reads in one piece: by default a partition.
     """
-    key = {f"_block{index or ''}": value for index, value in enumerate(block or [F.spark_partition_id()])}
-    return _number_blocks(materialize(rows.withColumns({**key, "_id": F.monotonically_increasing_id()})), list(key))
+    if "row_no" in map(str.lower, rows.columns):
+        raise ValueError("the rows have a column row_no of their own")
+    order = {f"_order{index}": value for index, value in enumerate(block or [F.spark_partition_id()])}
+    stored = materialize(rows.withColumns({**order, "_row_id": F.monotonically_increasing_id()}))
+    return _number_blocks(stored, list(order))
 
 
 def number_stored(parquet_rows: DataFrame) -> Numbered:
     """Like `number_rows` for an unfiltered read of Parquet files, which needn't be stored again."""
-    positions = {"_block": F.col("_metadata.file_path"), "_id": F.col("_metadata.row_index")}
-    return _number_blocks(parquet_rows.withColumns(positions), ["_block"])
+    positions = {"_file": F.col("_metadata.file_path"), "_row_id": F.col("_metadata.row_index")}
+    return _number_blocks(parquet_rows.withColumns(positions), ["_file"])
 
 
 def number_sorted(rows: DataFrame, order: Sequence[str], known_total: int | None = None) -> Numbered:
     """Number rows by `order`, ascending with nulls first. Tied rows are numbered in any order."""
     if known_total is not None and known_total <= FEW_ROWS:
         in_order = rows.repartition(1).sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
-        return Numbered(in_order.withColumn("_id", F.monotonically_increasing_id()), known_total)
+        return Numbered(in_order.withColumn("_row_id", F.monotonically_increasing_id()), known_total)
     # Breaking ties by input partition lets the sort spread a mass of equal rows over many tasks.
     return number_rows(rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie"))
 

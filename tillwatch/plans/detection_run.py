@@ -12,6 +12,7 @@ from tillwatch.operators.patterns import Rules, detect
 from tillwatch.schemas import require_columns
 from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.sinks.gold import GoldFolder
+from tillwatch.sinks.tables import in_few_files
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ class DetectionRun:
 def run_detection(silver: DataFrame, rules: Rules = Rules(), run_at: datetime | None = None) -> DetectionRun:
     """Find the three patterns in `silver` and stamp them with `run_at`, by default now."""
     stamps = run_stamps(run_at)
-    detections = materialize(detect(silver, rules).withColumns(stamps))
+    detections = materialize(in_few_files(detect(silver, rules)).withColumns(stamps))
     match_counts = dict.fromkeys(rules.pattern_ids, 0) | dict(detections.groupBy("patternid").count().collect())
     logger.info("matches per pattern: %s", match_counts)
     return DetectionRun(detections, match_counts)

@@ -9,14 +9,14 @@ from tillwatch.operators.ordering import number_sorted
 from tillwatch.operators.quality import quarantine_reason
 from tillwatch.schemas import DETECTION_COLUMNS, require_columns
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.tables import BatchTable
+from tillwatch.sinks.tables import BatchTable, in_few_files
 
 
 def load_strict_silver(bronze: DataFrame, silver: BatchTable, quarantine: BatchTable, batch_no: int = 0) -> None:
     """Append each bronze row to one of two tables: cleaned to `silver`, or as it is, with a reason, to `quarantine`."""
     judged = require_columns(bronze).withColumn("reason", quarantine_reason())
     silver.append(clean(judged.where("reason IS NULL").drop("reason")), batch_no)
-    quarantine.append(judged.where("reason IS NOT NULL"), batch_no)
+    quarantine.append(in_few_files(judged.where("reason IS NOT NULL")), batch_no)
 
 
 def repack_gold(detections: DataFrame, target: GoldFolder) -> None:

@@ -32,7 +32,7 @@ VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "bronze": lambda lake: lake.bronze.widened(),
     "bronze_columns": lambda lake: lake.bronze.schema_history(),
     "bronze_rescued": lambda lake: lake.bronze.rescued_rows(),
-    "silver": lambda lake: lake.silver.table.read(),
+    "silver": lambda lake: lake.bronze.widened(lake.silver.table.read()),
     "silver_versions": lambda lake: lake.silver.table.growth(),
     "findings": lambda lake: lake.detector.findings(),
     "gold": lambda lake: lake.gold.exported(),

@@ -55,9 +55,11 @@ def task_slots(spark: SparkSession) -> int:
 
 def _defaults(spark: SparkSession) -> dict[str, str]:
     slots = task_slots(spark)
+    # Adaptive execution merges shuffle partitions that are too small, but doesn't split those of an aggregate.
+    on_a_cluster = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(8 * slots)}
     return {
         **_DEFAULTS,
-        **(_SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {}),
+        **(_SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else on_a_cluster),
         "spark.sql.shuffle.partitions": str(2 * slots),
         # List chunk folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots),

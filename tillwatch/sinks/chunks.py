@@ -5,7 +5,6 @@ import re
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,20 +88,23 @@ class ChunkExporter:
         return self._export(range(self.chunk_count) if chunks is None else chunks, self._confirmed())
 
     def export_paced(self, chunks_per_tick: int = 1, tick_seconds: float = 1.0) -> Iterator[int]:
-        """Release the chunks a few at a time, as a live feed would, yielding each tick's failures.
+        """Release the chunks a few at a time, as a live feed would, yielding each release's failures.
 
-        As many chunks as an earlier run has released are all checked in the first tick.
+        As many chunks as an earlier run has released are all checked in the first tick. Ticks that pass
+        while a release is being written go out together with the next, so the pace holds on a busy cluster.
         """
         confirmed = materialize(self._confirmed())
-        released = min(confirmed.count(), self.chunk_count)
-        starts = sorted({0, *range(released, self.chunk_count, chunks_per_tick)})
-        next_tick = time.monotonic()
-        for start, stop in pairwise([*starts, self.chunk_count]):
-            time.sleep(max(0.0, next_tick - time.monotonic()))
-            next_tick = time.monotonic() + tick_seconds
+        first_stop = confirmed.count() or chunks_per_tick
+        began, tick, start = time.monotonic(), 0, 0
+        while start < self.chunk_count:
+            if tick_seconds:
+                time.sleep(max(0.0, began + tick * tick_seconds - time.monotonic()))
+                tick = max(tick, int((time.monotonic() - began) / tick_seconds))
+            stop = min(first_stop + tick * chunks_per_tick, self.chunk_count)
             with scratch_scope():
                 failed = count_failed(self._export(range(start, stop), confirmed))
             yield failed
+            tick, start = tick + 1, stop
 
     def _confirmed(self) -> DataFrame:
         """The chunks of this export that the audit table has as written."""

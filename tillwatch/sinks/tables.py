@@ -25,6 +25,11 @@ _BATCHES_PER_SECTION = 100_000
 _LEFT_IN_PLACE = "_left_in_place.json"
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a large scan has let through, so that its tasks don't each write a tiny file."""
+    return rows.hint("rebalance")
+
+
 class Versions:
     """Subfolders `version=N` of which only the latest matter.
 

@@ -35,11 +35,12 @@ class BronzeJob(BatchJob):
         names = self.headers.read().select(F.explode(F.map_keys("added_indexes"))).distinct()
         return sorted(name for (name,) in names.collect())
 
-    def widened(self) -> DataFrame:
-        """Bronze with a text column for each added name, null in the rows of files that lack it."""
+    def widened(self, rows: DataFrame | None = None) -> DataFrame:
+        """Bronze, or `rows` made from it, with a text column for each added name; null where a file lacked it."""
         taken = {"chunk_id": "chunk_id_in_file"}
         added = [F.col("added_fields")[name].alias(taken.get(name, name)) for name in self.added_columns()]
-        return self.table.read().select("chunk_id", *SOURCE_FIELDS, *added)
+        rows = self.table.read() if rows is None else rows
+        return rows.select(*rows.drop("added_fields", "rescued").columns, *added)
 
     def rescued_rows(self) -> DataFrame:
         """The lines that had too few or too many fields, as they were written."""

@@ -6,53 +6,68 @@ The result equals a run over all rows so far, yet no transaction is read twice.
 """
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.times import run_stamps
-from tillwatch.operators.findings import without_findings
+from tillwatch.operators.findings import apply_changes, changes_between, without_findings
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
 from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, as_totals
 from tillwatch.operators.patterns import Rules
-from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, no_rows, require_columns, text_schema
+from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, require_columns, text_schema
 from tillwatch.scratch import materialize
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable
-from tillwatch.sinks.tables import BatchTable, LookupTable, SnapshotTable, StoredValue
+from tillwatch.sinks.tables import BatchTable, LookupTable, SnapshotTable, StoredValue, in_few_files
 from tillwatch.streaming.job import BatchJob
 
-RAISED, WITHDRAWN = "raised", "withdrawn"
-
 _MATCH_SCHEMA = text_schema(MATCH_COLUMNS)
 
 
+@dataclass(frozen=True)
+class _Check:
+    """The `findings` that hold for the `merchants` that were checked, which by default are all."""
+
+    findings: DataFrame
+    merchants: DataFrame | None = None
+
+    def concerned(self, earlier: DataFrame) -> DataFrame:
+        """The `earlier` findings that this check confirms or withdraws."""
+        if self.merchants is None:
+            return earlier
+        return null_safe_join(earlier, self.merchants, ["merchant"], "left_semi")
+
+    def applied_to(self, earlier: DataFrame) -> DataFrame:
+        """All findings that hold now, given all that held `earlier`."""
+        if self.merchants is None:
+            return self.findings
+        return self.findings.unionByName(null_safe_join(earlier, self.merchants, ["merchant"], "left_anti"))
+
+
 class _TotalsJob(BatchJob):
+    """What all detectors share: the totals, and checking the rules on them."""
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules):
         super().__init__(spark, folder)
         self.rules = rules
         self.totals = TotalsTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR, TOTALS_AGGREGATES)
-        self._rules_in_force = StoredValue(spark, f"{folder}/rules")
+        self._setup = StoredValue(spark, f"{folder}/setup")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return require_columns(stream).select(*REQUIRED_COLUMNS)
 
-    @abstractmethod
-    def _carried_over(self, batch_no: int) -> DataFrame:
-        """The earlier findings that go on to this batch unless their merchant is checked again."""
-
-    def _findings_after(self, batch: DataFrame, batch_no: int) -> DataFrame:
+    def _add_and_check(self, batch: DataFrame, batch_no: int) -> _Check:
         self.totals.merge(as_totals(require_columns(batch)), batch_no)
-        rules_changed = self._rules_in_force.change_to(f"{type(self).__name__} {self.rules}", batch_no)
+        # What other rules, or another kind of detector, have found can't be carried over.
+        setup_changed = self._setup.change_to(f"{type(self).__name__} {self.rules}", batch_no)
         pairs = self.totals.keys_of(batch_no)
-        if pairs is None or rules_changed:
-            return self.findings()
+        if pairs is None or setup_changed:
+            return _Check(self.findings())
         merchants = materialize(pairs.select("merchant").distinct())
-        checked_again = self.rules.matches(materialize(self.totals.read(among=merchants)))
-        untouched = null_safe_join(self._carried_over(batch_no), merchants, ["merchant"], "left_anti")
-        return checked_again.unionByName(untouched)
+        return _Check(self.rules.matches(materialize(self.totals.read(among=merchants))), merchants)
 
     def findings(self) -> DataFrame:
         """The findings that hold over all rows so far."""
@@ -66,11 +81,22 @@ class DetectionJob(_TotalsJob):
         super().__init__(spark, folder, rules)
         self.current = SnapshotTable(spark, f"{folder}/current", _MATCH_SCHEMA)
 
-    def _carried_over(self, batch_no: int) -> DataFrame:
-        return self.current.before(batch_no)
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        holding = self._add_and_check(batch, batch_no).applied_to(self.current.before(batch_no))
+        self.current.write(in_few_files(holding), batch_no)
+
+
+class ChangeFeedJob(DetectionJob):
+    """Appends the findings that start or stop holding to `feed`, and applies them to `current`."""
+
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()):
+        super().__init__(spark, folder, rules)
+        self.feed = BatchTable(spark, f"{folder}/feed", f"{_MATCH_SCHEMA}, change_type string")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.current.write(self._findings_after(batch, batch_no), batch_no)
+        held, check = self.current.before(batch_no), self._add_and_check(batch, batch_no)
+        self.feed.append(changes_between(check.concerned(held), check.findings), batch_no)
+        self.current.write(in_few_files(apply_changes(held, self.feed.batch(batch_no))), batch_no)
 
 
 class _ExportJob(_TotalsJob):
@@ -81,14 +107,15 @@ class _ExportJob(_TotalsJob):
         self.gold = gold
         self.passed_on = LookupTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
 
-    def _worth_exporting(self, findings: DataFrame, batch_no: int) -> DataFrame:
-        return findings
+    @abstractmethod
+    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
+        """The findings that go to gold after this batch."""
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         if self.gold.has_run(batch_no) and not self.passed_on.has_batch(batch_no):
             raise FileExistsError(f"run {batch_no} in {self.gold.folder} was exported by another job")
         started_at = datetime.now(UTC)
-        self.passed_on.append(self._worth_exporting(self._findings_after(batch, batch_no), batch_no), batch_no)
+        self.passed_on.append(self._to_export(self._add_and_check(batch, batch_no), batch_no), batch_no)
         stamps = run_stamps(started_at, detected_at=datetime.now(UTC))
         self.gold.export(batch_no, number_stored(self.passed_on.batch(batch_no).withColumns(stamps)))
 
@@ -96,41 +123,12 @@ class _ExportJob(_TotalsJob):
 class ExportAllJob(_ExportJob):
     """Exports every finding that holds after each batch, so a finding recurs for as long as it holds."""
 
-    def _carried_over(self, batch_no: int) -> DataFrame:
-        return self.passed_on.batch(batch_no - 1)
+    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
+        return in_few_files(check.applied_to(self.passed_on.batch(batch_no - 1)) if batch_no else check.findings)
 
 
 class ExportNewJob(_ExportJob):
     """Exports each finding once, after the first batch with which it holds."""
 
-    def _carried_over(self, batch_no: int) -> DataFrame:
-        return no_rows(self.spark, _MATCH_SCHEMA)
-
-    def _worth_exporting(self, findings: DataFrame, batch_no: int) -> DataFrame:
-        return without_findings(findings, self.passed_on.read(before=batch_no))
-
-
-class ChangeFeedJob(DetectionJob):
-    """Appends the findings that start or stop holding to `feed`, and applies them to `current`."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()):
-        super().__init__(spark, folder, rules)
-        self.feed = BatchTable(spark, f"{folder}/feed", f"{_MATCH_SCHEMA}, change_type string")
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        held = self.current.before(batch_no)
-        self.feed.append(changes_between(held, self._findings_after(batch, batch_no)), batch_no)
-        self.current.write(apply_changes(held, self.feed.batch(batch_no)), batch_no)
-
-
-def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The findings that are in only one of the two tables, each with its `change_type`."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    changed = signed.groupBy(*MATCH_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    return changed.select(*MATCH_COLUMNS, F.when(F.col("sign") > 0, RAISED).otherwise(WITHDRAWN).alias("change_type"))
-
-
-def apply_changes(findings: DataFrame, changes: DataFrame) -> DataFrame:
-    """`findings` without the withdrawn ones and with the raised ones."""
-    raised = changes.where(F.col("change_type") == RAISED).select(*MATCH_COLUMNS)
-    return without_findings(findings, changes).unionByName(raised)
+    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
+        return without_findings(check.findings, check.concerned(self.passed_on.read(before=batch_no)))

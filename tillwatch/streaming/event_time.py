@@ -11,7 +11,7 @@ from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.pairs import comparable
 from tillwatch.operators.patterns import ChildRule
 from tillwatch.schemas import PAIR, SOURCE_FIELDS, text_schema
-from tillwatch.sinks.tables import BatchTable, HighWaterMark
+from tillwatch.sinks.tables import BatchTable, HighWaterMark, in_few_files
 from tillwatch.streaming.job import AppendJob, BatchJob, UpsertJob
 
 # A day closes once a payment made this long after its end has been seen.
@@ -88,7 +88,7 @@ class LateRowsJob(BatchJob):
         seconds = F.unix_seconds("event_time")
         if (latest := self.latest_event.before(batch_no)) is not None:
             watermark = latest - int(self.delay.total_seconds())
-            late = batch.where(F.unix_seconds(utc_day_start("event_time")) + DAY_SECONDS <= watermark)
+            late = in_few_files(batch.where(F.unix_seconds(utc_day_start("event_time")) + DAY_SECONDS <= watermark))
             self.table.append(late.withColumn("hours_behind", F.floor((watermark - seconds) / HOUR_SECONDS)), batch_no)
         self.latest_event.raise_to(batch.agg(F.max(seconds)).first()[0], batch_no)
 
