@@ -7,12 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from tests.helpers import SILVER, files_below, rows_of, table
+from tillwatch.errors import MissingColumnsError
 from tillwatch.folders import OwnFolder
 from tillwatch.operators.findings import check_files
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.detection_run import detect_and_export
 from tillwatch.plans.maintenance import repack_gold
-from tillwatch.schemas import DETECTION_COLUMNS, MATCH_COLUMNS, MissingColumnsError, text_schema
+from tillwatch.schemas import DETECTION_COLUMNS, MATCH_COLUMNS, text_schema
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.register import FindingRegister, NewFindingsLedger

@@ -7,13 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import files_below, forget_last_commit, rows_of, settings, table
 from tillwatch.cli import main
+from tillwatch.errors import ChunksFailedError, MissingColumnsError, SourceChangedError
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
 from tillwatch.plans.views import VIEWS
-from tillwatch.schemas import MissingColumnsError
-from tillwatch.sinks.chunks import SourceChangedError
 from tillwatch.sinks.tables import BatchTable
 
 HEADER = "customer,gender,merchant,amount\n"
@@ -212,6 +211,25 @@ def test_command_line_runs_the_stages_one_by_one(spark, open_lakehouse, source,
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(3,)]
 
 
+def test_a_run_ends_in_failure_once_the_other_chunks_are_written(open_lakehouse, source):
+    lakehouse = open_lakehouse()
+    Path(lakehouse.landing).mkdir(parents=True)
+    (Path(lakehouse.landing) / "chunk_monday-00000002").write_text("a file where the folder belongs")
+    with pytest.raises(ChunksFailedError):
+        lakehouse.run_once(Source(source.path, chunk_rows=4, export_id="monday"))
+    outcomes = lakehouse.audit.read().where("job_name LIKE 'CHUNK%' AND status != 'STARTED'")
+    assert rows_of(outcomes.groupBy("job_name", "status").count()) == [
+        ("CHUNK_EXPORT", "FAILURE", 1),
+        ("CHUNK_WRITE", "FAILURE", 1),
+        ("CHUNK_WRITE", "SUCCESS", 5),
+    ]
+
+
+def test_command_line_gives_the_reason_for_a_refusal(spark, tmp_path):
+    with pytest.raises(SystemExit, match="tillwatch: no copy of the source could be read"):
+        main(["run", str(tmp_path / "lake"), str(tmp_path / "absent.csv")])
+
+
 def test_command_line_lists_and_runs_ready_made_jobs(spark, sample_dir, capsys):
     main(["list"])
     assert "patid2_child: Customers with at least 80 payments" in capsys.readouterr().out

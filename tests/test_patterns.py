@@ -4,13 +4,13 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tests.helpers import SILVER, rows_of, table
+from tillwatch.errors import MissingColumnsError
 from tillwatch.functions.times import STAMP_ZONE
 from tillwatch.operators.cleaning import clean
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
 from tillwatch.operators.percentiles import rank_pairs
 from tillwatch.operators.quality import quality_report
 from tillwatch.plans.detection_run import run_detection
-from tillwatch.schemas import MissingColumnsError
 
 PAIRS = "merchant string, customer string, txn_count bigint, avg_value double"
 

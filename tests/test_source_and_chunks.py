@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import files_below, rows_of, settings
+from tillwatch.errors import SourceChangedError, SourceUnavailableError
 from tillwatch.folders import Folder
 from tillwatch.operators.ordering import number_rows
 from tillwatch.sinks.audit_log import AuditLog
-from tillwatch.sinks.chunks import ChunkExporter, SourceChangedError, count_failed, read_chunks
-from tillwatch.sources.csv_source import SourceUnavailableError, load_source, read_source
+from tillwatch.sinks.chunks import ChunkExporter, count_failed, read_chunks
+from tillwatch.sources.csv_source import load_source, read_source
 
 RECORDS = [[str(number * 7 % 23), f" 'C{number}', \"é\" "] for number in range(23)]
 

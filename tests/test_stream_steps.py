@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import SILVER, rows_of, table
+from tillwatch.errors import CheckpointLostError, MissingColumnsError
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
-from tillwatch.schemas import MATCH_COLUMNS, MissingColumnsError
+from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable
@@ -18,7 +19,6 @@ from tillwatch.streaming.aggregates import BusyMerchantsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
 from tillwatch.streaming.detection import DetectionJob, ExportAllJob, ExportNewJob
 from tillwatch.streaming.event_time import DailyPairStatsJob, LateRowsJob, SlidingChildJob
-from tillwatch.streaming.job import CheckpointLostError
 from tillwatch.streaming.job_watch import StalledRunsJob
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.silver import SilverJob

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.errors import TillwatchError
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule
 from tillwatch.plans.lakehouse import BATCH_FILES, Lakehouse, Source
 from tillwatch.plans.live import run_live
@@ -31,13 +32,19 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 def _lakehouse_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("root", help="folder that holds the layers")
     for layer in _LAYERS:
         options.add_argument(f"--{layer}", help=f"{layer} folder, if not below the root")
     options.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
-    options.add_argument("--file-rows", type=int, default=FILE_ROWS, help="detections per gold file")
+    options.add_argument("--file-rows", type=_count, default=FILE_ROWS, help="detections per gold file")
     options.add_argument("--repeat-findings", action="store_true", help="export findings again while they hold")
     rules = options.add_argument_group("rules")
     rules.add_argument("--upgrade-min-txns", type=int, default=UpgradeRule.min_txns)
@@ -55,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="CSV file, or folder of them, with a header")
     source.add_argument("--standby", help="copy to use if the source is unreadable or empty")
-    source.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    source.add_argument("--chunk-rows", type=_count, default=CHUNK_ROWS)
     source.add_argument("--export-id", help="name of this delivery, if others have come under the same path")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result there as Parquet instead of showing its start")
@@ -64,17 +71,17 @@ def _parser() -> argparse.ArgumentParser:
     command = parser.add_subparsers(dest="command", required=True).add_parser
     command("run", parents=[layers, source], help="take a source through all layers once")
     live = command("live", parents=[layers, source], help="run all layers side by side")
-    live.add_argument("--chunks-per-tick", type=int, default=1)
+    live.add_argument("--chunks-per-tick", type=_count, default=1)
     live.add_argument("--tick-seconds", type=float, default=1.0)
     live.add_argument("--until-idle", action="store_true", help="stop once all rows have passed through")
     command("export-chunks", parents=[layers, source], help="cut a source into the landing folder")
     bronze = command("load-bronze", parents=[layers], help="load newly landed files")
-    bronze.add_argument("--max-files", type=int, default=BATCH_FILES, help="files per batch")
+    bronze.add_argument("--max-files", type=_count, default=BATCH_FILES, help="files per batch")
     bronze.add_argument("--interval-seconds", type=float, default=0, help="least time between batches")
     command("load-silver", parents=[layers], help="clean new bronze rows")
     command("detect", parents=[layers], help="detect over silver and export to gold")
     compact = command("compact", parents=[layers], help="merge silver's small files")
-    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    compact.add_argument("--file-bytes", type=_count, default=DEFAULT_FILE_BYTES)
     repack = command("repack", parents=[layers], help="copy gold to a new folder, each finding once")
     repack.add_argument("target")
     command("watch", parents=[layers], help="update the jobs' status board and stall alerts")
@@ -114,10 +121,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
-    logging.getLogger("tillwatch").setLevel(logging.INFO)
+def _run(args: argparse.Namespace) -> None:
     match args.command:
         case "run":
             _lakehouse(args).run_once(_source(args))
@@ -148,3 +152,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "list":
             for name, job in ready_made_jobs().items():
                 print(f"{name}: {inspect.getdoc(job)}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A refusal ends the process with its reason instead of a trace."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
+    try:
+        _run(args)
+    except TillwatchError as error:
+        raise SystemExit(f"tillwatch: {error}") from error

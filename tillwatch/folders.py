@@ -75,6 +75,7 @@ class Folder:
         return sorted(map(int, re.findall(rf"/{label}=(-?[0-9]+)(?:,|}}$)", listing)))
 
     def move_to(self, target: "Folder") -> None:
+        """Rename, failing rather than replacing or merging into what is there."""
         fs, path = self._resolve()
         _, destination = target._resolve()
         if fs.exists(destination):

@@ -78,10 +78,12 @@ def index_of(names: Column, name: Column | str) -> Column:
 
 
 def csv_line(values: Sequence[Column | str]) -> Column:
+    """The values as one record, without a line ending."""
     return F.to_csv(F.struct(*values), WRITE_OPTIONS)
 
 
 def header_line(names: Sequence[str]) -> str:
+    """The header that goes with `csv_line`."""
     line = io.StringIO()
     csv.writer(line).writerow(names)
     return line.getvalue().removesuffix("\r\n")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"^ *+[+-]?[0-9]{1,18} *+\z"
 
+# The usual form, which is finite for sure and so has to be parsed only once.
+_PLAIN_DECIMAL = r"^[0-9]{1,18}+\.[0-9]++\z"
+
 
 def strip_apostrophes(text: Column | str) -> Column:
     """Delete every U+0027, inner ones too. Curly quotes, case and spaces stay."""
@@ -28,7 +31,7 @@ def is_missing(text: Column | str) -> Column:
 def to_number(text: Column) -> Column:
     """The value of a finite decimal number with optional sign, exponent and outer spaces."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(_PLAIN_DECIMAL) | (text.rlike(_DECIMAL) & (F.abs(value) < math.inf)), value)
 
 
 def to_integer(text: Column) -> Column:

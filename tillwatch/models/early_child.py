@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,10 @@ def predict_children(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     training_sets = [tally(pairs.where(F.col("fold") != fold), features) for fold in range(folds)]
     with ThreadPoolExecutor(folds) as pool:
-        models = list(pool.map(lambda examples: fit_classifier(examples, assembler), training_sets))
+        fits = [
+            pool.submit(inheritable_thread_target(silver.sparkSession)(fit_classifier), examples, assembler)
+            for examples in training_sets
+        ]
+    models = [fit.result() for fit in fits]
     score = F.get(F.array([_probability(model, features) for model in models]), "fold")
     return pairs.select(*PAIR, "early_count", (F.col("label") == 1).alias("became_child"), score.alias("score"))

@@ -28,6 +28,7 @@ _HASH_BUCKETS = 4_096
 
 
 def fraud_label() -> Column:
+    """The source's label as 0 or 1; null where it is unknown."""
     return F.when(F.col("fraud").isin("0", "1"), F.col("fraud").try_cast("int"))
 
 

@@ -13,6 +13,7 @@ _MEASURES = ("txn_count", "merchant_count", "avg_value")
 
 
 def customer_profiles(silver: DataFrame) -> DataFrame:
+    """Each customer's number of payments, number of merchants and mean value."""
     return (
         silver.where("customer IS NOT NULL")
         .groupBy("customer")

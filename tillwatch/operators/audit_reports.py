@@ -20,10 +20,12 @@ def event_key() -> Column:
 
 
 def time_of(key: Column) -> Column:
+    """The time in an `event_key`."""
     return F.timestamp_micros(F.shiftright(key, 2))
 
 
 def status_of(key: Column) -> Column:
+    """The status in an `event_key`."""
     return F.get(F.lit(list(STATUS_ORDER)), key.bitwiseAND(3).cast("int") - 1)
 
 

@@ -82,6 +82,7 @@ class ChildRule:
         return F.col("txn_count") >= self.min_txns
 
     def holds(self) -> Column:
+        """The rule for a row with `txn_count` and `avg_value`. A pair without any amount never meets it."""
         return self.is_frequent() & (F.col("avg_value") < self.value_limit)
 
     def matches(self, pairs: DataFrame) -> DataFrame:
@@ -100,6 +101,7 @@ class DeiRule:
         return (F.col(female) > self.female_floor) & (F.col(female) < F.col(male))
 
     def matches(self, balance: DataFrame) -> DataFrame:
+        """The matching rows of a `gender_balance`. They concern no single customer, so that column is empty."""
         merchants = balance.where(self.holds()).withColumn("customer", F.lit(""))
         return _labelled(merchants, self.pattern_id, self.action_type, "m_customers", "f_customers")
 

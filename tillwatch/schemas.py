@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwatch.errors import MissingColumnsError
+
 # The fields of a payment in the source, in their usual order.
 SOURCE_FIELDS = (
     "step",
@@ -30,14 +32,6 @@ MATCH_COLUMNS = ("patternid", "actiontype", "customer", "merchant")
 DETECTION_COLUMNS = (*MATCH_COLUMNS, "detectiontime", "starttime")
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job needs."""
-
-    def __init__(self, missing: Sequence[str]):
-        super().__init__(f"the table lacks the required columns {', '.join(missing)}")
-        self.missing = tuple(missing)
-
-
 def require_columns(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Return `table`, or fail before any work starts, naming every column that it lacks."""
     present = {name.lower() for name in table.columns}

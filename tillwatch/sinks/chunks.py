@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import SourceChangedError
 from tillwatch.folders import Folder
 from tillwatch.functions.csv import READ_OPTIONS, csv_line, header_line
 from tillwatch.operators.ordering import Numbered
@@ -24,15 +25,12 @@ CHUNK_JOB = "CHUNK_WRITE"
 _FEW_CHUNKS = 4
 
 
-class SourceChangedError(RuntimeError):
-    """An export was begun with other rows, or another chunk size, than it is now given."""
-
-
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in names]
 
 
 def count_failed(report: DataFrame) -> int:
+    """How many chunks in the report of an export could not be written."""
     return report.where(F.col("status") == FAILURE).count()
 
 
@@ -93,6 +91,8 @@ class ChunkExporter:
         As many chunks as an earlier run has released are all checked in the first tick. Ticks that pass
         while a release is being written go out together with the next, so the pace holds on a busy cluster.
         """
+        if chunks_per_tick < 1:
+            raise ValueError("a tick must release at least one chunk")
         confirmed = materialize(self._confirmed())
         first_stop = confirmed.count() or chunks_per_tick
         began, tick, start = time.monotonic(), 0, 0

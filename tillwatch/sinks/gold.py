@@ -99,6 +99,7 @@ class GoldFolder:
         )
 
     def _publish(self, run_no: int, routed: DataFrame, files: int) -> None:
+        """Write all files and the queue in one job: a folder's rows meet in one task, which cuts them up."""
         tasks = max(task_slots(self.spark), files // _FILES_PER_FOLDER)
         with self.folder.publishing(f"run_no={run_no}") as draft:
             (

@@ -22,6 +22,17 @@ from tillwatch.sinks.tables import BatchTable, SnapshotTable
 _FOLD_SHARE = 0.25
 _FOLD_EVERY = 100
 
+# Up to this size of the later batches, a full read broadcasts their keys, and no other row is shuffled.
+_BROADCAST_BYTES = 16 * 1024 * 1024
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else null_safe_join(rows, keys, keys.columns, "left_semi")
+
+
+def _followed_by(whole: DataFrame, changes: DataFrame) -> DataFrame:
+    return whole.withColumn("batch_no", F.lit(-1)).unionByName(changes)
+
 
 class KeyedTable(ABC):
     """The storage that both kinds of table share. Batches must come in rising order."""
@@ -54,8 +65,10 @@ class KeyedTable(ABC):
             return False
         if not self._is_rewrite_due(version, later):
             return self._later(version).append(self._reduce(rows), batch_no)
-        parts = self._parts(version, later).unionByName(rows.withColumn("batch_no", F.lit(batch_no)))
-        return self._whole.write(self._combine(parts), batch_no)
+        changes = rows.withColumn("batch_no", F.lit(batch_no))
+        if later:
+            changes = changes.unionByName(self._later(version).batches(later))
+        return self._whole.write(self._combine(_followed_by(self._whole.at(version), changes)), batch_no)
 
     def read(self, *, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as batch `before` found it.
@@ -63,10 +76,15 @@ class KeyedTable(ABC):
         `among` has some of the key columns. Only the rows that match it are merged and returned.
         """
         version, later = self._stored(before)
-        parts = self._parts(version, later) if later else self._whole.at(version)
-        if among is not None:
-            parts = null_safe_join(parts, among, among.columns, "left_semi")
-        return self._combine(parts) if later else parts
+        whole = self._whole.at(version)
+        if not later:
+            return _matching(whole, among)
+        changes = self._later(version).batches(later)
+        if among is not None or self._later(version).folder.size() > _BROADCAST_BYTES:
+            return self._combine(_matching(_followed_by(whole, changes), among))
+        changed_keys = F.broadcast(changes.select(self.keys))
+        changed = self._combine(_followed_by(_matching(whole, changed_keys), changes))
+        return null_safe_join(whole, changed_keys, self.keys, "left_anti").unionByName(changed)
 
     def read_merged_once(self) -> DataFrame:
         """The table now, for readers that pass over it several times."""
@@ -91,10 +109,6 @@ class KeyedTable(ABC):
         later = [] if version is None else self._later(version).batch_numbers()
         return version, [batch_no for batch_no in later if before is None or batch_no < before]
 
-    def _parts(self, version: int, later: Sequence[int]) -> DataFrame:
-        whole = self._whole.at(version).withColumn("batch_no", F.lit(version))
-        return whole.unionByName(self._later(version).batches(later)) if later else whole
-
     def _is_rewrite_due(self, version: int, later: Sequence[int]) -> bool:
         later_bytes = self._later(version).folder.size() if later else 0
         whole_bytes = self._whole.versions[version].size() - later_bytes

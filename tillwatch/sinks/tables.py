@@ -49,6 +49,7 @@ class Versions:
         return max((v for v in self.folder.numbered("version") if before is None or v < before), default=None)
 
     def publish(self, version: int, write: Callable[[Folder], None]) -> bool:
+        """Have `write` fill the version's folder. Returns False, without calling it, if the version exists."""
         if self[version].exists():
             return False
         with self.folder.publishing(f"version={version}") as draft:
@@ -71,6 +72,7 @@ class SnapshotTable:
         return self.versions.publish(version, lambda draft: rows.write.parquet(draft.path))
 
     def at(self, version: int | None) -> DataFrame:
+        """The table as that step wrote it; empty for None."""
         if version is None:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.versions[version].path)

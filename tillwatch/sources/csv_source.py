@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import SourceUnavailableError
 from tillwatch.functions.csv import READ_OPTIONS, WRITE_OPTIONS
 from tillwatch.operators.ordering import Numbered, number_rows
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog, describe
 
 
-class SourceUnavailableError(RuntimeError):
-    """No copy of the source could be read."""
-
-
 def write_source(payments: DataFrame, path: str, order: str = "seq_no") -> str:
     """Store a table as a source: CSV files whose names and lines follow `order`."""
     with workload_defaults(payments.sparkSession):

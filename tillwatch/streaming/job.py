@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.errors import CheckpointLostError
 from tillwatch.folders import Folder
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.keyed_tables import UpsertTable
 
 
-class CheckpointLostError(RuntimeError):
-    """A job's output exists, but not the record of how far the job had read."""
-
-
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a running query has processed every file that exists now."""
     # The first wait can be ended by a listing that began before the newest files appeared.
@@ -97,6 +94,7 @@ class AppendJob(StreamJob):
         return writer.format("parquet").option("path", f"{self.folder}/table")
 
     def result(self) -> DataFrame:
+        """The rows of all finished batches."""
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
 
 
@@ -131,4 +129,5 @@ class UpsertJob(BatchJob):
             advance_state(batch)
 
     def result(self) -> DataFrame:
+        """Each key's row as of the last finished batch."""
         return self.table.read()
