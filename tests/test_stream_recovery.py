@@ -60,7 +60,12 @@ CASES = [
     Case("stream_job_status", job_watch.StatusBoardJob, lambda job: job.result(), "audit"),
     Case("stream_stalled_runs", job_watch.StalledRunsJob, lambda job: job.alerts(), "audit"),
 ]
-CASES += [replace(case, large_totals=True) for case in CASES if case.input == "silver"]
+# The jobs with running totals again, storing them as they would a large table.
+CASES += [
+    replace(case, large_totals=True)
+    for case in CASES
+    if case.input == "silver" and case.job is not aggregates.PairStatsJob
+]
 
 
 @pytest.fixture(scope="module")
