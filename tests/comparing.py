@@ -6,14 +6,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("raw_transactions", "chunk_files", "audit_log", "pending_detections", "gold_detections")
-
 
 def run_sql(sql: str, data_dir: str | Path, **extra_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         for name, table in extra_tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

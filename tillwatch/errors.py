@@ -30,5 +30,15 @@ class ChunksFailedError(TillwatchError):
         super().__init__(f"{failed} chunks could not be written; see the audit table")
 
 
+class StoreUnreachableError(TillwatchError):
+    """Python tasks can't open a folder that Spark itself can."""
+
+    def __init__(self, uri: str, cause: Exception):
+        super().__init__(
+            f"tasks can't open {uri}: {cause}. Install libhdfs on all machines and set HADOOP_HOME and CLASSPATH,"
+            " or use a mounted folder"
+        )
+
+
 class CheckpointLostError(TillwatchError):
     """A job's output exists, but not the record of how far the job had read."""

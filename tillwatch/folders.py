@@ -34,6 +34,11 @@ class Folder:
         path = self._hadoop("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def hadoop_settings(self) -> dict[str, str]:
+        """The session's settings for file systems and their security."""
+        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return dict(configuration.getValByRegex(r"^(fs|dfs|hadoop\.security)\."))
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         fs, path = self._resolve()

@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -8,21 +7,16 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.folders import Folder, OwnFolder
-from tillwatch.session import is_single_machine, workload_defaults
+from tillwatch.session import workload_defaults
 
 _scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def _shared_path(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if path:
-        return path
-    if not is_single_machine(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    """Where no checkpoint folder is set, the warehouse is the one other folder that all executors must reach."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
