@@ -35,11 +35,13 @@ PLAIN_RULES = {
 def assert_equals_plain_rules(spark, folder: str) -> None:
     expected = []
     for doc in pq.read_table(f"{folder}/documents.parquet").to_pylist():
+        text = doc["text"] or ""
         spans = [
-            [f"{kind}:{found.start()}:{found.end()}" for found in re.finditer(pattern, doc["text"] or "") if holds(found[0])]
+            [f"{kind}:{found.start()}:{found.end()}" for found in re.finditer(pattern, text) if holds(found[0])]
             for kind, (pattern, holds) in PLAIN_RULES.items()
         ]
-        expected.append((doc["doc_id"], *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()))
+        digest = hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
+        expected.append((doc["doc_id"], *map(len, spans), digest))
     assert rows_of(personal_data(spark, folder).drop("spans", "masked_text")) == sorted(expected)
     assert all(any(row[column] for row in expected) for column in range(1, 5))
 
@@ -51,7 +53,8 @@ def test_query_equals_plain_regular_expressions(spark, sample_dir):
 
 
 def test_jumbled_fragments_equal_plain_regular_expressions(spark, tmp_path):
-    fragments = [*"@.-+_ ()\n0129a😀é٣", "a@b.c", "1.2.3.4", "255", "256", "000000000001", "4111111111111111", "+1 555 010"]
+    fragments = [*"@.-+_ ()\n0129a😀é٣", "a@b.c", "1.2.3.4", "255", "256", "000000000001"]
+    fragments += ["4111111111111111", "+1 555 010"]
     chance = random.Random(4)
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1"]
     texts += ["".join(chance.choices(fragments, k=chance.randrange(60))) for _ in range(4_000)]

@@ -89,7 +89,8 @@ def test_empty_table(spark, tmp_path):
 def test_revisit_without_its_response_is_reported(spark, tmp_path):
     revisit = gzip_record({"WARC-Type": "revisit", "WARC-Refers-To": "<urn:uuid:0>", "WARC-Page-ID": 9}, b"")
     (tmp_path / "lone.warc.gz").write_bytes(revisit)
-    assert summary(read_pages(spark, str(tmp_path))) == [(9, None, None, "revisit", None, "the revisited response is missing")]
+    error = "the revisited response is missing"
+    assert summary(read_pages(spark, str(tmp_path))) == [(9, None, None, "revisit", None, error)]
 
 
 @given(st.lists(st.binary(max_size=300)), st.integers(1, 200))
@@ -102,7 +103,8 @@ def test_any_blocks_come_back(blocks, repeats):
 
 def test_foreign_record_with_folded_header_and_sha1():
     digest = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
-    headers = f"content-type: application/http;\r\n msgtype=response\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: 23"
+    folded = "content-type: application/http;\r\n msgtype=response"
+    headers = f"{folded}\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: 23"
     (record,) = read_records(io.BytesIO(member(headers, b"HTTP/1.0 200 OK\r\n\r\nbody")))
     assert (record.payload, record.error) == (b"body", None)
     assert record.headers["content-type"] == "application/http; msgtype=response"
@@ -130,7 +132,8 @@ def test_damage_is_reported_and_reading_goes_on(complaint):
 
 
 def test_archive_that_is_cut_off():
-    assert [record.error for record in read_records(io.BytesIO(GOOD + GOOD[:-1]))] == [None, "the archive ends within a record"]
+    records = read_records(io.BytesIO(GOOD + GOOD[:-1]))
+    assert [record.error for record in records] == [None, "the archive ends within a record"]
 
 
 def test_large_record_is_verified_in_little_memory():

@@ -190,11 +190,11 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Collisions = Collisions
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
     labels = distinct.groupBy("label").count().where("count > 1")
-    cuts = materialize(labels.select("label", _cheapest_cut(F.col("count"), settings).alias("cut")).select("label", "cut.*"))
+    cuts = materialize(labels.withColumn("cut", _cheapest_cut(F.col("count"), settings)).select("label", "cut.*"))
     tables = range(cuts.agg(F.max("tables")).first()[0] or 1)
     placed = _with_cells(distinct, cuts, settings)
-    passes = [materialize(_link_tables(placed, tables[part], settings)) for part in spans(len(tables), _TABLES_PER_PASS)]
-    found = reduce(DataFrame.union, passes)
+    passes = (_link_tables(placed, tables[part], settings) for part in spans(len(tables), _TABLES_PER_PASS))
+    found = reduce(DataFrame.union, map(materialize, passes))
 
     nodes = distinct.drop("embedding").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     groups = with_component_id(nodes, found.where("node != lower").select("node", "lower"))

@@ -63,9 +63,8 @@ def _child_pairs(pairs: DataFrame, children: DataFrame, bits: int, budget: int)
     return (
         pairs.join(side("low"), ["turn", "low"])
         .join(side("high"), ["turn", "high"])
-        .selectExpr(
-            "turn", "low_child.node AS low", "high_child.node AS high", "greatest(low_child.size, high_child.size) AS size"
-        )
+        .withColumn("size", F.greatest("low_child.size", "high_child.size"))
+        .selectExpr("turn", "low_child.node AS low", "high_child.node AS high", "size")
         .where(f"low <= high AND bit_count(low ^ high) <= {budget}")
     )
 
@@ -80,7 +79,8 @@ def _task_sized_pairs(paths: DataFrame, ring: _Ring, node_values: int) -> Iterat
         pairs = materialize(pairs.where("low != high OR size > 1").withColumn("pair", pair_id))
         sides = pairs.selectExpr("*", "explode(array_distinct(array(low, high))) AS node")
         is_large = F.col("size") > node_values
-        yield paths.join(sides.where(~is_large), ["turn", "node"]).selectExpr("pair", "turn", "node = low AS low", "path")
+        below = paths.join(sides.where(~is_large), ["turn", "node"])
+        yield below.selectExpr("pair", "turn", "node = low AS is_low", "path")
         if pairs.where(is_large).isEmpty():
             return
         bits = min(_BITS_PER_SHUFFLE, BITS - depth)
@@ -136,7 +136,7 @@ def _finish_pairs(ring: _Ring, batches: Batches) -> Batches:
         paths, turns = batch["path"].to_numpy().view(np.uint64), batch["turn"].to_numpy().astype(np.uint64)
         starts = np.flatnonzero(np.diff(batch["pair"].to_numpy(), prepend=-1))
         stops = np.append(starts[1:], len(batch))
-        middles = starts + np.add.reduceat(batch["low"].to_numpy(zero_copy_only=False), starts, dtype=np.int64)
+        middles = starts + np.add.reduceat(batch["is_low"].to_numpy(zero_copy_only=False), starts, dtype=np.int64)
         pairs = np.stack([starts, middles, np.where(middles == stops, starts, middles), stops, np.zeros_like(starts)])
         values = (paths >> turns | paths << (BITS - turns) % BITS).view(np.int64)
         lowest = _walk(paths, pairs, ring).lowest(values)

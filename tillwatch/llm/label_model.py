@@ -23,7 +23,7 @@ _MOST_ITERATIONS = 500
 
 @dataclass(frozen=True)
 class Labeller:
-    """A heuristic that votes against rows for which the SQL condition `bad` holds, or else for those that are `good`."""
+    """A heuristic that votes against rows that meet the SQL condition `bad`, or else for those that meet `good`."""
 
     name: str
     bad: str = "false"
@@ -41,7 +41,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
+def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability) - np.log1p(-probability)
 
 
@@ -54,8 +54,12 @@ class LabelModel:
     rows: int
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that its document is good."""
-        return sigmoid(_log_odds(self.good_share) + votes @ _log_odds(self.accuracies))
+        """For each row of votes, the probability that its document is good: without any vote, `good_share`.
+
+        Where there are votes, both classes start even. Heuristics for a rare kind of junk speak up just where the
+        share of good documents doesn't apply, and would otherwise be explained away as all being wrong together.
+        """
+        return np.where(votes.any(axis=1), sigmoid(votes @ _log_odds(self.accuracies)), self.good_share)
 
 
 def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller]) -> LabelModel:

@@ -125,9 +125,9 @@ def plan_mix(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column |
         section=F.shiftright("block_rank", _SECTION_SHIFT),
     )
     overdraws = "spent > left AND spent - tokens <= left"
-    last_blocks = materialize(blocks.where(overdraws).selectExpr("source", "block_rank", "left - spent + tokens AS left"))
+    last_blocks = blocks.where(overdraws).selectExpr("source", "block_rank", "left - spent + tokens AS left")
     stops = (
-        null_safe_join(ranked.drop("left"), last_blocks, ["source", "block_rank"])
+        null_safe_join(ranked.drop("left"), materialize(last_blocks), ["source", "block_rank"])
         .groupBy("source", "left", "block_rank", "document_rank")
         .agg(F.sum("tokens").alias("tokens"))
         .withColumn("spent", F.sum("tokens").over(Window.partitionBy("source").orderBy("document_rank")))
@@ -152,10 +152,10 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     block = F.pmod(_document_rank(target), plan.blocks)
     block_rank = _block_rank(target, epoch, block)
     place = F.struct(block_rank.alias("block_rank"), _document_rank(target).alias("document_rank"))
-    epochs_read = epoch + block_rank / 2.0**64 + 0.5
+    position = (epoch + block_rank / 2.0**64 + 0.5) * plan.source_tokens / plan.budget
     return (
         joined.withColumn("epoch", F.explode(F.sequence(F.lit(0), plan.last_epoch)))
         .where((epoch < plan.last_epoch) | (place < plan.stop))
-        .withColumns({"weight": plan.weight, "block": block, "position": epochs_read * plan.source_tokens / plan.budget})
+        .withColumns({"weight": plan.weight, "block": block, "position": position})
         .drop(name)
     )

@@ -156,8 +156,9 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 def _usable_rows(vectors: DataFrame) -> DataFrame:
     """One row for each id that has a usable vector: its least. Only the vectors of repeated ids are compared."""
-    usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & is_usable("embedding"))
-    if vectors.groupBy("vec_id").count().where("count > 1").isEmpty():
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    usable = rows.where(F.isnotnull("vec_id") & is_usable("embedding"))
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
         return usable
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
@@ -217,7 +218,7 @@ class NeighbourIndex:
         return _ranked(self._scan(self._routed(queries, pruning, k), k), k)
 
     def _calibrate(self, queries: pa.Table, k: int) -> Pruning:
-        """Widen the beam until it reaches the true neighbours with room to spare, then take the least ratio that does."""
+        """Widen the beam until it reaches more true neighbours than are needed, then prune the surplus away."""
         hits = self.posted.select("vec_id", "embedding").mapInArrow(partial(_scan_all, queries, self.width, k), _HITS)
         truth = materialize(_ranked(hits, k)).join(self.posted, "vec_id").select("query_id", "lists").toArrow()
         if not len(truth):
@@ -240,7 +241,8 @@ class NeighbourIndex:
         @F.arrow_udf("array<int>")
         def lists_for(embeddings: pa.Array) -> pa.Array:
             found = router.candidates(embeddings, pruning.width, k)
-            return pa.concat_arrays([_as_lists(np.ma.array(lists, mask=ratios > pruning.ratio)) for lists, ratios in found])
+            chosen = (np.ma.masked_array(lists, ratios > pruning.ratio) for lists, ratios in found)
+            return pa.concat_arrays(map(_as_lists, chosen))
 
         return materialize(queries.withColumn("lists", lists_for("embedding")))
 

@@ -122,7 +122,8 @@ def _lattice(vocabulary: Vocabulary, data: np.ndarray, limits: np.ndarray) -> li
         characters = character[starts]
         is_known[characters[characters == character[starts + length - 1]]] = True
     unknown = np.flatnonzero(~is_known[character]).astype(np.int32)
-    edges.append((unknown, unknown + 1, vocabulary.fallback[data[unknown]], is_lead[unknown] * vocabulary.unknown_score))
+    penalties = is_lead[unknown] * vocabulary.unknown_score
+    edges.append((unknown, unknown + 1, vocabulary.fallback[data[unknown]], penalties))
     return list(map(np.concatenate, zip(*edges)))
 
 
@@ -134,7 +135,8 @@ def _viterbi(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     steps = ends - word_starts[starts]
     order = steps.astype(np.min_scalar_type(steps.max(initial=0))).argsort(kind="stable")
     # No piece ends at position 0, so that stands for the start of every word.
-    origins, ends, ids, scores = np.where(starts == word_starts[starts], 0, starts)[order], ends[order], ids[order], scores[order]
+    origins = np.where(starts == word_starts[starts], 0, starts)
+    origins, ends, ids, scores = origins[order], ends[order], ids[order], scores[order]
 
     best = np.full(len(data) + 1, -np.inf)
     best[0] = 0
@@ -170,7 +172,8 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     words = _binary(data, cuts).dictionary_encode()
     distinct = [_viterbi(vocabulary, part) for part in text_slices(words.dictionary, _LATTICE_BYTES_AT_ONCE)]
     encoded = pa.concat_arrays(distinct).take(words.indices)
-    return pa.ListArray.from_arrays(encoded.offsets.take(cuts.searchsorted(offsets)), encoded.values, mask=texts.is_null())
+    first_words = cuts.searchsorted(offsets)
+    return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values, mask=texts.is_null())
 
 
 def decode_ids(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ or lower its score. The patterns are written so that they neither backtrack nor
 come from running sums, so the work stays in proportion to the text however odd that is.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -34,8 +35,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(partial: Column, stride: Column) -> Column:
         return F.transform(partial, lambda value, at: F.coalesce(combine(F.get(partial, at - stride), value), value))
 
-    strides = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), lambda step: F.pow(2, step).cast("int"))
-    return F.aggregate(strides, values, widen)
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+    return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), values, widen)
 
 
 def _digits(found: Column) -> Column:
@@ -206,7 +207,7 @@ def masked(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # In UTF-32 a position needs no scan. The mark keeps a U+FEFF of the text from being taken for one.
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(covered, at - 1), F.lit(0))

@@ -18,8 +18,11 @@ from tillwatch.llm.words import SIGNALS, Alphabet, Words
 from tillwatch.scratch import materialize
 from tillwatch.session import workload_defaults
 
+# Junk comes in kinds that have little in common, so lacking one defect earns no vote. Only signs of prose do.
+_IS_RUNNING_TEXT = "plain_share >= 0.7 AND stutter_share < 0.1"
+
 LABELLERS = (
-    Labeller("plain words", bad="plain_share < 0.55 AND words > 3", good="plain_share >= 0.8"),
+    Labeller("few plain words", bad="plain_share < 0.65 AND words > 3"),
     Labeller("symbols", bad="symbol_share > 0.3"),
     Labeller("words without letters", bad="letterless_share > 0.3 AND words > 3"),
     Labeller("capitals", bad="capitals_share > 0.4"),
@@ -30,12 +33,12 @@ LABELLERS = (
     Labeller(
         "function words",
         bad="function_share < 0.03 AND words >= 40",
-        good="function_share BETWEEN 0.1 AND 0.7 AND stutter_share < 0.1 AND symbol_share < 0.2",
+        good=f"function_share BETWEEN 0.1 AND 0.7 AND {_IS_RUNNING_TEXT}",
     ),
     Labeller(
         "sentences",
         bad="sentence_share < 0.005 AND words >= 100",
-        good="sentence_share BETWEEN 0.02 AND 0.5 AND stutter_share < 0.1 AND plain_share >= 0.55",
+        good=f"sentence_share >= 0.02 AND {_IS_RUNNING_TEXT}",
     ),
 )
 
@@ -139,4 +142,5 @@ def fit_quality_model(docs: DataFrame, settings: QualitySettings = QualitySettin
         .sort_by("draw")
     )
     votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(settings.labellers))
-    return QualityModel(labels, _fit_weights(sample["features"].combine_chunks(), labels.posterior(votes), settings), alphabet)
+    weights = _fit_weights(sample["features"].combine_chunks(), labels.posterior(votes), settings)
+    return QualityModel(labels, weights, alphabet)

@@ -83,12 +83,9 @@ def _covering_targets(captures: DataFrame, most_labels: int, most_segments: int)
         .withColumn("labels", labels)
         .selectExpr("*", f"explode(sequence(1, least(size(labels), {most_labels}))) AS n_labels")
         .selectExpr("*", f"explode(sequence(0, least(size(segments), {most_segments}))) AS n_segments")
-        .selectExpr(
-            *captures.columns,
-            "n_labels",
-            "n_segments",
-            "concat_ws('/', concat_ws('.', slice(labels, -n_labels, n_labels)), slice(segments, 1, n_segments)) AS target",
-        )
+        .selectExpr("*", "concat_ws('.', slice(labels, -n_labels, n_labels)) AS domain")
+        .selectExpr("*", "concat_ws('/', domain, slice(segments, 1, n_segments)) AS target")
+        .select(*captures.columns, "n_labels", "n_segments", "target")
     )
 
 

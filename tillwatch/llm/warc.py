@@ -32,6 +32,7 @@ MIN_REVISIT_BYTES = 100
 # An archive is closed once it has this size.
 ARCHIVE_BYTES = 64 * 1024 * 1024
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 * 1024 * 1024
 
@@ -58,7 +59,7 @@ def _record_id(*identity: object) -> str:
 def _page_record(page: dict, date: str) -> bytes:
     payload, original = page["payload"], page["refers_to"]
     digest = hashlib.sha256(payload).hexdigest()
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(date, page["page_id"], digest),
@@ -70,7 +71,11 @@ def _page_record(page: dict, date: str) -> bytes:
     }
     if original is None:
         return gzip_record(headers, http_head + payload)
-    revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(date, original, digest)}
+    revisit = {
+        "WARC-Type": "revisit",
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": _record_id(date, original, digest),
+    }
     return gzip_record(headers | revisit, http_head)
 
 
@@ -152,8 +157,8 @@ def write_warc(
 
 def _record_rows(store: FileSystem | None, files: Batches, payloads: bool) -> Iterator[dict]:
     for batch in files:
-        for file, store_path, content in zip(*batch.columns):
-            source = pa.BufferReader(content.as_buffer()) if store is None else store.open_input_file(store_path.as_py())
+        for file, path, content in zip(*batch.columns):
+            source = pa.BufferReader(content.as_buffer()) if store is None else store.open_input_file(path.as_py())
             with io.BufferedReader(source, _BATCH_BYTES) as archive:
                 yield from ({"file": file.as_py(), **vars(record)} for record in read_records(archive, payloads))
 
@@ -169,7 +174,9 @@ def _read_partition(store: FileSystem | None, payloads: bool, files: Batches) ->
     yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
 
-def read_warc(spark: SparkSession, path: str, *, payloads: bool = True, whole_bytes: int = 2 * ARCHIVE_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, *, payloads: bool = True, whole_bytes: int = 2 * ARCHIVE_BYTES
+) -> DataFrame:
     """A row for each record of the `.warc.gz` files at or below `path`. One task reads a file from start to end.
 
     `file`, `offset` and `length` locate the record. Its framing and declared digests are verified, and a
@@ -211,7 +218,8 @@ def read_pages(spark: SparkSession, path: str, *, payloads: bool = True) -> Data
     """
     content = ["payload", "payload_bytes", "payload_digest"]
     own = ["page_id", "url", "fetched_at", "record_type"]
-    records = read_warc(spark, path, payloads=payloads).where("record_type IN ('response', 'revisit') OR error IS NOT NULL")
+    is_wanted = "record_type IN ('response', 'revisit') OR error IS NOT NULL"
+    records = read_warc(spark, path, payloads=payloads).where(is_wanted)
     records = materialize(records.select(*own, *content, "error", "record_id", "revisited_id"))
     is_revisit = F.expr("record_type <=> 'revisit' AND error IS NULL")
     revisits = records.where(is_revisit).select(*own, F.col("revisited_id").alias("record_id"))

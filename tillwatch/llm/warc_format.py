@@ -45,7 +45,8 @@ class Record:
 
 def gzip_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """A record with those `headers` that have a value, completed by the block's digest and length."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return zlib.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + _RECORD_END, _COMPRESSION_LEVEL, _GZIP_FRAMING)
 
@@ -114,7 +115,8 @@ def _read_block(member: BinaryIO, record: Record, keep_payload: bool) -> None:
 
     # These records declare the digest of a payload that they don't hold in full.
     is_partial = headers.get("warc-type") == "revisit" or headers.keys() & {"warc-truncated", "warc-segment-number"}
-    of_block, of_payload = headers.get("warc-block-digest", ""), "" if is_partial else headers.get("warc-payload-digest", "")
+    of_block = headers.get("warc-block-digest", "")
+    of_payload = "" if is_partial else headers.get("warc-payload-digest", "")
     block_hashes = {name: hashlib.new(name, http_head) for name in [_algorithm(of_block)] if name}
     payload_hashes = {name: hashlib.new(name) for name in ["sha256", _algorithm(of_payload)] if name}
 
