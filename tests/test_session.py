@@ -3,7 +3,7 @@ from contextlib import ExitStack
 import pytest
 
 from tillwatch.scratch import scratch_path
-from tillwatch.session import workload_defaults
+from tillwatch.session import keep_arrow_batches_small, workload_defaults
 
 SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 OPEN_COST = "spark.sql.files.openCostInBytes"
@@ -43,9 +43,21 @@ def cluster(spark, monkeypatch):
 def test_a_cluster_that_starts_small_still_gets_many_partitions(cluster):
     with workload_defaults(cluster):
         assert int(cluster.conf.get("spark.sql.shuffle.partitions")) >= 400
-        assert cluster.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
+
+
+def test_checkpoints_are_written_by_the_same_code_as_on_a_cluster(spark):
+    assert not [key for key in spark.conf.getAll if key.startswith("spark.sql.streaming.checkpoint")]
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(cluster):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "rows")
+
+
+def test_small_arrow_batches_outlast_a_loan_but_never_replace_the_callers_size(spark):
+    key, foreign, opinionated = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    opinionated.conf.set(key, "1000")
+    for session in (foreign, opinionated):
+        with workload_defaults(session):
+            keep_arrow_batches_small(session)
+    assert (foreign.conf.get(key), opinionated.conf.get(key)) == (str(4 * 1024 * 1024), "1000")

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.folders import Folder, OwnFolder
-from tillwatch.session import workload_defaults
+from tillwatch.session import is_single_machine, workload_defaults
 
 _scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -15,8 +15,12 @@ _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 def _shared_path(spark: SparkSession) -> str:
     """Where no checkpoint folder is set, the warehouse is the one other folder that all executors must reach."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return path or spark.conf.get("spark.sql.warehouse.dir")
+    if path := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return path
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return warehouse
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:

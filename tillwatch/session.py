@@ -13,7 +13,11 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 # number of state partitions for good.
 _LEAST_CLUSTER_TASKS = 200
 
+# Python workers live outside the executor's heap, and hold several copies of the batch that they are given.
+_ARROW_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
 _DEFAULTS = {
+    **_ARROW_BATCH,
     # Chunk and gold files are small: let a task take more of them.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
     # Splitting a chain merchant's join partition is worth an additional shuffle.
@@ -29,15 +33,6 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a local disk the standard checkpoint manager starts shell commands for every rename, and
-# Hadoop keeps checksums already.
-_SINGLE_MACHINE_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 # For each session and lent setting, how many blocks are using it.
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _lending = threading.Lock()
@@ -59,7 +54,7 @@ def _defaults(spark: SparkSession) -> dict[str, str]:
     on_a_cluster = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(8 * slots)}
     return {
         **_DEFAULTS,
-        **(_SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else on_a_cluster),
+        **({} if is_single_machine(spark) else on_a_cluster),
         "spark.sql.shuffle.partitions": str(2 * slots),
         # List chunk folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots),
@@ -73,6 +68,14 @@ def _set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
     return is_unset
 
 
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """For lazy results that pass long texts to Python: they run after any loan has ended, so this default stays."""
+    for key, value in _ARROW_BATCH.items():
+        with _lending:
+            if _borrowers[spark, key] or _set_if_unset(spark, key, value):
+                _borrowers[spark, key] += 1
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the workload's defaults; the cluster's own settings and `settings` win."""
     builder = (
