@@ -60,8 +60,13 @@ def test_fields_are_split_as_the_standard_library_splits_them(spark, lines):
 
 def test_the_first_record_follows_blank_lines_and_may_span_lines(spark):
     contents = [' \r\n\n"a\nb",c\nd\n', 'a"b\nc"', "only", " \n "]
-    assert evaluate(spark, csv_columns.first_record, contents) == ['"a\nb",c', 'a"b', "only", " "]
-    assert evaluate(spark, csv_columns.after_first_record, contents) == ["d\n", 'c"', "", ""]
+    assert evaluate(spark, csv_columns.first_record, contents) == ['"a\nb",c', 'a"b', "only", ""]
+    assert evaluate(spark, csv_columns.count_records, contents) == [2, 2, 1, 0]
+
+
+def test_a_quote_that_is_never_properly_closed_hides_no_later_record(spark):
+    lines = ['1,"cut off', "2,plain", '3,"a,b"', '4,"cut again', '5,""']
+    assert evaluate(spark, csv_columns.split_records, ["\n".join(lines)]) == [lines]
 
 
 def test_a_very_long_quoted_field_is_split(spark):

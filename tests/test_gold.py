@@ -1,3 +1,4 @@
+from datetime import UTC, datetime
 from functools import reduce
 
 import pyarrow.parquet as pq
@@ -9,13 +10,13 @@ from pyspark.sql import DataFrame
 from tests.helpers import SILVER, files_below, rows_of, table
 from tillwatch.errors import MissingColumnsError
 from tillwatch.folders import OwnFolder
+from tillwatch.operators.carry_over import QUEUE_ORDER
 from tillwatch.operators.findings import check_files
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.detection_run import detect_and_export
-from tillwatch.plans.maintenance import repack_gold
+from tillwatch.plans.maintenance import reexport_runs, repack_gold
 from tillwatch.schemas import DETECTION_COLUMNS, MATCH_COLUMNS, text_schema
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.register import FindingRegister, NewFindingsLedger
 from tillwatch.sources.parquet import read_old_gold
 
@@ -37,7 +38,7 @@ def gold(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 49, 50, 51, 1_234])
 def test_every_detection_is_in_a_full_file_or_in_the_queue(spark, gold, tmp_path, count):
     gold.export(0, detections(spark, count))
-    files = [pq.ParquetFile(path) for path in tmp_path.glob("gold/*/route=*/*/*.parquet")]
+    files = [pq.ParquetFile(path) for path in tmp_path.glob("gold/*/route=*/**/*.parquet")]
     assert [(file.metadata.num_rows, tuple(file.schema.names)) for file in files] == [(50, DETECTION_COLUMNS)] * (
         count // 50
     )
@@ -57,6 +58,60 @@ def test_any_series_of_runs_is_accounted_for(spark, tmp_path_factory, file_rows,
     assert rows_of(gold.manifest().select("row_count")) == [(file_rows,)] * (sum(run_sizes) // file_rows)
 
 
+def history(spark, rows: int, runs: int) -> DataFrame:
+    """Runs of uneven sizes whose detection times overlap."""
+    return spark.range(rows).selectExpr(
+        "'PatId2' AS patternid",
+        "'CHILD' AS actiontype",
+        "nullif(string(id % 97), '0') AS customer",
+        "'M' AS merchant",
+        "string(pmod(hash(id), 7)) AS detectiontime",
+        f"format_string('day_%03d', pmod(xxhash64(id), {runs})) AS starttime",
+    )
+
+
+def test_a_history_is_exported_as_run_after_run_would_be(spark, tmp_path):
+    rows = history(spark, 90, 12)
+    at_once, in_turn = (GoldFolder(spark, str(tmp_path / name), file_rows=5) for name in ("at once", "in turn"))
+    at_once.export_history(rows)
+    for run_no in range(12):
+        in_turn.export(run_no, rows.where(f"starttime = 'day_{run_no:03}'").orderBy(*QUEUE_ORDER))
+    placed = [*DETECTION_COLUMNS, "route", "run_no", "file_no"]
+    assert rows_of(at_once.contents().select(placed)) == rows_of(in_turn.contents().select(placed))
+    assert rows_of(at_once.run_summary()) == rows_of(in_turn.run_summary())
+
+    stored = files_below(tmp_path)
+    at_once.export_history(rows)
+    assert not at_once.export(4, rows)
+    assert files_below(tmp_path) == stored
+    assert at_once.export(12, detections(spark, 7)) and at_once.contents().count() == 97
+
+
+def test_many_runs_take_no_more_spark_jobs_than_few(spark, tmp_path):
+    jobs = {}
+    for runs in (8, 200):
+        gold, group = GoldFolder(spark, str(tmp_path / str(runs))), str(tmp_path / str(runs))
+        spark.sparkContext.setJobGroup(group, "export")
+        accounts = reexport_runs(history(spark, 4_000, runs), gold).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs[runs] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert (len(accounts), sum(run.direct_files + run.drained_files for run in accounts)) == (runs, 80)
+    assert 0 < jobs[200] <= jobs[8] + 3
+
+
+def test_paths_carry_the_start_of_their_run(spark, gold, tmp_path):
+    gold.export(0, detections(spark, 100), started_at=datetime(2024, 12, 25, 22, 16, 3, tzinfo=UTC))
+    assert len(list(tmp_path.glob("gold/*/*/*/run_stamp=20241226T034603/*/*.parquet"))) == 2
+
+
+def test_another_session_follows_the_queue_by_its_name(spark, tmp_path):
+    gold, reader = GoldFolder(spark, str(tmp_path), queue_name="waiting_detections"), spark.newSession()
+    for run_no, (count, waiting) in enumerate([(30, 30), (20, 0), (57, 7)]):
+        gold.export(run_no, detections(spark, count))
+        queue = reader.table("waiting_detections")
+        assert (queue.count(), tuple(queue.columns)) == (waiting, DETECTION_COLUMNS)
+
+
 def test_the_queue_survives_restarts_and_drains_oldest_first(spark, gold):
     for run_no, count, time in [(0, 30, "t2"), (1, 0, "t3"), (5, 80, "t1")]:
         GoldFolder(spark, gold.folder.path).export(run_no, detections(spark, count, time))
@@ -115,7 +170,8 @@ def test_repacking_twice_changes_nothing(spark, gold, tmp_path):
     repack_gold(detections(spark, 120, "t2").union(detections(spark, 70, "t1")), gold)
     repack_gold(gold.contents(), again)
     assert rows_of(gold.contents().groupBy("detectiontime").count()) == [("t1", 70), ("t2", 50)]
-    assert rows_of(again.contents().drop("file_name")) == rows_of(gold.contents().drop("file_name"))
+    placed = [*DETECTION_COLUMNS, "route", "run_no", "file_no"]
+    assert rows_of(again.contents().select(placed)) == rows_of(gold.contents().select(placed))
 
 
 def test_old_exports_are_read_with_and_without_the_stray_column(spark, tmp_path):
@@ -127,9 +183,7 @@ def test_old_exports_are_read_with_and_without_the_stray_column(spark, tmp_path)
     ]
 
 
-@pytest.mark.parametrize("small_bytes", [TotalsTable.small_bytes, 0])
-def test_register_is_unchanged_by_a_repeated_or_interrupted_merge(spark, tmp_path, monkeypatch, small_bytes):
-    monkeypatch.setattr(TotalsTable, "small_bytes", small_bytes)
+def test_register_is_unchanged_by_a_repeated_or_interrupted_merge(spark, tmp_path, monkeypatch):
     register = FindingRegister(spark, str(tmp_path))
     register.merge(detections(spark, 1), queued=False)
     with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):

@@ -1,19 +1,26 @@
 import os
+import shutil
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import files_below, forget_last_commit, rows_of, settings, table
 from tillwatch.cli import main
-from tillwatch.errors import ChunksFailedError, MissingColumnsError, SourceChangedError
+from tillwatch.errors import ChunksFailedError, MissingColumnsError, SourceChangedError, SourceUnavailableError
+from tillwatch.operators.cleaning import clean
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
 from tillwatch.plans.views import VIEWS
+from tillwatch.sinks.restore import restore_landing
 from tillwatch.sinks.tables import BatchTable
+from tillwatch.sources.existing import ExistingTable
+from tillwatch.streaming.job import catch_up
 
 HEADER = "customer,gender,merchant,amount\n"
 CUSTOMERS = [(f"C{number}",) for number in range(7)]
@@ -43,7 +50,7 @@ def land(lakehouse: Lakehouse, chunk_id: str, content: str, days_ago: int = 0) -
     os.utime(path, (time.time() - days_ago * 86_400,) * 2)
 
 
-def out_of_order(*_):
+def out_of_order(*_, **__):
     raise OSError("out of order")
 
 
@@ -71,7 +78,7 @@ def test_a_run_stopped_at_each_stage_in_turn_finishes_without_duplicates(open_la
     lakehouse = open_lakehouse()
     lakehouse.run_once(source)
     assert_all_through_once(lakehouse)
-    assert failed_jobs(lakehouse) == {"BRONZE_LOAD", "WRITE_BATCH_0", "SILVER_APPEND", "GOLD_EXPORT"}
+    assert failed_jobs(lakehouse) == {"BRONZE_LOAD", "WRITE_BATCH_0", "SILVER_APPEND", "DETECTION", "GOLD_EXPORT"}
 
     exported = files_below(tmp_path / "lake" / "gold")
     open_lakehouse().run_once(source)
@@ -155,15 +162,117 @@ def test_bronze_gains_columns_across_restarts_and_takes_files_however_old(open_l
 
     bronze = open_lakehouse().bronze
     assert bronze.added_columns() == ["channel", "till.no"]
-    assert rows_of(bronze.widened().select("chunk_id", "customer", "channel", "`till.no`")) == [
-        ("a", "C1", "web", None),
-        ("b", "C2", None, "7"),
-    ]
+    as_stored = lakehouse.spark.read.option("mergeSchema", "true").parquet(bronze.table.folder.path)
+    lakehouse.load_silver()
+    for rows in (bronze.table.read(), as_stored, lakehouse.silver.table.read()):
+        assert rows_of(rows.select("chunk_id", "customer", "channel", "`till.no`")) == [
+            ("a", "C1", "web", None),
+            ("b", "C2", None, "7"),
+        ]
+    batches = lakehouse.audit.read().where(F.col("file_path") == bronze.folder)["job_name", "status", "row_count"]
+    assert rows_of(batches) == [(f"WRITE_BATCH_{n}", *end) for n in (0, 1) for end in [("STARTED", 1), ("SUCCESS", 0)]]
+
+
+def test_a_column_that_arrives_while_the_streams_run_reaches_silver(open_lakehouse):
+    lakehouse = open_lakehouse()
+    query = lakehouse.silver_feed().keep_up()
+    try:
+        for chunk_id, content in {"a": "customer\nC1\n", "b": "customer,channel\nC2,web\n"}.items():
+            land(lakehouse, chunk_id, content)
+            lakehouse.load_bronze()
+            catch_up(query)
+    finally:
+        query.stop()
+    assert rows_of(lakehouse.silver.table.read().select("customer", "channel")) == [("C1", None), ("C2", "web")]
+
+
+def test_a_flood_of_junk_names_is_audited_and_loses_nothing(open_lakehouse):
+    lakehouse = open_lakehouse()
+    for number in range(150):
+        land(lakehouse, f"headerless{number}", f"C{number},M{number}\nC,M\n")
+    names = [f"n{number:03}" for number in range(300)]
+    land(lakehouse, "wide", ",".join(["customer", *names]) + "\n" + ",".join(["C", *names]))
+    lakehouse.load_bronze()
+    assert lakehouse.bronze.added_columns() == names[:100]
+    kept_aside = lakehouse.bronze.table.read().groupBy(F.size("other_fields")).count()
+    assert rows_of(kept_aside) == [(2, 150), (200, 1)]
+    assert lakehouse.bronze.headers.read().where("header = 'C7,M7'").count() == 1
+    assert lakehouse.audit.read().where("job_name = 'BRONZE_COLUMNS' AND status = 'FAILURE'").count() == 1
+
+
+def test_ragged_and_multi_line_records_reach_bronze_word_for_word(spark, open_lakehouse, source):
+    # Made-up damage: a decimal comma, a short line, and a quote that is never closed.
+    ragged = ["c1,M,m1,12,40", "c2,F", 'c3,"M,m1,5']
+    Path(source.path).write_text(HEADER + "\n".join([*ragged, 'c4,F,"two\n\nlines",7'] * 20))
+    lakehouse = open_lakehouse()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "90", "spark.sql.files.openCostInBytes": "1"}):
+        lakehouse.export_chunks(source)
+    lakehouse.load_bronze()
+    assert rows_of(lakehouse.bronze.rescued_rows().groupBy("raw_line").count()) == [(line, 20) for line in ragged]
+    sound = lakehouse.bronze.table.read().where("rescued IS NULL")
+    assert rows_of(sound.groupBy("merchant", "amount").count()) == [("two\n\nlines", "7", 20)]
+
+
+def test_a_tidied_landing_folder_keeps_only_recent_chunks_in_sight(open_lakehouse, source):
+    lakehouse = open_lakehouse(tidy_every=2)
+    for _ in range(2):
+        lakehouse.export_chunks(source)
+        lakehouse.load_bronze_paced(max_files=1, interval_seconds=0)
+        assert len(list(Path(lakehouse.landing).glob("chunk_*"))) == 2
+        assert lakehouse.landed_records().count() == lakehouse.bronze.table.read().count() == 21
+
+
+def test_the_lake_is_complete_without_its_superseded_folders(open_lakehouse, source):
+    lakehouse = open_lakehouse()
+    lakehouse.audit.page_entries = 3
+    lakehouse.export_chunks(source)
+    lakehouse.load_bronze_paced(max_files=2, interval_seconds=0)
+    lakehouse.compact()
+    events, superseded = rows_of(lakehouse.audit.read()), lakehouse.superseded()
+    assert {Path(folder).name.partition("=")[0] for folder in superseded} == {"batch_no", "page"}
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert rows_of(open_lakehouse().audit.read()) == events
+    open_lakehouse().run_once(source)
+    assert_all_through_once(open_lakehouse())
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_an_existing_orc_table_is_taken_over_where_it_lies(spark, open_lakehouse, source, tmp_path, layer):
+    rows = spark.read.csv(source.path, header=True).withColumn("channel", F.lit("web"))
+    existing = ExistingTable(str(tmp_path / "existing"), layer, "orc")
+    (rows if layer == "bronze" else clean(rows)).write.partitionBy("channel").orc(existing.path)
+    stored = files_below(Path(existing.path))
+    for _ in range(2):
+        (lakehouse := open_lakehouse()).take_over(existing)
+    assert rows_of(lakehouse.gold.contents().select("customer")) == CUSTOMERS
+    assert files_below(Path(existing.path)) == stored
+    assert ("channel" in lakehouse.silver.table.read().columns) == (layer == "bronze")
+    matches = lakehouse.audit.read().where("job_name LIKE 'MATCHES%'").select("job_name", "row_count")
+    assert rows_of(matches) == [("MATCHES_PatId1", 0), ("MATCHES_PatId2", 7), ("MATCHES_PatId3", 0)]
+
+
+def test_an_unfit_existing_table_is_refused_before_any_work(spark, open_lakehouse, tmp_path):
+    spark.range(1).write.orc(str(tmp_path / "narrow"))
+    for name, error in {"absent": SourceUnavailableError, "narrow": MissingColumnsError}.items():
+        with pytest.raises(error):
+            open_lakehouse().take_over(ExistingTable(str(tmp_path / name), "bronze", "orc"))
+    assert [path.name for path in (tmp_path / "lake").iterdir()] == ["audit"]
+
+
+def test_restored_files_are_streamed_in_the_order_in_which_they_landed(spark, open_lakehouse):
+    days = [7, 2, 9, 1, 8, 3]
+    files = [(str(day), datetime(2025, 1, day, tzinfo=UTC), HEADER + "C,F,M,1") for day in days]
+    lakehouse = open_lakehouse()
+    restore_landing(table(spark, files, "chunk_id string, landed_at timestamp, content string"), lakehouse.landing)
+    lakehouse.load_bronze_paced(max_files=3, interval_seconds=0)
+    assert rows_of(lakehouse.bronze.loaded_files()) == [(str(day), 1, day // 5) for day in sorted(days)]
 
 
-def test_one_huge_file_is_split_between_tasks_that_all_use_its_header(spark, open_lakehouse):
+def test_one_huge_file_is_split_between_tasks_that_all_use_its_header(spark, open_lakehouse, monkeypatch):
+    monkeypatch.setattr("tillwatch.sources.landing.WHOLE_FILE_BYTES", 10_000)
     lakehouse = open_lakehouse()
-    land(lakehouse, "huge", "\n" * 2_500 + "amount,customer\n" + "".join(f"{n},C{n}\r\n" for n in range(2_000)))
+    land(lakehouse, "huge [1]", "\n" * 2_500 + "amount,customer\n" + "".join(f"{n},C{n}\r\n" for n in range(2_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lakehouse.load_bronze()
     bronze = lakehouse.bronze.table.history()

@@ -23,11 +23,6 @@ def test_between_gives_exactly_the_asked_stretch(spark):
         assert rows_of(numbered.between(start, stop)) == [(n, n) for n in range(start, min(stop, 100))]
 
 
-def test_a_part_is_numbered_from_zero(spark):
-    part = number_rows(spark.range(100, numPartitions=10)).part(88, 120)
-    assert part.total == 12 and rows_of(part.between(1, 3)) == [(89, 1), (90, 2)]
-
-
 def test_stored_rows_are_numbered_file_by_file(spark, tmp_path):
     spark.range(100, numPartitions=4).write.parquet(str(tmp_path / "rows"))
     numbered = number_stored(spark.read.parquet(str(tmp_path / "rows")))

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.helpers import run_ahead
 from tillwatch.cli import ready_made_jobs
 from tillwatch.queries.sql import expected_sql
+from tillwatch.schemas import MATCH_COLUMNS
 
 JOBS = ready_made_jobs()
 DATASETS = ("sample", "odd", "empty")
@@ -28,13 +29,14 @@ WITHOUT_SQL = {
 SQL_NAMES = {
     "bronze_to_silver": "clean_transactions",
     "source_to_gold": "findings_through_csv",
-    "all_layers_live": "findings_through_csv",
 }
 # Columns that may differ from run to run. Each has a test of its own below.
 OPEN_COLUMNS = {
     "source_to_chunks": ["file_path"],
     "rate_limited_ingest": ["batch_no"],
     "stream_batch_audit": ["inserted_at"],
+    "bronze_batch_audit": ["inserted_at"],
+    "gold_paths_by_run": ["file_path"],
     "silver_compaction": ["files_before", "files_after"],
     "silver_to_gold": ["file_name"],
     "source_to_gold": ["file_name"],
@@ -55,7 +57,7 @@ def results(request, spark, folders):
     yield from run_ahead(request, lambda case: JOBS[case[0]](spark, folders[case[1]]).toArrow())
 
 
-@cases(*[name for name in JOBS if name not in WITHOUT_SQL])
+@cases(*[name for name in JOBS if name not in {*WITHOUT_SQL, "all_layers_live"}])
 def test_result_matches_sql(case, results, folders):
     name, dataset = case
     expected = run_sql(expected_sql(SQL_NAMES.get(name, name)), folders[dataset])
@@ -68,6 +70,28 @@ def test_empty_tables_give_no_rows(case, results):
     assert results[case].result().num_rows == 0
 
 
+@cases("all_layers_live")
+def test_gold_of_a_live_run_has_each_finding_that_holds_once(case, results, folders):
+    in_gold = results[case].result()
+    holding = in_gold.filter(in_gold["still_holds"]).select(MATCH_COLUMNS)
+    assert_same_rows(holding, run_sql(expected_sql("findings_through_csv"), folders[case[1]]))
+    assert in_gold.group_by(MATCH_COLUMNS).aggregate([]).num_rows == in_gold.num_rows
+
+
+@cases("eligible_transactions", datasets=["odd"])
+def test_eligible_transactions_are_those_of_the_merchants_marked_eligible(case, results, spark, odd_dir):
+    rows = Counter(row["merchant"] for row in results[case].result().to_pylist() if row["min_txns"] == 50_000)
+    assert rows and rows == dict(JOBS["merchant_totals"](spark, odd_dir).where("eligible").drop("eligible").collect())
+
+
+@cases("gold_paths_by_run")
+def test_each_file_has_one_run_and_its_stamp_in_the_path(case, results):
+    rows = [row for row in results[case].result().to_pylist() if row["file_no"] is not None]
+    files = {(row["starttime"], row["file_no"], row["run_stamp"], row["file_path"]) for row in rows}
+    assert len(files) == len({path for *_, path in files}) == len(rows) // 50
+    assert all(stamp in path for *_, stamp, path in files)
+
+
 @cases("source_to_chunks")
 def test_each_chunk_has_a_folder_of_its_own(case, results):
     paths = results[case].result()["file_path"].to_pylist()
@@ -94,7 +118,7 @@ def test_backlog_is_taken_oldest_first_within_the_limit(case, results, folders):
     assert all(earlier["newest"] <= later["oldest"] for earlier, later in zip(batches, batches[1:]))
 
 
-@cases("stream_batch_audit")
+@cases("stream_batch_audit", "bronze_batch_audit")
 def test_batches_end_after_they_start(case, results):
     times = {(row["job_name"], row["status"]): row["inserted_at"] for row in results[case].result().to_pylist()}
     assert all(times[job, "STARTED"] <= times[job, "SUCCESS"] for job, _ in times)

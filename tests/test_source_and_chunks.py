@@ -1,17 +1,21 @@
 import csv
+import gzip
+import random
 import time
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import files_below, rows_of, settings
-from tillwatch.errors import SourceChangedError, SourceUnavailableError
+from tillwatch.errors import SourceChangedError, SourceUnavailableError, StoreUnreachableError
 from tillwatch.folders import Folder
+from tillwatch.functions.csv import split_records
 from tillwatch.operators.ordering import number_rows
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.chunks import ChunkExporter, count_failed, read_chunks
-from tillwatch.sources.csv_source import load_source, read_source
+from tillwatch.sources.csv_source import CsvSource, TableSource, load_source
 
 RECORDS = [[str(number * 7 % 23), f" 'C{number}', \"é\" "] for number in range(23)]
 
@@ -35,7 +39,7 @@ def read_csv(path: Path) -> list[list[str]]:
 
 @pytest.fixture
 def exporter(spark, tmp_path, audit):
-    source = read_source(spark, write_csv(tmp_path / "source.csv", RECORDS))
+    source = CsvSource(spark, write_csv(tmp_path / "source.csv", RECORDS))
     return ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=5)
 
 
@@ -54,9 +58,53 @@ def test_source_order_survives_splitting_and_packing_of_files(spark, tmp_path):
     for name, numbers in {"part-9": range(5), "part-10": range(5, 900), "part-11": range(900, 1_000)}.items():
         write_csv(tmp_path / "source" / f"{name}.csv", [[number, "x"] for number in numbers])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        source = read_source(spark, str(tmp_path / "source"))
-    assert source.blocks.num_rows > 8
-    assert rows_of(source.rows.select("row_no", "till")) == [(number, str(number)) for number in range(1_000)]
+        source = CsvSource(spark, str(tmp_path / "source"))
+    assert source.pieces().selectExpr("spark_partition_id()").distinct().count() > 8
+    assert source.checksum == CsvSource(spark, str(tmp_path / "source")).checksum
+    assert rows_of(source.rows().select("row_no", "till")) == [(number, str(number)) for number in range(1_000)]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(23, 10_000), (400, 3), (100_000, 7)])
+def test_any_text_is_cut_into_the_same_records_whole_or_in_splits(spark, tmp_path, audit, split_bytes, batch_rows):
+    chance = random.Random(split_bytes)
+    parts = ['"', '""', ",", ",", "\n", "\n", "\r\n", " ", "é", "text", ',"a\n\nb",', '\n"' + "long\n" * 12 + '"\n']
+    content = "\n \nheader\n" + "".join(chance.choices(parts, k=min(10 * split_bytes, 3_000)))
+    (tmp_path / "source.csv").write_text(content, encoding="utf-8", newline="")
+    _, *expected = spark.range(1).select(split_records(F.lit(content))).first()[0]
+
+    small = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": str(split_bytes)}
+    with settings(spark, {**small, "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        source = CsvSource(spark, str(tmp_path / "source.csv"))
+        assert rows_of(source.records().select("row_no", "text")) == list(enumerate(expected))
+    exporter = ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=3)
+    assert count_failed(exporter.export()) == 0
+    for chunk_no in range(exporter.chunk_count):
+        records = expected[3 * chunk_no : 3 * chunk_no + 3]
+        assert chunk_file(exporter, chunk_no).read_bytes().decode() == "\n".join(["header", *records, ""])
+
+
+def test_compressed_source_with_a_byte_order_mark_and_foreign_bytes_is_copied_exactly(spark, tmp_path, audit):
+    (tmp_path / "source.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfname,seq_no\r\ncaf\xe9,7\r\n"))
+    exporter = ChunkExporter(CsvSource(spark, str(tmp_path / "source.csv.gz")), str(tmp_path / "landing"), audit)
+    assert rows_of(exporter.export().select("first_seq_no", "row_count")) == [(7, 1)]
+    assert chunk_file(exporter, 0).read_bytes() == b"name,seq_no\ncaf\xe9,7\r\n"
+
+
+def test_files_of_one_source_must_share_their_header(spark, tmp_path):
+    write_csv(tmp_path / "source" / "a.csv", [["1", "a"]])
+    write_csv(tmp_path / "source" / "b.csv", [["a", "1"]], header=("customer", "till"))
+    with pytest.raises(ValueError, match="different headers"):
+        CsvSource(spark, str(tmp_path / "source"))
+
+
+def test_a_store_that_tasks_cannot_open_is_refused_before_any_task_starts(spark, tmp_path, exporter, monkeypatch):
+    def no_native_client(host: str, port: int, extra_conf: dict[str, str]):
+        raise OSError(f"no client for {extra_conf['fs.defaultFS']} at {extra_conf[link]}")
+
+    link = "fs.viewfs.mounttable.tills.link./landing"
+    monkeypatch.setattr("pyarrow.fs.HadoopFileSystem", no_native_client)
+    with settings(spark, {link: tmp_path.as_uri()}), pytest.raises(StoreUnreachableError, match="tills at file:"):
+        replace(exporter, landing="viewfs://tills/landing").export()
 
 
 # The last primary is made up for the test: it claims to be compressed, and isn't.
@@ -73,7 +121,7 @@ def test_standby_replaces_an_unusable_primary(spark, tmp_path, audit, name, cont
     if content is not None:
         (tmp_path / name).write_text(content)
     source = load_source(spark, str(tmp_path / name), write_csv(tmp_path / "standby.csv", [["1", "a"]]), audit=audit)
-    assert rows_of(source.rows) == [("1", "a", 0)]
+    assert rows_of(source.rows()) == [("1", "a", 0, None)]
     events = audit.read().selectExpr("job_name", "status", "row_count", "error_message != ''")
     assert rows_of(events) == [
         ("FALLBACK_READ", "SUCCESS", 1, False),
@@ -83,7 +131,7 @@ def test_standby_replaces_an_unusable_primary(spark, tmp_path, audit, name, cont
 
 def test_standby_is_left_alone_while_the_primary_has_records(spark, tmp_path, audit):
     primary, standby = write_csv(tmp_path / "a.csv", [["1", "a"]]), write_csv(tmp_path / "b.csv", [["2", "b"]])
-    assert rows_of(load_source(spark, primary, standby, audit=audit).rows) == [("1", "a", 0)]
+    assert rows_of(load_source(spark, primary, standby, audit=audit).rows()) == [("1", "a", 0, None)]
     assert rows_of(audit.read().select("job_name")) == [("SOURCE_READ",)]
 
 
@@ -100,8 +148,8 @@ def test_chunks_hold_consecutive_records_under_a_trimmed_header(exporter):
 
 @pytest.mark.parametrize(("blocks", "chunk_rows"), [(3, 7), (60, 45), (5, 1)])
 def test_chunks_are_whole_however_their_rows_are_spread_over_tasks(spark, tmp_path, audit, blocks, chunk_rows):
-    source = number_rows(spark.range(250, numPartitions=blocks).selectExpr("id", "repeat('x', id * 37 % 99) AS pad"))
-    exporter = ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=chunk_rows, columns=["id"])
+    source = TableSource(number_rows(spark.range(250, numPartitions=blocks)))
+    exporter = ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=chunk_rows)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         report = rows_of(exporter.export().select("first_seq_no", "last_seq_no", "row_count"))
     expected = [range(first, min(first + chunk_rows, 250)) for first in range(0, 250, chunk_rows)]
@@ -112,7 +160,7 @@ def test_chunks_are_whole_however_their_rows_are_spread_over_tasks(spark, tmp_pa
 
 def test_an_export_id_stays_with_the_rows_it_began_with(spark, tmp_path, exporter):
     exporter.claim().claim()
-    reordered = replace(exporter, source=read_source(spark, write_csv(tmp_path / "other.csv", RECORDS[::-1])))
+    reordered = replace(exporter, source=CsvSource(spark, write_csv(tmp_path / "other.csv", RECORDS[::-1])))
     for changed in (reordered, replace(exporter, chunk_rows=6)):
         with pytest.raises(SourceChangedError, match="export id of its own"):
             changed.claim()
@@ -135,6 +183,14 @@ def test_resuming_keeps_finished_chunks_and_replaces_the_others(exporter):
     assert finished.items() <= files_below(Path(exporter.landing)).items()
 
 
+def test_a_damaged_chunk_of_the_right_length_is_replaced(exporter):
+    exporter.export()
+    # Made-up damage: a file whose blocks never reached the disk.
+    chunk_file(exporter, 1).write_bytes(bytes(chunk_file(exporter, 1).stat().st_size))
+    exporter.export()
+    assert_complete(exporter)
+
+
 def test_a_replaced_chunk_is_not_held_to_the_checksums_of_the_cut_off_one(spark, exporter):
     # Made-up damage: a chunk that a Hadoop tool had begun to write.
     Folder(spark, str(chunk_file(exporter, 0).parent)).write_file("payments.csv", b"till,cust")

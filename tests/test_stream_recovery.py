@@ -1,7 +1,7 @@
 """Each streaming job gives the same result when it is restarted for every load and made to repeat a batch."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tillwatch.queries.sql import expected_sql
 from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.keyed_tables import TotalsTable
+from tillwatch.sinks.keyed_tables import KeyedTable
 from tillwatch.sources.parquet import read_table
 from tillwatch.streaming import aggregates, alerts, detection, event_time, job_watch, silver
 from tillwatch.streaming.job import StreamJob
@@ -28,7 +28,6 @@ class Case:
     result: Callable[[StreamJob], DataFrame]
     input: str = "silver"
     needs: str | None = None
-    large_totals: bool = False
 
 
 def batch_events(job):
@@ -36,6 +35,10 @@ def batch_events(job):
     return events.select("job_name", "status", "row_count", "error_message")
 
 
+def match_counts(job):
+    return job.audit.read().selectExpr("substring_index(job_name, '_', -1) AS patternid", "row_count AS match_count")
+
+
 def in_gold(job):
     return job.gold.contents().select(*MATCH_COLUMNS)
 
@@ -45,8 +48,8 @@ CASES = [
     Case("stream_batch_audit", silver.SilverJob, batch_events, "bronze", needs="audit"),
     Case("stream_drop_resent_rows", silver.UniqueSilverJob, lambda job: job.table.read(), "bronze"),
     Case("stream_tag_transactions", silver.TaggingJob, lambda job: job.result(), "bronze", needs="detections"),
-    Case("detect_incremental", detection.DetectionJob, lambda job: job.current.read()),
-    Case("detect_incremental", detection.ChangeFeedJob, lambda job: job.current.read()),
+    Case("detect_incremental", detection.DetectionJob, lambda job: job.findings()),
+    Case("detector_match_audit", detection.ChangeFeedJob, match_counts, needs="audit"),
     Case("stream_detection_changes", detection.ChangeFeedJob, lambda job: job.feed.read()),
     Case("silver_to_gold_each_version", detection.ExportAllJob, in_gold, needs="gold"),
     Case("stream_first_detections", detection.ExportNewJob, in_gold, needs="gold"),
@@ -60,12 +63,6 @@ CASES = [
     Case("stream_job_status", job_watch.StatusBoardJob, lambda job: job.result(), "audit"),
     Case("stream_stalled_runs", job_watch.StalledRunsJob, lambda job: job.alerts(), "audit"),
 ]
-# The jobs with running totals again, storing them as they would a large table.
-CASES += [
-    replace(case, large_totals=True)
-    for case in CASES
-    if case.input == "silver" and case.job is not aggregates.PairStatsJob
-]
 
 
 @pytest.fixture(scope="module")
@@ -87,13 +84,13 @@ def results(request, spark, odd_dir, tmp_path_factory):
                 "gold": lambda: GoldFolder(spark, str(folder / "gold")),
                 "detections": lambda: read_table(spark, odd_dir, "gold_detections"),
             }
-            job = case.job(spark, str(folder), *([extras[case.needs]()] if case.needs else []))
+            job = case.job(spark, str(folder), **({case.needs: extras[case.needs]()} if case.needs else {}))
             for part in vars(job).values():
-                if case.large_totals and isinstance(part, TotalsTable):
-                    part.small_bytes = 0
+                if isinstance(part, KeyedTable):
+                    part.fold_every = 1
             return job
 
-        for delivery in range(len(replay.batches)):
+        for delivery in range(len(replay.loads)):
             replay.deliver_next()
             new_job().run(stream)
             if delivery == 1:
@@ -104,7 +101,7 @@ def results(request, spark, odd_dir, tmp_path_factory):
     yield from run_ahead(request, run_with_stops)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.sql_name}-{case.large_totals}")
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{case.sql_name}")
 def test_restarts_and_replays_change_nothing(case, results, odd_dir):
     actual = results[case].result()
     assert_same_rows(actual, run_sql(expected_sql(case.sql_name), odd_dir).select(actual.column_names))

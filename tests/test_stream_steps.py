@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 from tests.helpers import SILVER, rows_of, table
 from tillwatch.errors import CheckpointLostError, MissingColumnsError
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
-from tillwatch.schemas import MATCH_COLUMNS
+from tillwatch.schemas import MATCH_COLUMNS, SOURCE_FIELDS, text_schema
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.streaming.aggregates import BusyMerchantsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
 from tillwatch.streaming.detection import DetectionJob, ExportAllJob, ExportNewJob
 from tillwatch.streaming.event_time import DailyPairStatsJob, LateRowsJob, SlidingChildJob
 from tillwatch.streaming.job_watch import StalledRunsJob
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.silver import SilverJob
+from tillwatch.streaming.silver import SilverJob, UniqueSilverJob
 
 BRONZE = "step string, merchant string, customer string, gender string, amount string"
 
@@ -41,32 +40,20 @@ def after_each_load(job, loads, schema: str, look) -> list:
     return seen
 
 
-@pytest.fixture
-def large_totals(monkeypatch):
-    """Treat totals of any size as too large to rewrite with every batch."""
-    monkeypatch.setattr(TotalsTable, "small_bytes", 0)
-
-
-@pytest.fixture(params=["small", "large"])
-def any_totals(request):
-    if request.param == "large":
-        request.getfixturevalue("large_totals")
-
-
-@pytest.mark.usefixtures("any_totals")
 def test_incremental_detection_equals_a_full_run_after_every_batch(spark, tmp_path):
     rng = random.Random(5)
     rules = Rules(UpgradeRule(60, 0.5, 0.4), ChildRule(4, 10.0), DeiRule(6))
     choices = (["A", "A", "B", None], [None, *"abcdefghijklmnopqrst"], ["M", "M", "F", None], [None, 0.1, 7.3, 24.9])
     loads = [[tuple(rng.choice(values) for values in choices) for _ in range(110)] for _ in range(3)]
     job = DetectionJob(spark, str(tmp_path), rules)
-    seen = after_each_load(job, loads, SILVER, job.current.read)
+    for stored in (job.pairs, job.merchants, job.register):
+        stored.fold_every, stored.bucket_bytes = 2, 1_000
+    seen = after_each_load(job, loads, SILVER, job.findings)
     assert seen == [rows_of(detect(table(spark, sum(loads[:count], []), SILVER), rules)) for count in (1, 2, 3)]
     assert {row[0] for row in seen[-1]} == set(rules.pattern_ids)
     assert set(seen[1]) - set(seen[2])
 
 
-@pytest.mark.usefixtures("large_totals")
 @pytest.mark.parametrize(
     ("job_class", "merchants"),
     [
@@ -80,25 +67,44 @@ def test_findings_of_merchants_without_new_rows_are_carried_over(spark, tmp_path
     loads.append([("dear", "C", "F", 99.0), ("new", "C", "F", 1.0), (None, "C", "F", 2.0)])
     gold = [] if job_class is DetectionJob else [GoldFolder(spark, str(tmp_path / "gold"), file_rows=2)]
     job = job_class(spark, str(tmp_path / "job"), *gold, Rules(child=ChildRule(min_txns=1)))
-    stored = gold[0].contents if gold else job.current.read
+    stored = gold[0].contents if gold else job.findings
     seen = after_each_load(job, loads, SILVER, lambda: stored().select(*MATCH_COLUMNS))
-    assert rows_of(job.totals.keys_of(1).select("merchant")) == [(None,), ("dear",), ("new",)]
+    assert rows_of(job.pairs.keys_of(1).select("merchant")) == [(None,), ("dear",), ("new",)]
     assert seen[-1] == [("PatId2", "CHILD", "C", merchant) for merchant in merchants]
 
 
-@pytest.mark.usefixtures("large_totals")
 def test_changed_rules_apply_to_merchants_without_new_rows_too(spark, tmp_path):
     replay = replay_of(spark, [[("idle", "C", "F", 1.0)], [("new", "C", "F", 1.0)]], SILVER)
     for min_txns in (2, 1):
         replay.deliver_next()
         job = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns)))
         job.run(replay.stream)
-    assert rows_of(job.current.read().select("merchant")) == [("idle",), ("new",)]
+    assert rows_of(job.findings().select("merchant")) == [("idle",), ("new",)]
+
+
+def test_a_detector_batch_stores_only_what_it_has_changed(spark, tmp_path):
+    job = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns=1), dei=DeiRule(1)))
+    loads = [[("chain", f"C{number}", "MF"[number % 2], 1.0) for number in range(500)]]
+    loads.append([("chain", "C1", "M", 99.0), ("chain", "C2", "M", 1.0)])
+    assert [len(findings) for findings in after_each_load(job, loads, SILVER, job.findings)] == [500, 500]
+    assert job.pairs.brought_by(1).count() == 2
+    assert rows_of(job.merchants.read()) == [("chain", 502, 251, 250)]
+    changes = job.register.brought_by(1).select("patternid", "customer", "holds")
+    assert rows_of(changes) == [("PatId2", "C1", False), ("PatId3", "", True)]
+
+
+def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
+    job, rest = UniqueSilverJob(spark, str(tmp_path)), ("x" * 3_000,) * 8
+    loads = [[("1", None, *rest)] * 2, [("1", None, *rest), (None, "1", *rest), ("1", "", *rest)]]
+    seen = after_each_load(job, loads, text_schema(SOURCE_FIELDS), lambda: job.table.read().select("seq_no"))
+    assert seen == [[(0,)], [(0,), (3,), (4,)]]
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).select("key.*", "value.*")
+    assert [kind for _, kind in state.dtypes] == ["bigint"] * 3
 
 
 def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
     job = DetectionJob(spark, str(tmp_path))
-    job.current.write(job.current.read(), 0)
+    job.register.merge(job.register.read(), 0)
     with pytest.raises(CheckpointLostError):
         job.run(replay_of(spark, [[("M", "C", "F", 1.0)]], SILVER).stream)
 
@@ -117,7 +123,6 @@ def test_detection_refuses_a_stream_without_the_required_columns(spark, tmp_path
         DetectionJob(spark, str(tmp_path)).run(replay.stream)
 
 
-@pytest.mark.usefixtures("any_totals")
 def test_a_child_alert_comes_once_in_the_batch_that_causes_it(spark, tmp_path):
     job = ChildAlertJob(spark, str(tmp_path), ChildRule(3, 10.0))
     amounts = [None, 28.0], [2.0, 0.0, 0.0, 99.0], [-99.0], [0.0]
@@ -126,7 +131,6 @@ def test_a_child_alert_comes_once_in_the_batch_that_causes_it(spark, tmp_path):
     assert after_each_load(job, loads, SILVER, job.alerts.read) == [[], [alert], [alert], [alert]]
 
 
-@pytest.mark.usefixtures("any_totals")
 def test_a_milestone_must_be_exceeded_not_just_reached(spark, tmp_path):
     job = MilestoneJob(spark, str(tmp_path), milestones=[2, 3, 5])
     seen = after_each_load(job, [[("M",)] * 2, [(None,)] * 3 + [("M",)] * 3], "merchant string", job.signals.read)

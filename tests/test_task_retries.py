@@ -14,6 +14,7 @@ from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.tables import BatchTable
 from tillwatch.sinks.text_files import write_numbered_lines
+from tillwatch.sources.csv_source import TableSource
 
 ROWS = 1_020
 
@@ -69,7 +70,8 @@ def test_chunk_export(spark, tmp_path, numbers, dying_once, monkeypatch):
 
     monkeypatch.setattr(chunks, "write_numbered_lines", write_then_die)
     audit = AuditLog(spark, str(tmp_path / "audit"))
-    exporter = chunks.ChunkExporter(number_rows(numbers), str(tmp_path / "landing"), audit, chunk_rows=200)
+    source = TableSource(number_rows(numbers))
+    exporter = chunks.ChunkExporter(source, str(tmp_path / "landing"), audit, chunk_rows=200)
     assert chunks.count_failed(exporter.export()) == 0
     assert rows_of(chunks.read_chunks(spark, exporter.landing, "id bigint")) == [(n, n // 200) for n in range(ROWS)]
     assert rows_of(audit.read().select("row_count")) == [(ROWS % 200,)] + [(200,)] * (ROWS // 200)

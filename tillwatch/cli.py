@@ -15,9 +15,11 @@ from tillwatch.plans.maintenance import repack_gold
 from tillwatch.plans.views import VIEWS, query_views
 from tillwatch.queries import audit, gold, ingest, insights, patterns, silver, streams
 from tillwatch.session import build_session
+from tillwatch.sinks.catalog import TableNames
 from tillwatch.sinks.chunks import CHUNK_ROWS
 from tillwatch.sinks.gold import FILE_ROWS, GoldFolder
 from tillwatch.sinks.tables import DEFAULT_FILE_BYTES
+from tillwatch.sources.existing import LAYERS, ExistingTable
 
 _LAYERS = ("landing", "bronze", "silver", "gold", "audit")
 
@@ -43,7 +45,10 @@ def _lakehouse_options() -> argparse.ArgumentParser:
     options.add_argument("root", help="folder that holds the layers")
     for layer in _LAYERS:
         options.add_argument(f"--{layer}", help=f"{layer} folder, if not below the root")
-    options.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
+    options.add_argument("--tidy-every", type=_count, help="set loaded chunks aside after this many bronze batches")
+    options.add_argument("--named-tables", action="store_true", help="keep audit table and queue in Spark's catalog")
+    options.add_argument("--audit-table", default=TableNames.audit, help="catalog name of the audit table")
+    options.add_argument("--queue-table", default=TableNames.queue, help="catalog name of the queue")
     options.add_argument("--file-rows", type=_count, default=FILE_ROWS, help="detections per gold file")
     options.add_argument("--repeat-findings", action="store_true", help="export findings again while they hold")
     rules = options.add_argument_group("rules")
@@ -80,7 +85,12 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--interval-seconds", type=float, default=0, help="least time between batches")
     command("load-silver", parents=[layers], help="clean new bronze rows")
     command("detect", parents=[layers], help="detect over silver and export to gold")
-    compact = command("compact", parents=[layers], help="merge silver's small files")
+    existing = command("take-over", parents=[layers], help="run the stages that follow an existing table")
+    existing.add_argument("layer", choices=LAYERS)
+    existing.add_argument("table", help="where the table lies")
+    existing.add_argument("--format", default=ExistingTable.format, help="any format that Spark can stream")
+    command("superseded", parents=[layers], help="list the folders that compaction has made unnecessary")
+    compact = command("compact", parents=[layers], help="merge the small files of bronze and silver")
     compact.add_argument("--file-bytes", type=_count, default=DEFAULT_FILE_BYTES)
     repack = command("repack", parents=[layers], help="copy gold to a new folder, each finding once")
     repack.add_argument("target")
@@ -105,8 +115,9 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
         **{layer: getattr(args, layer) for layer in _LAYERS},
         rules=Rules(upgrade, ChildRule(args.child_min_txns, args.child_value_limit), DeiRule(args.dei_female_floor)),
         file_rows=args.file_rows,
-        multiline=args.multiline,
         repeat_findings=args.repeat_findings,
+        names=TableNames(args.audit_table, args.queue_table) if args.named_tables else None,
+        tidy_every=args.tidy_every,
     )
 
 
@@ -137,7 +148,12 @@ def _run(args: argparse.Namespace) -> None:
         case "detect":
             _lakehouse(args).export_detections()
         case "compact":
-            _lakehouse(args).silver.table.compact(args.file_bytes)
+            _lakehouse(args).compact(args.file_bytes)
+        case "superseded":
+            for folder in _lakehouse(args).superseded():
+                print(folder)
+        case "take-over":
+            _lakehouse(args).take_over(ExistingTable(args.table, args.layer, args.format))
         case "repack":
             gold = _lakehouse(args).gold
             repack_gold(gold.contents(), GoldFolder(gold.spark, args.target, gold.file_rows))

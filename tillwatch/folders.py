@@ -27,6 +27,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
@@ -69,6 +73,15 @@ class Folder:
         fs, path = self._resolve()
         return fs.getContentSummary(path).getFileCount()
 
+    def entry_count(self) -> int:
+        """The files and folders directly in this folder, if it exists."""
+        fs, path = self._resolve()
+        return len(fs.listStatus(path)) if fs.exists(path) else 0
+
+    def has_match(self, pattern: str) -> bool:
+        fs, path = (self / pattern)._resolve()
+        return bool(fs.globStatus(path))
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named `<label>=<number>`, ascending."""
         fs, path = self._resolve()
@@ -109,20 +122,26 @@ class Folder:
         return OwnFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["OwnFolder"]:
-        """Yield a draft that becomes the subfolder `name` if the block succeeds."""
+    def drafting(self) -> Iterator["OwnFolder"]:
+        """Yield a hidden name of its own, under which nothing is left if the block fails."""
         draft = self.unique("_draft")
         try:
             yield draft
-            draft.move_to(self / name)
         except Exception:
             draft.remove()
             raise
 
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["OwnFolder"]:
+        """Yield a draft that becomes the subfolder `name` if the block succeeds."""
+        with self.drafting() as draft:
+            yield draft
+            draft.move_to(self / name)
+
     def publish_file(self, name: str, content: bytes) -> None:
         """Like `write_file`, but the file appears only once it is complete."""
         with self.publishing(name) as draft:
-            self.write_file(draft.path.rpartition("/")[2], content)
+            self.write_file(draft.name, content)
 
 
 class OwnFolder(Folder):

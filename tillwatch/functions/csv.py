@@ -24,27 +24,51 @@ WRITE_OPTIONS = {
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 _QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
-_RECORD = rf'((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")*+)\n?'
-_FIRST_RECORD = rf"\A(?: *+\r?\n)*+{_RECORD}"
+
+# A quoted value may span lines only if its closing quote ends the field. A stray quote thus hides no later record.
+_UP_TO_QUOTE = r'(?:[^"]++|"")*+'
+_CLOSED = rf'{_UP_TO_QUOTE}"(?=,|\r?\n|\r?\z)'
+_WITHIN_LINE = r'(?:[^"\n]++|"")*+"?'
+_RECORD = rf'\G(?: *+\r?\n)*+(?! *+\r?\z)((?:[^"\n]++|(?<![^,\n])"(?:{_CLOSED}|{_WITHIN_LINE})|")*+)\n?'
+_LEFT_OPEN = rf'^(?:(?:"{_UP_TO_QUOTE}"|(?!"))[^,]*+,)*+"{_UP_TO_QUOTE}\z'
+
+
+def is_blank_line(line: Column) -> Column:
+    return F.ltrim(line).isin("", "\r")
 
 
 def split_lines(content: Column) -> Column:
     """The non-blank lines of a file. Those that ended in CRLF still have the CR."""
-    return F.filter(F.split(content, "\n"), lambda line: ~F.ltrim(line).isin("", "\r"))
+    return F.filter(F.split(content, "\n"), lambda line: ~is_blank_line(line))
+
 
+def split_records(content: Column) -> Column:
+    """Like `split_lines`, but a line break within a quoted value doesn't end the record."""
+    return F.regexp_extract_all(content, F.lit(_RECORD))
 
-def split_records(text: Column) -> Column:
-    """Text cut at every LF outside quotes, so that values may hold line breaks."""
-    return F.when(text.contains("\n"), F.regexp_extract_all(text, F.lit(_RECORD))).otherwise(F.array(text))
 
+def count_records(content: Column) -> Column:
+    return F.regexp_count(content, F.lit(_RECORD))
 
-def first_record(text: Column) -> Column:
-    """The record that follows any leading blank lines. The text after it isn't looked at."""
-    return F.when(text.contains("\n"), F.regexp_extract(text, _FIRST_RECORD, 1)).otherwise(text)
 
+def first_record(content: Column) -> Column:
+    """The first of `split_records`, or empty text. The records after it aren't looked at."""
+    return F.regexp_extract(content, _RECORD, 1)
 
-def after_first_record(text: Column) -> Column:
-    return F.regexp_replace(text, _FIRST_RECORD, "")
+
+def quote_flags(line: Column) -> dict[str, Column]:
+    """What a single line does to quoted values that span lines.
+
+    `closes` tells whether it properly ends a value that is open before it, and is null if it would lie wholly
+    within that value. It `opens` a value if it leaves one open when read from its start, and `reopens` one if it
+    does so when read from within a value.
+    """
+    has_quote = line.contains('"')
+    return {
+        "closes": F.when(has_quote & line.rlike(rf'^{_UP_TO_QUOTE}"'), line.rlike(f"^{_CLOSED}")),
+        "opens": has_quote & line.rlike(_LEFT_OPEN),
+        "reopens": has_quote & F.concat(F.lit('"'), line).rlike(_LEFT_OPEN),
+    }
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -82,6 +106,11 @@ def csv_line(values: Sequence[Column | str]) -> Column:
     return F.to_csv(F.struct(*values), WRITE_OPTIONS)
 
 
+def header_names(header: str) -> list[str]:
+    """The trimmed names in a header. A carriage return that isn't part of its line ending is an error."""
+    return [name.strip() for name in next(csv.reader([header]))]
+
+
 def header_line(names: Sequence[str]) -> str:
     """The header that goes with `csv_line`."""
     line = io.StringIO()

@@ -24,6 +24,11 @@ def run_stamps(started_at: datetime | None = None, detected_at: datetime | None
     return {name: F.lit(time.astimezone(STAMP_ZONE).strftime(STAMP_FORMATS[name])) for name, time in times.items()}
 
 
+def path_stamp(starttime: Column) -> Column:
+    """A run's start as it appears in paths, such as 20241226T034603. Some stores don't allow colons."""
+    return F.regexp_replace(F.replace(starttime, F.lit("_"), F.lit("T")), "[^A-Za-z0-9]", "")
+
+
 def event_time(step: Column) -> Column:
     """When a payment was made; null unless its step is one to six digits."""
     hours = F.when(step.rlike(r"^[0-9]{1,6}\z"), step.try_cast("bigint"))
@@ -34,5 +39,10 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The number of the week, from Monday, counted from that of Thursday 1 January 1970."""
+    return F.floor((F.unix_seconds(time) / DAY_SECONDS + 3) / 7)
+
+
 def utc_day_start(time: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / DAY_SECONDS) * DAY_SECONDS)

@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import with_running
-from tillwatch.operators.percentiles import BANDS_PER_LOG_UNIT, band
+from tillwatch.operators.percentiles import SECTIONS_PER_LOG_UNIT, band
 from tillwatch.scratch import materialize
 
-_SECTIONS_PER_BAND = 1_024
-
 
 def exact_cutoffs(pairs: DataFrame, count_share: float, value_share: float, least_frequent: bool = False) -> DataFrame:
     """For each merchant in a stored table of pair statistics: `total_txns`, `pair_count` and two cut-offs.
@@ -36,7 +34,7 @@ def exact_cutoffs(pairs: DataFrame, count_share: float, value_share: float, leas
             {"through": F.col("tied")},
             keys=["merchant"],
             position=F.col("avg_value"),
-            section=band(F.col("avg_value"), BANDS_PER_LOG_UNIT * _SECTIONS_PER_BAND),
+            section=band(F.col("avg_value"), SECTIONS_PER_LOG_UNIT),
         )
         .where(_share_of_others(F.expr("below_band + through - tied")) <= value_share)
         .groupBy("merchant")

@@ -10,8 +10,6 @@ from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.schemas import DETECTION_COLUMNS, FINDING, MATCH_COLUMNS, PAIR
 from tillwatch.scratch import materialize
 
-RAISED, WITHDRAWN = "raised", "withdrawn"
-
 
 def without_findings(matches: DataFrame, known: DataFrame) -> DataFrame:
     """The matches whose finding isn't in `known`. One aggregate does it, however often a finding repeats."""
@@ -25,19 +23,6 @@ def without_findings(matches: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The findings that are in only one of the two tables, each with its `change_type`."""
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-    changed = signed.groupBy(*MATCH_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    return changed.select(*MATCH_COLUMNS, F.when(F.col("sign") > 0, RAISED).otherwise(WITHDRAWN).alias("change_type"))
-
-
-def apply_changes(findings: DataFrame, changes: DataFrame) -> DataFrame:
-    """`findings` without the withdrawn ones and with the raised ones."""
-    raised = changes.where(F.col("change_type") == RAISED).select(*MATCH_COLUMNS)
-    return null_safe_join(findings, changes, FINDING, "left_anti").unionByName(raised)
-
-
 def earliest_detections(detections: DataFrame) -> DataFrame:
     """One detection of each finding: the earliest."""
     first = F.min(F.struct("detectiontime", "starttime", "actiontype")).alias("first")

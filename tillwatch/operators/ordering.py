@@ -43,11 +43,6 @@ class Numbered:
             stored = stored.where(f"_row_id BETWEEN {start - shifts.max()} AND {stop - shifts.min()}")
         return _with_row_no(stored, blocks).where(f"row_no >= {start} AND row_no < {stop}")
 
-    def part(self, start: int, stop: int) -> "Numbered":
-        """Like `between`, but numbered from 0 again."""
-        rows = self.between(start, stop).withColumn("_row_id", F.col("row_no") - start).drop("row_no")
-        return Numbered(rows, max(0, min(stop, self.total) - start))
-
 
 def _with_row_no(stored: DataFrame, blocks: pa.Table | None) -> DataFrame:
     if blocks is None:
@@ -75,16 +70,12 @@ def _number_blocks(stored: DataFrame, order: Sequence[str]) -> Numbered:
     return Numbered(stored.withColumn("_block", code).drop(*order), int(ends.max(initial=0)), offsets)
 
 
-def number_rows(rows: DataFrame, block: Sequence[Column] = ()) -> Numbered:
-    """Store rows and number them as they lie, block after block, without shuffling them.
-
-    A block is a stretch of rows that one task reads in one piece: by default a partition.
-    """
+def number_rows(rows: DataFrame) -> Numbered:
+    """Store rows and number them as they lie, partition after partition, without shuffling them."""
     if "row_no" in map(str.lower, rows.columns):
         raise ValueError("the rows have a column row_no of their own")
-    order = {f"_order{index}": value for index, value in enumerate(block or [F.spark_partition_id()])}
-    stored = materialize(rows.withColumns({**order, "_row_id": F.monotonically_increasing_id()}))
-    return _number_blocks(stored, list(order))
+    positions = {"_order": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
+    return _number_blocks(materialize(rows.withColumns(positions)), ["_order"])
 
 
 def number_stored(parquet_rows: DataFrame) -> Numbered:

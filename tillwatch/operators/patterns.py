@@ -43,7 +43,8 @@ class UpgradeRule:
         return F.col("merchant").isNotNull() & (F.col("total_txns") > self.min_txns)
 
     def eligible_transactions(self, silver: DataFrame) -> DataFrame:
-        return silver.join(materialize(merchant_totals(silver).where(self.is_eligible())), "merchant", "left_semi")
+        """The rows of the merchants at which upgrades have begun, with their `total_txns`."""
+        return silver.join(materialize(merchant_totals(silver).where(self.is_eligible())), "merchant")
 
     def cutoffs(self, pairs: DataFrame) -> DataFrame:
         """The count and the mean value that a customer must reach at each merchant in a stored table of `pairs`."""

@@ -15,6 +15,9 @@ _LISTED_MERCHANTS = 50
 # Values within about 0.1% of each other share a band.
 BANDS_PER_LOG_UNIT = 1_024
 
+# A task accumulates the values within about a millionth of each other.
+SECTIONS_PER_LOG_UNIT = 1_024 * BANDS_PER_LOG_UNIT
+
 _RANKED = (
     "merchant",
     "customer",
@@ -100,7 +103,7 @@ def _histogram(pairs: DataFrame, measure: str) -> DataFrame:
         {"through": F.col("tied")},
         keys=["merchant"],
         position=F.struct(measure),
-        section=band(F.col(measure)),
+        section=band(F.col(measure), SECTIONS_PER_LOG_UNIT),
     )
     return running.select("merchant", measure, "tied", (F.col("through") - F.col("tied")).alias("below"))
 

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -47,7 +47,8 @@ def detect_and_export(
     require_columns(silver)
     if gold.has_run(run_no):
         return 0
+    run_at = run_at or datetime.now(UTC)
     with scratch_scope():
         run = run_detection(silver, rules, run_at)
-        gold.export(run_no, number_stored(run.detections), backlog=backlog)
+        gold.export(run_no, number_stored(run.detections), backlog=backlog, started_at=run_at)
     return sum(run.match_counts.values())

@@ -1,13 +1,11 @@
 """Jobs that rebuild or tidy stored layers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import clean
 from tillwatch.operators.findings import earliest_detections
-from tillwatch.operators.ordering import number_sorted
 from tillwatch.operators.quality import quarantine_reason
-from tillwatch.schemas import DETECTION_COLUMNS, require_columns
+from tillwatch.schemas import require_columns
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.tables import BatchTable, in_few_files
 
@@ -25,16 +23,5 @@ def repack_gold(detections: DataFrame, target: GoldFolder) -> None:
 
 
 def reexport_runs(detections: DataFrame, target: GoldFolder) -> DataFrame:
-    """Export past runs, told apart by `starttime`, and account for what was stored.
-
-    Each run needs the queue that the one before has left, so they go one after the other. The
-    detections are sorted by run once, and a run then reads only its own stretch of them.
-    """
-    by_run = number_sorted(detections.select(*DETECTION_COLUMNS), ["starttime"])
-    sizes = by_run.stored.groupBy("starttime").agg(F.count("*").alias("detection_count"))
-    runs = number_sorted(sizes, ["starttime"]).rows.withColumnRenamed("row_no", "run_no")
-    start = 0
-    for run in runs.orderBy("run_no").toLocalIterator():
-        target.export(run.run_no, by_run.part(start, start + run.detection_count))
-        start += run.detection_count
-    return runs.join(target.run_summary(), "run_no").drop("run_no")
+    """Export past runs, told apart by `starttime`, and account for what was stored."""
+    return target.export_history(detections).join(target.run_summary(), "run_no").drop("run_no")

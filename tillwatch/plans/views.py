@@ -16,7 +16,7 @@ def _landed_files(lake: Lakehouse) -> DataFrame:
 
 def chunk_verdicts(lake: Lakehouse) -> DataFrame:
     """Each chunk's audited row count against the records that its file really holds."""
-    landed = count_records(lake.spark, lake.landing, multiline=lake.multiline)
+    landed = count_records(lake.spark, lake.landing)
     return audit_reports.reconcile_chunks(lake.audit.read(), landed)
 
 
@@ -29,10 +29,10 @@ VIEWS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "raw_headers": lambda lake: file_checks.check_required_columns(_landed_files(lake)),
     "raw_types": lambda lake: file_checks.infer_column_types(_landed_files(lake)),
     "raw_copies": lambda lake: file_checks.find_duplicate_files(_landed_files(lake)),
-    "bronze": lambda lake: lake.bronze.widened(),
+    "bronze": lambda lake: lake.bronze.table.read(),
     "bronze_columns": lambda lake: lake.bronze.schema_history(),
     "bronze_rescued": lambda lake: lake.bronze.rescued_rows(),
-    "silver": lambda lake: lake.bronze.widened(lake.silver.table.read()),
+    "silver": lambda lake: lake.silver.table.read(),
     "silver_versions": lambda lake: lake.silver.table.growth(),
     "findings": lambda lake: lake.detector.findings(),
     "gold": lambda lake: lake.gold.exported(),

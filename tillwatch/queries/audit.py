@@ -1,13 +1,18 @@
 """Writing the audit table, and learning from it how the jobs are doing."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import utc_week
 from tillwatch.operators import audit_reports
 from tillwatch.operators.file_checks import with_record_count
-from tillwatch.queries.inputs import BACKFILL_BATCHES
-from tillwatch.scratch import scratch_path
+from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sinks.audit_log import STARTED, AuditLog
+from tillwatch.sinks.catalog import TableNames
+from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sources.parquet import read_table
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.job_watch import StalledRunsJob, StatusBoardJob
@@ -27,6 +32,35 @@ def audit_event_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read()
 
 
+def named_audit_and_queue(
+    spark: SparkSession, data_dir: str, second_stage_at: datetime = datetime(2025, 2, 12, tzinfo=UTC)
+) -> DataFrame:
+    """What another session finds under the names of audit table and queue, before and after the queue is drained."""
+    suffix = uuid.uuid4().hex
+    names = TableNames(f"{TableNames.audit}_{suffix}", f"{TableNames.queue}_{suffix}")
+    audit = AuditLog(spark, scratch_path(spark, "audit"), name=names.audit)
+    gold = GoldFolder(spark, scratch_path(spark, "gold"), queue_name=names.queue)
+    events, is_early = _events(spark, data_dir), F.col("inserted_at") < second_stage_at
+    reader = spark.newSession()
+
+    def seen(stage: int) -> DataFrame:
+        statuses = reader.table(names.audit).selectExpr("'audit' AS table_kind", "status AS label")
+        labels = statuses.union(reader.table(names.queue).selectExpr("'queue'", "patternid"))
+        by_label = labels.groupBy(F.lit(stage).alias("stage"), *labels.columns)
+        return materialize(by_label.agg(F.count("*").alias("row_count")))
+
+    try:
+        audit.append(events.where(is_early))
+        gold.export(0, backlog=read_table(spark, data_dir, "pending_detections"), drain=False)
+        first = seen(1)
+        audit.append(events.where(~is_early))
+        gold.export(1)
+        return spark.read.schema(first.schema).parquet(*first.inputFiles(), *seen(2).inputFiles())
+    finally:
+        for name in (names.audit, names.queue):
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's starts, successes, failures and rows processed per day."""
     return audit_reports.daily_summary(_events(spark, data_dir))
@@ -54,9 +88,9 @@ def audit_chunk_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_events(job: StreamJob, data_dir: str) -> None:
-    """The order of events doesn't matter to these jobs, so a hash cuts them into even batches."""
+    """The archived events arrive week by week."""
     events = _events(job.spark, data_dir).select("job_name", "status", "inserted_at")
-    replay = Replay(events, load=F.pmod(F.xxhash64(*events.columns), F.lit(BACKFILL_BATCHES)))
+    replay = Replay(events, load=utc_week("inserted_at"))
     replay.feed(job.start(replay.stream))
 
 

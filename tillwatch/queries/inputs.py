@@ -17,9 +17,6 @@ from tillwatch.streaming.replay import Replay
 # The run time that detections over the archive are stamped with: the end of its quarter.
 ARCHIVE_RUN_AT = datetime(2025, 4, 1, tzinfo=UTC)
 
-# Where a result doesn't depend on batch boundaries, a backfill is cheaper in a few large batches.
-BACKFILL_BATCHES = 3
-
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
@@ -29,10 +26,10 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_bronze(spark, data_dir))
 
 
-def replay_bronze(spark: SparkSession, data_dir: str, *columns: str, max_batches: int | None = None) -> Replay:
+def replay_bronze(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
     """The transactions as a stream of loads, with the required columns and `columns`."""
     bronze = require_columns(read_bronze(spark, data_dir))
-    return Replay(bronze.select("load_no", *columns, *REQUIRED_COLUMNS), max_batches=max_batches)
+    return Replay(bronze.select("load_no", *columns, *REQUIRED_COLUMNS))
 
 
 def source_csv(spark: SparkSession, data_dir: str) -> str:

@@ -24,9 +24,15 @@ def merchant_totals(spark: SparkSession, data_dir: str, rule: UpgradeRule = Upgr
     return pairs.merchant_totals(read_silver(spark, data_dir)).withColumn("eligible", rule.is_eligible())
 
 
-def eligible_transactions(spark: SparkSession, data_dir: str, min_txns: int = min(UPGRADE_SIZES)) -> DataFrame:
-    """The silver rows of the merchants for which upgrades are reported."""
-    return UpgradeRule(min_txns).eligible_transactions(read_silver(spark, data_dir))
+def _by_size(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each row once for every limit in `sizes` that its merchant's `total_txns` exceeds, as `min_txns`."""
+    return rows.select(F.explode(F.lit(list(sizes))).alias("min_txns"), "*").where("total_txns > min_txns")
+
+
+def eligible_transactions(spark: SparkSession, data_dir: str, sizes: Sequence[int] = UPGRADE_SIZES) -> DataFrame:
+    """For each size limit, the silver rows of the merchants that exceed it and so have upgrades reported."""
+    eligible = UpgradeRule(min(sizes)).eligible_transactions(read_silver(spark, data_dir))
+    return _by_size(eligible, sizes).drop("total_txns")
 
 
 def customer_merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +46,16 @@ def pair_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_cutoffs(
-    spark: SparkSession, data_dir: str, rule: UpgradeRule = UpgradeRule(min(UPGRADE_SIZES))
+    spark: SparkSession, data_dir: str, rule: UpgradeRule = UpgradeRule(), sizes: Sequence[int] = UPGRADE_SIZES
 ) -> DataFrame:
-    """Exactly how often, and how cheaply, a customer must pay to be upgraded at each merchant that is large enough."""
-    eligible, _ = of_merchants_above(materialize(pairs.pair_stats(read_silver(spark, data_dir))), rule.min_txns)
-    return rule.cutoffs(eligible)
+    """Exactly how often, and how cheaply, a customer must pay to be upgraded at each merchant above a size limit."""
+    eligible, _ = of_merchants_above(materialize(pairs.pair_stats(read_silver(spark, data_dir))), min(sizes))
+    return _by_size(rule.cutoffs(eligible), sizes)
 
 
 def _upgrades_by_size(stats: DataFrame, rule: UpgradeRule, sizes: Sequence[int]) -> DataFrame:
     """A merchant's ranking doesn't depend on the size limit, so one ranking serves all of `sizes`."""
-    matches = replace(rule, min_txns=min(sizes)).matches(materialize(stats))
-    by_size = matches.select(F.explode(F.lit(list(sizes))).alias("min_txns"), "*")
-    return by_size.where("total_txns > min_txns").drop("total_txns")
+    return _by_size(replace(rule, min_txns=min(sizes)).matches(materialize(stats)), sizes).drop("total_txns")
 
 
 def patid1_upgrade(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import quality
 from tillwatch.plans.maintenance import load_strict_silver
-from tillwatch.queries.inputs import BACKFILL_BATCHES, read_bronze, read_silver, replay_bronze
+from tillwatch.queries.inputs import read_bronze, read_silver, replay_bronze
 from tillwatch.scratch import scratch_path
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.tables import DEFAULT_FILE_BYTES, BatchTable
@@ -13,19 +13,17 @@ from tillwatch.sources.parquet import read_table
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.silver import SilverJob, TaggingJob, UniqueSilverJob
 
-_SILVER_COLUMNS = ("seq_no", "load_no", "customer", "gender", "merchant", "amount")
-
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver in one batch, without storing it: ids without apostrophes, amounts as numbers."""
     return read_silver(spark, data_dir)
 
 
-def _streamed_silver(spark: SparkSession, data_dir: str, max_batches: int | None = None) -> SilverJob:
+def _streamed_silver(spark: SparkSession, data_dir: str) -> SilverJob:
     audit = AuditLog(spark, scratch_path(spark, "audit"))
     job = SilverJob(spark, scratch_path(spark, "silver"), audit)
     with audit.step("BRONZE_SCAN"):
-        replay = replay_bronze(spark, data_dir, "seq_no", max_batches=max_batches)
+        replay = Replay(read_bronze(spark, data_dir))
     with audit.step("SILVER_APPEND"):
         replay.feed(job.start(replay.stream))
     return job
@@ -33,7 +31,7 @@ def _streamed_silver(spark: SparkSession, data_dir: str, max_batches: int | None
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into a stored silver table, auditing the read, the cleaning and the write."""
-    return _streamed_silver(spark, data_dir, BACKFILL_BATCHES).table.read().select(*_SILVER_COLUMNS)
+    return _streamed_silver(spark, data_dir).table.read()
 
 
 def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +66,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into silver, leaving out payments that were sent again, however much later."""
-    replay = Replay(read_bronze(spark, data_dir), max_batches=BACKFILL_BATCHES)
+    replay = Replay(read_bronze(spark, data_dir))
     job = UniqueSilverJob(spark, scratch_path(spark, "silver"))
     replay.feed(job.start(replay.stream))
     return job.table.read()
@@ -76,7 +74,7 @@ def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tag_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag arriving transactions with the actions already exported for their customer and merchant."""
-    replay = replay_bronze(spark, data_dir, "seq_no", max_batches=BACKFILL_BATCHES)
+    replay = replay_bronze(spark, data_dir, "seq_no")
     job = TaggingJob(spark, scratch_path(spark, "tagged"), read_table(spark, data_dir, "gold_detections"))
     replay.feed(job.start(replay.stream))
     return job.result()

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import strip_apostrophes
 from tillwatch.operators.cleaning import clean
-from tillwatch.queries.inputs import BACKFILL_BATCHES, new_gold, read_bronze, replay_bronze
+from tillwatch.queries.inputs import new_gold, read_bronze, replay_bronze
 from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.scratch import scratch_path
+from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.streaming.aggregates import BusyMerchantsJob, GenderBalanceJob, PairStatsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
-from tillwatch.streaming.detection import ChangeFeedJob, DetectionJob, ExportAllJob, ExportNewJob
+from tillwatch.streaming.detection import MATCHES_JOB, ChangeFeedJob, DetectionJob, ExportAllJob, ExportNewJob
 from tillwatch.streaming.event_time import DailyPairStatsJob, LateRowsJob, SlidingChildJob
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.replay import Replay
 
 
-def _feed_silver(job: StreamJob, data_dir: str, *columns: str, max_batches: int | None = None) -> Replay:
-    replay = replay_bronze(job.spark, data_dir, *columns, max_batches=max_batches)
+def _feed_silver(job: StreamJob, data_dir: str, *columns: str) -> Replay:
+    replay = replay_bronze(job.spark, data_dir, *columns)
     replay.feed(job.start(clean(replay.stream)))
     return replay
 
@@ -25,8 +26,20 @@ def _feed_silver(job: StreamJob, data_dir: str, *columns: str, max_batches: int
 def detect_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that hold after the last batch, kept up to date without rereading any transaction."""
     job = DetectionJob(spark, scratch_path(spark, "detector"))
-    _feed_silver(job, data_dir, max_batches=BACKFILL_BATCHES)
-    return job.current.read()
+    _feed_silver(job, data_dir)
+    return job.findings()
+
+
+def detector_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matches each pattern had after each load, as the running detector has audited them."""
+    audit = AuditLog(spark, scratch_path(spark, "audit"))
+    replay = _feed_silver(DetectionJob(spark, scratch_path(spark, "detector"), audit=audit), data_dir)
+    counts = audit.read().where(F.col("job_name").startswith(MATCHES_JOB))
+    return counts.select(
+        replay.load_no(F.substring_index("file_path", "=", -1)).alias("load_no"),
+        F.substr("job_name", F.lit(len(MATCHES_JOB) + 1)).alias("patternid"),
+        F.col("row_count").alias("match_count"),
+    )
 
 
 def silver_to_gold_each_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,35 +66,35 @@ def stream_detection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of counts and mean values per pair, maintained by upserting each batch."""
     job = PairStatsJob(spark, scratch_path(spark, "pair-stats"))
-    _feed_silver(job, data_dir, max_batches=BACKFILL_BATCHES)
+    _feed_silver(job, data_dir)
     return job.result()
 
 
 def stream_gender_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's exact male and female customers, kept up to date as transactions arrive."""
     job = GenderBalanceJob(spark, scratch_path(spark, "gender-balance"))
-    _feed_silver(job, data_dir, max_batches=BACKFILL_BATCHES)
+    _feed_silver(job, data_dir)
     return job.result()
 
 
 def approx_busy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants with at least 1% of all transactions, tracked with a thousand counters."""
     job = BusyMerchantsJob(spark, scratch_path(spark, "busy-merchants"))
-    _feed_silver(job, data_dir, max_batches=BACKFILL_BATCHES)
+    _feed_silver(job, data_dir)
     return job.busy_merchants()
 
 
 def stream_child_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The very transaction with which each pair first met the small-payment rule."""
     job = ChildAlertJob(spark, scratch_path(spark, "child-alerts"))
-    _feed_silver(job, data_dir, "seq_no", max_batches=BACKFILL_BATCHES)
+    _feed_silver(job, data_dir, "seq_no")
     return job.alerts.read()
 
 
 def stream_merchant_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with which merchants passed 500, 5,000 and 50,000, where upgrades begin."""
     job = MilestoneJob(spark, scratch_path(spark, "milestones"))
-    _feed_silver(job, data_dir, "seq_no", max_batches=BACKFILL_BATCHES)
+    _feed_silver(job, data_dir, "seq_no")
     return job.signals.read()
 
 
@@ -95,7 +108,7 @@ def windowed_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_child_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-week windows, one starting each week, in which a pair meets the small-payment rule."""
-    replay = replay_bronze(spark, data_dir, "step", max_batches=BACKFILL_BATCHES)
+    replay = replay_bronze(spark, data_dir, "step")
     job = SlidingChildJob(spark, scratch_path(spark, "sliding-child"))
     replay.feed(job.start(replay.stream))
     return job.result()

@@ -32,14 +32,24 @@ MATCH_COLUMNS = ("patternid", "actiontype", "customer", "merchant")
 DETECTION_COLUMNS = (*MATCH_COLUMNS, "detectiontime", "starttime")
 
 
-def require_columns(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Return `table`, or fail before any work starts, naming every column that it lacks."""
-    present = {name.lower() for name in table.columns}
+def require_names(names: Sequence[str], required: Sequence[str] = REQUIRED_COLUMNS) -> None:
+    """Fail before any work starts, naming every required column that isn't among `names`."""
+    present = {name.lower() for name in names}
     if missing := [name for name in required if name not in present]:
         raise MissingColumnsError(missing)
+
+
+def require_columns(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Return `table` if it passes `require_names`."""
+    require_names(table.columns, required)
     return table
 
 
+def quoted(name: str) -> str:
+    """Any text as a name that Spark takes literally."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 

@@ -1,10 +1,19 @@
-"""The audit table that all jobs share. Failing to write to it never fails the job."""
+"""The audit table that all jobs share. Failing to write to it never fails the job.
+
+    page=17/entry-<id>.parquet    one append; a new page begins when this one is full
+    _packed/level=0/pack=15/      the entries of page 15 in few files
+    _packed/level=1/pack=1/       packs 8 to 15 of the level below
+    _keys/<key>                   the page that was open when an append with this key began
+
+A reader opens the last two pages and logarithmically many packs, however long the jobs have been running.
+"""
 
 import io
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -12,9 +21,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.folders import Folder
+from tillwatch.folders import Folder, OwnFolder
 from tillwatch.schemas import no_rows
 from tillwatch.session import workload_defaults
+from tillwatch.sinks.catalog import CatalogName
+from tillwatch.sinks.tables import in_few_files, levelled_runs
 from tillwatch.sources.parquet import parquet_stream
 
 logger = logging.getLogger(__name__)
@@ -33,6 +44,9 @@ AUDIT_TYPES = {
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in AUDIT_TYPES.items())
 _DEFAULTS = {"chunk_id": "", "file_path": "", "row_count": 0, "error_message": ""}
 
+PAGE_ENTRIES = 32
+_PACKS_PER_LEVEL = 8
+
 
 def describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {error}"
@@ -41,33 +55,43 @@ def describe(error: BaseException) -> str:
 class AuditLog:
     """An append-only Parquet table with an entry per append, so that jobs can log side by side.
 
-    An append that names a `key` happens only once, however often its job is replayed.
+    An append that names a `key` happens only once, however often its job is replayed. With a `name`, any session
+    can query the table through the catalog; every job that writes to it must then give that name.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, name: str | None = None, page_entries: int = PAGE_ENTRIES):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.page_entries = page_entries
+        self._name = CatalogName(name, self.folder, _SCHEMA)
+        self._known_page: int | None = None
+        self._tidying = threading.Lock()
 
-    def log(self, job_name: str, status: str, *, key: str | None = None, **details: str | int | None) -> bool:
-        """Append one event; `details` are chunk_id, file_path, row_count and error_message.
+    @staticmethod
+    def key_for(*identity: object) -> str:
+        return uuid.uuid5(uuid.NAMESPACE_URL, "/".join(map(str, identity))).hex
 
-        A single row is encoded directly, as a Spark job for it would often outlast the step it reports.
-        """
+    def log(self, job_name: str, status: str, *, key: str | None = None, **details: str | int | None) -> bool:
+        """Append one event; `details` are chunk_id, file_path, row_count and error_message."""
         logger.info("%s %s %s", job_name, status, details.get("error_message") or "")
+        return self.log_all([{"job_name": job_name, "status": status, **details}], key=key)
 
-        def write(entry: str) -> None:
-            given = {name: value for name, value in details.items() if value is not None}
-            event = {"job_name": job_name, "status": status, **_DEFAULTS, **given, "inserted_at": datetime.now(UTC)}
+    def log_all(self, events: list[dict], *, key: str | None = None) -> bool:
+        """Append a few events. They are encoded directly, as a Spark job would often outlast the step they report."""
+
+        def write(draft: Folder) -> None:
+            given = ({name: value for name, value in event.items() if value is not None} for event in events)
+            rows = [{**_DEFAULTS, **event, "inserted_at": datetime.now(UTC)} for event in given]
             encoded = io.BytesIO()
-            pq.write_table(pa.Table.from_pylist([event]), encoded)
-            self.folder.publish_file(entry, encoded.getvalue())
+            pq.write_table(pa.Table.from_pylist(rows).select(list(AUDIT_TYPES)), encoded)
+            self.folder.write_file(draft.name, encoded.getvalue())
 
         return self._publish(key, write)
 
     def append(self, events: DataFrame, *, key: str | None = None) -> bool:
         """Append any number of events. Absent or null values get their defaults, and the time is now."""
 
-        def write(entry: str) -> None:
+        def write(draft: Folder) -> None:
             defaults = {**_DEFAULTS, "inserted_at": F.current_timestamp()}
             filled = events.withColumns(
                 {
@@ -75,23 +99,33 @@ class AuditLog:
                     for name, default in defaults.items()
                 }
             )
-            with self.folder.publishing(entry) as draft:
-                filled.select([F.col(name).cast(kind) for name, kind in AUDIT_TYPES.items()]).write.parquet(draft.path)
+            filled.select([F.col(name).cast(kind) for name, kind in AUDIT_TYPES.items()]).write.parquet(draft.path)
 
         return self._publish(key, write)
 
     @contextmanager
     def step(
-        self, job_name: str, *, key: str | None = None, count_rows: Callable[[], int] | None = None
+        self, job_name: str, *, key: str | None = None, count_rows: Callable[[], int] | None = None, file_path: str = ""
     ) -> Iterator[None]:
         """Log STARTED, then SUCCESS once the block has ended, or FAILURE before its error goes on."""
+        with self.reporting_failure(job_name, file_path):
+            row_count = count_rows and count_rows()
+            self.log(job_name, STARTED, key=key and f"{key}-started", row_count=row_count, file_path=file_path)
+            yield
+        self.log(job_name, SUCCESS, key=key and f"{key}-ended", file_path=file_path)
+
+    def batch_step(self, job_folder: str, batch_no: int, count_rows: Callable[[], int]) -> AbstractContextManager:
+        """A `step` for the write of one batch, logged once. The job's folder tells the streams apart."""
+        key = self.key_for(job_folder, batch_no)
+        return self.step(f"WRITE_BATCH_{batch_no}", key=key, count_rows=count_rows, file_path=job_folder)
+
+    @contextmanager
+    def reporting_failure(self, job_name: str, file_path: str = "") -> Iterator[None]:
         try:
-            self.log(job_name, STARTED, key=key and f"{key}-started", row_count=count_rows and count_rows())
             yield
         except Exception as error:
-            self.log(job_name, FAILURE, error_message=describe(error))
+            self.log(job_name, FAILURE, error_message=describe(error), file_path=file_path)
             raise
-        self.log(job_name, SUCCESS, key=key and f"{key}-ended")
 
     def successes(self, job_name: str) -> DataFrame:
         """A job's SUCCESS events up to now; none if the table can't be reached."""
@@ -102,19 +136,94 @@ class AuditLog:
             return no_rows(self.spark, _SCHEMA)
 
     def read(self) -> DataFrame:
-        paths = [self.folder.path] if self.folder.exists() else []
-        with workload_defaults(self.spark):
-            return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+        return self._read(self._parts())
 
     def stream(self) -> DataFrame:
         return parquet_stream(self.folder, _SCHEMA)
 
-    def _publish(self, key: str | None, write: Callable[[str], None]) -> bool:
+    def superseded(self) -> list[str]:
+        """The pages and packs whose events `read` takes from a larger pack. Streams may still need the pages."""
+        packed = self.folder / "_packed"
+        pages = [f"page={page}" for page in self.folder.numbered("page")[:-2]]
+        packs = [
+            _pack(level, number)
+            for level in packed.numbered("level")
+            for number in (packed / f"level={level}").numbered("pack")
+        ]
+        needed = self._parts()
+        return [(self.folder / part).path for part in pages + packs if part not in needed]
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true")
+        with workload_defaults(self.spark):
+            return reader.parquet(*((self.folder / part).path for part in parts))
+
+    def _page(self, number: int) -> Folder:
+        return self.folder / f"page={number}"
+
+    def _open_page(self) -> int:
+        page = self._known_page
+        if page is None or not self._page(page).exists():
+            page = max(self.folder.numbered("page"), default=0)
+        while self._page(page + 1).exists():
+            page += 1
+        self._known_page = page
+        return page
+
+    def _parts(self) -> list[str]:
+        """The subfolders that hold every event once."""
+        last = self._open_page()
+        closed = [part for run in levelled_runs(max(last - 1, 0), _PACKS_PER_LEVEL) for part in self._parts_of(*run)]
+        return closed + [f"page={page}" for page in (last - 1, last) if self._page(page).exists()]
+
+    def _parts_of(self, level: int, number: int) -> list[str]:
+        """A pack or, if its packing was cut short, what it would have been made of."""
+        if (self.folder / _pack(level, number)).exists():
+            return [_pack(level, number)]
+        if level == 0:
+            return [f"page={number}"]
+        below = range(number * _PACKS_PER_LEVEL, (number + 1) * _PACKS_PER_LEVEL)
+        return [part for lower in below for part in self._parts_of(level - 1, lower)]
+
+    def _is_logged(self, key: str, entry: str) -> bool:
+        keys = self.folder / "_keys"
+        if not (keys / key).exists():
+            keys.publish_file(key, str(self._open_page()).encode())
+            return False
+        pages = [self._page(number) for number in range(int(keys.read_file(key)), self._open_page() + 1)]
+        has_expired = len(pages) > 2 and not pages[0].exists()
+        return has_expired or any((page / entry).exists() for page in pages)
+
+    def _publish(self, key: str | None, write: Callable[[OwnFolder], None]) -> bool:
         entry = f"entry-{key or uuid.uuid4().hex}.parquet"
         try:
-            if key is None or not (self.folder / entry).exists():
-                write(entry)
+            if key is None or not self._is_logged(key, entry):
+                with self.folder.drafting() as draft:
+                    write(draft)
+                    # The page is chosen only now. It stays readable until the next one has filled up too.
+                    draft.move_to(self._page(self._open_page()).create() / entry)
         except Exception:
             logger.exception("events could not be added to the audit table %s", self.folder)
             return False
+        try:
+            with self._tidying:
+                self._tidy()
+        except Exception:
+            logger.exception("the audit table %s could not be packed or named", self.folder)
         return True
+
+    def _tidy(self) -> None:
+        page = self._open_page()
+        if self._page(page).entry_count() >= self.page_entries:
+            self._page(page + 1).create()
+            for run in levelled_runs(page, _PACKS_PER_LEVEL):
+                if (parts := self._parts_of(*run)) != [_pack(*run)]:
+                    level, _, name = _pack(*run).rpartition("/")
+                    with suppress(FileExistsError), (self.folder / level).publishing(name) as draft:
+                        in_few_files(self._read(parts)).write.parquet(draft.path)
+        if self._name.name:
+            self._name.point_at([f"{part}/*.parquet" for part in self._parts()])
+
+
+def _pack(level: int, number: int) -> str:
+    return f"_packed/level={level}/pack={number}"

@@ -3,7 +3,7 @@
 import math
 import re
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import SourceChangedError
 from tillwatch.folders import Folder
-from tillwatch.functions.csv import READ_OPTIONS, csv_line, header_line
-from tillwatch.operators.ordering import Numbered
+from tillwatch.functions.csv import READ_OPTIONS, field_at, header_line, split_fields
 from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog
 from tillwatch.sinks.text_files import write_numbered_lines
+from tillwatch.sources.csv_source import CsvSource, TableSource
 
 CHUNK_ROWS = 10_000
 CHUNK_JOB = "CHUNK_WRITE"
@@ -25,10 +25,6 @@ CHUNK_JOB = "CHUNK_WRITE"
 _FEW_CHUNKS = 4
 
 
-def _quoted(names: Sequence[str]) -> list[str]:
-    return [f"`{name.replace('`', '``')}`" for name in names]
-
-
 def count_failed(report: DataFrame) -> int:
     """How many chunks in the report of an export could not be written."""
     return report.where(F.col("status") == FAILURE).count()
@@ -38,16 +34,16 @@ def count_failed(report: DataFrame) -> int:
 class ChunkExporter:
     """Writes consecutive chunks of `source` as `<landing>/chunk_<export_id>-<number>/payments.csv`.
 
+    Records are written byte for byte as the source has them, under its trimmed header.
     Names depend only on `export_id` and position, so running an export again finishes it: complete
     chunks stay untouched and the others are written. Another source needs another `export_id`.
     """
 
-    source: Numbered
+    source: CsvSource | TableSource
     landing: str
     audit: AuditLog
     export_id: str = "source"
     chunk_rows: int = CHUNK_ROWS
-    columns: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if self.chunk_rows < 1:
@@ -65,10 +61,8 @@ class ChunkExporter:
         Streams know a chunk by its name, so they would never load new rows written under an old one.
         """
         if self.source.total:
-            rows = self.source.rows
-            (checksum,) = rows.agg(F.bit_xor(F.xxhash64("row_no", *_quoted(self._columns(rows))))).first()
-            content = f"{self.source.total} rows in chunks of {self.chunk_rows}, checksum {checksum}"
-            claims = Folder(rows.sparkSession, self.landing) / "_exports"
+            content = f"{self.source.total} rows in chunks of {self.chunk_rows}, checksum {self.source.checksum}"
+            claims = Folder(self.audit.spark, self.landing) / "_exports"
             if not (claims / self.export_id).exists():
                 claims.publish_file(self.export_id, content.encode())
             if (claimed := claims.read_file(self.export_id).decode()) != content:
@@ -83,17 +77,18 @@ class ChunkExporter:
 
         A chunk that can't be written is reported as FAILURE and doesn't stop the others.
         """
-        return self._export(range(self.chunk_count) if chunks is None else chunks, self._confirmed())
+        return self._export(self._lines(), range(self.chunk_count) if chunks is None else chunks, self._confirmed())
 
     def export_paced(self, chunks_per_tick: int = 1, tick_seconds: float = 1.0) -> Iterator[int]:
         """Release the chunks a few at a time, as a live feed would, yielding each release's failures.
 
         As many chunks as an earlier run has released are all checked in the first tick. Ticks that pass
         while a release is being written go out together with the next, so the pace holds on a busy cluster.
+        The records are stored first, as a tick can skip most of a Parquet table but nothing of a CSV file.
         """
         if chunks_per_tick < 1:
             raise ValueError("a tick must release at least one chunk")
-        confirmed = materialize(self._confirmed())
+        lines, confirmed = materialize(self._lines()), materialize(self._confirmed())
         first_stop = confirmed.count() or chunks_per_tick
         began, tick, start = time.monotonic(), 0, 0
         while start < self.chunk_count:
@@ -102,7 +97,7 @@ class ChunkExporter:
                 tick = max(tick, int((time.monotonic() - began) / tick_seconds))
             stop = min(first_stop + tick * chunks_per_tick, self.chunk_count)
             with scratch_scope():
-                failed = count_failed(self._export(range(start, stop), confirmed))
+                failed = count_failed(self._export(lines, range(start, stop), confirmed))
             yield failed
             tick, start = tick + 1, stop
 
@@ -111,9 +106,9 @@ class ChunkExporter:
         is_own = F.col("file_path").startswith(f"{self.landing}/chunk_{self.export_id}-")
         return self.audit.successes(CHUNK_JOB).where(is_own).select("file_path", "status")
 
-    def _export(self, chunks: range, confirmed: DataFrame) -> DataFrame:
+    def _export(self, lines: DataFrame, chunks: range, confirmed: DataFrame) -> DataFrame:
         chunk_id = F.format_string(f"{self.export_id}-%08d", self._chunk_no())
-        report = self._write(chunks).select(
+        report = self._write(lines, chunks).select(
             self._chunk_no().alias("chunk_no"),
             chunk_id.alias("chunk_id"),
             F.concat(F.lit(f"{self.landing}/chunk_"), chunk_id).alias("file_path"),
@@ -127,32 +122,35 @@ class ChunkExporter:
         self.audit.append(unconfirmed.withColumn("job_name", F.lit(CHUNK_JOB)))
         return report
 
-    def _write(self, chunks: range) -> DataFrame:
+    def _lines(self) -> DataFrame:
+        names, text = [name.lower() for name in self.source.names], F.col("text").cast("string")
+        if "seq_no" not in names:
+            seq_no = F.col("row_no")
+        elif names[0] == "seq_no":
+            seq_no = F.btrim(F.substring_index(text, ",", 1), F.lit('"'))
+        else:
+            seq_no = field_at(split_fields(text), F.lit(names.index("seq_no")))
+        bounds = [seq_no.try_cast("bigint").alias(name) for name in ("first_seq_no", "last_seq_no")]
+        return self.source.pieces().select("row_no", "row_count", "piece_no", *bounds, "text")
+
+    def _write(self, lines: DataFrame, chunks: range) -> DataFrame:
         """Tasks write the chunks that they hold in full. Only those that straddle two tasks are shuffled."""
-        rows = self.source.between(chunks.start * self.chunk_rows, chunks.stop * self.chunk_rows)
-        columns = self._columns(rows)
-        seq_no = F.col("seq_no" if "seq_no" in rows.columns else "row_no").try_cast("bigint")
-        lines = rows.select(
-            "row_no",
-            F.expr("1L AS row_count"),
-            seq_no.alias("first_seq_no"),
-            seq_no.alias("last_seq_no"),
-            csv_line(_quoted(columns)).alias("text"),
-        )
+        lines = lines.where(F.col("row_no").between(chunks.start * self.chunk_rows, chunks.stop * self.chunk_rows - 1))
 
         def write(stretches: DataFrame) -> DataFrame:
             outcome = write_numbered_lines(
                 stretches,
                 self.landing,
                 name_format=f"chunk_{self.export_id}-%08d/payments.csv",
-                header=header_line(columns),
+                header=header_line(self.source.names),
                 file_rows=self.chunk_rows,
                 total_rows=self.source.total,
             )
             return materialize(outcome)
 
         def gathered(stretches: DataFrame) -> DataFrame:
-            return stretches.repartition(self._chunk_no()).sortWithinPartitions("row_no")
+            in_order = stretches.repartition(self._chunk_no()).sortWithinPartitions("row_no", "piece_no")
+            return in_order.withColumn("piece_no", F.expr("0L"))
 
         if len(chunks) <= _FEW_CHUNKS:
             return write(gathered(lines))
@@ -163,9 +161,6 @@ class ChunkExporter:
     def _chunk_no(self) -> Column:
         return F.expr(f"row_no div {self.chunk_rows}")
 
-    def _columns(self, rows: DataFrame) -> Sequence[str]:
-        return self.columns or [name for name in rows.columns if name != "row_no"]
-
 
 def read_chunks(spark: SparkSession, landing: str, schema: str) -> DataFrame:
     """Read exported chunks back, each record with its `chunk_no`."""

@@ -2,64 +2,82 @@
 
 import logging
 import math
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
+from tillwatch.functions.times import path_stamp, run_stamps
+from tillwatch.operators.carry_over import DIRECT, DRAINED, QUEUE_ORDER, QUEUED, RunPlan
 from tillwatch.operators.ordering import Numbered, number_rows, number_sorted
 from tillwatch.schemas import DETECTION_COLUMNS, text_schema
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import task_slots, workload_defaults
+from tillwatch.sinks.catalog import CatalogName
 
 logger = logging.getLogger(__name__)
 
 FILE_ROWS = 50
 
-# Oldest first; the other columns make the order total.
-QUEUE_ORDER = ("detectiontime", "patternid", "merchant", "customer", "starttime", "actiontype")
-
-DIRECT, DRAINED, QUEUED = "direct", "drained", "queued"
-
 _SCHEMA = text_schema(DETECTION_COLUMNS)
 _FILES_PER_FOLDER = 1_000
+_PLACE = ("route", "run_no", "run_stamp", "first_file")
+
+# Marks an export that holds all runs from 0 on.
+_ALL_RUNS = "_all_runs"
 
 
 class GoldFolder:
-    """Numbered export runs, each published by one rename together with the queue it leaves.
+    """Numbered export runs, published by one rename together with the queue that they leave.
 
-        run_no=3/route=direct/first_file=0/part-....c000.snappy.parquet
-        run_no=3/route=drained/first_file=12/part-....c000.snappy.parquet
-        run_no=3/_queue/
+        through=3/route=direct/run_no=3/run_stamp=20241226T034603/first_file=0/part-....c000.snappy.parquet
+        through=3/route=drained/run_no=3/run_stamp=20241226T034603/first_file=12/part-....c000.snappy.parquet
+        through=3/_queue/run_no=3/
 
-    So no stop can come between an export and its queue update, and no run touches an earlier one.
-    A file's number in its run is `first_file` plus the counter that Spark puts in its name.
+    So no stop can come between an export and its queue update, and no run touches an earlier one. The stamp is
+    the run's start. A file's number in its run is `first_file` plus the counter that Spark puts in its name.
+    With a `queue_name`, any session can query the queue through the catalog.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS):
+    def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS, *, queue_name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_rows = file_rows
+        self._queue_name = CatalogName(queue_name, self.folder, _SCHEMA)
         self._queue_sizes: dict[int | None, int] = {None: 0}
 
     def last_run(self) -> int | None:
-        return max(self.folder.numbered("run_no"), default=None)
+        return max(self.folder.numbered("through"), default=None)
 
     def has_run(self, run_no: int) -> bool:
-        return (self.folder / f"run_no={run_no}").exists()
+        if (self.folder / f"through={run_no}").exists():
+            return True
+        if self._follows_own_run(run_no):
+            return False
+        first = min(self.folder.numbered("through"), default=0)
+        return 0 <= run_no < first and (self.folder / f"through={first}" / _ALL_RUNS).exists()
 
     def export(
-        self, run_no: int, detections: DataFrame | Numbered | None = None, *, backlog: DataFrame | None = None
+        self,
+        run_no: int,
+        detections: DataFrame | Numbered | None = None,
+        *,
+        backlog: DataFrame | None = None,
+        started_at: datetime | None = None,
+        drain: bool = True,
     ) -> bool:
-        """Export `detections` in full files, queue their remainder, and drain the queue oldest first.
+        """Export `detections` in full files, queue their remainder, and `drain` the queue oldest first.
 
-        `backlog` joins the queue as it is, for instance a queue taken over from elsewhere. Runs must
-        come in rising order. Returns False, changing nothing, if this run has finished before.
+        `backlog` joins the queue as it is, for instance a queue taken over from elsewhere. Paths carry `started_at`,
+        by default now. Runs must come in rising order. Returns False, changing nothing, if this run has
+        finished before.
         """
+        last_run = run_no - 1 if self._follows_own_run(run_no) else self.last_run()
         if self.has_run(run_no):
+            self._name_queue(self.last_run())
             return False
-        last_run = self.last_run()
         if last_run is not None and last_run > run_no:
             raise ValueError(f"run {run_no} can't follow run {last_run}")
 
@@ -70,7 +88,7 @@ class GoldFolder:
                 own = detections if isinstance(detections, Numbered) else number_rows(detections)
                 direct_files, remainder = divmod(own.total, self.file_rows)
                 if direct_files:
-                    routed.append(self._route(own, DIRECT, first_file=0).where(F.col("route") == DIRECT))
+                    routed.append(self._route(own, DIRECT, 0, direct_files).where(F.col("route") == DIRECT))
                 queue = queue.union(own.between(own.total - remainder, own.total).select(*DETECTION_COLUMNS))
                 queue_size += remainder
 
@@ -78,17 +96,39 @@ class GoldFolder:
                 waiting = number_sorted(queue, QUEUE_ORDER, known_total=queue_size)
             else:
                 waiting = number_sorted(queue.union(backlog.select(*DETECTION_COLUMNS)), QUEUE_ORDER)
-            drained_files, still_queued = divmod(waiting.total, self.file_rows)
-            routed.append(self._route(waiting, DRAINED, first_file=direct_files))
-            self._publish(run_no, reduce(DataFrame.union, routed), direct_files + drained_files)
+            drained_files = waiting.total // self.file_rows if drain else 0
+            routed.append(self._route(waiting, DRAINED, direct_files, drained_files))
+            run = {"run_no": F.lit(run_no), "run_stamp": path_stamp(run_stamps(started_at)["starttime"])}
+            self._publish(run_no, reduce(DataFrame.union, routed).withColumns(run), direct_files + drained_files)
+        still_queued = waiting.total - drained_files * self.file_rows
         self._queue_sizes = {run_no: still_queued}
         logger.info("run %d: %d direct files, %d drained, %d queued", run_no, direct_files, drained_files, still_queued)
         return True
 
-    def _route(self, numbered: Numbered, route: str, first_file: int) -> DataFrame:
-        """Give the rows of full files their folder, and send the others to the queue."""
-        files = numbered.total // self.file_rows
-        per_folder = min(_FILES_PER_FOLDER, math.ceil(max(files, 1) / task_slots(self.spark)))
+    def export_history(self, detections: DataFrame, *, drain: bool = True) -> DataFrame:
+        """Fill an empty folder with past runs, told apart by `starttime`, as `export` would one after the other.
+
+        It takes the same few Spark jobs for any number of runs, and repeating it changes nothing. Returns each
+        run's `starttime`, `detection_count` and `run_no`.
+        """
+        plan = RunPlan(detections, self.file_rows)
+        if plan.last_run is not None and not self.has_run(plan.last_run):
+            if self.last_run() is not None:
+                raise ValueError(f"{self.folder} holds other runs already")
+            files = plan.total // self.file_rows
+            with scratch_scope():
+                self._publish(plan.last_run, plan.routed(self._files_per_folder(files), drain), files, _ALL_RUNS)
+        return plan.runs.select("starttime", "detection_count", "run_no")
+
+    def _follows_own_run(self, run_no: int) -> bool:
+        return run_no - 1 in self._queue_sizes
+
+    def _files_per_folder(self, files: int) -> int:
+        return min(_FILES_PER_FOLDER, math.ceil(max(files, 1) / task_slots(self.spark)))
+
+    def _route(self, numbered: Numbered, route: str, first_file: int, files: int) -> DataFrame:
+        """Give the rows of the first `files` files their folder, and send the others to the queue."""
+        per_folder = self._files_per_folder(numbered.total // self.file_rows)
         folder_no = f"row_no div {per_folder * self.file_rows}"
         return numbered.rows.selectExpr(
             *DETECTION_COLUMNS,
@@ -98,41 +138,58 @@ class GoldFolder:
             f"{first_file} + ({folder_no}) * {per_folder} AS first_file",
         )
 
-    def _publish(self, run_no: int, routed: DataFrame, files: int) -> None:
+    def _publish(self, last_run: int, routed: DataFrame, files: int, marker: str | None = None) -> None:
         """Write all files and the queue in one job: a folder's rows meet in one task, which cuts them up."""
         tasks = max(task_slots(self.spark), files // _FILES_PER_FOLDER)
-        with self.folder.publishing(f"run_no={run_no}") as draft:
+        with self.folder.publishing(f"through={last_run}") as draft:
             (
                 routed.repartitionById(tasks, "folder_no")
-                .sortWithinPartitions("route", "first_file", "row_no")
-                .select(*DETECTION_COLUMNS, "route", "first_file")
-                .write.partitionBy("route", "first_file")
+                .sortWithinPartitions(*_PLACE, "row_no")
+                .select(*DETECTION_COLUMNS, *_PLACE)
+                .write.partitionBy(*_PLACE)
                 .option("maxRecordsPerFile", self.file_rows)
                 .parquet(draft.path)
             )
             if (queued := draft / f"route={QUEUED}").exists():
                 queued.move_to(draft / "_queue")
+            if marker:
+                draft.write_file(marker, b"")
+        self._name_queue(last_run)
+
+    def _queue_folders(self, run_no: int | None) -> list[str]:
+        return [part for part in [f"through={run_no}/_queue/run_no={run_no}"] if (self.folder / part).exists()]
+
+    def _name_queue(self, run_no: int | None) -> None:
+        self._queue_name.point_at([f"{part}/*/*" for part in self._queue_folders(run_no)])
+
+    def _read_below(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true")
+        with workload_defaults(self.spark):
+            return reader.parquet(*((self.folder / part).path for part in parts))
 
-    def _queue_after(self, *runs: int | None) -> DataFrame:
-        paths = [queue.path for run_no in runs if (queue := self.folder / f"run_no={run_no}/_queue").exists()]
-        return self.spark.read.schema(_SCHEMA).parquet(*[f"{path}/*" for path in paths])
+    def _queue_after(self, run_no: int | None) -> DataFrame:
+        return self._read_below(self._queue_folders(run_no))
 
     def _queue_size_after(self, run_no: int | None) -> int:
         return self._queue_sizes[run_no] if run_no in self._queue_sizes else self._queue_after(run_no).count()
 
     def queue(self) -> DataFrame:
-        """The detections that are waiting now, always fewer than fill a file."""
+        """The detections that are waiting now: after a run that drained, fewer than fill a file."""
         return self._queue_after(self.last_run())
 
     def exported(self) -> DataFrame:
-        """All exported detections with their `run_no`, `route`, `file_no` in the run and `file_name`."""
-        schema = f"{_SCHEMA}, run_no bigint, route string, first_file bigint"
+        """All exported detections with their `run_no`, `run_stamp`, `route`, `file_no` in the run and `file_name`."""
+        schema = f"{_SCHEMA}, through bigint, route string, run_no bigint, run_stamp string, first_file bigint"
         with workload_defaults(self.spark):
             rows = self.spark.read.schema(schema).parquet(self.folder.create().path)
         counter = F.regexp_extract("_metadata.file_name", r"\.c([0-9]+)\.", 1).cast("bigint")
         return rows.withColumns(
-            {"file_no": F.col("first_file") + counter, "file_name": F.substring_index("_metadata.file_path", "/", -4)}
-        ).drop("first_file")
+            {
+                "run_stamp": F.coalesce("run_stamp", F.lit("")),
+                "file_no": F.col("first_file") + counter,
+                "file_name": F.substring_index("_metadata.file_path", "/", -len(_PLACE) - 2),
+            }
+        ).drop("through", "first_file")
 
     def contents(self) -> DataFrame:
         """Every detection, exported or queued. The columns that describe the file are null while queued."""
@@ -149,8 +206,9 @@ class GoldFolder:
 
     def run_summary(self) -> DataFrame:
         """For each run that stored anything: its `direct_files`, `drained_files` and `queued_after`."""
-        run_no = F.regexp_extract("_metadata.file_path", "/run_no=([0-9]+)/_queue/", 1).cast("bigint")
-        queued = self._queue_after(*self.folder.numbered("run_no")).select(run_no, F.lit(QUEUED))
+        queues = "through=*/_queue/run_no=*"
+        run_no = F.regexp_extract("_metadata.file_path", "/_queue/run_no=([0-9]+)/", 1).cast("bigint")
+        queued = self._read_below([queues] if self.folder.has_match(queues) else []).select(run_no, F.lit(QUEUED))
         files = self.exported().select("run_no", "route", "file_no").distinct().drop("file_no")
         routes = {"direct_files": DIRECT, "drained_files": DRAINED, "queued_after": QUEUED}
         counts = [F.count_if(F.col("route") == route).alias(name) for name, route in routes.items()]

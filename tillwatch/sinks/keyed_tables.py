@@ -1,51 +1,71 @@
 """Tables with one row per key, into which each batch merges rows of its own.
 
-    version=7/                     the whole table after batch 7
+    version=7/_bucket=3/           a part of the whole table after batch 7
     version=7/_later/batch_no=8/   what batch 8 brought
 
-A batch writes only what it brings, and reading merges that in. The whole table is rewritten only now
-and then, so a small batch stays cheap however many keys the history has.
+A batch writes only what it brings, and reading merges that in. The whole table is rewritten only now and then,
+cut into buckets of a few megabytes, and a lookup opens only the buckets of its keys. So a small batch stays cheap
+however many keys the history has.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.folders import Folder
 from tillwatch.operators.joins import null_safe_join
-from tillwatch.scratch import materialize
-from tillwatch.sinks.tables import BatchTable, SnapshotTable
+from tillwatch.schemas import no_rows
+from tillwatch.sinks.tables import BatchTable, Versions
 
-# The table is rewritten once the later batches have this share of its size, or are this many.
-_FOLD_SHARE = 0.25
-_FOLD_EVERY = 100
+# The table is rewritten once a few later batches have this share of its size, or once they are this many.
+_FOLD_SHARE, _FOLD_AT_LEAST = 0.25, 4
+FOLD_EVERY = 100
 
-# Up to this size of the later batches, a full read broadcasts their keys, and no other row is shuffled.
+BUCKET_BYTES = 4 * 1024 * 1024
+_MOST_BUCKETS = 65_536
+
+# Up to this size of the later batches, a read broadcasts their keys, and no other row is shuffled.
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
+# The version before the first batch, which has no rows.
+_EMPTY = -1
+_LAYOUT_FILE = "_buckets_and_bytes"
+
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
 def _followed_by(whole: DataFrame, changes: DataFrame) -> DataFrame:
-    return whole.withColumn("batch_no", F.lit(-1)).unionByName(changes)
+    return whole.withColumn("batch_no", F.lit(_EMPTY)).unionByName(changes)
 
 
 class KeyedTable(ABC):
-    """The storage that both kinds of table share. Batches must come in rising order."""
+    """The storage that both kinds of table share. Batches must come in rising order.
 
-    # Up to this size the table is rewritten by every batch.
-    small_bytes = 0
+    Rows with the same value in the first of `keys` share a bucket.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = _FOLD_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        fold_every: int = FOLD_EVERY,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.fold_every = fold_every
-        self._whole = SnapshotTable(spark, path, self.schema)
+        self.bucket_bytes = bucket_bytes
+        self._versions = Versions(spark, path)
 
     @abstractmethod
     def _combine(self, parts: DataFrame) -> DataFrame:
@@ -57,71 +77,100 @@ class KeyedTable(ABC):
 
     def merge(self, rows: DataFrame, batch_no: int) -> bool:
         """Merge a batch in. Returns False, without computing `rows`, if that has been done before."""
-        rows = rows.select(self.schema.names)
         version, later = self._stored()
-        if version is None:
-            return self._whole.write(self._reduce(rows), batch_no)
         if batch_no <= max(later, default=version):
             return False
-        if not self._is_rewrite_due(version, later):
-            return self._later(version).append(self._reduce(rows), batch_no)
-        changes = rows.withColumn("batch_no", F.lit(batch_no))
-        if later:
-            changes = changes.unionByName(self._later(version).batches(later))
-        return self._whole.write(self._combine(_followed_by(self._whole.at(version), changes)), batch_no)
+        if self._is_fold_due(version, later):
+            self._fold(version, later)
+            version = later[-1]
+        elif version == _EMPTY:
+            self._versions.publish(_EMPTY, Folder.create)
+        return self._later(version).append(self._reduce(rows.select(self.schema.names)), batch_no)
 
     def read(self, *, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as batch `before` found it.
 
-        `among` has some of the key columns. Only the rows that match it are merged and returned.
+        `among` is a stored table with some of the key columns. Only the rows that match it are merged and returned.
         """
         version, later = self._stored(before)
-        whole = self._whole.at(version)
+        whole = _matching(self._whole(version, among), among)
         if not later:
-            return _matching(whole, among)
-        changes = self._later(version).batches(later)
-        if among is not None or self._later(version).folder.size() > _BROADCAST_BYTES:
-            return self._combine(_matching(_followed_by(whole, changes), among))
+            return whole
+        changes = _matching(self._later(version).batches(later), among)
+        is_lookup = among is not None and len(among.columns) == len(self.keys)
+        if version == _EMPTY or is_lookup or self._later(version).folder.size() > _BROADCAST_BYTES:
+            return self._combine(_followed_by(whole, changes))
         changed_keys = F.broadcast(changes.select(self.keys))
-        changed = self._combine(_followed_by(_matching(whole, changed_keys), changes))
+        changed = self._combine(self._to_combine(_matching(whole, changed_keys), changes))
         return null_safe_join(whole, changed_keys, self.keys, "left_anti").unionByName(changed)
 
-    def read_merged_once(self) -> DataFrame:
-        """The table now, for readers that pass over it several times."""
-        version, later = self._stored()
-        return materialize(self.read()) if later else self._whole.at(version)
-
     def next_batch_no(self) -> int:
         version, later = self._stored()
-        return 0 if version is None else max(later, default=version) + 1
+        return max(later, default=version) + 1
+
+    def brought_by(self, batch_no: int) -> DataFrame:
+        """What the latest batch has stored: a row for each of its keys."""
+        return self._later(self._stored(batch_no)[0]).batch(batch_no)
 
-    def keys_of(self, batch_no: int) -> DataFrame | None:
-        """The keys that a merged batch brought; None if it rewrote the table, which then needs no merging."""
-        version, later = self._stored(batch_no + 1)
-        return self._later(version).batch(batch_no).select(self.keys) if later else None
+    def keys_of(self, batch_no: int) -> DataFrame:
+        return self.brought_by(batch_no).select(self.keys)
+
+    def _to_combine(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
+        return _followed_by(earlier, changes)
 
     def _later(self, version: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self._whole.versions[version]}/_later", self.schema)
+        return BatchTable(self.spark, f"{self._versions[version]}/_later", self.schema)
 
-    def _stored(self, before: int | None = None) -> tuple[int | None, list[int]]:
+    def _stored(self, before: int | None = None) -> tuple[int, list[int]]:
         """The latest whole version and the batches that followed it."""
-        version = self._whole.versions.latest(before)
-        later = [] if version is None else self._later(version).batch_numbers()
-        return version, [batch_no for batch_no in later if before is None or batch_no < before]
+        latest = self._versions.latest(before)
+        version = _EMPTY if latest is None else latest
+        return version, [number for number in self._later(version).batch_numbers() if before is None or number < before]
+
+    def _layout(self, version: int) -> tuple[int, int]:
+        """The number of buckets and of bytes of a whole version."""
+        if version == _EMPTY:
+            return 0, 0
+        buckets, size = self._versions[version].read_file(_LAYOUT_FILE).split()
+        return int(buckets), int(size)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).alias("_bucket")
+
+    def _whole(self, version: int, among: DataFrame | None = None) -> DataFrame:
+        if version == _EMPTY:
+            return no_rows(self.spark, self.schema)
+        folder = self._versions[version]
+        wanted = set(folder.numbered("_bucket"))
+        if len(wanted) > 1 and among is not None and self.keys[0] in among.columns:
+            buckets, _ = self._layout(version)
+            wanted &= {bucket for (bucket,) in among.select(self._bucket(buckets)).distinct().collect()}
+        return self.spark.read.schema(self.schema).parquet(*(f"{folder}/_bucket={bucket}" for bucket in sorted(wanted)))
+
+    def _is_fold_due(self, version: int, later: Sequence[int]) -> bool:
+        if len(later) >= self.fold_every:
+            return True
+        if len(later) < _FOLD_AT_LEAST:
+            return False
+        return self._later(version).folder.size() >= _FOLD_SHARE * self._layout(version)[1]
 
-    def _is_rewrite_due(self, version: int, later: Sequence[int]) -> bool:
-        later_bytes = self._later(version).folder.size() if later else 0
-        whole_bytes = self._whole.versions[version].size() - later_bytes
-        has_grown = later_bytes >= _FOLD_SHARE * whole_bytes or len(later) + 1 >= self.fold_every
-        return has_grown or whole_bytes <= self.small_bytes
+    def _fold(self, version: int, later: Sequence[int]) -> None:
+        """Rewrite the whole table. Spark spreads the bucket of a dominant key over several tasks."""
+        size = self._layout(version)[1] + self._later(version).folder.size()
+        buckets = min(math.ceil(size / self.bucket_bytes), _MOST_BUCKETS)
+        rows = self._combine(_followed_by(self._whole(version), self._later(version).batches(later)))
+
+        def write(draft: Folder) -> None:
+            placed = rows.select("*", self._bucket(buckets)).hint("rebalance", F.col("_bucket"))
+            placed.sortWithinPartitions("_bucket", self.keys[0]).write.partitionBy("_bucket").parquet(draft.path)
+            draft.write_file(_LAYOUT_FILE, f"{buckets} {draft.size()}".encode())
+
+        self._versions.publish(later[-1], write)
 
 
 class TotalsTable(KeyedTable):
     """Running totals. A key's values add up, unless `aggregates` names another function for their column."""
 
-    # Every batch reads the totals again, and while they are small, rewriting beats merging them twice.
-    small_bytes = 64 * 1024 * 1024
-
     def __init__(
         self,
         spark: SparkSession,
@@ -129,14 +178,14 @@ class TotalsTable(KeyedTable):
         schema: str,
         keys: Sequence[str],
         aggregates: Mapping[str, str] | None = None,
-        fold_every: int = _FOLD_EVERY,
+        **storage: int,
     ):
-        super().__init__(spark, path, schema, keys, fold_every)
+        super().__init__(spark, path, schema, keys, **storage)
         self.aggregates = {name: "sum" for name in self.schema.names if name not in keys} | dict(aggregates or {})
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         totals = [F.expr(f"{function}({name}) AS {name}") for name, function in self.aggregates.items()]
-        return parts.groupBy(self.keys).agg(*totals)
+        return parts.groupBy(self.keys).agg(*totals).select(self.schema.names)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows)
@@ -151,3 +200,6 @@ class UpsertTable(KeyedTable):
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows
+
+    def _to_combine(self, earlier: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes

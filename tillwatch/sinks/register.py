@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.findings import without_findings
-from tillwatch.schemas import FINDING, MATCH_COLUMNS, text_schema
+from tillwatch.schemas import FINDING, MATCH_COLUMNS, PAIR, text_schema
 from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
 from tillwatch.sinks.tables import LookupTable
 
@@ -17,12 +17,13 @@ class FindingRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        run, seen = (*FINDING, "starttime"), "first_seen string, last_seen string"
+        finding = (*PAIR, "patternid")
+        run, seen = (*finding, "starttime"), "first_seen string, last_seen string"
         runs = f"{text_schema(run)}, {seen}, exported boolean, queued boolean"
         aggregates = {"first_seen": "min", "last_seen": "max", "exported": "bool_or", "queued": "bool_or"}
         findings = f"{text_schema(FINDING)}, {seen}, run_count bigint, outcome string"
         self._runs = TotalsTable(spark, f"{path}/runs", runs, run, aggregates)
-        self._findings = UpsertTable(spark, f"{path}/findings", findings, FINDING)
+        self._findings = UpsertTable(spark, f"{path}/findings", findings, finding)
 
     def merge(self, detections: DataFrame, *, queued: bool) -> None:
         """Update the findings that are known and insert the others. Readers see all of it or none."""
@@ -38,8 +39,8 @@ class FindingRegister:
         self._runs.merge(incoming, batch_no)
 
         # After a merge that stopped halfway, other findings than this one's are out of date too.
-        brought = self._runs.keys_of(batch_no) if self._findings.next_batch_no() == batch_no else None
-        runs = self._runs.read(among=None if brought is None else brought.select(*FINDING))
+        is_current = self._findings.next_batch_no() == batch_no
+        runs = self._runs.read(among=self._runs.keys_of(batch_no).select(*FINDING) if is_current else None)
         outcome = F.when(~F.bool_or("queued"), "kept").when(F.bool_or("exported"), "updated").otherwise("inserted")
         findings = runs.groupBy(*FINDING).agg(
             F.min("first_seen").alias("first_seen"),

@@ -6,6 +6,7 @@ number that exists does nothing. That is all a job needs to be replayed safely a
 
 import json
 import math
+import time
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -16,13 +17,13 @@ from pyspark.sql.types import StructType
 from tillwatch.folders import Folder, OwnFolder
 from tillwatch.operators.ordering import with_running
 from tillwatch.schemas import no_rows
-from tillwatch.sources.parquet import parquet_stream
 
 # What Spark gives one task to read.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 _BATCHES_PER_SECTION = 100_000
 _LEFT_IN_PLACE = "_left_in_place.json"
+_SCHEMA_FILE = "_schema.json"
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -30,43 +31,61 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def levelled_runs(count: int, fan_in: int) -> list[tuple[int, int]]:
+    """The level and number of the fewest runs that hold `count` items, oldest first.
+
+    Run r of level l holds the `fan_in`^l items from r * `fan_in`^l on.
+    """
+    runs, level = [], 0
+    while count:
+        runs[:0] = [(level, number) for number in range(count - count % fan_in, count)]
+        count, level = count // fan_in, level + 1
+    return runs
+
+
 class Versions:
     """Subfolders `version=N` of which only the latest matter.
 
-    The last few stay for replays and slow readers. Older ones are removed if this run wrote them.
+    A version that has been replaced stays readable for `retention_seconds`, by default as long as the session's
+    `spark.tillwatch.retentionSeconds` says or else for an hour. After that it is removed if this run wrote it.
+    The last two always stay, for replays.
     """
 
-    KEPT = 3
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float | None = None):
         self.folder = Folder(spark, path)
-        self._written: deque[OwnFolder] = deque()
+        if retention_seconds is None:
+            retention_seconds = float(spark.conf.get("spark.tillwatch.retentionSeconds", "3600"))
+        self.retention_seconds = retention_seconds
+        self._written: deque[tuple[OwnFolder, float]] = deque()
 
     def __getitem__(self, version: int) -> Folder:
         return self.folder / f"version={version}"
 
     def latest(self, before: int | None = None) -> int | None:
+        if before is not None and self[before - 1].exists():
+            return before - 1
         return max((v for v in self.folder.numbered("version") if before is None or v < before), default=None)
 
-    def publish(self, version: int, write: Callable[[Folder], None]) -> bool:
+    def publish(self, version: int, write: Callable[[Folder], object]) -> bool:
         """Have `write` fill the version's folder. Returns False, without calling it, if the version exists."""
         if self[version].exists():
             return False
         with self.folder.publishing(f"version={version}") as draft:
             write(draft)
-        self._written.append(draft)
-        if len(self._written) > self.KEPT:
-            self._written.popleft().remove()
+        now = time.monotonic()
+        self._written.append((draft, now))
+        while len(self._written) > 2 and now - self._written[1][1] >= self.retention_seconds:
+            self._written.popleft()[0].remove()
         return True
 
 
 class SnapshotTable:
     """A table that each step replaces as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str, retention_seconds: float | None = None):
         self.spark = spark
         self.schema = schema
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, retention_seconds)
 
     def write(self, rows: DataFrame, version: int) -> bool:
         return self.versions.publish(version, lambda draft: rows.write.parquet(draft.path))
@@ -86,16 +105,16 @@ class SnapshotTable:
 
 
 class StoredValue:
-    """A single number or text that a stream keeps from step to step."""
+    """A single number, text or small mapping that a stream keeps from step to step."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.versions = Versions(spark, path)
 
-    def before(self, version: int) -> int | str | None:
+    def before(self, version: int) -> int | str | dict | None:
         latest = self.versions.latest(before=version)
         return None if latest is None else json.loads(self.versions[latest].read_file("value.json"))
 
-    def change_to(self, value: int | str, version: int) -> bool:
+    def change_to(self, value: int | str | dict, version: int) -> bool:
         """Record `value` for later steps. Returns whether it differs from the one that this step found."""
         if value == self.before(version):
             return False
@@ -118,8 +137,8 @@ class HighWaterMark(StoredValue):
 class BatchTable:
     """An append-only table with a folder `batch_no=N` per step.
 
-    `spark.read.parquet(path)` and file streams see the batches as they were appended. `read` uses
-    compacted copies where they exist. These are hidden from the others, so no reader meets a row twice.
+    `spark.read.parquet(path)` sees the batches as they were appended, for as long as none has been deleted.
+    `read` uses compacted copies where they exist. These are hidden, so no reader meets a row twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
@@ -138,10 +157,6 @@ class BatchTable:
             self._schema = self.spark.read.parquet(self._batch(batches[-1]).path).schema
         return self._schema
 
-    @schema.setter
-    def schema(self, schema: StructType) -> None:
-        self._schema = schema
-
     def _batch(self, batch_no: int) -> Folder:
         return self.folder / f"batch_no={batch_no}"
 
@@ -159,9 +174,12 @@ class BatchTable:
         if self.has_batch(batch_no):
             return False
         with self.folder.publishing(f"batch_no={batch_no}") as draft:
-            rows.write.parquet(draft.path)
+            self._write(rows, draft)
         return True
 
+    def _write(self, rows: DataFrame, draft: Folder) -> None:
+        rows.write.parquet(draft.path)
+
     def batch(self, batch_no: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._batch(batch_no).path)
 
@@ -170,6 +188,17 @@ class BatchTable:
         paths = [self._batch(number).path for number in numbers]
         return self._reader().option("basePath", self.folder.create().path).parquet(*paths)
 
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows of these consecutive batches. The table is listed only if one of them has been deleted."""
+        folders = [self._batch(number) for number in range(first, last + 1)]
+        if all(folder.exists() for folder in folders):
+            return self.spark.read.schema(self.schema_at(last)).parquet(*map(str, folders))
+        return self.history().where(F.col("batch_no").between(first, last)).drop("batch_no", "data_file")
+
+    def schema_at(self, batch_no: int) -> StructType:
+        """The table's columns after that batch."""
+        return self.schema
+
     def history(self) -> DataFrame:
         """All rows, each with the `batch_no` that brought it and the `data_file` that holds it now."""
         spans = self._compacted.numbered("through")
@@ -196,15 +225,11 @@ class BatchTable:
             section=F.expr(f"batch_no div {_BATCHES_PER_SECTION}"),
         )
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of the files that are appended to it."""
-        return parquet_stream(self.folder, self.schema, max_files)
-
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """Copy the batches since the last compaction into files of about `file_bytes` each.
 
         Batches whose files average half of that are left as they are. The folders of the others stay
-        too, as streams may not have read them yet.
+        too, for readers that have them open, and are from then on listed as `superseded`.
         """
         done = max(self._compacted.numbered("through"), default=None)
         sizes = {batch_no: self._batch(batch_no).size() for batch_no in self.batch_numbers(after=done)}
@@ -222,11 +247,42 @@ class BatchTable:
             packed.write.parquet(draft.path)
             draft.write_file(_LEFT_IN_PLACE, json.dumps(left_in_place).encode())
 
+    def superseded(self) -> list[str]:
+        """The batch folders that compaction has copied. They alone may be deleted. The newest is never among them."""
+        done = max(self._compacted.numbered("through"), default=None)
+        only_copies = set(self._left_in_place(done))
+        copied = [] if done is None else [number for number in self.batch_numbers()[:-1] if number <= done]
+        return [self._batch(number).path for number in copied if number not in only_copies]
+
     def _left_in_place(self, done: int | None) -> list[int]:
         """The batches up to `done` that no compaction has copied."""
         return [] if done is None else json.loads((self._compacted / f"through={done}").read_file(_LEFT_IN_PLACE))
 
 
+class WideningTable(BatchTable):
+    """A batch table whose batches, numbered from 0 without gaps, may add columns. Earlier rows have nulls there.
+
+    Each batch stores the schema beside its rows, so both appear together. The declared one holds until then.
+    """
+
+    @property
+    def schema(self) -> StructType:
+        return self.schema_at(max(self.batch_numbers(), default=-1))
+
+    @schema.setter
+    def schema(self, schema: StructType) -> None:
+        self._schema = schema
+
+    def schema_at(self, batch_no: int) -> StructType:
+        if batch_no < 0:
+            return super().schema
+        return StructType.fromJson(json.loads(self._batch(batch_no).read_file(_SCHEMA_FILE)))
+
+    def _write(self, rows: DataFrame, draft: Folder) -> None:
+        super()._write(rows, draft)
+        draft.write_file(_SCHEMA_FILE, rows.schema.toNullable().json().encode())
+
+
 class LookupTable(BatchTable):
     """A batch table that every step reads in full. It compacts itself, so that a read opens few files."""
 

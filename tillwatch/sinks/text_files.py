@@ -1,13 +1,14 @@
 """Writing text files under given names from within Spark's tasks.
 
 Spark's writers choose the file names and fail as a whole. Landed files need given names, must appear
-complete to the stream that watches them, and must succeed or fail one by one. The functions that run
-in tasks are nested, so that they travel by value and executors need Arrow but not this package.
+complete to the stream that watches them, and must succeed or fail one by one.
 """
 
+import os
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -19,60 +20,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
+from tillwatch.task_store import task_store
 
 Batches = Iterator[pa.RecordBatch]
 
-
-def _writer_for(folder: Folder) -> Callable[[], Callable[[str, bytes], str]]:
-    """What a task calls to get a function that writes a file and returns its error, empty on success.
-
-    A file that is there in full is left alone, so retried tasks and resumed runs are harmless. Other
-    files are written under a hidden name and renamed into place.
-    """
-    uri = folder.uri()
-
-    def connect() -> Callable[[str, bytes], str]:
-        if uri.startswith("file:"):
-            store, root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            store, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-        def put(path: str, content: bytes) -> None:
-            draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-            with store.open_output_stream(draft) as stream:
-                stream.write(content)
-            store.move(draft, path)
-
-        def write(file_name: str, content: bytes) -> str:
-            parent, name = posixpath.split(posixpath.join(root, file_name))
-            try:
-                found = store.get_file_info(f"{parent}/{name}")
-                if found.size != len(content):
-                    # Hadoop would hold the new file to the checksums of the old one, unless they are empty.
-                    if found.is_file and (checksums := store.get_file_info(f"{parent}/.{name}.crc")).is_file:
-                        put(checksums.path, b"")
-                    store.create_dir(parent)
-                    put(found.path, content)
-            except OSError as error:
-                return f"{type(error).__name__}: {error}"
-            return ""
-
-        return write
-
-    return connect
+# The subfolder to which files may be moved once they have been loaded. Streams don't look into it.
+LOADED = "_loaded"
+
+
+@dataclass(frozen=True)
+class _FileWriter:
+    store: fs.FileSystem
+    root: str
+
+    def write(self, file_name: str, content: bytes, modified_us: int | None = None) -> str:
+        """Write a file under a hidden name and rename it into place. Returns the error, empty on success.
+
+        A file that has these very bytes is left alone, so retried tasks and resumed runs are harmless.
+        """
+        path = f"{self.root}/{file_name}"
+        parent, name = posixpath.split(path)
+        try:
+            if not (self._holds(path, content) or self._holds(f"{self.root}/{LOADED}/{file_name}", content)):
+                # Hadoop would hold the new file to the checksums of an old one, unless they are empty.
+                if (checksums := self.store.get_file_info(f"{parent}/.{name}.crc")).is_file:
+                    self._put(checksums.path, b"")
+                self.store.create_dir(parent)
+                self._put(path, content, modified_us)
+        except OSError as error:
+            return f"{type(error).__name__}: {error}"
+        return ""
+
+    def _holds(self, path: str, content: bytes) -> bool:
+        if self.store.get_file_info(path).size != len(content):
+            return False
+        with self.store.open_input_file(path) as file:
+            return file.read() == content
+
+    def _put(self, path: str, content: bytes, modified_us: int | None = None) -> None:
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        with self.store.open_output_stream(draft) as stream:
+            stream.write(content)
+        if modified_us is not None and isinstance(self.store, fs.LocalFileSystem):
+            os.utime(draft, ns=(modified_us * 1_000,) * 2)
+        self.store.move(draft, path)
 
 
 def write_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """Plan to write each row's `content` to `file_name` below `folder`. Each row gives an `error_message`."""
-    connect = _writer_for(Folder(files.sparkSession, folder))
+    """Plan to write each row's `content` to `file_name` below `folder`. Each row gives an `error_message`.
+
+    On a mounted disk, a file gets its row's `modified_at` unless that is null.
+    """
+    writer = _FileWriter(*task_store(Folder(files.sparkSession, folder)))
 
     def write_batches(batches: Batches) -> Batches:
-        write = connect()
         for batch in batches:
-            errors = [write(name.as_py(), content.as_py()) for name, content in zip(*batch.columns)]
+            errors = [writer.write(*(value.as_py() for value in file)) for file in zip(*batch.columns)]
             yield pa.record_batch({"error_message": pa.array(errors, batch["file_name"].type)})
 
-    return files.select("file_name", F.col("content").cast("binary")).mapInArrow(write_batches, "error_message string")
+    columns = files.select("file_name", F.col("content").cast("binary"), F.unix_micros("modified_at"))
+    return columns.mapInArrow(write_batches, "error_message string")
+
+
+def _stretches_by_file(batches: Batches, file_rows: int) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Lines belong together as long as their file, their piece and the number of lines skipped stay the same."""
+    seen = 0
+    for batch in batches:
+        row_no, counts = batch["row_no"].to_numpy(), batch["row_count"].to_numpy()
+        skipped = row_no + counts - counts.cumsum() - seen
+        keys = np.stack([row_no // file_rows, batch["piece_no"].to_numpy(), skipped])
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(keys).any(axis=0)) + 1, len(batch)]):
+            yield tuple(keys[:, start]), batch[start:stop]
+        seen += counts.sum()
+
+
+def _joined(lines: pa.RecordBatch) -> dict:
+    texts = pa.ListArray.from_arrays([0, len(lines)], lines["text"])
+    return {
+        "row_no": lines["row_no"][0].as_py(),
+        "piece_no": lines["piece_no"][0].as_py(),
+        "row_count": pc.sum(lines["row_count"]).as_py(),
+        "first_seq_no": pc.min(lines["first_seq_no"]).as_py(),
+        "last_seq_no": pc.max(lines["last_seq_no"]).as_py(),
+        "text": pc.binary_join(texts, pa.scalar(b"\n", lines["text"].type))[0].as_py(),
+    }
 
 
 def write_numbered_lines(
@@ -80,42 +111,21 @@ def write_numbered_lines(
 ) -> DataFrame:
     """Plan to cut numbered lines into files of `file_rows`, as far as that is possible without a shuffle.
 
-    A row of `stretches` has the `text` of `row_count` lines of one file, from `row_no` on, and their
-    `first_seq_no` and `last_seq_no`. Each task joins the stretches that follow each other. Those that
-    make a whole file are written and get an `error_message` in place of their text. The others keep
-    it, and can be passed in again once they have been brought together.
+    A row of `stretches` has the bytes of `row_count` lines of one file as `text`, from `row_no` on, and their
+    `first_seq_no` and `last_seq_no`. With a `piece_no` other than 0 it has only a part of a line. Each task
+    joins the stretches that follow each other. Those that make a whole file are written and get an
+    `error_message` in place of their text. The others keep it, and can be passed in again once they have been
+    brought together.
     """
-    connect = _writer_for(Folder(stretches.sparkSession, folder))
-
-    def keyed_slices(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        """Lines belong together as long as their file, and the number of lines skipped so far, stay the same."""
-        seen = 0
-        for batch in batches:
-            row_no, counts = batch["row_no"].to_numpy(), batch["row_count"].to_numpy()
-            file_no, skipped = row_no // file_rows, row_no + counts - counts.cumsum() - seen
-            cuts = np.flatnonzero(np.diff(file_no) | np.diff(skipped)) + 1
-            for start, stop in pairwise([0, *cuts, len(batch)]):
-                yield (file_no[start], skipped[start]), batch[start:stop]
-            seen += counts.sum()
-
-    def joined(lines: pa.RecordBatch) -> dict:
-        texts = pa.ListArray.from_arrays([0, len(lines)], lines["text"])
-        return {
-            "row_no": lines["row_no"][0].as_py(),
-            "row_count": pc.sum(lines["row_count"]).as_py(),
-            "first_seq_no": pc.min(lines["first_seq_no"]).as_py(),
-            "last_seq_no": pc.max(lines["last_seq_no"]).as_py(),
-            "text": pc.binary_join(texts, pa.scalar("\n", lines["text"].type))[0].as_py(),
-        }
+    writer = _FileWriter(*task_store(Folder(stretches.sparkSession, folder)))
 
     def write_batches(batches: Batches) -> Batches:
-        write = connect()
-        for (file_no, _), slices in groupby(keyed_slices(batches), key=itemgetter(0)):
+        for (file_no, piece_no, _), slices in groupby(_stretches_by_file(batches, file_rows), key=itemgetter(0)):
             lines = pa.concat_batches([part for _, part in slices])
-            stretch = joined(lines)
-            if stretch["row_count"] == min(file_rows, total_rows - file_no * file_rows):
-                content = "\n".join([header, stretch.pop("text"), ""])
-                stretch["error_message"] = write(name_format % file_no, content.encode())
+            stretch = _joined(lines)
+            if not piece_no and stretch["row_count"] == min(file_rows, total_rows - file_no * file_rows):
+                content = b"\n".join([header.encode(), stretch.pop("text"), b""])
+                stretch["error_message"] = writer.write(name_format % file_no, content)
             yield pa.RecordBatch.from_pylist([stretch], lines.schema)
 
     unwritten = stretches.withColumn("error_message", F.lit(None).cast("string"))

@@ -1,44 +1,71 @@
 """The source: a CSV file, or a folder of them, with a standby copy to fall back on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import SourceUnavailableError
-from tillwatch.functions.csv import READ_OPTIONS, WRITE_OPTIONS
-from tillwatch.operators.ordering import Numbered, number_rows
+from tillwatch.functions import csv
+from tillwatch.operators.ordering import Numbered
+from tillwatch.schemas import quoted
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog, describe
+from tillwatch.sources.split_csv import SplitCsv
 
 
 def write_source(payments: DataFrame, path: str, order: str = "seq_no") -> str:
     """Store a table as a source: CSV files whose names and lines follow `order`."""
     with workload_defaults(payments.sparkSession):
-        payments.orderBy(order).write.options(header="true", **WRITE_OPTIONS).csv(path)
+        payments.orderBy(order).write.options(header="true", **csv.WRITE_OPTIONS).csv(path)
     return path
 
 
-def read_source(spark: SparkSession, path: str, *, multiline: bool = False) -> Numbered:
-    """The records as text, numbered in the order of files and lines, with header names trimmed.
+class CsvSource(SplitCsv):
+    """The records of a source as they were written, under the trimmed `names` that all its files must share."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, [path])
+        headers = {tuple(csv.header_names(file.header)): file.file for file in reversed(self.files)}
+        if len({tuple(map(str.lower, names)) for names in headers}) > 1:
+            raise ValueError(f"these files have different headers: {', '.join(headers.values())}")
+        self.names: Sequence[str] = csv.header_names(self.files[0].header) if self.files else []
+
+    def rows(self) -> DataFrame:
+        """A row per record with its fields as text and its `row_no`. Ragged records also have their `raw_line`."""
+        line = csv.without_carriage_return(F.col("text"))
+        records = self.records().withColumn("text", line).withColumn("fields", csv.split_fields(F.col("text")))
+        fields = [csv.field_at(F.col("fields"), F.lit(index)).alias(name) for index, name in enumerate(self.names)]
+        raw_line = F.when(F.size("fields") != len(self.names), F.col("text")).alias("raw_line")
+        return records.select(*fields, "row_no", raw_line)
+
+
+class TableSource:
+    """Numbered rows of a table, offered to a chunk export as a `CsvSource` would offer them."""
+
+    def __init__(self, numbered: Numbered):
+        self._rows = numbered.rows
+        self.total = numbered.total
+        self.names = [name for name in self._rows.columns if name != "row_no"]
+
+    @property
+    def checksum(self) -> int:
+        return self._rows.agg(F.bit_xor(F.xxhash64("row_no", self._text()))).first()[0]
+
+    def pieces(self) -> DataFrame:
+        return self._rows.select("row_no", F.expr("1L AS row_count"), F.expr("0L AS piece_no"), self._text())
 
-    The source is parsed once, here, so errors surface now. With `multiline`, quoted values may hold
-    line breaks, at the price that a file can't be split between tasks.
-    """
-    records = spark.read.options(multiLine=multiline, enforceSchema=False, **READ_OPTIONS).csv(path)
-    # Shorter names go first, so that part-100000 follows part-99999.
-    split = [F.length("_metadata.file_path"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    trimmed = records.withColumnsRenamed({name: name.strip() for name in records.columns})
-    return number_rows(trimmed, block=split)
+    def _text(self) -> Column:
+        return csv.csv_line([quoted(name) for name in self.names]).cast("binary").alias("text")
 
 
-def load_source(
-    spark: SparkSession, primary: str, standby: str | None = None, *, audit: AuditLog, multiline: bool = False
-) -> Numbered:
+def load_source(spark: SparkSession, primary: str, standby: str | None = None, *, audit: AuditLog) -> CsvSource:
     """Read the primary, or the standby if the primary is unreadable or has no records. Audit each read."""
     problems = []
 
-    def attempt(job_name: str, path: str) -> Numbered | None:
+    def attempt(job_name: str, path: str) -> CsvSource | None:
         try:
-            source = read_source(spark, path, multiline=multiline)
+            source = CsvSource(spark, path)
         except Exception as error:
             problems.append(f"{path}: {describe(error)}")
             audit.log(job_name, FAILURE, file_path=path, error_message=describe(error))

@@ -7,7 +7,7 @@ from tillwatch.operators.patterns import DeiRule
 from tillwatch.schemas import PAIR
 from tillwatch.sinks.keyed_tables import TotalsTable
 from tillwatch.sinks.tables import SnapshotTable
-from tillwatch.streaming.job import BatchJob, UpsertJob, advance_state, first_sightings
+from tillwatch.streaming.job import BatchJob, UpsertJob, advance_state
 
 
 class PairStatsJob(UpsertJob):
@@ -35,8 +35,6 @@ class GenderBalanceJob(BatchJob):
     Spark's state store knows who has been seen where, so a batch only adds its newcomers to the counts.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, rule: DeiRule = DeiRule()):
         super().__init__(spark, folder)
         self.rule = rule
@@ -44,7 +42,7 @@ class GenderBalanceJob(BatchJob):
         self.table = TotalsTable(spark, f"{folder}/table", schema, ["merchant"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.where("customer IS NOT NULL AND gender IN ('M', 'F')"), [*PAIR, "gender"])
+        return stream.where("customer IS NOT NULL AND gender IN ('M', 'F')").select(*PAIR, "gender").dropDuplicates()
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         newcomers = batch.selectExpr(

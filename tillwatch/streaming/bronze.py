@@ -1,46 +1,80 @@
 """Landing folder to bronze: every record exactly once, as text."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwatch.schemas import SOURCE_FIELDS
-from tillwatch.scratch import materialize
-from tillwatch.sinks.tables import BatchTable
+from tillwatch.schemas import SOURCE_FIELDS, quoted
+from tillwatch.sinks.audit_log import FAILURE, AuditLog
+from tillwatch.sinks.tables import BatchTable, WideningTable
 from tillwatch.sources import landing
 from tillwatch.streaming.job import BatchJob
 
+# Bronze gains at most this many columns, with names of at most this length.
+MOST_ADDED_COLUMNS = 100
+_LONGEST_NAME = 128
+
+# Names that reading a table gives to columns of its own.
+_RESERVED = ("batch_no", "data_file", "_metadata")
+
 
 class BronzeJob(BatchJob):
-    """Loads a stream of landed text into `table`, and notes each file's header in `headers`.
+    """Loads a stream of landed files into `table`, notes their headers in `headers`, and audits each batch.
 
-    The headers are the tracked schema. Columns that later files bring are stored in the map
-    `added_fields`, so a new column stops neither this stream nor those that read bronze.
+    A name that a header brings for the first time becomes a text column, without stopping the stream. That
+    takes a header with at least one source field, since a file without a header offers its first payment
+    as names, and room among the added columns. Other names are audited, and their values kept in the map
+    `other_fields`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, audit: AuditLog, most_added: int = MOST_ADDED_COLUMNS):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{folder}/table", landing.RECORDS_SCHEMA)
+        self.audit = audit
+        self.most_added = most_added
+        self.table = WideningTable(spark, f"{folder}/table", landing.RECORDS_SCHEMA)
         self.headers = BatchTable(spark, f"{folder}/headers", landing.HEADERS_SCHEMA)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        pieces = landing.with_positions(batch)
-        headers = landing.file_headers(pieces)
-        # A replayed batch may be split differently, which changes the positions stored earlier.
-        stored_now = self.headers.append(headers, batch_no)
-        headers = self.headers.batch(batch_no) if stored_now else materialize(headers)
-        self.table.append(landing.parse_records(pieces, headers), batch_no)
-
-    def added_columns(self) -> list[str]:
-        """The names that any header has had beyond the source fields."""
-        names = self.headers.read().select(F.explode(F.map_keys("added_indexes"))).distinct()
-        return sorted(name for (name,) in names.collect())
-
-    def widened(self, rows: DataFrame | None = None) -> DataFrame:
-        """Bronze, or `rows` made from it, with a text column for each added name; null where a file lacked it."""
-        taken = {"chunk_id": "chunk_id_in_file"}
-        added = [F.col("added_fields")[name].alias(taken.get(name, name)) for name in self.added_columns()]
-        rows = self.table.read() if rows is None else rows
-        return rows.select(*rows.drop("added_fields", "rescued").columns, *added)
+        files = cache(lambda: landing.LandedFiles.of_batch(batch))
+
+        def store_headers() -> int:
+            self.headers.append(files().headers(), batch_no)
+            return self.headers.batch(batch_no).agg(F.sum("row_count")).first()[0] or 0
+
+        with self.audit.batch_step(self.folder, batch_no, count_rows=store_headers):
+            self.table.append(files().records(self._columns_to_add(batch_no)), batch_no)
+
+    def _columns_to_add(self, batch_no: int) -> list[str]:
+        """The columns added so far, followed by this batch's new names in the order of their number of files."""
+        schema = self.table.schema_at(batch_no - 1)
+        added, taken = self.added_columns(schema), {name.upper() for name in (*schema.names, *_RESERVED)}
+        is_header = F.arrays_overlap("names", F.lit(list(SOURCE_FIELDS)))
+        new_names = (
+            self.headers.batch(batch_no)
+            .select("names", F.explode(F.array_except("names", F.lit([*SOURCE_FIELDS, *added, ""]))).alias("name"))
+            .groupBy(F.left("name", F.lit(_LONGEST_NAME + 1)).alias("name"))
+            .agg(F.count_if(is_header & (F.length("name") <= _LONGEST_NAME)).alias("files"))
+            .orderBy(F.desc("files"), "name")
+        )
+        refused = []
+        for name, files in new_names.take(self.most_added + len(taken)):
+            if files and name.upper() not in taken and len(added) < self.most_added:
+                added.append(name)
+                taken.add(name.upper())
+            else:
+                refused.append(name)
+        if refused:
+            message = f"header names that are kept in other_fields only, such as {refused[:5]}"
+            key = self.audit.key_for(self.folder, batch_no, "columns")
+            self.audit.log("BRONZE_COLUMNS", FAILURE, key=key, file_path=self.folder, error_message=message)
+        return added
+
+    def added_columns(self, schema: StructType | None = None) -> list[str]:
+        """The columns that bronze has gained, in the order of their arrival."""
+        names = (schema or self.table.schema).names
+        return names[names.index("rescued") + 1 :]
 
     def rescued_rows(self) -> DataFrame:
         """The lines that had too few or too many fields, as they were written."""
@@ -54,22 +88,38 @@ class BronzeJob(BatchJob):
         return counts.select("chunk_id", "row_count", "batch_no")
 
     def schema_history(self) -> DataFrame:
-        """For each column: how many files name it, when the first landed, and its values in bronze."""
+        """For each name in any header: how many files have it, when the first landed, and its values in bronze."""
         named = (
             self.headers.read()
             .select(F.explode(F.array_distinct(F.array_remove("names", ""))).alias("column_name"), "landed_at")
             .groupBy("column_name")
             .agg(F.count("*").alias("file_count"), F.min("landed_at").alias("first_landed_at"))
         )
-        bronze = self.table.read()
-        source_values = bronze.agg(*[F.count(name).alias(name) for name in SOURCE_FIELDS]).unpivot(
-            [], list(SOURCE_FIELDS), "column_name", "value_count"
-        )
-        added_values = bronze.select(F.explode("added_fields")).groupBy("key").agg(F.count("value"))
-        return named.join(source_values.union(added_values), "column_name", "left").select(
+        bronze, columns = self.table.read(), [*SOURCE_FIELDS, *self.added_columns()]
+        counts = F.map_from_arrays(F.lit(columns), F.array(*(F.count(quoted(name)) for name in columns)))
+        column_values = bronze.agg(counts.alias("counts")).selectExpr("explode(counts) AS (column_name, value_count)")
+        other_values = bronze.select(F.explode("other_fields")).groupBy("key").agg(F.count("value"))
+        values = column_values.union(other_values).groupBy("column_name").agg(F.sum("value_count").alias("value_count"))
+        return named.join(values, "column_name", "left").select(
             "column_name",
             (~F.col("column_name").isin(*SOURCE_FIELDS)).alias("added"),
             "file_count",
             "first_landed_at",
             F.zeroifnull("value_count").alias("value_count"),
         )
+
+
+class TidyingBronzeJob(BronzeJob):
+    """Also sets loaded chunks aside every `tidy_every` batches, so that a trigger lists only recent ones."""
+
+    def __init__(self, spark: SparkSession, folder: str, audit: AuditLog, landing_folder: str, tidy_every: int):
+        super().__init__(spark, folder, audit)
+        self.landing_folder = landing_folder
+        self.tidy_every = tidy_every
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        # Earlier batches are committed, so their files are never read again.
+        if batch_no and batch_no % self.tidy_every == 0:
+            loaded = self.headers.between(batch_no - self.tidy_every, batch_no - 1)
+            landing.set_aside(loaded.select("path"), self.landing_folder)
+        super().process(batch, batch_no)

@@ -1,134 +1,198 @@
 """Keeping the three patterns up to date from new silver rows alone.
 
-Each batch is added to a stored table of pair totals. No rule looks beyond one merchant, so the rules
-run again on the totals of the batch's merchants, and the findings of all others stay as they were.
-The result equals a run over all rows so far, yet no transaction is read twice.
+The result equals a run over all rows so far, yet no transaction is read twice, and each rule looks only at what
+a batch can have changed for it:
+
+- the small-payment rule at the totals of the batch's pairs,
+- the gender rule at two counters for each of the batch's merchants,
+- the upgrade rule at the pairs of those of them that are large enough for upgrades.
+
+Only the findings that start or stop holding are written.
 """
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections import Counter
+from contextlib import nullcontext
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.times import run_stamps
-from tillwatch.operators.findings import apply_changes, changes_between, without_findings
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
-from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, as_totals
+from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, mean_of_totals, pair_totals
 from tillwatch.operators.patterns import Rules
 from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, require_columns, text_schema
 from tillwatch.scratch import materialize
+from tillwatch.sinks.audit_log import SUCCESS, AuditLog
 from tillwatch.sinks.gold import GoldFolder
-from tillwatch.sinks.keyed_tables import TotalsTable
-from tillwatch.sinks.tables import BatchTable, LookupTable, SnapshotTable, StoredValue, in_few_files
+from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
+from tillwatch.sinks.tables import BatchTable, StoredValue, in_few_files
 from tillwatch.streaming.job import BatchJob
 
-_MATCH_SCHEMA = text_schema(MATCH_COLUMNS)
+RAISED, WITHDRAWN = "raised", "withdrawn"
+
+# The audit has a row `MATCHES_<pattern>` per batch, whose file_path ends in the batch's number.
+MATCHES_JOB = "MATCHES_"
 
+_MATCH_SCHEMA = text_schema(MATCH_COLUMNS)
 
-@dataclass(frozen=True)
-class _Check:
-    """The `findings` that hold for the `merchants` that were checked, which by default are all."""
+# What a pair's latest batch has added to the counters of its merchant.
+_GAINS = {
+    "total_txns": "sum(if(is_new, txn_count, 0))",
+    "m_customers": "bigint(customer IS NOT NULL AND bool_or(is_male) AND NOT bool_or(is_male AND NOT is_new))",
+    "f_customers": "bigint(customer IS NOT NULL AND bool_or(is_female) AND NOT bool_or(is_female AND NOT is_new))",
+}
 
-    findings: DataFrame
-    merchants: DataFrame | None = None
 
-    def concerned(self, earlier: DataFrame) -> DataFrame:
-        """The `earlier` findings that this check confirms or withdraws."""
-        if self.merchants is None:
-            return earlier
-        return null_safe_join(earlier, self.merchants, ["merchant"], "left_semi")
+def _with_means(totals: DataFrame) -> DataFrame:
+    return totals.select(*PAIR, "txn_count", mean_of_totals().alias("avg_value"))
 
-    def applied_to(self, earlier: DataFrame) -> DataFrame:
-        """All findings that hold now, given all that held `earlier`."""
-        if self.merchants is None:
-            return self.findings
-        return self.findings.unionByName(null_safe_join(earlier, self.merchants, ["merchant"], "left_anti"))
 
+class DetectionJob(BatchJob):
+    """Stores after each batch which findings hold, and tells `audit` how many each pattern has.
 
-class _TotalsJob(BatchJob):
-    """What all detectors share: the totals, and checking the rules on them."""
+    `register` has every finding that ever held: whether it `holds`, and whether that `is_first` time it does.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules):
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules(), audit: AuditLog | None = None):
         super().__init__(spark, folder)
         self.rules = rules
-        self.totals = TotalsTable(spark, f"{folder}/totals", TOTALS_SCHEMA, PAIR, TOTALS_AGGREGATES)
-        self._setup = StoredValue(spark, f"{folder}/setup")
+        self.audit = audit
+        counters = ", ".join(f"{name} bigint" for name in _GAINS)
+        self.pairs = UpsertTable(spark, f"{folder}/pairs", f"{TOTALS_SCHEMA}, gains struct<{counters}>", PAIR)
+        self.merchants = TotalsTable(spark, f"{folder}/merchants", f"merchant string, {counters}", ["merchant"])
+        register, finding = f"{_MATCH_SCHEMA}, holds boolean, is_first boolean", [*PAIR, "patternid", "actiontype"]
+        self.register = UpsertTable(spark, f"{folder}/register", register, finding)
+        self._rules_used = StoredValue(spark, f"{folder}/rules")
+        self._match_counts = StoredValue(spark, f"{folder}/match_counts")
+
+    def prepare(self, stream: DataFrame) -> None:
+        require_columns(stream)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return require_columns(stream).select(*REQUIRED_COLUMNS)
-
-    def _add_and_check(self, batch: DataFrame, batch_no: int) -> _Check:
-        self.totals.merge(as_totals(require_columns(batch)), batch_no)
-        # What other rules, or another kind of detector, have found can't be carried over.
-        setup_changed = self._setup.change_to(f"{type(self).__name__} {self.rules}", batch_no)
-        pairs = self.totals.keys_of(batch_no)
-        if pairs is None or setup_changed:
-            return _Check(self.findings())
-        merchants = materialize(pairs.select("merchant").distinct())
-        return _Check(self.rules.matches(materialize(self.totals.read(among=merchants))), merchants)
+        types = dict.fromkeys(REQUIRED_COLUMNS, "string") | {"amount": "double"}
+        return stream.select([F.col(name).try_cast(kind).alias(name) for name, kind in types.items()])
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        started_at = datetime.now(UTC)
+        with self.audit.reporting_failure("DETECTION", self.folder) if self.audit else nullcontext():
+            rules_changed = self._rules_used.change_to(repr(self.rules), batch_no)
+            if self.register.next_batch_no() <= batch_no:
+                self._add(batch, batch_no)
+                # What other rules have found can't be carried over.
+                found, known = self._check_all() if rules_changed and batch_no else self._check_batch(batch_no)
+                self.register.merge(_changes(found, known), batch_no)
+            self._count_matches(batch_no)
+            self._pass_on(batch_no, started_at)
 
     def findings(self) -> DataFrame:
         """The findings that hold over all rows so far."""
-        return self.rules.matches(self.totals.read_merged_once())
-
-
-class DetectionJob(_TotalsJob):
-    """Stores, after each batch, the findings that hold in `current`."""
-
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()):
-        super().__init__(spark, folder, rules)
-        self.current = SnapshotTable(spark, f"{folder}/current", _MATCH_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        holding = self._add_and_check(batch, batch_no).applied_to(self.current.before(batch_no))
-        self.current.write(in_few_files(holding), batch_no)
+        return self.register.read().where("holds").select(*MATCH_COLUMNS)
+
+    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
+        """Hand what a batch has changed to whoever needs it."""
+
+    def _add(self, batch: DataFrame, batch_no: int) -> None:
+        added = materialize(pair_totals(batch))
+        earlier = self.pairs.read(before=batch_no, among=added.select(*PAIR))
+        parts = added.withColumn("is_new", F.lit(True)).union(earlier.drop("gains").withColumn("is_new", F.lit(False)))
+        totals = [F.expr(f"{function}({name}) AS {name}") for name, function in TOTALS_AGGREGATES.items()]
+        gains = F.struct(*(F.expr(f"{gain} AS {name}") for name, gain in _GAINS.items())).alias("gains")
+        self.pairs.merge(parts.groupBy(*PAIR).agg(*totals, gains), batch_no)
+        self.merchants.merge(self.pairs.brought_by(batch_no).select("merchant", "gains.*"), batch_no)
+
+    def _check_all(self) -> tuple[DataFrame, DataFrame]:
+        return self.rules.matches(materialize(self.pairs.read().drop("gains"))), self.register.read()
+
+    def _check_batch(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The findings that hold among those that the batch can have changed, and the register's rows for those."""
+        rules, pairs, touched = self.rules, self.pairs.brought_by(batch_no), self.merchants.keys_of(batch_no)
+        merchants = materialize(self.merchants.read(among=touched))
+        matches = [rules.child.matches(_with_means(pairs)), rules.dei.matches(merchants)]
+        eligible = merchants.where(rules.upgrade.is_eligible()).select("merchant")
+        if not eligible.isEmpty():
+            matches.append(rules.upgrade.matches(materialize(_with_means(self.pairs.read(among=eligible)))))
+        found = reduce(DataFrame.union, (rows.select(*MATCH_COLUMNS) for rows in matches))
+
+        known = self.register.read(among=touched)
+        in_batch = null_safe_join(known, pairs.select(*PAIR, F.lit(True).alias("in_batch")), PAIR, "left")
+        concerned = in_batch.where(F.col("in_batch") | (F.col("patternid") != rules.child.pattern_id))
+        return found, concerned.drop("in_batch")
+
+    def _count_matches(self, batch_no: int) -> None:
+        changes = self.register.brought_by(batch_no).groupBy("patternid").agg(F.expr("sum(if(holds, 1, -1))"))
+        counts = Counter(self._match_counts.before(batch_no))
+        counts.update(dict(changes.collect()))
+        self._match_counts.change_to(dict(counts), batch_no)
+        if self.audit:
+            version = {"status": SUCCESS, "file_path": f"{self.folder}/batch_no={batch_no}"}
+            patterns = self.rules.pattern_ids
+            events = [{"job_name": MATCHES_JOB + name, "row_count": counts[name], **version} for name in patterns]
+            self.audit.log_all(events, key=self.audit.key_for(self.folder, batch_no))
+
+
+def _changes(found: DataFrame, known: DataFrame) -> DataFrame:
+    """New rows of the register for the findings that have started or stopped holding."""
+    is_found = F.col("holds").isNull()
+    return (
+        found.unionByName(known, allowMissingColumns=True)
+        .groupBy(*MATCH_COLUMNS)
+        .agg(
+            F.bool_or(is_found).alias("holds_now"),
+            F.coalesce(F.bool_or("holds"), F.lit(False)).alias("held"),
+            F.bool_and(is_found).alias("is_first"),
+        )
+        .where("holds_now != held")
+        .withColumnRenamed("holds_now", "holds")
+    )
 
 
 class ChangeFeedJob(DetectionJob):
-    """Appends the findings that start or stop holding to `feed`, and applies them to `current`."""
+    """Also appends the findings that start or stop holding to `feed`."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()):
-        super().__init__(spark, folder, rules)
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules(), audit: AuditLog | None = None):
+        super().__init__(spark, folder, rules, audit)
         self.feed = BatchTable(spark, f"{folder}/feed", f"{_MATCH_SCHEMA}, change_type string")
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        held, check = self.current.before(batch_no), self._add_and_check(batch, batch_no)
-        self.feed.append(changes_between(check.concerned(held), check.findings), batch_no)
-        self.current.write(in_few_files(apply_changes(held, self.feed.batch(batch_no))), batch_no)
+    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
+        change_type = F.when(F.col("holds"), RAISED).otherwise(WITHDRAWN).alias("change_type")
+        self.feed.append(self.register.brought_by(batch_no).select(*MATCH_COLUMNS, change_type), batch_no)
 
 
-class _ExportJob(_TotalsJob):
+class _ExportJob(DetectionJob):
     """`passed_on` notes what each batch gave to gold, whether it left in a file at once or was queued."""
 
-    def __init__(self, spark: SparkSession, folder: str, gold: GoldFolder, rules: Rules = Rules()):
-        super().__init__(spark, folder, rules)
+    def __init__(
+        self, spark: SparkSession, folder: str, gold: GoldFolder, rules: Rules = Rules(), audit: AuditLog | None = None
+    ):
+        super().__init__(spark, folder, rules, audit)
         self.gold = gold
-        self.passed_on = LookupTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
+        self.passed_on = BatchTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
 
     @abstractmethod
-    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
+    def _to_export(self, batch_no: int) -> DataFrame:
         """The findings that go to gold after this batch."""
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
         if self.gold.has_run(batch_no) and not self.passed_on.has_batch(batch_no):
             raise FileExistsError(f"run {batch_no} in {self.gold.folder} was exported by another job")
-        started_at = datetime.now(UTC)
-        self.passed_on.append(self._to_export(self._add_and_check(batch, batch_no), batch_no), batch_no)
-        stamps = run_stamps(started_at, detected_at=datetime.now(UTC))
-        self.gold.export(batch_no, number_stored(self.passed_on.batch(batch_no).withColumns(stamps)))
+        self.passed_on.append(self._to_export(batch_no), batch_no)
+        detections = self.passed_on.batch(batch_no).withColumns(run_stamps(started_at, detected_at=datetime.now(UTC)))
+        self.gold.export(batch_no, number_stored(detections), started_at=started_at)
 
 
 class ExportAllJob(_ExportJob):
     """Exports every finding that holds after each batch, so a finding recurs for as long as it holds."""
 
-    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
-        return in_few_files(check.applied_to(self.passed_on.batch(batch_no - 1)) if batch_no else check.findings)
+    def _to_export(self, batch_no: int) -> DataFrame:
+        return in_few_files(self.findings())
 
 
 class ExportNewJob(_ExportJob):
     """Exports each finding once, after the first batch with which it holds."""
 
-    def _to_export(self, check: _Check, batch_no: int) -> DataFrame:
-        return without_findings(check.findings, check.concerned(self.passed_on.read(before=batch_no)))
+    def _to_export(self, batch_no: int) -> DataFrame:
+        return self.register.brought_by(batch_no).where("is_first").select(*MATCH_COLUMNS)

@@ -3,8 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.errors import CheckpointLostError
@@ -21,17 +20,6 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def first_sightings(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """In update mode, each key once: in the batch that first brings it, aggregated over that batch.
-
-    Unlike `dropDuplicates`, this merges copies before the shuffle and can choose which one to keep.
-    """
-    batch_time = F.col("_batch_time")
-    is_new = F.min(batch_time) == F.max(batch_time)
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    return sightings.agg(is_new.alias("_is_new"), *aggregates).where("_is_new").drop("_is_new")
-
-
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is stored already, as Spark's state only moves on if it runs."""
     batch.write.format("noop").mode("append").save()
@@ -50,6 +38,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = Folder(spark, folder).absolute()
 
+    def prepare(self, stream: DataFrame) -> None:
+        """Look at the input's columns once, before the job starts."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""
         return stream
@@ -64,6 +55,7 @@ class StreamJob(ABC):
         # Batches would count from 0 again, and new rows would be skipped as stored already.
         if not checkpoint.exists() and folder.exists() and folder.size():
             raise CheckpointLostError(f"{folder} holds data but no checkpoint; restore it or use an empty folder")
+        self.prepare(stream)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with workload_defaults(self.spark, self.settings):
             return self._sink(writer.option("checkpointLocation", checkpoint.path)).start()

@@ -1,54 +1,46 @@
-"""Feeding a stored table to a streaming job, to backfill a new job or rebuild a lost table."""
+"""Feeding stored data to a streaming job, to backfill a new job or rebuild a lost table."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.scratch import scratch_folder
 from tillwatch.session import task_slots, workload_defaults
+from tillwatch.sinks.restore import restore_landing
+from tillwatch.sources.landing import stream_files
 from tillwatch.sources.parquet import parquet_stream
 from tillwatch.streaming.job import catch_up
 
 # The copy is cut into enough files for every batch to keep the cores busy.
-_FILES_PER_CORE = 4
-_MIN_FILE_ROWS = 20_000
+_FILES_PER_CORE = 6
+_MIN_FILE_ROWS = 15_000
 
 
-class Replay:
-    """A stored table as a file stream, delivered load by load in ascending order.
+class _Deliveries:
+    """A copy of the data with a folder per load, delivered to `stream` in ascending order.
 
-    The table is copied once, a folder per load. Each delivery is then one folder rename, so a batch
-    gets whole loads however many files they have. With `max_batches`, neighbouring loads share a batch.
+    Each delivery is one folder rename, so a batch gets a whole load however many files that has.
     """
 
-    def __init__(self, table: DataFrame, load: Column | None = None, *, max_batches: int | None = None):
-        spark = table.sparkSession
+    loads: list[int]
+    stream: DataFrame
+
+    def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "replay")
-        self._waiting = self._folder / "waiting"
-        by_load = table.withColumn("load", F.col("load_no") if load is None else load)
-        file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
-        with workload_defaults(spark):
-            by_load.write.partitionBy("load").option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
-        loads = self._waiting.numbered("load")
-        loads_per_batch = math.ceil(len(loads) / max_batches) if loads and max_batches else 1
-        self.batches = [loads[first : first + loads_per_batch] for first in range(0, len(loads), loads_per_batch)]
-        self.stream = parquet_stream(self._folder / "delivered", table.schema)
-        self._delivered = 0
+        self._waiting, self._delivered = self._folder / "waiting", self._folder / "delivered"
+        self._deliveries = 0
 
     def deliver_next(self) -> bool:
-        """Make the next batch's loads visible to the stream. Returns False once there are none."""
-        if self._delivered == len(self.batches):
+        """Make the next load visible to the stream. Returns False once there is none."""
+        if self._deliveries == len(self.loads):
             return False
-        with (self._folder / "delivered").publishing(f"batch-{self._delivered}") as draft:
-            for load in self.batches[self._delivered]:
-                (self._waiting / f"load={load}").move_to(draft.create() / f"load-{load}")
-        self._delivered += 1
+        load = self.loads[self._deliveries]
+        (self._waiting / f"load={load}").move_to(self._delivered / f"load-{load}")
+        self._deliveries += 1
         return True
 
     def feed(self, *queries: StreamingQuery) -> None:
-        """Deliver everything to running queries, batch after batch. Then stop them and drop the copy."""
+        """Deliver everything to running queries, a load per batch. Then stop them and drop the copy."""
         try:
             while self.deliver_next():
                 for query in queries:
@@ -59,6 +51,29 @@ class Replay:
             self._folder.remove()
 
     def load_no(self, batch_no: Column) -> Column:
-        """The last load that came with a batch."""
-        last_loads = F.lit([loads[-1] for loads in self.batches]).cast("array<int>")
-        return F.get(last_loads, batch_no.cast("int"))
+        """The load that came with a batch."""
+        return F.get(F.lit(self.loads).cast("array<int>"), batch_no.cast("int"))
+
+
+class Replay(_Deliveries):
+    """A stored table as a stream. A row's `load` is by default its `load_no`."""
+
+    def __init__(self, table: DataFrame, load: Column | None = None):
+        spark = table.sparkSession
+        super().__init__(spark)
+        by_load = table.withColumn("load", F.col("load_no") if load is None else load)
+        file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
+        with workload_defaults(spark):
+            by_load.write.partitionBy("load").option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
+        self.loads = self._waiting.numbered("load")
+        self.stream = parquet_stream(self._delivered, table.schema)
+
+
+class LandingReplay(_Deliveries):
+    """Archived chunk files as a stream of landed files."""
+
+    def __init__(self, chunk_files: DataFrame, load: Column):
+        super().__init__(chunk_files.sparkSession)
+        restore_landing(chunk_files, self._waiting.path, subfolder=F.format_string("load=%d/", load))
+        self.loads = self._waiting.numbered("load")
+        self.stream = stream_files(chunk_files.sparkSession, self._delivered.path)

@@ -1,7 +1,5 @@
 """Streams that turn bronze rows into silver rows."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,10 @@ from tillwatch.operators.findings import action_flags
 from tillwatch.schemas import PAIR, SOURCE_FIELDS
 from tillwatch.scratch import materialize
 from tillwatch.sinks.audit_log import AuditLog
-from tillwatch.sinks.tables import BatchTable
-from tillwatch.streaming.job import AppendJob, BatchJob, advance_state, first_sightings
+from tillwatch.sinks.tables import BatchTable, WideningTable
+from tillwatch.streaming.job import AppendJob, BatchJob, advance_state
+
+_DIGEST = ["digest_a", "digest_b"]
 
 
 class SilverJob(BatchJob):
@@ -20,25 +20,27 @@ class SilverJob(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, audit: AuditLog):
         super().__init__(spark, folder)
         self.audit = audit
-        self.table = BatchTable(spark, f"{folder}/table")
+        self.table = WideningTable(spark, f"{folder}/table")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> None:
         with self.audit.step("SILVER_CLEAN"):
             self.table.schema = clean(stream).schema
+
+    def transform(self, stream: DataFrame) -> DataFrame:
         # Values are cleaned only as they are written, so that counting a batch doesn't parse them too.
         return stream.drop(*UNUSED_FIELDS)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        key = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.folder}/{batch_no}").hex
-        with self.audit.step(f"WRITE_BATCH_{batch_no}", key=key, count_rows=batch.count):
+        with self.audit.batch_step(self.folder, batch_no, count_rows=batch.count):
             self.table.append(clean(batch), batch_no)
 
 
 class UniqueSilverJob(BatchJob):
     """Like `SilverJob`, but of rows with equal source fields only the first gets through.
 
-    Spark's state store remembers every payment for good, so a batch costs the same however long ago
-    the originals of its copies arrived.
+    Spark's state store counts the copies of every payment for good, under a digest of 16 bytes. A payment is
+    new if all its copies so far are in the batch at hand. So a batch costs the same however long ago the
+    originals of its copies arrived, and however long their fields are.
     """
 
     output_mode = "update"
@@ -49,13 +51,24 @@ class UniqueSilverJob(BatchJob):
         self.table = BatchTable(spark, f"{folder}/table", self.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Load and position as one decimal, as Spark would sort all rows to find the least struct.
-        seq_no = F.expr("bigint(min(load_no * 1E20BD + seq_no) - min(load_no) * 1E20BD) AS seq_no")
-        originals = first_sightings(stream, list(SOURCE_FIELDS), seq_no, F.min("load_no").alias("load_no"))
-        return clean(originals.select("seq_no", "load_no", *SOURCE_FIELDS))
+        """The batch's cleaned rows, and for each of their digests a row with the `copies` so far."""
+        # A hash skips nulls, so it is told where they are.
+        fields = [part for name in SOURCE_FIELDS for part in (F.isnull(name), F.col(name))]
+        digested = stream.withColumns({name: F.xxhash64(F.lit(seed), *fields) for seed, name in enumerate(_DIGEST)})
+        rows = clean(digested).select(*_DIGEST, *self.table.schema.names)
+        return rows.unionByName(rows.groupBy(_DIGEST).agg(F.count("*").alias("copies")), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        if not self.table.append(batch, batch_no):
+        is_row = F.col("copies").isNull()
+        is_new = F.count_if(is_row) == F.max("copies")
+        arrival_first = F.struct(*dict.fromkeys(["load_no", "seq_no", *self.table.schema.names]))
+        originals = (
+            batch.groupBy(_DIGEST)
+            .agg(F.min(F.when(is_row, arrival_first)).alias("row"), is_new.alias("is_new"))
+            .where("is_new")
+            .select([f"row.{name}" for name in self.table.schema.names])
+        )
+        if not self.table.append(originals, batch_no):
             advance_state(batch)
 
 
