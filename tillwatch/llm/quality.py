@@ -16,7 +16,7 @@ from tillwatch.llm.batches import text_slices
 from tillwatch.llm.label_model import Labeller, LabelModel, fit_label_model, sigmoid, votes_of
 from tillwatch.llm.words import SIGNALS, Alphabet, Words
 from tillwatch.scratch import materialize
-from tillwatch.session import workload_defaults
+from tillwatch.session import keep_arrow_batches_small, workload_defaults
 
 # Junk comes in kinds that have little in common, so lacking one defect earns no vote. Only signs of prose do.
 _IS_RUNNING_TEXT = "plain_share >= 0.7 AND stutter_share < 0.1"
@@ -105,6 +105,7 @@ class QualityModel:
         - Each row is scored by its text alone, so ids and repeated rows don't matter. No rows in, no rows out.
         - Other columns pass through, but for those named like the results.
         """
+        keep_arrow_batches_small(docs.sparkSession)
         weights, alphabet = self.weights, self.alphabet
 
         def scores(words: Words) -> np.ndarray:
