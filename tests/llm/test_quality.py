@@ -34,7 +34,8 @@ def kept_shares(scored, labels) -> dict[int, float]:
 
 
 def test_held_out_accuracy(spark, sample_dir, model):
-    shares = kept_shares(model.score(read_table(spark, sample_dir, "documents")), read_table(spark, sample_dir, "labels"))
+    scored = model.score(read_table(spark, sample_dir, "documents"))
+    shares = kept_shares(scored, read_table(spark, sample_dir, "labels"))
     assert shares[1] >= 0.99 and shares[0] <= 0.05
 
 

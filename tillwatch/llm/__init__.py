@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run in tasks travel with the job, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,6 +21,7 @@ from tillwatch.folders import Folder
 from tillwatch.llm.decisions import join_decisions, spare_name, wide_hash
 from tillwatch.scratch import materialize, scratch_folder, scratch_path, scratch_scope
 from tillwatch.session import workload_defaults
+from tillwatch.sinks.tables import levelled_runs
 
 # Shorter lines, such as "Yes." or a closing brace, repeat by chance and always stay.
 MIN_CHARS = 10
@@ -133,11 +134,7 @@ class LineIndex:
 
     def runs_before(self, batch_no: int) -> list[tuple[int, int]]:
         """The level and number of the fewest runs that hold all earlier batches, oldest first."""
-        runs, level = [], 0
-        while batch_no:
-            runs[:0] = [(level, run_no) for run_no in range(batch_no - batch_no % self.fan_in, batch_no)]
-            batch_no, level = batch_no // self.fan_in, level + 1
-        return runs
+        return levelled_runs(batch_no, self.fan_in)
 
     def superseded(self) -> list[str]:
         """The folders of runs that neither the latest batch nor any later one needs. They may be deleted."""
