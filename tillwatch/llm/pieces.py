@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tillwatch.llm.batches import offsets_of, spans, text_slices
 from tillwatch.llm.decisions import spare_name
 from tillwatch.llm.double_array import DoubleArray
+from tillwatch.session import keep_arrow_batches_small
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -205,6 +206,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def to_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([checked(part) for part in text_slices(texts, _TEXT_BYTES_AT_ONCE)])
 
+    keep_arrow_batches_small(docs.sparkSession)
     name = spare_name(docs, "pieces")
     pieces = F.col(name)
     n_tokens = F.zeroifnull(F.array_size(pieces.token_ids)).cast("long")
@@ -220,4 +222,5 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         parts = spans(len(token_ids), _TEXTS_DECODED_AT_ONCE)
         return pa.concat_arrays([decode_ids(vocabulary, token_ids[part]) for part in parts])
 
+    keep_arrow_batches_small(rows.sparkSession)
     return rows.withColumn("text", from_pieces("token_ids"))
