@@ -23,6 +23,7 @@ from tillwatch.llm.batches import Batches, offsets_of, spans
 from tillwatch.llm.centroids import CentroidGraph, balanced_centroids, closure_lists
 from tillwatch.llm.vectors import MATRIX_ENTRIES, best_per_group, is_usable, paired_products, to_matrix, unit_rows
 from tillwatch.scratch import materialize
+from tillwatch.session import task_slots
 
 _HITS = "query_id long, vec_id long, score double"
 _LEAST_SAMPLES_PER_LIST = 8
@@ -35,7 +36,7 @@ class IndexSettings:
 
     Centroids are fitted on at most `sample_values` numbers, which is about 125,000 vectors of 64. That also bounds
     the centroids, at an eighth of the sample; within that bound there is one for every `list_rows` vectors.
-    `replicas` and `boundary_slack` are those of `closure_lists`. A task holds about `shelf_values` numbers of
+    `replicas` and `boundary_slack` are those of `closure_lists`. A task holds at most about `shelf_values` numbers of
     posted vectors and `block_queries` queries. `calibration_queries` queries are answered exactly, to find the
     pruning that reaches `target_recall`.
     """
@@ -247,8 +248,9 @@ class NeighbourIndex:
         return materialize(queries.withColumn("lists", lists_for("embedding")))
 
     def _scan(self, routed: DataFrame, k: int) -> DataFrame:
-        width, shelf_rows = self.width, max(self.settings.shelf_values // self.width, 1)
-        starts = offsets_of(self.lists["size"].to_numpy())[:-1]
+        width, (*starts, total) = self.width, offsets_of(self.lists["size"].to_numpy()).tolist()
+        shelf_count = max(math.ceil(total * width / self.settings.shelf_values), task_slots(self.spark))
+        shelf_rows = math.ceil(total / shelf_count)
         # A row per centroid, and so bounded by the sample.
         layout = F.broadcast(self.spark.createDataFrame(self.lists.append_column("start", pa.array(starts))))
 
@@ -256,7 +258,8 @@ class NeighbourIndex:
         wanted = routed.select("query_id", F.explode("lists").alias("list_no")).join(layout, "list_no")
         by_shelf = wanted.select("query_id", "list_no", shelves).groupBy("query_id", "shelf")
         probes = materialize(by_shelf.agg(F.collect_list("list_no").alias("lists")))
-        blocks = materialize(probes.groupBy("shelf").agg(F.ceil(F.count("*") / self.settings.block_queries).alias("blocks")))
+        block_count = F.ceil(F.count("*") / self.settings.block_queries)
+        blocks = materialize(probes.groupBy("shelf").agg(block_count.alias("blocks")))
 
         asking = (
             probes.join(blocks, "shelf")
