@@ -156,7 +156,8 @@ def _with_cells(distinct: DataFrame, cuts: DataFrame, settings: Collisions) -> D
 
 def _link_tables(placed: DataFrame, tables: range, settings: Collisions) -> DataFrame:
     cell = ["label", "table", "cell"]
-    members = placed.select("*", F.posexplode("cells").alias("table", "cell")).where(F.col("table").isin(*tables))
+    # Before a plain explode, Spark would compute the cells once more just to see that there are any.
+    members = placed.select("*", F.posexplode_outer("cells").alias("table", "cell")).where(F.col("table").isin(*tables))
     sizes = members.groupBy(cell).agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
     return (
         members.join(materialize(sizes.where("blocks > 1")), cell, "left")
