@@ -54,9 +54,9 @@ class DoubleArray:
     def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, where in `data` a key of that length starts, and its value.
 
-        A match that starts at position p ends no later than `limits[p]`.
+        Matches start at the positions p that `limits` covers, and end no later than `limits[p]`.
         """
-        starts, states, length = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), 0
+        starts, states, length = np.arange(len(limits), dtype=np.int32), np.zeros(len(limits), np.int32), 0
         while len(starts):
             reached = self.base[states] + data[starts + length]
             exists = self.check[reached] == states

@@ -32,8 +32,10 @@ UNKNOWN_PENALTY = 10.0
 # Scores are whole multiples of this, so that sums are exact and ties don't depend on their order.
 _SCORE_UNIT = 2.0**-20
 
+_LONGEST_CHARACTER = 4
+
 _TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
-_LATTICE_BYTES_AT_ONCE = 256 * 1024
+_LATTICE_BYTES_AT_ONCE = 64 * 1024
 _TEXTS_DECODED_AT_ONCE = 1_000
 
 
@@ -114,46 +116,63 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _lattice(vocabulary: Vocabulary, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
-    """The start, end, id and score of every piece in `data`, and of every byte of a character that is no piece."""
-    is_lead = ~_is_continuation(data)
+    """The start, end, id and score of every piece, and of every byte of a character that is no piece.
+
+    They start at the positions for which `limits` says how far they may reach.
+    """
+    is_lead = ~_is_continuation(data[: len(limits) + _LONGEST_CHARACTER])
     character = is_lead.cumsum()
-    edges, is_known = [], np.zeros(len(data) + 1, bool)
+    edges, is_known = [], np.zeros(len(character) + 1, bool)
     for length, starts, ids in vocabulary.trie.matches(data, limits):
         edges.append((starts, starts + length, ids, vocabulary.scores[ids]))
-        characters = character[starts]
-        is_known[characters[characters == character[starts + length - 1]]] = True
-    unknown = np.flatnonzero(~is_known[character]).astype(np.int32)
+        if length <= _LONGEST_CHARACTER:
+            characters = character[starts]
+            is_known[characters[characters == character[starts + length - 1]]] = True
+    unknown = np.flatnonzero(~is_known[character[: len(limits)]]).astype(np.int32)
     penalties = is_lead[unknown] * vocabulary.unknown_score
     edges.append((unknown, unknown + 1, vocabulary.fallback[data[unknown]], penalties))
     return list(map(np.concatenate, zip(*edges)))
 
 
-def _viterbi(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
-    """The best ids for each word. All words advance together, a byte at a time. Of ties, the longer last piece wins."""
-    data, offsets = _flat_bytes(words)
-    word_starts = offsets[:-1].repeat(np.diff(offsets))
-    starts, ends, ids, scores = _lattice(vocabulary, data, offsets[1:].repeat(np.diff(offsets)))
-    steps = ends - word_starts[starts]
-    order = steps.astype(np.min_scalar_type(steps.max(initial=0))).argsort(kind="stable")
-    # No piece ends at position 0, so that stands for the start of every word.
-    origins = np.where(starts == word_starts[starts], 0, starts)
-    origins, ends, ids, scores = origins[order], ends[order], ids[order], scores[order]
+def _best_arrivals(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the last piece of the best path from its word's start, and where that piece begins.
 
+    No piece ends at position 0, so that stands for the start of every word. The lattice is built for a window of
+    the data at a time, in which all words advance together, byte by byte. Of tied pieces the longer one wins.
+    """
     best = np.full(len(data) + 1, -np.inf)
     best[0] = 0
-    for first, stop in pairwise(offsets_of(np.bincount(steps)).tolist()):
-        np.maximum.at(best, ends[first:stop], best[origins[first:stop]] + scores[first:stop])
+    last_id, origin = np.zeros((2, len(best)), np.int32)
+    for window in spans(len(data), _LATTICE_BYTES_AT_ONCE):
+        first = window.start
+        word = offsets.searchsorted(np.arange(*window.indices(len(data))), "right")
+        starts, ends, ids, scores = _lattice(vocabulary, data[first:], offsets[word] - first)
+        word_starts = (offsets[word - 1] - first)[starts]
+        steps = ends - np.maximum(word_starts, 0)
+        order = steps.astype(np.min_scalar_type(steps.max(initial=0))).argsort(kind="stable")
+        origins = np.where(starts == word_starts, 0, first + starts)[order]
+        ends, ids, scores = first + ends[order], ids[order], scores[order]
+
+        from_earlier_windows = best[ends]
+        for low, high in pairwise(offsets_of(np.bincount(steps)).tolist()):
+            np.maximum.at(best, ends[low:high], best[origins[low:high]] + scores[low:high])
+        reached = best[origins] + scores
+        winners = np.flatnonzero((reached == best[ends]) & (reached > from_earlier_windows))
+        # Edges with the same end are in order of length, and of repeated assignments the last holds.
+        last_id[ends[winners]], origin[ends[winners]] = ids[winners], origins[winners]
+    return last_id, origin
+
 
-    winners = np.flatnonzero(best[origins] + scores == best[ends])
-    arriving = np.zeros(len(best), np.int64)
-    np.maximum.at(arriving, ends[winners], winners)
-    on_path, positions = np.zeros(len(best), bool), offsets[1:]
+def _viterbi(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    """The ids on the best path through each word."""
+    data, offsets = _flat_bytes(words)
+    last_id, origin = _best_arrivals(vocabulary, data, offsets)
+    on_path, positions = np.zeros(len(origin), bool), offsets[1:]
     while len(positions := positions[positions > 0]):
         on_path[positions] = True
-        positions = origins[arriving[positions]]
-    path = np.flatnonzero(on_path)
-    path = path[ids[arriving[path]] >= 0]
-    return pa.ListArray.from_arrays(path.searchsorted(offsets, "right"), ids[arriving[path]])
+        positions = origin[positions]
+    path = np.flatnonzero(on_path & (last_id >= 0))
+    return pa.ListArray.from_arrays(path.searchsorted(offsets, "right"), last_id[path])
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -171,8 +190,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = _binary(data, cuts).dictionary_encode()
-    distinct = [_viterbi(vocabulary, part) for part in text_slices(words.dictionary, _LATTICE_BYTES_AT_ONCE)]
-    encoded = pa.concat_arrays(distinct).take(words.indices)
+    encoded = _viterbi(vocabulary, words.dictionary).take(words.indices)
     first_words = cuts.searchsorted(offsets)
     return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values, mask=texts.is_null())
 

@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits."""
 
+import re
 from dataclasses import dataclass
 from itertools import islice, repeat
 
@@ -9,7 +10,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import spans
 from tillwatch.llm.components import with_component_id
 from tillwatch.llm.decisions import join_decisions
 from tillwatch.llm.hamming_join import BITS, NODE_VALUES, hamming_forest
@@ -17,8 +17,8 @@ from tillwatch.scratch import materialize
 
 _SEED = 42
 
-# As many as a 16-bit counter holds.
-_HASHES_AT_ONCE = 65_535
+# A text is split a stretch of whole words at a time. That has fewer shingles than a 16-bit counter holds.
+_STRETCH = re.compile(rb"(?s).{1,100000}\S*")
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,16 @@ class SimHash:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    ones = np.zeros(BITS, np.int64)
-    for part in spans(len(hashes), _HASHES_AT_ONCE):
-        ones += np.unpackbits(hashes[part].view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * ones > len(hashes)).view("<i8")[0])
+    words, count, ones = [], 0, np.zeros(BITS, np.int64)
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    if words and not count:
+        return _fingerprint(b" ".join(words), len(words))
+    return int(np.packbits(2 * ones > count).view("<i8")[0])
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

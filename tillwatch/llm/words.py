@@ -1,5 +1,6 @@
 """What the quality classifier sees of a text: its words as arrays, summary signals, and hashed features."""
 
+import re
 import unicodedata
 from functools import cached_property
 
@@ -39,6 +40,9 @@ _LAST_CLASSIFIED = 0x20000
 
 _PHRASE_WORDS = 4
 
+# Characters are classified a stretch of whole words at a time.
+_STRETCH = re.compile(r"(?s).{1,100000}\S*")
+
 # An odd multiplier whose bits look random: 2^32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -71,6 +75,17 @@ class Alphabet:
         self.classes = np.array([_character_class(character) for character in characters], np.uint8)
         self.folded = np.array([ord(character.lower()[0]) for character in characters], np.uint32)
         self.folded[self.classes & (_LOWER | _UPPER | _DIGIT) == 0] = 0
+        _, self.function_words, *_ = self.read(" ".join(FUNCTION_WORDS))
+
+    def read(self, stretch: str) -> tuple[np.ndarray, ...]:
+        """For each word its start, its hash, the class of its first character, and those of all its others."""
+        points = np.frombuffer(f"{stretch}\n".encode("utf-32-le"), np.uint32)
+        classes, folded = self.classes.take(points, mode="clip"), self.folded.take(points, mode="clip")
+        starts = np.flatnonzero(np.diff(classes != 0, prepend=False))[::2]
+        hashes = np.add.reduceat(_mix(folded, np.roll(folded, 1)) * (folded != 0), starts, dtype=np.uint32)
+        first = classes[starts]
+        classes[starts] = 0
+        return starts, hashes, first, np.bitwise_or.reduceat(classes, starts)
 
 
 class Words:
@@ -78,16 +93,15 @@ class Words:
 
     def __init__(self, texts: pa.Array, alphabet: Alphabet):
         strings = texts.fill_null("").to_pylist()
-        points = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), np.uint32)
-        classes, folded = alphabet.classes.take(points, mode="clip"), alphabet.folded.take(points, mode="clip")
-        starts = np.flatnonzero(np.diff(classes != 0, prepend=False))[::2]
+        text_starts = offsets_of([len(string) + 1 for string in strings])
         self._alphabet = alphabet
-        self.counts = np.diff(starts.searchsorted(offsets_of([len(string) + 1 for string in strings])))
+        self.counts, described = np.zeros(len(strings), np.int64), []
+        for stretch in _STRETCH.finditer("\n".join([*strings, " "])):
+            starts, *description = alphabet.read(stretch[0])
+            self.counts += np.diff(starts.searchsorted(text_starts - stretch.start()))
+            described.append(description)
+        self.hash, self.first, self.rest = map(np.concatenate, zip(*described))
         self.text = np.arange(len(strings)).repeat(self.counts)
-        self.hash = np.add.reduceat(_mix(folded, np.roll(folded, 1)) * (folded != 0), starts, dtype=np.uint32)
-        self.first = classes[starts]
-        classes[starts] = 0
-        self.rest = np.bitwise_or.reduceat(classes, starts)
 
     def mean(self, values: np.ndarray) -> np.ndarray:
         """For each text the mean of a value per word; 0 without words."""
@@ -129,7 +143,7 @@ class Words:
             "capitals_share": (self.rest & _UPPER != 0) & (classes & _LOWER == 0),
             "exclaimed_share": classes & _EXCLAMATION != 0,
             "sentence_share": classes & _STOP != 0,
-            "function_share": np.isin(self.hash, Words(pa.array(FUNCTION_WORDS), self._alphabet).hash),
+            "function_share": np.isin(self.hash, self._alphabet.function_words),
             **self._repetitions(),
         }
         shares = [self.mean(flags[name]) for name in SIGNALS[1:]]
