@@ -1,11 +1,12 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, table
 from tests.llm.brute_force import with_clashing_columns
 from tillwatch.llm.centroids import CentroidGraph, balanced_centroids, closure_lists, nearest_centroids
-from tillwatch.llm.neighbours import IndexSettings, NeighbourIndex, Pruning
+from tillwatch.llm.neighbours import IndexSettings, NeighbourIndex, Pruning, build_index
 from tillwatch.llm.queries import nearest_neighbours
 from tillwatch.llm.vectors import to_matrix, unit_rows
 
@@ -35,12 +36,13 @@ def test_query_recall(spark, sample_dir):
     assert recall_of(nearest_neighbours(spark, sample_dir), vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 
-def test_recall_with_unequal_lengths_a_hot_vector_and_small_tasks(spark):
+def test_recall_with_unequal_lengths_a_hot_vector_and_small_tasks(spark, tmp_path):
     vectors = clustered(12_000) * np.random.default_rng(0).uniform(0.5, 2, (12_000, 1)).astype(np.float32)
     vectors[::3] = vectors[1]
     frame = table(spark, list(enumerate(vectors)), VECTORS)
     settings = IndexSettings(sample_values=100_000, shelf_values=60_000, block_queries=150, calibration_queries=100)
-    index = NeighbourIndex(frame, settings)
+    build_index(frame, str(tmp_path), settings)
+    index = NeighbourIndex(spark, str(tmp_path), settings)
     queries = frame.where("vec_id % 20 = 0")
     assert index.posted.where("size(lists) > 0").count() == len(vectors)
     calibrated = recall_of(index.search(queries, 10), vectors, range(0, 12_000, 20), 10)
@@ -48,19 +50,26 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_small_tasks(spark):
     assert calibrated >= 0.95 > nearest_list_only
 
 
-def test_odd_vectors(spark):
+def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1]]
     rows = [(0, [1, 0]), (1, [2, 0]), (2, [2, 5]), (2, [2, 5]), (3, [-1]), (None, [9, 9]), *enumerate(unusable, 4)]
     frame = with_clashing_columns(table(spark, rows, VECTORS), "lists", "score", "rank", "query_id")
-    found = NeighbourIndex(frame).search(frame.where("vec_id NOT IN (1, 2)"), 20)
+    found = build_index(frame, str(tmp_path)).search(frame.where("vec_id NOT IN (1, 2)"), 20)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert rows_of(found) == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 3, -1), (3, 1, 0, -1), (3, 2, 1, -2), (3, 3, 2, -2)]
 
 
+def test_among_many_equal_vectors_the_smallest_ids_win(spark, tmp_path):
+    frame = spark.range(30_000).selectExpr("id AS vec_id", "array(1F, 2F) AS embedding")
+    found = build_index(frame, str(tmp_path)).search(frame.where("vec_id % 2 = 0"), 3)
+    answers = found.groupBy("query_id").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).groupBy("ids").count()
+    assert rows_of(answers) == [([0, 1, 2], 14_998), ([0, 1, 3], 1), ([1, 2, 3], 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]])
-def test_nothing_to_find(spark, rows):
+def test_nothing_to_find(spark, tmp_path, rows):
     frame = table(spark, rows, VECTORS)
-    assert NeighbourIndex(frame).search(frame, 5).count() == 0
+    assert build_index(frame, str(tmp_path)).search(frame, 5).count() == 0
 
 
 def test_lists_are_balanced_and_boundary_vectors_replicated():

@@ -8,6 +8,8 @@ For the scan, the lists are laid end to end and cut into shelves of equal size,
 into blocks. One task gets one shelf and one block, however large a list is or however many queries want it.
 """
 
+import io
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,15 +18,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.folders import Folder
 from tillwatch.llm.batches import Batches, offsets_of, spans
 from tillwatch.llm.centroids import CentroidGraph, balanced_centroids, closure_lists
+from tillwatch.llm.decisions import wide_hash
 from tillwatch.llm.vectors import MATRIX_ENTRIES, best_per_group, is_usable, paired_products, to_matrix, unit_rows
+from tillwatch.schemas import no_rows
 from tillwatch.scratch import materialize
-from tillwatch.session import task_slots
+from tillwatch.session import task_slots, workload_defaults
 
+logger = logging.getLogger(__name__)
+
+_CONTENT, _CENTROIDS_FILE = "postings", "_centroids.npy"
 _HITS = "query_id long, vec_id long, score double"
 _LEAST_SAMPLES_PER_LIST = 8
 _LEAST_WIDTH = 32
@@ -77,14 +85,15 @@ class _Router:
     graph: CentroidGraph
     list_nos: np.ndarray
     homes: np.ndarray
+    k: int
 
-    def candidates(self, queries: pa.Array, width: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(self, queries: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Part by part, the nearest lists and their distance ratios. That is 0 until the lists hold over k vectors."""
-        centroids = self.graph.centroids
+        centroids, width = self.graph.centroids, max(width, self.k + 1)
         for part in spans(len(queries), MATRIX_ENTRIES // max(len(centroids), width * self.graph.links.shape[1])):
             points = unit_rows(to_matrix(queries[part], centroids.shape[1] - 1))
-            nodes, distances = self.graph.search(np.pad(points, [(0, 0), (0, 1)]).astype(np.float32), max(width, k + 1))
-            is_needed = self.homes[nodes].cumsum(axis=1) - self.homes[nodes] <= k
+            nodes, distances = self.graph.search(np.pad(points, [(0, 0), (0, 1)]).astype(np.float32), width)
+            is_needed = self.homes[nodes].cumsum(axis=1) - self.homes[nodes] <= self.k
             yield self.list_nos[nodes], np.where(is_needed, 0, distances / distances[:, :1])
 
 
@@ -171,39 +180,51 @@ def _sample(rows: DataFrame, key: str, size: int, total: int) -> pa.Table:
     return rows.where(draw < share * 2**40).orderBy(draw, key).limit(size).toArrow()
 
 
-class NeighbourIndex:
-    """An index over every usable `embedding` of a table, by its `vec_id`.
+def _fit_centroids(usable: DataFrame, settings: IndexSettings) -> tuple[np.ndarray, float]:
+    """The centroids, and the length of the longest vector. Copies in the sample count once."""
+    square = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    size, width, longest = usable.agg(F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(square))).first()
+    if not size:
+        return np.empty((0, 1), np.float32), 1.0
+    sample = _sample(usable, "vec_id", max(settings.sample_values // width, 32), size)
+    points = [_lifted(to_matrix(part["embedding"], width), longest) for part in sample.to_batches(10_000)]
+    points = np.unique(np.concatenate(points), axis=0)
+    count = min(math.ceil(size / settings.list_rows), math.ceil(len(points) / _LEAST_SAMPLES_PER_LIST))
+    return balanced_centroids(points, count, settings.seed), longest
+
+
+def build_index(vectors: DataFrame, path: str, settings: IndexSettings = IndexSettings()) -> "NeighbourIndex":
+    """Index every usable `embedding` by its `vec_id`, in the new folder `path`.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor do rows without an id.
     A repeated id counts once, with the least of its vectors. Short vectors are filled up with zeros, and other
     columns are ignored. An empty table gives an index that finds nothing.
     """
-
-    def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()):
-        self.spark, self.settings = vectors.sparkSession, settings
+    folder = Folder(vectors.sparkSession, path)
+    with workload_defaults(folder.spark), folder.publishing(_CONTENT) as draft:
         usable = _usable_rows(vectors)
-        square = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-        self.size, width, longest = usable.agg(F.count("*"), F.max(F.size("embedding")), F.sqrt(F.max(square))).first()
-        if not self.size:
-            return
-        self.width = width
-        sample = _sample(usable, "vec_id", max(settings.sample_values // width, 32), self.size)
-        count = min(math.ceil(self.size / settings.list_rows), math.ceil(len(sample) / _LEAST_SAMPLES_PER_LIST))
-        points = [_lifted(to_matrix(part["embedding"], width), longest) for part in sample.to_batches(10_000)]
-        centroids = balanced_centroids(np.concatenate(points), count, settings.seed)
+        centroids, longest = _fit_centroids(usable, settings)
 
         @F.arrow_udf("array<int>")
         def lists_of(embeddings: pa.Array) -> pa.Array:
-            lifted = _lifted(to_matrix(embeddings, width), longest)
+            lifted = _lifted(to_matrix(embeddings, centroids.shape[1] - 1), longest)
             return _as_lists(closure_lists(lifted, centroids, settings.replicas, settings.boundary_slack))
 
-        self.posted = materialize(usable.withColumn("lists", lists_of("embedding")))
-        postings = self.posted.select(F.posexplode("lists").alias("choice", "list_no"))
-        lists = postings.groupBy("list_no").agg(F.expr("count(*) AS size"), F.expr("count_if(choice = 0) AS homes"))
-        self.lists = lists.where("homes > 0").toArrow().sort_by("list_no")
-        list_nos = self.lists["list_no"].to_numpy()
-        graph = CentroidGraph.over(centroids[list_nos], settings.seed)
-        self._router = _Router(graph, list_nos, self.lists["homes"].to_numpy())
+        usable.withColumns({"lists": lists_of("embedding"), **wide_hash("embedding")}).write.parquet(draft.path)
+        encoded = io.BytesIO()
+        np.save(encoded, centroids)
+        draft.write_file(_CENTROIDS_FILE, encoded.getvalue())
+    return NeighbourIndex(folder.spark, path, settings)
+
+
+class NeighbourIndex:
+    """The index that `build_index` has stored at `path`. `posted` has each vector with its `lists`."""
+
+    def __init__(self, spark: SparkSession, path: str, settings: IndexSettings = IndexSettings()):
+        content = Folder(spark, path) / _CONTENT
+        self.settings = settings
+        self.posted = spark.read.parquet(content.path)
+        self.centroids = np.load(io.BytesIO(content.read_file(_CENTROIDS_FILE)))
 
     def search(self, queries: DataFrame, k: int, pruning: Pruning | None = None) -> DataFrame:
         """The `k` best vectors found for each query, other than that with its own id, or all if there are fewer.
@@ -213,42 +234,72 @@ class NeighbourIndex:
         """
         queries = materialize(_usable_rows(queries).withColumnRenamed("vec_id", "query_id"))
         total = queries.count()
-        if not (total and self.size):
-            return _ranked(self.spark.createDataFrame([], _HITS), k)
-        pruning = pruning or self._calibrate(_sample(queries, "query_id", self.settings.calibration_queries, total), k)
-        return _ranked(self._scan(self._routed(queries, pruning, k), k), k)
+        if not (total and len(self.centroids)):
+            return _ranked(no_rows(queries.sparkSession, _HITS), k)
+        with workload_defaults(queries.sparkSession):
+            search = _Search(self, k)
+            if pruning is None:
+                pruning = search.calibrate(_sample(queries, "query_id", self.settings.calibration_queries, total))
+            return _ranked(search.scan(search.routed(queries, pruning)), k)
+
+
+def _without_surplus_copies(posted: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so of equal vectors only the first k + 1 can be among any query's k best."""
+    vector = ["hash_a", "hash_b"]
+    place = F.row_number().over(Window.partitionBy(vector).orderBy("vec_id")).alias("place")
+    last_needed = posted.select(*vector, F.col("vec_id").alias("last_id"), place).where(F.col("place") == k + 1)
+    needed = posted.join(materialize(last_needed), vector, "left").where("last_id IS NULL OR vec_id <= last_id")
+    return needed.select("vec_id", "embedding", "lists")
+
+
+class _Search:
+    """The steps of one search for the `k` best."""
+
+    def __init__(self, index: NeighbourIndex, k: int):
+        self.spark, self.settings, self.k = index.posted.sparkSession, index.settings, k
+        self.width = index.centroids.shape[1] - 1
+        self.posted = _without_surplus_copies(index.posted, k)
+        postings = self.posted.select(F.posexplode("lists").alias("choice", "list_no"))
+        lists = postings.groupBy("list_no").agg(F.expr("count(*) AS size"), F.expr("count_if(choice = 0) AS homes"))
+        self.lists = lists.where("homes > 0").toArrow().sort_by("list_no")
+        list_nos = self.lists["list_no"].to_numpy()
+        graph = CentroidGraph.over(index.centroids[list_nos], self.settings.seed)
+        self._router = _Router(graph, list_nos, self.lists["homes"].to_numpy(), k)
 
-    def _calibrate(self, queries: pa.Table, k: int) -> Pruning:
+    def calibrate(self, queries: pa.Table) -> Pruning:
         """Widen the beam until it reaches more true neighbours than are needed, then prune the surplus away."""
-        hits = self.posted.select("vec_id", "embedding").mapInArrow(partial(_scan_all, queries, self.width, k), _HITS)
-        truth = materialize(_ranked(hits, k)).join(self.posted, "vec_id").select("query_id", "lists").toArrow()
+        hits = self.posted.drop("lists").mapInArrow(partial(_scan_all, queries, self.width, self.k), _HITS)
+        truth = materialize(_ranked(hits, self.k)).join(self.posted, "vec_id").select("query_id", "lists").toArrow()
         if not len(truth):
             return Pruning(_LEAST_WIDTH, 1.0)
         homes = truth["lists"].combine_chunks()
         asking = pc.index_in(truth["query_id"], queries["query_id"]).to_numpy()[pc.list_parent_indices(homes)]
         target, width = self.settings.target_recall, _LEAST_WIDTH
         while True:
-            lists, ratios = map(np.concatenate, zip(*self._router.candidates(queries["embedding"], width, k)))
+            lists, ratios = map(np.concatenate, zip(*self._router.candidates(queries["embedding"], width)))
             ratio_of = np.full((len(queries), max(lists.max(), pc.max(homes.flatten()).as_py()) + 1), np.inf)
             np.put_along_axis(ratio_of, lists, ratios, axis=1)
             needed = np.minimum.reduceat(ratio_of[asking, homes.flatten()], homes.offsets.to_numpy()[:-1])
             if np.isfinite(needed).mean() >= (1 + target) / 2:
-                return Pruning(width, float(np.quantile(needed, target, method="higher")))
+                pruning = Pruning(width, float(np.quantile(needed, target, method="higher")))
+                logger.info("%s has a recall of %.3f in calibration", pruning, (needed <= pruning.ratio).mean())
+                return pruning
             width *= 2
 
-    def _routed(self, queries: DataFrame, pruning: Pruning, k: int) -> DataFrame:
+    def routed(self, queries: DataFrame, pruning: Pruning) -> DataFrame:
         router = self._router
 
         @F.arrow_udf("array<int>")
         def lists_for(embeddings: pa.Array) -> pa.Array:
-            found = router.candidates(embeddings, pruning.width, k)
+            found = router.candidates(embeddings, pruning.width)
             chosen = (np.ma.masked_array(lists, ratios > pruning.ratio) for lists, ratios in found)
             return pa.concat_arrays(map(_as_lists, chosen))
 
         return materialize(queries.withColumn("lists", lists_for("embedding")))
 
-    def _scan(self, routed: DataFrame, k: int) -> DataFrame:
-        width, (*starts, total) = self.width, offsets_of(self.lists["size"].to_numpy()).tolist()
+    def scan(self, routed: DataFrame) -> DataFrame:
+        width, k = self.width, self.k
+        *starts, total = offsets_of(self.lists["size"].to_numpy()).tolist()
         shelf_count = max(math.ceil(total * width / self.settings.shelf_values), task_slots(self.spark))
         shelf_rows = math.ceil(total / shelf_count)
         # A row per centroid, and so bounded by the sample.

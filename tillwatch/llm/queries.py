@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.embedding_dedup import near_duplicate_vectors
 from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.mixing import mix_sources
-from tillwatch.llm.neighbours import NeighbourIndex
+from tillwatch.llm.neighbours import build_index
 from tillwatch.llm.pieces import encode, load_vocabulary
 from tillwatch.llm.pii import RECOGNISERS, find_personal_data
 from tillwatch.llm.quality import fit_quality_model
@@ -87,7 +87,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+    return build_index(embeddings, scratch_path(spark, "index")).search(embeddings.where("vec_id % 20 = 0"), k=20)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
