@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of, table
 from tests.llm.brute_force import with_clashing_columns
 from tillwatch.llm.label_model import Labeller, fit_label_model
-from tillwatch.llm.quality import QualitySettings, fit_quality_model
+from tillwatch.llm.quality import QualityModel, QualitySettings, fit_quality_model
 from tillwatch.llm.queries import quality_scores
 from tillwatch.llm.words import Alphabet, Words
 from tillwatch.sources.parquet import read_table
@@ -39,6 +39,13 @@ def test_held_out_accuracy(spark, sample_dir, model):
     assert shares[1] >= 0.99 and shares[0] <= 0.05
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded, docs = QualityModel.load(spark, str(tmp_path)), table(spark, [(1, PROSE), (2, PROSE.upper())], DOCS)
+    assert rows_of(loaded.score(docs)) == rows_of(model.score(docs))
+    assert list(loaded.labels.accuracies) == list(model.labels.accuracies)
+
+
 def test_query_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     shares = kept_shares(quality_scores(spark, sample_dir), read_table(spark, sample_dir, "labels"))
     assert shares[1] >= 0.99 and shares[0] <= 0.05

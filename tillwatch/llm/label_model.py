@@ -6,7 +6,7 @@ patterns of votes over the whole corpus, and expectation-maximisation runs on th
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ MOST_LABELLERS = 12
 _ASSUMED_ACCURACY, _ASSUMED_GOOD_SHARE, _ASSUMED_OBSERVATIONS = 0.8, 0.7, 10
 
 _MOST_ITERATIONS = 500
+_NEVER = "false"
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,8 @@ class Labeller:
     """A heuristic that votes against rows that meet the SQL condition `bad`, or else for those that meet `good`."""
 
     name: str
-    bad: str = "false"
-    good: str = "false"
+    bad: str = _NEVER
+    good: str = _NEVER
 
 
 def votes_of(labellers: Sequence[Labeller]) -> Column:
@@ -41,7 +42,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _log_odds(probability: np.ndarray) -> np.ndarray:
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability) - np.log1p(-probability)
 
 
@@ -50,16 +51,18 @@ class LabelModel:
     """Each labeller's estimated accuracy, and the share of good documents among the `rows` that were counted."""
 
     accuracies: np.ndarray
+    one_sided: np.ndarray
     good_share: float
     rows: int
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that its document is good: without any vote, `good_share`.
+        """For each row of votes, the probability that its document is good.
 
-        Where there are votes, both classes start even. Heuristics for a rare kind of junk speak up just where the
-        share of good documents doesn't apply, and would otherwise be explained away as all being wrong together.
+        The accuracy of a labeller that votes only one way allows for the share of good documents already. Counting
+        that share again would explain the labellers of a rare kind of junk away, as all being wrong together.
         """
-        return np.where(votes.any(axis=1), sigmoid(votes @ _log_odds(self.accuracies)), self.good_share)
+        prior = np.where(votes[:, self.one_sided].any(axis=1), 0, _log_odds(self.good_share))
+        return sigmoid(prior + votes @ _log_odds(self.accuracies))
 
 
 def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller]) -> LabelModel:
@@ -72,12 +75,14 @@ def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller]) -> LabelMode
     def smoothed(hits: np.ndarray, trials: np.ndarray, assumed: float) -> np.ndarray:
         return (hits + assumed * _ASSUMED_OBSERVATIONS) / (trials + _ASSUMED_OBSERVATIONS)
 
-    model = LabelModel(np.full(len(labellers), _ASSUMED_ACCURACY), _ASSUMED_GOOD_SHARE, int(counts.sum()))
+    one_sided = np.array([_NEVER in (each.bad, each.good) for each in labellers])
+    model = LabelModel(np.full(len(labellers), _ASSUMED_ACCURACY), one_sided, _ASSUMED_GOOD_SHARE, int(counts.sum()))
     for _ in range(_MOST_ITERATIONS):
         good = counts * model.posterior(votes)
         right = good @ (votes > 0) + (counts - good) @ (votes < 0)
         accuracies = np.maximum(smoothed(right, counts @ (votes != 0), _ASSUMED_ACCURACY), 0.5)
-        before, model = model, LabelModel(accuracies, smoothed(good.sum(), model.rows, _ASSUMED_GOOD_SHARE), model.rows)
+        good_share = smoothed(good.sum(), model.rows, _ASSUMED_GOOD_SHARE)
+        before, model = model, replace(model, accuracies=accuracies, good_share=good_share)
         if np.allclose(before.accuracies, accuracies, rtol=0, atol=1e-9):
             break
     return model

@@ -4,14 +4,16 @@ Overlapping heuristics vote on every document, and a label model weighs their vo
 then train a linear scorer over hashed features, which also judges documents on which the heuristics are silent.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.folders import Folder
 from tillwatch.llm.batches import text_slices
 from tillwatch.llm.label_model import Labeller, LabelModel, fit_label_model, sigmoid, votes_of
 from tillwatch.llm.words import SIGNALS, Alphabet, Words
@@ -42,6 +44,7 @@ LABELLERS = (
     ),
 )
 
+_MODEL_FILE = "quality.npz"
 _TEXT_BYTES_AT_ONCE = 512 * 1024
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 3_000, 32, 4.0
 
@@ -96,7 +99,18 @@ class QualityModel:
 
     labels: LabelModel
     weights: np.ndarray
-    alphabet: Alphabet
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the folder `path`, which must not hold one yet."""
+        encoded = io.BytesIO()
+        np.savez_compressed(encoded, weights=self.weights, **vars(self.labels))
+        Folder(spark, path).publish_file(_MODEL_FILE, encoded.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        stored = np.load(io.BytesIO(Folder(spark, path).read_file(_MODEL_FILE)))
+        labels = LabelModel(stored["accuracies"], stored["one_sided"], float(stored["good_share"]), int(stored["rows"]))
+        return cls(labels, stored["weights"])
 
     def score(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add each `text`'s `quality_score` between 0 and 1, and whether to `keep` it for reaching `min_score`.
@@ -106,7 +120,7 @@ class QualityModel:
         - Other columns pass through, but for those named like the results.
         """
         keep_arrow_batches_small(docs.sparkSession)
-        weights, alphabet = self.weights, self.alphabet
+        weights, alphabet = self.weights, Alphabet()
 
         def scores(words: Words) -> np.ndarray:
             return sigmoid(words.mean(sum(weights[kind] for kind in words.features(len(weights))))) * (words.counts > 0)
@@ -144,4 +158,4 @@ def fit_quality_model(docs: DataFrame, settings: QualitySettings = QualitySettin
     )
     votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(settings.labellers))
     weights = _fit_weights(sample["features"].combine_chunks(), labels.posterior(votes), settings)
-    return QualityModel(labels, weights, alphabet)
+    return QualityModel(labels, weights)
