@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.helpers import rows_of, table
 from tests.llm.brute_force import with_clashing_columns
+from tillwatch.llm import warc
 from tillwatch.llm.queries import archived_pages
 from tillwatch.llm.warc import read_pages, read_warc, write_warc
 from tillwatch.llm.warc_format import gzip_record, read_records
@@ -81,6 +83,21 @@ def test_round_trip_of_odd_pages(spark, tmp_path):
         write_warc(frame, path)
 
 
+def test_a_task_that_dies_after_writing_doubles_nothing(spark, tmp_path, monkeypatch):
+    write_partition = warc._write_partition
+
+    def write_then_die(*args):
+        yield from write_partition(*args)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(warc, "_write_partition", write_then_die)
+    pages = [(number, "http://example.com/", "<p>" * (number % 50)) for number in range(200)]
+    assert write_warc(table(spark, pages, PAGES).repartition(3), str(tmp_path / "twice"), archive_bytes=5_000) == 200
+    assert summary(read_pages(spark, str(tmp_path / "twice"))) == expected_pages(pages)
+    assert len(list(tmp_path.glob("twice/_draft-*"))) == 3
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(table(spark, [], PAGES), str(tmp_path / "none")) == 0
     assert read_pages(spark, str(tmp_path / "none")).count() == 0

@@ -26,7 +26,7 @@ from tillwatch.scratch import materialize, scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.task_store import task_store
 
-# For a smaller payload, the reference to its first copy would take more room than it saves.
+# For a smaller payload, pointing to its first copy would take more room than it saves.
 MIN_REVISIT_BYTES = 100
 
 # An archive is closed once it has this size.
