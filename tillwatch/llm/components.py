@@ -31,11 +31,11 @@ class Forest:
 def with_component_id(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `node` the smallest `first_id` among the nodes that it reaches, as `component_id`.
 
-    An edge leads from a `node` to a `lower` one.
+    An edge leads from a `node` to a `lower` one. The lowest node that is reached is added as `root`.
     """
     linked = nodes.join(lowest_connected(edges), "node", "left")
     rooted = materialize(linked.withColumn("root", F.coalesce("lower", "node")).drop("lower"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
     shared_names = materialize(names.where("members > 1").drop("members"))
     named = rooted.join(shared_names, "root", "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "first_id")).drop("root")
+    return named.withColumn("component_id", F.coalesce("component_id", "first_id"))

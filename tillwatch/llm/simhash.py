@@ -80,13 +80,13 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep one unchanged row of each of the `near_duplicate_groups`: that with the smallest `doc_id`.
 
-    Of several rows with that id, one stays. Groups without any id share the null id, and so one row.
+    If several of a group's rows have that id, or none has any, one of them stays.
     """
-    leaders = _grouped(docs, settings).where("doc_id <=> component_id").groupBy("doc_id")
+    leaders = _grouped(docs, settings).where("doc_id <=> component_id").groupBy("root", "doc_id")
     leaders = materialize(leaders.agg(F.min("text_hash").alias("text_hash"), F.expr("count(*) > 1 AS is_repeated")))
     identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     kept, _ = join_decisions(docs, leaders.where("NOT is_repeated"), identity, "left_semi")
     if leaders.where("is_repeated").isEmpty():
         return kept
     repeated, _ = join_decisions(docs, leaders.where("is_repeated"), identity, "left_semi")
-    return kept.union(repeated.dropDuplicates(["doc_id"]))
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
