@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`. All but the last return exactly the co
 are left behind. Nulls, repeated rows and empty tables are treated as the stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillwatch.llm.pieces import encode, load_vocabulary
 from tillwatch.llm.quality import fit_quality_model
 from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.scratch import scratch_folder, scratch_scope
-from tillwatch.session import workload_defaults
+from tillwatch.session import build_session, workload_defaults
 from tillwatch.sources.parquet import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -70,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(stored.path), stored
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
