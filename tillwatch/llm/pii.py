@@ -90,70 +90,101 @@ class Recogniser:
 
     The leftmost matches of `pattern` that don't overlap are candidates; those that `validator` refuses are
     dropped. The rest start at `score`, which any of `context_words` nearby raises. Spans of a kind that
-    is `conclusive` are reported whatever their score.
+    is `conclusive` are reported whatever their score. Every candidate holds a match of the simple pattern
+    `sign`, so a text without one needn't be searched.
     """
 
     kind: str
     pattern: str
-    validator: Callable[[Column], Column] | None
     score: float
-    context_words: tuple[str, ...]
+    sign: str = ""
+    validator: Callable[[Column], Column] | None = None
+    context_words: tuple[str, ...] = ()
     conclusive: bool = False
 
 
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "carte", "karte", "kreditkarte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
 _ADDRESS_WORDS = ("ip", "ipv4", "ipv6", "address", "host", "client", "login")
+_DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _WHOLE_CARD = "(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})"
 
 RECOGNISERS = (
     Recogniser(
-        "email",
-        rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        None,
-        0.8,
-        ("email", "mail", "contact", "courriel", "correo"),
+        kind="email",
+        pattern=rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        sign="@",
+        score=0.8,
+        context_words=("email", "mail", "contact", "courriel", "correo"),
         conclusive=True,
     ),
-    Recogniser("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", is_ipv4, 0.6, _ADDRESS_WORDS, conclusive=True),
-    Recogniser("card", r"[0-9](?:[ -]?[0-9])++", is_card_number, 0.7, _CARD_WORDS, conclusive=True),
-    Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.65, _PHONE_WORDS, conclusive=True),
     Recogniser(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?!\w)",
-        is_iban,
-        0.9,
-        ("iban", "account", "bank", "compte", "konto", "cuenta"),
+        kind="ip",
+        pattern=r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
+        sign=_DIGIT,
+        validator=is_ipv4,
+        score=0.6,
+        context_words=_ADDRESS_WORDS,
+        conclusive=True,
+    ),
+    Recogniser(
+        kind="card",
+        pattern=r"[0-9](?:[ -]?[0-9])++",
+        sign=_DIGIT,
+        validator=is_card_number,
+        score=0.7,
+        context_words=_CARD_WORDS,
+        conclusive=True,
+    ),
+    Recogniser(
+        kind="phone",
+        pattern=r"\+[0-9][ ().0-9-]+[0-9]",
+        sign=_DIGIT,
+        validator=is_phone_number,
+        score=0.65,
+        context_words=_PHONE_WORDS,
+        conclusive=True,
+    ),
+    Recogniser(
+        kind="iban",
+        pattern=r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?!\w)",
+        sign=_DIGIT,
+        validator=is_iban,
+        score=0.9,
+        context_words=("iban", "account", "bank", "compte", "konto", "cuenta"),
     ),
     # A card number beside other digits, such as its expiry date, with which it fails as a whole.
     Recogniser(
-        "adjoining_card",
-        rf"(?=[0-9])(?:(?<=[0-9][ -]){_WHOLE_CARD}(?![0-9])|(?<![0-9]){_WHOLE_CARD}(?=[ -][0-9]))",
-        is_card_number,
-        0.55,
-        _CARD_WORDS,
+        kind="adjoining_card",
+        pattern=rf"(?=[0-9])(?:(?<=[0-9][ -]){_WHOLE_CARD}(?![0-9])|(?<![0-9]){_WHOLE_CARD}(?=[ -][0-9]))",
+        sign=_DIGIT,
+        validator=is_card_number,
+        score=0.55,
+        context_words=_CARD_WORDS,
     ),
     Recogniser(
-        "national_phone",
-        r"(?=[(0-9])(?<![\w+(]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
-        None,
-        0.4,
-        _PHONE_WORDS,
+        kind="national_phone",
+        pattern=r"(?=[(0-9])(?<![\w+(]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        sign=_DIGIT,
+        score=0.4,
+        context_words=_PHONE_WORDS,
     ),
     Recogniser(
-        "ssn",
-        r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        is_social_security_number,
-        0.4,
-        ("ssn", "social security"),
+        kind="ssn",
+        pattern=r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        sign=_DIGIT,
+        validator=is_social_security_number,
+        score=0.4,
+        context_words=("ssn", "social security"),
     ),
     Recogniser(
-        "ipv6",
-        r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}){2,7}+(?![\w:])",
-        is_ipv6,
-        0.6,
-        _ADDRESS_WORDS,
+        kind="ipv6",
+        pattern=r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}){2,7}+(?![\w:])",
+        sign=":",
+        validator=is_ipv6,
+        score=0.6,
+        context_words=_ADDRESS_WORDS,
     ),
 )
 
@@ -198,7 +229,14 @@ def personal_spans(
 
     Positions count code points from 0, and ends are exclusive. Spans of different kinds may overlap.
     """
-    return F.concat(*(_spans_of(text, recogniser, min_score) for recogniser in recognisers))
+    signs = sorted({recogniser.sign for recogniser in recognisers})
+
+    def of_kind(recogniser: Recogniser, has_sign: Column) -> Column:
+        is_possible = has_sign[signs.index(recogniser.sign)]
+        return F.when(is_possible, _spans_of(text, recogniser, min_score)).otherwise(F.array().cast(_SPANS))
+
+    has_signs = F.array(*map(text.rlike, signs))
+    return _let(has_signs, lambda has_sign: F.concat(*(of_kind(each, has_sign) for each in recognisers)))
 
 
 def masked(text: Column, spans: Column) -> Column:
