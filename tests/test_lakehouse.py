@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from tests.helpers import files_below, forget_last_commit, rows_of, settings, table
 from tillwatch.cli import main
-from tillwatch.errors import ChunksFailedError, MissingColumnsError, SourceChangedError, SourceUnavailableError
+from tillwatch.errors import (
+    ChunksFailedError,
+    CorrectionUnfinishedError,
+    MissingColumnsError,
+    SourceChangedError,
+    SourceUnavailableError,
+)
+from tillwatch.folders import Folder
 from tillwatch.operators.cleaning import clean
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.lakehouse import Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import load_strict_silver
+from tillwatch.plans.retraction import retract_load
 from tillwatch.plans.views import VIEWS
 from tillwatch.sinks.restore import restore_landing
 from tillwatch.sinks.tables import BatchTable
@@ -260,6 +268,44 @@ def test_an_unfit_existing_table_is_refused_before_any_work(spark, open_lakehous
     assert [path.name for path in (tmp_path / "lake").iterdir()] == ["audit"]
 
 
+def test_a_stopped_retraction_is_finished_and_later_batches_build_on_it(open_lakehouse, tmp_path, monkeypatch):
+    lakehouse = open_lakehouse()
+
+    def deliver(load_no: int, payments: list[tuple[str, str]]) -> None:
+        lines = "".join(f"{load_no},{customer},F,M,{amount}\n" for customer, amount in payments)
+        land(lakehouse, str(load_no), f"load_no,{HEADER}{lines}")
+        lakehouse.load_bronze()
+        lakehouse.load_silver()
+
+    deliver(1, [("steady", "1")] * 3 + [("masked", "1")] * 3 + [("late", "1")] * 2)
+    # A made-up bad delivery, with an amount that would swallow all others in a sum.
+    deliver(2, [("ghost", "1")] * 3 + [("masked", "1e300"), ("late", "1")])
+    lakehouse.compact()
+    lakehouse.export_detections()
+    exported, move = files_below(tmp_path / "lake" / "gold"), Folder.move_to
+
+    def stop_between_the_renames(folder: Folder, target: Folder) -> None:
+        (out_of_order if target.path.endswith("silver/table/batch_no=1") else move)(folder, target)
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="out of order"):
+        stopped.setattr(Folder, "move_to", stop_between_the_renames)
+        retract_load(lakehouse, 2)
+    with pytest.raises(CorrectionUnfinishedError):
+        lakehouse.detector.process(lakehouse.silver.table.read(), 1)
+    for _ in range(2):
+        outcomes = dict(rows_of(retract_load(open_lakehouse(), 2).select("customer", "outcome")))
+        assert outcomes == {"ghost": "withdrawn", "late": "withdrawn", "masked": "raised", "steady": "kept"}
+    assert lakehouse.silver.table.read().count() == lakehouse.silver.table.between(0, 1).count() == 8
+    assert rows_of(lakehouse.audit.successes("RETRACTION").select("row_count")) == [(5,)]
+    assert files_below(tmp_path / "lake" / "gold") == exported
+
+    deliver(3, [("ghost", "1"), ("late", "1")])
+    lakehouse.export_detections()
+    assert rows_of(lakehouse.detector.findings().select("customer")) == [("late",), ("masked",), ("steady",)]
+    assert rows_of(lakehouse.gold.contents().select("customer")) == [("ghost",), ("late",), ("masked",), ("steady",)]
+    assert rows_of(lakehouse.detector.merchants.read()) == [("M", 10, 0, 4)]
+
+
 def test_restored_files_are_streamed_in_the_order_in_which_they_landed(spark, open_lakehouse):
     days = [7, 2, 9, 1, 8, 3]
     files = [(str(day), datetime(2025, 1, day, tzinfo=UTC), HEADER + "C,F,M,1") for day in days]

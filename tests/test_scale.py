@@ -3,22 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import settings
+from tests.helpers import AS_IF_HUGE, settings
 from tillwatch.operators.file_checks import find_duplicate_files
 from tillwatch.operators.networks import connected_networks
 from tillwatch.operators.ordering import number_rows
 from tillwatch.operators.patterns import UpgradeRule
 from tillwatch.operators.percentiles import rank_pairs
-from tillwatch.queries import audit, gold, patterns, silver
-
-# Nothing is small enough to broadcast, and a few kilobytes already count as a skewed partition.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tillwatch.queries import audit, gold, ingest, patterns, silver
 
 
 @pytest.fixture
@@ -55,6 +46,12 @@ def test_jobs_read_only_their_columns_and_shuffle_only_aggregates(spark, sample_
     assert not any(word in plan for word in ("Join", "Python", "SinglePartition"))
 
 
+def test_landed_lines_are_parsed_where_they_are_read(spark, odd_dir, plan_of):
+    plan = plan_of(ingest.csv_typed_scan(spark, odd_dir))
+    assert plan.count("FileScan binaryFile") == 1
+    assert not any(word in plan for word in ("Exchange", "Sort", "Join", "Python", "FileScan parquet"))
+
+
 @pytest.mark.parametrize("job", [audit.audit_run_durations, audit.audit_failure_streaks])
 def test_a_busy_jobs_events_are_spread_over_sections(spark, sample_dir, plan_of, job):
     event_window = next(line for line in plan_of(job(spark, sample_dir)).splitlines() if "Window" in line)

@@ -4,20 +4,26 @@ import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import SILVER, rows_of, table
 from tillwatch.errors import CheckpointLostError, MissingColumnsError
+from tillwatch.folders import Folder
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
 from tillwatch.schemas import MATCH_COLUMNS, SOURCE_FIELDS, text_schema
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.gold import GoldFolder
+from tillwatch.sinks.tables import BatchTable
 from tillwatch.streaming.aggregates import BusyMerchantsJob
 from tillwatch.streaming.alerts import ChildAlertJob, MilestoneJob
 from tillwatch.streaming.detection import DetectionJob, ExportAllJob, ExportNewJob
 from tillwatch.streaming.event_time import DailyPairStatsJob, LateRowsJob, SlidingChildJob
+from tillwatch.streaming.follower import Follower
+from tillwatch.streaming.job import BatchJob, catch_up
 from tillwatch.streaming.job_watch import StalledRunsJob
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.silver import SilverJob, UniqueSilverJob
@@ -102,6 +108,31 @@ def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
     assert [kind for _, kind in state.dtypes] == ["bigint"] * 3
 
 
+def test_a_follower_neither_lists_nor_opens_a_long_history(spark, tmp_path, monkeypatch):
+    def append(batch_no: int) -> None:
+        (tmp_path / "table" / "_draft").mkdir(parents=True)
+        pq.write_table(pa.table({"id": [batch_no]}), tmp_path / "table" / "_draft" / "rows.parquet")
+        (tmp_path / "table" / "_draft").rename(tmp_path / "table" / f"batch_no={batch_no}")
+
+    class FileCounter(BatchJob):
+        def process(self, batch, batch_no):
+            opened.append(len(batch.inputFiles()))
+
+    opened = []
+    for batch_no in range(300):
+        append(batch_no)
+    history = BatchTable(spark, str(tmp_path / "table"), "id long")
+    query = Follower(FileCounter(spark, str(tmp_path / "job")), history).keep_up()
+    try:
+        catch_up(query)
+        monkeypatch.delattr(Folder, "numbered")
+        append(300)
+        catch_up(query)
+    finally:
+        query.stop()
+    assert opened == [300, 1]
+
+
 def test_a_job_that_has_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
     job = DetectionJob(spark, str(tmp_path))
     job.register.merge(job.register.read(), 0)

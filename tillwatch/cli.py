@@ -12,6 +12,7 @@ from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule
 from tillwatch.plans.lakehouse import BATCH_FILES, Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import repack_gold
+from tillwatch.plans.retraction import retract_load
 from tillwatch.plans.views import VIEWS, query_views
 from tillwatch.queries import audit, gold, ingest, insights, patterns, silver, streams
 from tillwatch.session import build_session
@@ -89,6 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     existing.add_argument("layer", choices=LAYERS)
     existing.add_argument("table", help="where the table lies")
     existing.add_argument("--format", default=ExistingTable.format, help="any format that Spark can stream")
+    retract = command("retract", parents=[layers, output], help="take a load back out of silver and the detector")
+    retract.add_argument("load_no", type=int)
+    retract.add_argument("--name", help="name of this retraction, if the same load has been retracted before")
     command("superseded", parents=[layers], help="list the folders that compaction has made unnecessary")
     compact = command("compact", parents=[layers], help="merge the small files of bronze and silver")
     compact.add_argument("--file-bytes", type=_count, default=DEFAULT_FILE_BYTES)
@@ -149,6 +153,8 @@ def _run(args: argparse.Namespace) -> None:
             _lakehouse(args).export_detections()
         case "compact":
             _lakehouse(args).compact(args.file_bytes)
+        case "retract":
+            _deliver(retract_load(_lakehouse(args), args.load_no, args.name), args.output)
         case "superseded":
             for folder in _lakehouse(args).superseded():
                 print(folder)

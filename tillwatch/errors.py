@@ -42,3 +42,7 @@ class StoreUnreachableError(TillwatchError):
 
 class CheckpointLostError(TillwatchError):
     """A job's output exists, but not the record of how far the job had read."""
+
+
+class CorrectionUnfinishedError(TillwatchError):
+    """A correction of the detector's totals was stopped halfway, and must be run again before any new batch."""

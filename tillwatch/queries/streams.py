@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import strip_apostrophes
 from tillwatch.operators.cleaning import clean
-from tillwatch.queries.inputs import new_gold, read_bronze, replay_bronze
+from tillwatch.plans.retraction import retract_load
+from tillwatch.queries.inputs import new_gold, new_lakehouse, read_bronze, replay_bronze
 from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.scratch import scratch_path
 from tillwatch.sinks.audit_log import AuditLog
@@ -63,6 +64,14 @@ def stream_detection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.feed.history().select(load_no.alias("load_no"), *MATCH_COLUMNS, "change_type")
 
 
+def retract_delivery(spark: SparkSession, data_dir: str, load_no: int = 3) -> DataFrame:
+    """Take one load back out of silver and the detector, and show which findings that keeps, withdraws or raises."""
+    lakehouse, replay = new_lakehouse(spark), Replay(read_bronze(spark, data_dir))
+    replay.feed(lakehouse.silver.start(replay.stream))
+    lakehouse.export_detections()
+    return retract_load(lakehouse, load_no)
+
+
 def stream_pair_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of counts and mean values per pair, maintained by upserting each batch."""
     job = PairStatsJob(spark, scratch_path(spark, "pair-stats"))

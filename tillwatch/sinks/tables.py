@@ -25,6 +25,9 @@ _BATCHES_PER_SECTION = 100_000
 _LEFT_IN_PLACE = "_left_in_place.json"
 _SCHEMA_FILE = "_schema.json"
 
+# What a folder of a table may hold beside its rows.
+SIDE_FILES = (_LEFT_IN_PLACE, _SCHEMA_FILE)
+
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather the few rows that a large scan has let through, so that its tasks don't each write a tiny file."""
@@ -254,6 +257,18 @@ class BatchTable:
         copied = [] if done is None else [number for number in self.batch_numbers()[:-1] if number <= done]
         return [self._batch(number).path for number in copied if number not in only_copies]
 
+    def places(self) -> dict[str, Folder]:
+        """Where batches and compacted spans lie, by the label with which their folders are numbered."""
+        return {"batch_no": self.folder, "through": self._compacted}
+
+    def rows_in(self, label: str) -> DataFrame:
+        """The rows in one of the `places`, superseded or not, with the number of their folder."""
+        place, schema = self.places()[label], StructType(list(self.schema))
+        for column in dict.fromkeys(["batch_no", label]):
+            schema.add(column, "long")
+        folders = [f"{place}/{label}={number}" for number in place.numbered(label)]
+        return self.spark.read.schema(schema).option("basePath", place.create().path).parquet(*folders)
+
     def _left_in_place(self, done: int | None) -> list[int]:
         """The batches up to `done` that no compaction has copied."""
         return [] if done is None else json.loads((self._compacted / f"through={done}").read_file(_LEFT_IN_PLACE))

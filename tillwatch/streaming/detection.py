@@ -15,10 +15,13 @@ from collections import Counter
 from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import CorrectionUnfinishedError
+from tillwatch.folders import Folder
 from tillwatch.functions.times import run_stamps
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
@@ -39,33 +42,52 @@ MATCHES_JOB = "MATCHES_"
 
 _MATCH_SCHEMA = text_schema(MATCH_COLUMNS)
 
-# What a pair's latest batch has added to the counters of its merchant.
-_GAINS = {
-    "total_txns": "sum(if(is_new, txn_count, 0))",
-    "m_customers": "bigint(customer IS NOT NULL AND bool_or(is_male) AND NOT bool_or(is_male AND NOT is_new))",
-    "f_customers": "bigint(customer IS NOT NULL AND bool_or(is_female) AND NOT bool_or(is_female AND NOT is_new))",
+# What a pair counts for in each of the counters of its merchant.
+_COUNTERS = {
+    "total_txns": "{totals}.txn_count",
+    "m_customers": "bigint(customer IS NOT NULL AND {totals}.is_male)",
+    "f_customers": "bigint(customer IS NOT NULL AND {totals}.is_female)",
 }
 
 
 def _with_means(totals: DataFrame) -> DataFrame:
-    return totals.select(*PAIR, "txn_count", mean_of_totals().alias("avg_value"))
+    return totals.where("txn_count > 0").select(*PAIR, "txn_count", mean_of_totals().alias("avg_value"))
+
+
+def _next_totals(given: DataFrame, earlier: DataFrame, *, replacing: bool) -> DataFrame:
+    """Each pair's totals once `given` is added to `earlier`, or replaces it, and the `gains` of its merchant."""
+
+    def totals(name: str, rows: str) -> Column:
+        fields = (f"{how}({field}) FILTER (WHERE {rows}) AS {field}" for field, how in TOTALS_AGGREGATES.items())
+        return F.expr(f"struct({', '.join(fields)}) AS {name}")
+
+    gains = ", ".join(
+        f"zeroifnull({share.format(totals='new')}) - zeroifnull({share.format(totals='old')}) AS {name}"
+        for name, share in _COUNTERS.items()
+    )
+    parts = given.selectExpr("*", "true AS is_given").union(earlier.drop("gains").selectExpr("*", "false"))
+    both = parts.groupBy(*PAIR).agg(totals("new", "is_given" if replacing else "true"), totals("old", "NOT is_given"))
+    return both.selectExpr(*PAIR, "new.*", f"struct({gains}) AS gains")
 
 
 class DetectionJob(BatchJob):
     """Stores after each batch which findings hold, and tells `audit` how many each pattern has.
 
     `register` has every finding that ever held: whether it `holds`, and whether that `is_first` time it does.
+    The stored tables advance in steps: one for each batch, and one for each correction between two batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules(), audit: AuditLog | None = None):
         super().__init__(spark, folder)
         self.rules = rules
         self.audit = audit
-        counters = ", ".join(f"{name} bigint" for name in _GAINS)
+        counters = ", ".join(f"{name} bigint" for name in _COUNTERS)
         self.pairs = UpsertTable(spark, f"{folder}/pairs", f"{TOTALS_SCHEMA}, gains struct<{counters}>", PAIR)
         self.merchants = TotalsTable(spark, f"{folder}/merchants", f"merchant string, {counters}", ["merchant"])
         register, finding = f"{_MATCH_SCHEMA}, holds boolean, is_first boolean", [*PAIR, "patternid", "actiontype"]
         self.register = UpsertTable(spark, f"{folder}/register", register, finding)
+        self._corrected = BatchTable(spark, f"{folder}/corrected", register)
+        self._corrections = Folder(spark, f"{folder}/corrections")
         self._rules_used = StoredValue(spark, f"{folder}/rules")
         self._match_counts = StoredValue(spark, f"{folder}/match_counts")
 
@@ -77,39 +99,64 @@ class DetectionJob(BatchJob):
         return stream.select([F.col(name).try_cast(kind).alias(name) for name, kind in types.items()])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        started_at = datetime.now(UTC)
+        started_at, corrections = datetime.now(UTC), self._corrections.numbered("step")
+        step = batch_no + len(corrections)
         with self.audit.reporting_failure("DETECTION", self.folder) if self.audit else nullcontext():
-            rules_changed = self._rules_used.change_to(repr(self.rules), batch_no)
-            if self.register.next_batch_no() <= batch_no:
-                self._add(batch, batch_no)
+            if corrections and not self._corrected.has_batch(corrections[-1]):
+                raise CorrectionUnfinishedError(f"a correction of {self.folder} must be finished first")
+            rules_changed = self._rules_used.change_to(repr(self.rules), step)
+            if self.register.next_batch_no() <= step:
+                added = materialize(pair_totals(batch))
+                self._store_totals(added, added.select(*PAIR), step, replacing=False)
                 # What other rules have found can't be carried over.
-                found, known = self._check_all() if rules_changed and batch_no else self._check_batch(batch_no)
-                self.register.merge(_changes(found, known), batch_no)
-            self._count_matches(batch_no)
-            self._pass_on(batch_no, started_at)
-
-    def findings(self) -> DataFrame:
-        """The findings that hold over all rows so far."""
-        return self.register.read().where("holds").select(*MATCH_COLUMNS)
-
-    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
-        """Hand what a batch has changed to whoever needs it."""
-
-    def _add(self, batch: DataFrame, batch_no: int) -> None:
-        added = materialize(pair_totals(batch))
-        earlier = self.pairs.read(before=batch_no, among=added.select(*PAIR))
-        parts = added.withColumn("is_new", F.lit(True)).union(earlier.drop("gains").withColumn("is_new", F.lit(False)))
-        totals = [F.expr(f"{function}({name}) AS {name}") for name, function in TOTALS_AGGREGATES.items()]
-        gains = F.struct(*(F.expr(f"{gain} AS {name}") for name, gain in _GAINS.items())).alias("gains")
-        self.pairs.merge(parts.groupBy(*PAIR).agg(*totals, gains), batch_no)
-        self.merchants.merge(self.pairs.brought_by(batch_no).select("merchant", "gains.*"), batch_no)
+                self._store_findings(*self._check_all() if rules_changed and step else self._check_step(step), step)
+            self._audit_matches(self._count_matches(step), batch_no)
+            self._pass_on(self._changes_since_last_batch(step), batch_no, started_at)
+
+    def findings(self, before: int | None = None) -> DataFrame:
+        """The findings that hold over all rows so far, or that held when step `before` began."""
+        return self.register.read(before=before).where("holds").select(*MATCH_COLUMNS)
+
+    def reserve_step(self, step: int) -> None:
+        """Keep the `step` after the last committed batch for a correction. No batch is taken until that is done."""
+        (self._corrections / f"step={step}").create()
+
+    def correct(self, pairs: DataFrame, silver: DataFrame, step: int) -> None:
+        """Count these `pairs` anew from `silver`, which must be all rows seen so far. Repeating it changes nothing.
+
+        Counting anew, unlike subtracting, leaves no trace of an absurd amount in the sums. The findings that it
+        changes are passed on with the next batch.
+        """
+        if self.register.next_batch_no() <= step:
+            pairs = materialize(pairs.select(*PAIR).distinct())
+            rows = null_safe_join(self.transform(silver), pairs, PAIR, "left_semi")
+            self._store_totals(pair_totals(rows), pairs, step, replacing=True)
+            self._store_findings(*self._check_step(step), step)
+        if not self._corrected.has_batch(step):
+            self._count_matches(step)
+            self._corrected.append(self.register.brought_by(step), step)
+
+    def _pass_on(self, changes: DataFrame, batch_no: int, started_at: datetime) -> None:
+        """Hand the register's new rows to whoever needs them."""
+
+    def _changes_since_last_batch(self, step: int) -> DataFrame:
+        corrections = takewhile(self._corrected.has_batch, range(step - 1, -1, -1))
+        return reduce(DataFrame.union, map(self._corrected.batch, corrections), self.register.brought_by(step))
+
+    def _store_totals(self, totals: DataFrame, pairs: DataFrame, step: int, *, replacing: bool) -> None:
+        self.pairs.merge(_next_totals(totals, self.pairs.read(before=step, among=pairs), replacing=replacing), step)
+        self.merchants.merge(self.pairs.brought_by(step).select("merchant", "gains.*"), step)
+
+    def _store_findings(self, found: DataFrame, known: DataFrame, step: int) -> None:
+        self.register.merge(_changes(found, known), step)
 
     def _check_all(self) -> tuple[DataFrame, DataFrame]:
-        return self.rules.matches(materialize(self.pairs.read().drop("gains"))), self.register.read()
+        totals = self.pairs.read().where("txn_count > 0").drop("gains")
+        return self.rules.matches(materialize(totals)), self.register.read()
 
-    def _check_batch(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """The findings that hold among those that the batch can have changed, and the register's rows for those."""
-        rules, pairs, touched = self.rules, self.pairs.brought_by(batch_no), self.merchants.keys_of(batch_no)
+    def _check_step(self, step: int) -> tuple[DataFrame, DataFrame]:
+        """The findings that hold among those that the step can have changed, and the register's rows for those."""
+        rules, pairs, touched = self.rules, self.pairs.brought_by(step), self.merchants.keys_of(step)
         merchants = materialize(self.merchants.read(among=touched))
         matches = [rules.child.matches(_with_means(pairs)), rules.dei.matches(merchants)]
         eligible = merchants.where(rules.upgrade.is_eligible()).select("merchant")
@@ -118,15 +165,18 @@ class DetectionJob(BatchJob):
         found = reduce(DataFrame.union, (rows.select(*MATCH_COLUMNS) for rows in matches))
 
         known = self.register.read(among=touched)
-        in_batch = null_safe_join(known, pairs.select(*PAIR, F.lit(True).alias("in_batch")), PAIR, "left")
-        concerned = in_batch.where(F.col("in_batch") | (F.col("patternid") != rules.child.pattern_id))
-        return found, concerned.drop("in_batch")
+        marked = null_safe_join(known, pairs.select(*PAIR, F.lit(True).alias("is_touched")), PAIR, "left")
+        concerned = marked.where(F.col("is_touched") | (F.col("patternid") != rules.child.pattern_id))
+        return found, concerned.drop("is_touched")
 
-    def _count_matches(self, batch_no: int) -> None:
-        changes = self.register.brought_by(batch_no).groupBy("patternid").agg(F.expr("sum(if(holds, 1, -1))"))
-        counts = Counter(self._match_counts.before(batch_no))
+    def _count_matches(self, step: int) -> Counter[str]:
+        changes = self.register.brought_by(step).groupBy("patternid").agg(F.expr("sum(if(holds, 1, -1))"))
+        counts = Counter(self._match_counts.before(step))
         counts.update(dict(changes.collect()))
-        self._match_counts.change_to(dict(counts), batch_no)
+        self._match_counts.change_to(dict(counts), step)
+        return counts
+
+    def _audit_matches(self, counts: Counter[str], batch_no: int) -> None:
         if self.audit:
             version = {"status": SUCCESS, "file_path": f"{self.folder}/batch_no={batch_no}"}
             patterns = self.rules.pattern_ids
@@ -157,9 +207,10 @@ class ChangeFeedJob(DetectionJob):
         super().__init__(spark, folder, rules, audit)
         self.feed = BatchTable(spark, f"{folder}/feed", f"{_MATCH_SCHEMA}, change_type string")
 
-    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
-        change_type = F.when(F.col("holds"), RAISED).otherwise(WITHDRAWN).alias("change_type")
-        self.feed.append(self.register.brought_by(batch_no).select(*MATCH_COLUMNS, change_type), batch_no)
+    def _pass_on(self, changes: DataFrame, batch_no: int, started_at: datetime) -> None:
+        net = changes.groupBy(*MATCH_COLUMNS).agg(F.expr("sum(if(holds, 1, -1)) AS sign")).where("sign != 0")
+        change_type = F.when(F.col("sign") > 0, RAISED).otherwise(WITHDRAWN).alias("change_type")
+        self.feed.append(net.select(*MATCH_COLUMNS, change_type), batch_no)
 
 
 class _ExportJob(DetectionJob):
@@ -173,13 +224,13 @@ class _ExportJob(DetectionJob):
         self.passed_on = BatchTable(spark, f"{folder}/passed_on", _MATCH_SCHEMA)
 
     @abstractmethod
-    def _to_export(self, batch_no: int) -> DataFrame:
+    def _to_export(self, changes: DataFrame) -> DataFrame:
         """The findings that go to gold after this batch."""
 
-    def _pass_on(self, batch_no: int, started_at: datetime) -> None:
+    def _pass_on(self, changes: DataFrame, batch_no: int, started_at: datetime) -> None:
         if self.gold.has_run(batch_no) and not self.passed_on.has_batch(batch_no):
             raise FileExistsError(f"run {batch_no} in {self.gold.folder} was exported by another job")
-        self.passed_on.append(self._to_export(batch_no), batch_no)
+        self.passed_on.append(self._to_export(changes), batch_no)
         detections = self.passed_on.batch(batch_no).withColumns(run_stamps(started_at, detected_at=datetime.now(UTC)))
         self.gold.export(batch_no, number_stored(detections), started_at=started_at)
 
@@ -187,12 +238,12 @@ class _ExportJob(DetectionJob):
 class ExportAllJob(_ExportJob):
     """Exports every finding that holds after each batch, so a finding recurs for as long as it holds."""
 
-    def _to_export(self, batch_no: int) -> DataFrame:
+    def _to_export(self, changes: DataFrame) -> DataFrame:
         return in_few_files(self.findings())
 
 
 class ExportNewJob(_ExportJob):
     """Exports each finding once, after the first batch with which it holds."""
 
-    def _to_export(self, batch_no: int) -> DataFrame:
-        return self.register.brought_by(batch_no).where("is_first").select(*MATCH_COLUMNS)
+    def _to_export(self, changes: DataFrame) -> DataFrame:
+        return changes.where("is_first").select(*MATCH_COLUMNS)
