@@ -46,6 +46,17 @@ def test_random_histories_equal_a_replay(spark):
     assert not runs_python(judged)
 
 
+def test_a_hot_target_whose_entries_bunch_up(spark):
+    times = spark.range(150_000).selectExpr("id", "timestamp_seconds(if(id = 0, -8000000000, id)) AS time")
+    entries = times.selectExpr("'l'", "'hot.test'", "if(id % 2 = 0, 'block', 'allow')", "time")
+    captures = times.selectExpr("id", "'http://hot.test/' AS url", "time AS fetched_at")
+    judged = judge_captures(captures, entries.toDF("list_name", "target", "action", "listed_at"))
+    assert rows_of(judged.selectExpr("id % 2", "verdict", "valid_from = fetched_at").distinct()) == [
+        (0, "block", True),
+        (1, "allow", True),
+    ]
+
+
 def test_log_becomes_intervals(spark):
     entries = [
         ("l", "HTTP://A.test./x/", "block", day(1)),

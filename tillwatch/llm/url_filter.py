@@ -27,6 +27,9 @@ _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 # Running minima over a target's entries are cut into sections of about a day.
 _SECTION_SHIFT = 36
 
+# In microseconds, the end of an interval that hasn't ended.
+_NEVER = 2**63 - 1
+
 
 def _host(url: Column) -> Column:
     return F.nullif(F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit(".")), F.lit(""))
@@ -92,30 +95,23 @@ def _covering_targets(captures: DataFrame, most_labels: int, most_segments: int)
 def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join of each probe's `target` and `time` with the intervals around that time.
 
-    A target's history is cut into as many slots as it has intervals, and the slot is part of the join
-    key. A probe therefore meets a few intervals, not all that its target ever had.
+    Time is cut into slots at several scales, each sixteen times the last. An interval is filed under the one or
+    two slots that it touches at the scale of its own length, and a probe looks into its slot at each scale that
+    its target uses. It thus meets a few intervals of each list, however many there are and however they bunch.
     """
+    start, stop, time = _micros("valid_from"), F.coalesce(_micros("valid_to"), F.lit(_NEVER)), F.col("time")
+    scale = F.least(4 * F.ceil(F.log2(F.try_subtract(stop, start)) / 4), F.lit(63)).cast("int")
 
-    def slot(time: Column) -> Column:
-        return F.floor((F.least(time, "latest") - F.col("earliest")) / F.col("slot_width"))
+    def slot(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("scale"))
 
-    start, stop = _micros("valid_from"), _micros("valid_to")
-    histories = materialize(
-        intervals.groupBy("target").agg(
-            F.min(start).alias("earliest"),
-            F.max(start).alias("latest"),
-            ((F.max(start) - F.min(start)) / F.count("*") + 1).alias("slot_width"),
-        )
-    )
-    slotted = intervals.join(histories, "target").select(
-        *intervals.columns, F.explode(F.sequence(slot(start), slot(stop))).alias("slot")
-    )
-    time = F.col("time")
+    scaled = intervals.withColumn("scale", scale)
+    filed = scaled.withColumn("slot", F.explode(F.sequence(slot(start), slot(stop - 1))))
     return (
-        probes.join(histories, "target")
+        probes.join(materialize(scaled.select("target", "scale").distinct()), "target")
         .withColumn("slot", slot(time))
-        .join(materialize(slotted), ["target", "slot"])
-        .where((start <= time) & (stop.isNull() | (time < stop)))
+        .join(filed, ["target", "scale", "slot"])
+        .where((start <= time) & (time < stop))
     )
 
 
@@ -134,7 +130,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     most_labels, most_segments = intervals.selectExpr(
         "max(size(split(substring_index(target, '/', 1), '[.]')))", "max(size(split(target, '/'))) - 1"
     ).first()
-    keys = {"url": F.col("url"), "time": F.coalesce(_micros("fetched_at"), F.lit(2**63 - 1))}
+    keys = {"url": F.col("url"), "time": F.coalesce(_micros("fetched_at"), F.lit(_NEVER - 1))}
     distinct = captures.select(*(value.alias(name) for name, value in keys.items())).distinct()
     precedence = F.expr("struct(-n_labels, -n_segments, action != 'block', list_name)")
     deciding = (
