@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_sorted
 from tillwatch.operators.pairs import comparable
 from tillwatch.operators.patterns import ChildRule, Rules
