@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -127,3 +128,10 @@ def test_batches_end_after_they_start(case, results):
 @cases("silver_compaction")
 def test_compaction_never_adds_files(case, results):
     assert all(1 <= row["files_after"] <= row["files_before"] for row in results[case].result().to_pylist())
+
+
+def test_a_column_that_silver_does_not_know_passes_unchanged(spark, odd_dir, tmp_path):
+    bronze = pq.read_table(f"{odd_dir}/raw_transactions.parquet")[:100]
+    pq.write_table(bronze.append_column("channel", bronze["merchant"]), tmp_path / "raw_transactions.parquet")
+    silver = JOBS["bronze_to_silver"](spark, str(tmp_path)).toArrow()
+    assert silver.sort_by("seq_no")["channel"] == bronze.sort_by("seq_no")["merchant"]

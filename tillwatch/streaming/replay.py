@@ -15,6 +15,8 @@ from tillwatch.streaming.job import catch_up
 _FILES_PER_CORE = 6
 _MIN_FILE_ROWS = 15_000
 
+_LOAD = "replayed_load"
+
 
 class _Deliveries:
     """A copy of the data with a folder per load, delivered to `stream` in ascending order.
@@ -35,7 +37,7 @@ class _Deliveries:
         if self._deliveries == len(self.loads):
             return False
         load = self.loads[self._deliveries]
-        (self._waiting / f"load={load}").move_to(self._delivered / f"load-{load}")
+        (self._waiting / f"{_LOAD}={load}").move_to(self._delivered / f"load-{load}")
         self._deliveries += 1
         return True
 
@@ -61,11 +63,11 @@ class Replay(_Deliveries):
     def __init__(self, table: DataFrame, load: Column | None = None):
         spark = table.sparkSession
         super().__init__(spark)
-        by_load = table.withColumn("load", F.col("load_no") if load is None else load)
+        by_load = table.withColumn(_LOAD, F.col("load_no") if load is None else load)
         file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
         with workload_defaults(spark):
-            by_load.write.partitionBy("load").option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
-        self.loads = self._waiting.numbered("load")
+            by_load.write.partitionBy(_LOAD).option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
+        self.loads = self._waiting.numbered(_LOAD)
         self.stream = parquet_stream(self._delivered, table.schema)
 
 
@@ -74,6 +76,6 @@ class LandingReplay(_Deliveries):
 
     def __init__(self, chunk_files: DataFrame, load: Column):
         super().__init__(chunk_files.sparkSession)
-        restore_landing(chunk_files, self._waiting.path, subfolder=F.format_string("load=%d/", load))
-        self.loads = self._waiting.numbered("load")
+        restore_landing(chunk_files, self._waiting.path, subfolder=F.format_string(f"{_LOAD}=%d/", load))
+        self.loads = self._waiting.numbered(_LOAD)
         self.stream = stream_files(chunk_files.sparkSession, self._delivered.path)
