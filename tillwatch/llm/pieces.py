@@ -34,7 +34,7 @@ _SCORE_UNIT = 2.0**-20
 
 _LONGEST_CHARACTER = 4
 
-_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
 _LATTICE_BYTES_AT_ONCE = 64 * 1024
 _TEXTS_DECODED_AT_ONCE = 1_000
 
