@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import rows_of, table
 from tests.llm.brute_force import components, with_clashing_columns
+from tillwatch.llm import embedding_dedup
 from tillwatch.llm.embedding_dedup import Collisions, near_duplicate_vectors
 from tillwatch.llm.queries import embedding_groups
 from tillwatch.llm.vectors import to_matrix, unit_rows
@@ -44,6 +45,21 @@ def test_groups_around_the_threshold_equal_brute_force(spark, settings):
     assert rows_of(near_duplicate_vectors(frame, settings)) == expected_rows(vectors, labels)
 
 
+def test_a_mass_of_near_copies_is_counted_rather_than_compared(spark, monkeypatch):
+    link_tile = embedding_dedup._link_tile
+
+    def only_with_an_outsider(key, tile, settings):
+        assert any(cells[-1] >= 0 for cells in tile["earlier_cells"].to_pylist())
+        return link_tile(key, tile, settings)
+
+    monkeypatch.setattr(embedding_dedup, "_link_tile", only_with_an_outsider)
+    vectors = np.eye(16)[0] + np.random.default_rng(2).normal(0, 0.005, (1_200, 16))
+    vectors[:10, 1] += 0.2
+    vectors, labels = vectors.astype(np.float32), np.zeros(1_200, int)
+    frame = table(spark, list(zip(range(1_200), vectors, labels)), VECTORS)
+    assert rows_of(near_duplicate_vectors(frame, Collisions(block_rows=100))) == expected_rows(vectors, labels)
+
+
 def test_needed_collisions_give_the_promised_recall():
     settings = Collisions(miss_rate=0.1)
     offset = np.array([1, 0]) - [0.98, np.sqrt(1 - 0.98**2)]

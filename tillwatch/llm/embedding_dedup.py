@@ -7,6 +7,9 @@ only pairs with enough collisions have their cosine computed. The binomial distr
 Windows alone leave a fixed share of all pairs to count, so a large label is first cut into cells by random
 hyperplanes, in as many independent tables as the same recall requires. A cell that is still too large, as a
 dense group is, is worked off in tiles. Tasks return counts and a spanning forest, never the links themselves.
+
+Near copies of one vector may make up much of a label. Those within half the threshold's angle of their centre, the
+label's core, all link with each other by the triangle inequality. They are counted, and compared only with the rest.
 """
 
 import math
@@ -29,6 +32,9 @@ from tillwatch.scratch import materialize
 
 _MOST_HYPERPLANES = 32
 
+# A label has a core if this many of its vectors lie on the same side of all hyperplanes.
+_LEAST_CROWD = 20
+
 # Each table shuffles the vectors once. Only this many do so at the same time.
 _TABLES_PER_PASS = 4
 
@@ -103,9 +109,9 @@ def _colliding(queries: np.ndarray, others: np.ndarray, settings: Collisions) ->
 
 def _link_tile(key: tuple, tile: pa.Table, settings: Collisions) -> pa.Table:
     """For each linked `node`, the rows that it links to in this tile and the `lower` node that stands for its group."""
-    *_, table, _, low_block, high_block = (value.as_py() for value in key)
+    *_, low_block, high_block = (value.as_py() for value in key)
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    earlier_cells = np.asarray(pc.list_flatten(tile["cells"])).reshape(len(tile), -1)[:, :table]
+    earlier_cells = np.asarray(pc.list_flatten(tile["earlier_cells"])).reshape(len(tile), -1)
     vectors = _scaled(tile["embedding"])
     lengths = np.linalg.norm(vectors, axis=1)
     projections = unit_rows(vectors) @ settings.directions(0, vectors.shape[1], settings.lines)
@@ -119,7 +125,7 @@ def _link_tile(key: tuple, tile: pa.Table, settings: Collisions) -> pa.Table:
         left, right = low[part][has_rows], high[has_columns]
         cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
         linked = passed[has_rows][:, has_columns] & (cosines >= settings.min_cosine)
-        # A pair counts in the first table in which it shares a cell.
+        # A pair counts in the first table in which it shares a cell. The core is a cell before all others.
         for cells in earlier_cells.T:
             linked &= cells[left, None] != cells[right]
         links[left] += linked @ copies[right]
@@ -140,32 +146,72 @@ def _cheapest_cut(size: Column, settings: Collisions) -> Column:
     return F.least(*map(cut, range(_MOST_HYPERPLANES + 1)))
 
 
-def _with_cells(distinct: DataFrame, cuts: DataFrame, settings: Collisions) -> DataFrame:
+def _cells(hyperplanes: Column, tables: Column, settings: Collisions) -> Column:
+    """The cell of `embedding` in each table."""
+
     @F.arrow_udf("array<long>")
-    def cells_of(embeddings: pa.Array, hyperplanes: pa.Array, tables: pa.Array) -> pa.Array:
-        vectors, bits, counts = _scaled(embeddings), hyperplanes.to_numpy().astype(np.int64), tables.to_numpy()
+    def cells_of(embeddings: pa.Array, plane_counts: pa.Array, table_counts: pa.Array) -> pa.Array:
+        vectors, bits, counts = _scaled(embeddings), plane_counts.to_numpy().astype(np.int64), table_counts.to_numpy()
         cells = np.empty((len(vectors), counts.max()), np.int64)
         for table in range(counts.max()):
             normals = settings.directions(1 + table, vectors.shape[1], _MOST_HYPERPLANES)[:, : bits.max()]
             cells[:, table] = (vectors @ normals > 0) @ (1 << np.arange(bits.max())) % (1 << bits)
         return pa.ListArray.from_arrays(offsets_of(counts), cells[np.arange(counts.max()) < counts[:, None]])
 
-    cells = cells_of("embedding", "hyperplanes", "tables").alias("cells")
-    return distinct.join(cuts, "label").select("label", "node", "copies", "embedding", cells)
+    return cells_of("embedding", hyperplanes, tables)
+
+
+def _core_members(distinct: DataFrame, settings: Collisions) -> DataFrame:
+    """The `label`, `node` and `copies` of the vectors in a core. Its centre is the mean of the fullest fine cell."""
+    spotted = distinct.withColumn("spot", _cells(F.lit(_MOST_HYPERPLANES), F.lit(1), settings)[0])
+    crowded = spotted.groupBy("label", "spot").count().where(F.col("count") >= _LEAST_CROWD)
+    fullest = materialize(crowded.groupBy("label").agg(F.expr("max_by(spot, struct(count, spot)) AS spot")))
+    centres = (
+        spotted.join(fullest, ["label", "spot"])
+        .select("label", F.posexplode("embedding").alias("axis", "component"))
+        .groupBy("label", "axis")
+        .agg(F.avg("component").alias("mean"))
+        .groupBy("label")
+        .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
+    )
+
+    @F.arrow_udf("double")
+    def cosine(embeddings: pa.Array, centre: pa.Array) -> pa.Array:
+        left, right = unit_rows(_scaled(embeddings)), unit_rows(_scaled(centre))
+        width = min(left.shape[1], right.shape[1])
+        return pa.array((left[:, :width] * right[:, :width]).sum(axis=1))
+
+    is_inside = cosine("embedding", "centre") > math.cos(math.acos(settings.min_cosine) / 2) + 1e-9
+    return distinct.join(materialize(centres), "label").where(is_inside).select("label", "node", "copies")
+
+
+def _link_cores(core: DataFrame) -> DataFrame:
+    totals = core.groupBy("label").agg(F.min("node").alias("lower"), F.sum("copies").alias("rows"))
+    return core.join(materialize(totals), "label").selectExpr("node", "lower", "rows - copies AS links")
 
 
 def _link_tables(placed: DataFrame, tables: range, settings: Collisions) -> DataFrame:
-    cell = ["label", "table", "cell"]
+    """Each pair of a cell's blocks is a tile. Where a cell has several, the core has its own, which never meet."""
+    cell, in_core, draw = ["label", "table", "cell"], F.col("in_core"), F.xxhash64("node")
     # Before a plain explode, Spark would compute the cells once more just to see that there are any.
     members = placed.select("*", F.posexplode_outer("cells").alias("table", "cell")).where(F.col("table").isin(*tables))
-    sizes = members.groupBy(cell).agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
+    sizes = members.groupBy(cell).agg(
+        F.ceil(F.count_if(~in_core) / settings.block_rows).alias("outer_blocks"),
+        F.ceil(F.count_if(in_core) / settings.block_rows).alias("core_blocks"),
+        (F.count("*") > settings.block_rows).alias("is_split"),
+    )
+    is_set_apart = in_core & (F.col("core_blocks") > 0)
+    core_block = F.col("outer_blocks") + F.pmod(draw, "core_blocks")
+    partners = F.col("outer_blocks") + F.when(is_set_apart, 0).otherwise(F.col("core_blocks"))
     return (
-        members.join(materialize(sizes.where("blocks > 1")), cell, "left")
-        .fillna({"blocks": 1})
-        .withColumns({"block": F.pmod(F.xxhash64("node"), "blocks"), "cells": F.slice("cells", 1, F.col("table") + 1)})
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
+        members.join(materialize(sizes.where("is_split")), cell, "left")
+        .fillna({"outer_blocks": 1, "core_blocks": 0})
+        .where(partners > 0)
+        .withColumn("block", F.when(is_set_apart, core_block).otherwise(F.pmod(draw, "outer_blocks")))
+        .withColumn("earlier_cells", F.expr("array_append(slice(cells, 1, table), if(in_core, -1, node))"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*cell, "low_block", "high_block", "block", "node", "copies", "embedding", "earlier_cells")
         .groupBy(*cell, "low_block", "high_block")
         .applyInArrow(lambda key, tile: _link_tile(key, tile, settings), "node long, lower long, links long")
     )
@@ -193,9 +239,15 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Collisions = Collisions
     labels = distinct.groupBy("label").count().where("count > 1")
     cuts = materialize(labels.withColumn("cut", _cheapest_cut(F.col("count"), settings)).select("label", "cut.*"))
     tables = range(cuts.agg(F.max("tables")).first()[0] or 1)
-    placed = _with_cells(distinct, cuts, settings)
+    core = materialize(_core_members(distinct, settings))
+    placed = (
+        distinct.join(cuts, "label")
+        .join(core.selectExpr("node", "true AS in_core"), "node", "left")
+        .fillna({"in_core": False})
+        .withColumn("cells", _cells(F.col("hyperplanes"), F.col("tables"), settings))
+    )
     passes = (_link_tables(placed, tables[part], settings) for part in spans(len(tables), _TABLES_PER_PASS))
-    found = reduce(DataFrame.union, map(materialize, passes))
+    found = reduce(DataFrame.union, map(materialize, passes), _link_cores(core))
 
     nodes = distinct.drop("embedding").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     groups = with_component_id(nodes, found.where("node != lower").select("node", "lower"))
