@@ -60,6 +60,40 @@ def test_a_mass_of_near_copies_is_counted_rather_than_compared(spark, monkeypatc
     assert rows_of(near_duplicate_vectors(frame, Collisions(block_rows=100))) == expected_rows(vectors, labels)
 
 
+def several_masses() -> np.ndarray:
+    """Four tight masses among scattered vectors. The last two lie the threshold apart, so some of their pairs link."""
+    random, centres = np.random.default_rng(4), np.eye(24)[:4]
+    centres[3] = 0.98 * centres[2] + np.sqrt(1 - 0.98**2) * centres[3]
+    masses = centres.repeat([500, 400, 300, 300], axis=0) + random.normal(0, 0.004, (1_500, 24))
+    return random.permutation(np.r_[masses, masses[::50], random.standard_normal((300, 24))]).astype(np.float32)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [Collisions(block_rows=250), Collisions(cell_rows=20, block_rows=250), Collisions(block_rows=250, cores=2)],
+    ids=["one cell", "many cells", "more masses than cores"],
+)
+def test_several_masses_in_a_label_equal_brute_force(spark, settings):
+    vectors = several_masses()
+    labels = np.zeros(len(vectors), int)
+    frame = table(spark, list(zip(range(len(vectors)), vectors, labels)), VECTORS)
+    assert rows_of(near_duplicate_vectors(frame, settings)) == expected_rows(vectors, labels)
+
+
+def test_each_mass_of_a_label_is_counted_as_a_core(spark, monkeypatch):
+    link_tile = embedding_dedup._link_tile
+
+    def finding_no_links(key, tile, settings):
+        assert not len(links := link_tile(key, tile, settings))
+        return links
+
+    monkeypatch.setattr(embedding_dedup, "_link_tile", finding_no_links)
+    vectors = np.eye(16)[:3].repeat(400, axis=0) + np.random.default_rng(3).normal(0, 0.005, (1_200, 16))
+    vectors, labels = vectors.astype(np.float32), np.zeros(1_200, int)
+    frame = table(spark, list(zip(range(1_200), vectors, labels)), VECTORS)
+    assert rows_of(near_duplicate_vectors(frame)) == expected_rows(vectors, labels)
+
+
 def test_needed_collisions_give_the_promised_recall():
     settings = Collisions(miss_rate=0.1)
     offset = np.array([1, 0]) - [0.98, np.sqrt(1 - 0.98**2)]

@@ -8,8 +8,8 @@ Windows alone leave a fixed share of all pairs to count, so a large label is fir
 hyperplanes, in as many independent tables as the same recall requires. A cell that is still too large, as a
 dense group is, is worked off in tiles. Tasks return counts and a spanning forest, never the links themselves.
 
-Near copies of one vector may make up much of a label. Those within half the threshold's angle of their centre, the
-label's core, all link with each other by the triangle inequality. They are counted, and compared only with the rest.
+Near copies of a few vectors may make up much of a label. Those within half the threshold's angle of one centre, a
+core, all link with each other by the triangle inequality. They are counted, and compared only with the rest.
 """
 
 import math
@@ -21,7 +21,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import offsets_of, spans
@@ -32,8 +32,9 @@ from tillwatch.scratch import materialize
 
 _MOST_HYPERPLANES = 32
 
-# A label has a core if this many of its vectors lie on the same side of all hyperplanes.
+# A core takes at least this many vectors that lie on the same side of all hyperplanes.
 _LEAST_CROWD = 20
+_NO_CORE = 0
 
 # Each table shuffles the vectors once. Only this many do so at the same time.
 _TABLES_PER_PASS = 4
@@ -49,6 +50,7 @@ class Collisions:
     A pair right at that threshold is missed with a probability of at most `miss_rate`, nearer pairs far less often.
     There are `lines` projections, whose windows reach `window` standard deviations of such a pair's offset to either
     side. Cells aren't made smaller than `cell_rows`, and a task holds two blocks of about `block_rows` vectors.
+    A label has up to `cores` cores. Any further masses of near copies are compared in tiles, with the same result.
     """
 
     min_cosine: float = 0.98
@@ -57,6 +59,7 @@ class Collisions:
     window: float = 2.0
     cell_rows: int = 1_024
     block_rows: int = 4_096
+    cores: int = 32
     seed: int = 0
 
     def __post_init__(self):
@@ -125,7 +128,7 @@ def _link_tile(key: tuple, tile: pa.Table, settings: Collisions) -> pa.Table:
         left, right = low[part][has_rows], high[has_columns]
         cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
         linked = passed[has_rows][:, has_columns] & (cosines >= settings.min_cosine)
-        # A pair counts in the first table in which it shares a cell. The core is a cell before all others.
+        # A pair counts in the first table in which it shares a cell. A core is a cell before all others.
         for cells in earlier_cells.T:
             linked &= cells[left, None] != cells[right]
         links[left] += linked @ copies[right]
@@ -161,20 +164,35 @@ def _cells(hyperplanes: Column, tables: Column, settings: Collisions) -> Column:
     return cells_of("embedding", hyperplanes, tables)
 
 
-def _core_members(distinct: DataFrame, settings: Collisions) -> DataFrame:
-    """The `label`, `node` and `copies` of the vectors in a core. Its centre is the mean of the fullest fine cell."""
+def _core_centres(distinct: DataFrame, labels: DataFrame, settings: Collisions) -> DataFrame:
+    """The means of each label's fullest fine cells, as `centre`. Their `core` counts from 1, fullest first.
+
+    A centre costs a cosine for each vector of its label, so its cell must hold about as many pairs.
+    """
+    spot, crowd = ["label", "spot"], F.col("count").cast("double")
     spotted = distinct.withColumn("spot", _cells(F.lit(_MOST_HYPERPLANES), F.lit(1), settings)[0])
-    crowded = spotted.groupBy("label", "spot").count().where(F.col("count") >= _LEAST_CROWD)
-    fullest = materialize(crowded.groupBy("label").agg(F.expr("max_by(spot, struct(count, spot)) AS spot")))
-    centres = (
-        spotted.join(fullest, ["label", "spot"])
-        .select("label", F.posexplode("embedding").alias("axis", "component"))
-        .groupBy("label", "axis")
+    fullest = (
+        spotted.groupBy(spot)
+        .count()
+        .where(crowd >= _LEAST_CROWD)
+        .join(labels, "label")
+        .where(crowd * crowd >= F.col("size"))
+        .select(*spot, F.row_number().over(Window.partitionBy("label").orderBy(crowd.desc(), "spot")).alias("core"))
+        .where(F.col("core") <= settings.cores)
+    )
+    return (
+        spotted.join(materialize(fullest), spot)
+        .select("label", "core", F.posexplode("embedding").alias("axis", "component"))
+        .groupBy("label", "core", "axis")
         .agg(F.avg("component").alias("mean"))
-        .groupBy("label")
+        .groupBy("label", "core")
         .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
     )
 
+
+def _core_members(distinct: DataFrame, centres: DataFrame, settings: Collisions) -> DataFrame:
+    """The `label`, `node` and `copies` of the vectors in a `core`. Those near several centres join the first."""
+
     @F.arrow_udf("double")
     def cosine(embeddings: pa.Array, centre: pa.Array) -> pa.Array:
         left, right = unit_rows(_scaled(embeddings)), unit_rows(_scaled(centre))
@@ -182,34 +200,49 @@ def _core_members(distinct: DataFrame, settings: Collisions) -> DataFrame:
         return pa.array((left[:, :width] * right[:, :width]).sum(axis=1))
 
     is_inside = cosine("embedding", "centre") > math.cos(math.acos(settings.min_cosine) / 2) + 1e-9
-    return distinct.join(materialize(centres), "label").where(is_inside).select("label", "node", "copies")
+    inside = distinct.join(centres, "label").where(is_inside)
+    return inside.groupBy("label", "node", "copies").agg(F.min("core").alias("core"))
+
 
+def _link_cores(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("label", "core").agg(F.min("node").alias("lower"), F.sum("copies").alias("rows"))
+    return members.join(materialize(totals), ["label", "core"]).selectExpr("node", "lower", "rows - copies AS links")
 
-def _link_cores(core: DataFrame) -> DataFrame:
-    totals = core.groupBy("label").agg(F.min("node").alias("lower"), F.sum("copies").alias("rows"))
-    return core.join(materialize(totals), "label").selectExpr("node", "lower", "rows - copies AS links")
+
+def _block_layout(members: DataFrame, cell: list[str], settings: Collisions) -> DataFrame:
+    """A row per `core` of the cells that aren't one plain block.
+
+    Of a cell's `blocks`, a core that fills over half a block has `own_blocks` from `first_block` on. All other
+    vectors are dealt into the `shared_blocks`, which come first.
+    """
+    rows, own, whole_cell = F.col("count"), F.col("own_blocks"), Window.partitionBy(cell)
+    is_set_apart = (F.col("core") != _NO_CORE) & (2 * rows > settings.block_rows)
+    shared = F.ceil(F.sum(F.when(own == 0, rows).otherwise(0)).over(whole_cell) / settings.block_rows)
+    return (
+        members.groupBy(*cell, "core")
+        .count()
+        .withColumn("own_blocks", F.when(is_set_apart, F.ceil(rows / settings.block_rows)).otherwise(0))
+        .withColumns({"shared_blocks": shared, "blocks": shared + F.sum(own).over(whole_cell)})
+        .where("blocks > 1 OR own_blocks > 0")
+        .withColumn("first_block", F.col("shared_blocks") + F.sum(own).over(whole_cell.orderBy("core")) - own)
+    )
 
 
 def _link_tables(placed: DataFrame, tables: range, settings: Collisions) -> DataFrame:
-    """Each pair of a cell's blocks is a tile. Where a cell has several, the core has its own, which never meet."""
-    cell, in_core, draw = ["label", "table", "cell"], F.col("in_core"), F.xxhash64("node")
+    """Each pair of a cell's blocks is a tile, unless both are one core's own."""
+    cell, draw = ["label", "table", "cell"], F.xxhash64("node")
     # Before a plain explode, Spark would compute the cells once more just to see that there are any.
     members = placed.select("*", F.posexplode_outer("cells").alias("table", "cell")).where(F.col("table").isin(*tables))
-    sizes = members.groupBy(cell).agg(
-        F.ceil(F.count_if(~in_core) / settings.block_rows).alias("outer_blocks"),
-        F.ceil(F.count_if(in_core) / settings.block_rows).alias("core_blocks"),
-        (F.count("*") > settings.block_rows).alias("is_split"),
-    )
-    is_set_apart = in_core & (F.col("core_blocks") > 0)
-    core_block = F.col("outer_blocks") + F.pmod(draw, "core_blocks")
-    partners = F.col("outer_blocks") + F.when(is_set_apart, 0).otherwise(F.col("core_blocks"))
+    own_block = F.when(F.col("own_blocks") > 0, F.col("first_block") + F.pmod(draw, "own_blocks"))
     return (
-        members.join(materialize(sizes.where("is_split")), cell, "left")
-        .fillna({"outer_blocks": 1, "core_blocks": 0})
-        .where(partners > 0)
-        .withColumn("block", F.when(is_set_apart, core_block).otherwise(F.pmod(draw, "outer_blocks")))
-        .withColumn("earlier_cells", F.expr("array_append(slice(cells, 1, table), if(in_core, -1, node))"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        members.join(materialize(_block_layout(members, cell, settings)), [*cell, "core"], "left")
+        .fillna({"blocks": 1, "shared_blocks": 1, "own_blocks": 0, "first_block": 0})
+        .where("own_blocks < blocks")
+        .withColumn("block", own_block.otherwise(F.pmod(draw, "shared_blocks")))
+        .withColumn("core_cell", F.when(F.col("core") == _NO_CORE, F.col("node")).otherwise(-F.col("core")))
+        .withColumn("earlier_cells", F.expr("array_append(slice(cells, 1, table), core_cell)"))
+        .withColumn("other", F.expr("explode(sequence(0L, blocks - own_blocks - 1))"))
+        .withColumn("other", F.expr("if(other < first_block, other, other + own_blocks)"))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .select(*cell, "low_block", "high_block", "block", "node", "copies", "embedding", "earlier_cells")
         .groupBy(*cell, "low_block", "high_block")
@@ -236,18 +269,20 @@ def near_duplicate_vectors(vectors: DataFrame, settings: Collisions = Collisions
     counted = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = distinct.groupBy("label").count().where("count > 1")
-    cuts = materialize(labels.withColumn("cut", _cheapest_cut(F.col("count"), settings)).select("label", "cut.*"))
-    tables = range(cuts.agg(F.max("tables")).first()[0] or 1)
-    core = materialize(_core_members(distinct, settings))
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("size")).where("size > 1")
+    cut = _cheapest_cut(F.col("size"), settings)
+    labels = materialize(sizes.withColumn("cut", cut).select("label", "size", "cut.*"))
+    tables = range(labels.agg(F.max("tables")).first()[0] or 1)
+    centres = materialize(_core_centres(distinct, labels, settings))
+    in_cores = materialize(_core_members(distinct, centres, settings))
     placed = (
-        distinct.join(cuts, "label")
-        .join(core.selectExpr("node", "true AS in_core"), "node", "left")
-        .fillna({"in_core": False})
+        distinct.join(labels, "label")
+        .join(in_cores.select("node", "core"), "node", "left")
+        .fillna({"core": _NO_CORE})
         .withColumn("cells", _cells(F.col("hyperplanes"), F.col("tables"), settings))
     )
     passes = (_link_tables(placed, tables[part], settings) for part in spans(len(tables), _TABLES_PER_PASS))
-    found = reduce(DataFrame.union, map(materialize, passes), _link_cores(core))
+    found = reduce(DataFrame.union, map(materialize, passes), _link_cores(in_cores))
 
     nodes = distinct.drop("embedding").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     groups = with_component_id(nodes, found.where("node != lower").select("node", "lower"))
