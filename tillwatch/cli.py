@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import TillwatchError
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule
+from tillwatch.plans.erasure import erase_from_lake, layers_of, left_to_delete
 from tillwatch.plans.lakehouse import BATCH_FILES, Lakehouse, Source
 from tillwatch.plans.live import run_live
 from tillwatch.plans.maintenance import repack_gold
@@ -93,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     retract = command("retract", parents=[layers, output], help="take a load back out of silver and the detector")
     retract.add_argument("load_no", type=int)
     retract.add_argument("--name", help="name of this retraction, if the same load has been retracted before")
+    erase = command("erase", parents=[layers, output], help="take customers out of bronze, silver, gold and the queue")
+    erase.add_argument("name", help="name of this erasure; the same one finishes it after a stop")
+    erase.add_argument("customers", help="text file, or folder of them, with one id per line")
     command("superseded", parents=[layers], help="list the folders that compaction has made unnecessary")
     compact = command("compact", parents=[layers], help="merge the small files of bronze and silver")
     compact.add_argument("--file-bytes", type=_count, default=DEFAULT_FILE_BYTES)
@@ -155,6 +159,12 @@ def _run(args: argparse.Namespace) -> None:
             _lakehouse(args).compact(args.file_bytes)
         case "retract":
             _deliver(retract_load(_lakehouse(args), args.load_no, args.name), args.output)
+        case "erase":
+            lake = _lakehouse(args)
+            customers = lake.spark.read.text(args.customers).toDF("customer")
+            _deliver(erase_from_lake(lake, customers, args.name), args.output)
+            if folders := left_to_delete(layers_of(lake)):
+                print("To complete the erasure, delete these older copies:", *folders, sep="\n")
         case "superseded":
             for folder in _lakehouse(args).superseded():
                 print(folder)

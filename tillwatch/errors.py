@@ -46,3 +46,7 @@ class CheckpointLostError(TillwatchError):
 
 class CorrectionUnfinishedError(TillwatchError):
     """A correction of the detector's totals was stopped halfway, and must be run again before any new batch."""
+
+
+class ErasureOutdatedError(TillwatchError):
+    """An erasure was begun with other customers, or other rows of them, than there are now."""

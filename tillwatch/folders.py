@@ -14,6 +14,13 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 
+def plain_name(name: str) -> str:
+    """Return `name` if it is safe as the name of a file or folder on any store."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"the name {name!r} may hold only letters, digits, dots, dashes and underscores")
+    return name
+
+
 class Folder:
     """A path on a Hadoop file system. `str(folder)` is what Spark's readers and writers take."""
 
@@ -82,6 +89,11 @@ class Folder:
         fs, path = (self / pattern)._resolve()
         return bool(fs.globStatus(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs below this folder that match the glob `pattern`."""
+        fs, path = (self / pattern)._resolve()
+        return [status.getPath().toString() for status in fs.globStatus(path) or ()]
+
     def numbered(self, label: str) -> list[int]:
         """The numbers of the subfolders named `<label>=<number>`, ascending."""
         fs, path = self._resolve()

@@ -1,12 +1,11 @@
 """Taking a bad delivery back out of silver and the detector."""
 
 import json
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.folders import Folder
+from tillwatch.folders import Folder, plain_name
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.schemas import MATCH_COLUMNS
 from tillwatch.scratch import scratch_scope
@@ -24,9 +23,7 @@ def retract(lake: Lakehouse, unwanted: Column, name: str) -> DataFrame:
     was stopped, and removes nothing twice. Returns each finding that held before or holds after, with its `outcome`:
     kept, withdrawn or raised.
     """
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
-        raise ValueError("the name of a retraction may hold only letters, digits, dots, dashes and underscores")
-    detector, silver = lake.detector, lake.silver.table
+    name, detector, silver = plain_name(name), lake.detector, lake.silver.table
     begun = Folder(lake.spark, detector.folder) / "retractions"
     with lake.audit.reporting_failure(RETRACTION_JOB), workload_defaults(lake.spark), scratch_scope():
         if not (begun / name).exists():

@@ -2,10 +2,13 @@
 
 import logging
 import math
+import uuid
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.folders import Folder
@@ -16,6 +19,8 @@ from tillwatch.schemas import DETECTION_COLUMNS, text_schema
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import task_slots, workload_defaults
 from tillwatch.sinks.catalog import CatalogName
+from tillwatch.sinks.stores import Store
+from tillwatch.task_store import task_store
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +29,18 @@ FILE_ROWS = 50
 _SCHEMA = text_schema(DETECTION_COLUMNS)
 _FILES_PER_FOLDER = 1_000
 _PLACE = ("route", "run_no", "run_stamp", "first_file")
+_EVERY_QUEUE = "through=*/_queue/run_no=*"
 
 # Marks an export that holds all runs from 0 on.
 _ALL_RUNS = "_all_runs"
 
 
-class GoldFolder:
+def _file_name() -> Column:
+    """The path of a row's file below the gold folder."""
+    return F.substring_index("_metadata.file_path", "/", -len(_PLACE) - 2)
+
+
+class GoldFolder(Store):
     """Numbered export runs, published by one rename together with the queue that they leave.
 
         through=3/route=direct/run_no=3/run_stamp=20241226T034603/first_file=0/part-....c000.snappy.parquet
@@ -41,6 +52,8 @@ class GoldFolder:
     With a `queue_name`, any session can query the queue through the catalog.
     """
 
+    side_files = (_ALL_RUNS,)
+
     def __init__(self, spark: SparkSession, path: str, file_rows: int = FILE_ROWS, *, queue_name: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -120,6 +133,33 @@ class GoldFolder:
                 self._publish(plan.last_run, plan.routed(self._files_per_folder(files), drain), files, _ALL_RUNS)
         return plan.runs.select("starttime", "detection_count", "run_no")
 
+    def places(self) -> dict[str, Folder]:
+        return {"through": self.folder}
+
+    def rows_in(self, label: str) -> DataFrame:
+        """The exported rows and those of every queue that a run has left, with their `file_name` and `row_no` in it."""
+        rows = self._read_below(list(filter(self.folder.has_match, ["through=*/route=*", _EVERY_QUEUE])))
+        number = F.regexp_extract(_file_name(), "=(-?[0-9]+)/", 1).cast("bigint")
+        return rows.withColumns({"file_name": _file_name(), "row_no": F.col("_metadata.row_index"), label: number})
+
+    def write_copies(self, rows: DataFrame, label: str, target: Folder) -> None:
+        """Consumers know a file by its name, which Spark's writer can't keep. So tasks write the files themselves."""
+        store, root = task_store(target.create())
+
+        def write(file: pa.Table) -> pa.Table:
+            draft, path = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{file['file_name'][0].as_py()}"
+            pq.write_table(file.sort_by("row_no").select(DETECTION_COLUMNS), draft, filesystem=store)
+            store.create_dir(path.rpartition("/")[0])
+            store.move(draft, path)
+            return file.select(["file_name"])[:1]
+
+        rows.groupBy("file_name").applyInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+    def refresh(self) -> None:
+        """Look at the queue anew, after rows have been taken out of it."""
+        self._queue_sizes = {None: 0}
+        self._name_queue(self.last_run())
+
     def _follows_own_run(self, run_no: int) -> bool:
         return run_no - 1 in self._queue_sizes
 
@@ -187,7 +227,7 @@ class GoldFolder:
             {
                 "run_stamp": F.coalesce("run_stamp", F.lit("")),
                 "file_no": F.col("first_file") + counter,
-                "file_name": F.substring_index("_metadata.file_path", "/", -len(_PLACE) - 2),
+                "file_name": _file_name(),
             }
         ).drop("through", "first_file")
 
@@ -206,9 +246,9 @@ class GoldFolder:
 
     def run_summary(self) -> DataFrame:
         """For each run that stored anything: its `direct_files`, `drained_files` and `queued_after`."""
-        queues = "through=*/_queue/run_no=*"
+        queues = [_EVERY_QUEUE] if self.folder.has_match(_EVERY_QUEUE) else []
         run_no = F.regexp_extract("_metadata.file_path", "/_queue/run_no=([0-9]+)/", 1).cast("bigint")
-        queued = self._read_below([queues] if self.folder.has_match(queues) else []).select(run_no, F.lit(QUEUED))
+        queued = self._read_below(queues).select(run_no, F.lit(QUEUED))
         files = self.exported().select("run_no", "route", "file_no").distinct().drop("file_no")
         routes = {"direct_files": DIRECT, "drained_files": DRAINED, "queued_after": QUEUED}
         counts = [F.count_if(F.col("route") == route).alias(name) for name, route in routes.items()]

@@ -1,43 +1,99 @@
-"""Taking rows back out of a batch table.
+"""Taking rows back out of a store.
 
-    _removals/<name>/rows/       the rows that were taken out
+    _removals/<name>/rows/       the rows that were taken out, unless they were erased
     _removals/<name>/batch_no/   copies of the affected folders without them, until they are swapped in
     _removals/<name>/replaced/   the folders as they were
 
 All copies are prepared before the first folder is swapped, so a removal that was stopped can be finished by running
-it again. Nothing is deleted. The table must not be read or written meanwhile.
+it again. Nothing that an earlier run stored is deleted. The store must not be read or written meanwhile.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.folders import Folder
-from tillwatch.sinks.tables import SIDE_FILES, BatchTable, in_few_files
+from tillwatch.folders import Folder, OwnFolder
+from tillwatch.scratch import scratch_path
+from tillwatch.sinks.stores import Store
+from tillwatch.sinks.tables import BatchTable, in_few_files
+
+# Parts rows into those that go and those that stay.
+_Split = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+class ScratchTable(BatchTable):
+    """A batch table in this run's scratch folder. It made its batches itself, so it deletes those it replaces."""
+
+    def __init__(self, first_batch: DataFrame, label: str):
+        spark = first_batch.sparkSession
+        super().__init__(spark, scratch_path(spark, label), first_batch.schema)
+        self._written: list[OwnFolder] = []
+        self.append(first_batch, 0)
+
+    def _write(self, rows: DataFrame, draft: OwnFolder) -> None:
+        super()._write(rows, draft)
+        self._written.append(draft)
+
+    def retire(self, part: Folder, aside: Folder) -> None:
+        if own := next((batch for batch in self._written if batch.path == part.path), None):
+            own.remove()
+        else:
+            super().retire(part, aside)
 
 
 def remove_rows(table: BatchTable, unwanted: Column, name: str) -> DataFrame:
     """Rewrite just the folders that hold `unwanted` rows, and return those rows. A `name` is carried out only once."""
-    removals = table.folder / "_removals"
+    goes = unwanted.eqNullSafe(True)
+
+    def prepare(draft: Folder) -> None:
+        in_few_files(table.read().where(goes)).write.parquet((draft / "rows").path)
+        _copy_affected(table, lambda rows: (rows.where(goes), rows.where(~goes)), draft)
+
+    return table.spark.read.parquet((_carry_out(table, name, prepare) / "rows").path)
+
+
+def erase_rows(store: Store, key: Column, values: DataFrame, name: str) -> None:
+    """Like `remove_rows` for the rows whose `key` is in the one column of `values`, but without recording them.
+
+    `values` may be of any size. Null matches nothing.
+    """
+    listed = values.toDF("listed")
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_listed = key == listed["listed"]
+        return rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti")
+
+    _carry_out(store, name, lambda draft: _copy_affected(store, split, draft))
+
+
+def older_copies(store: Store) -> list[str]:
+    """The folders in which removals have left rows behind. No reader of the store opens them."""
+    return store.folder.matching("_removals/*/{replaced,rows}")
+
+
+def _carry_out(store: Store, name: str, prepare: Callable[[Folder], None]) -> Folder:
+    removals = store.folder / "_removals"
     work = removals / name
     if not work.exists():
         with removals.publishing(name) as draft:
-            _prepare(table, unwanted.eqNullSafe(True), draft)
-    for label, parent in table.places().items():
+            prepare(draft.create())
+    for label, parent in store.places().items():
         for part in (f"{label}={number}" for number in (work / label).numbered(label)):
             if (parent / part).exists():
-                (parent / part).move_to((work / "replaced").create() / part)
+                store.retire(parent / part, work / "replaced")
             (work / label / part).move_to(parent / part)
-    return table.spark.read.parquet((work / "rows").path)
+    return work
 
 
-def _prepare(table: BatchTable, unwanted: Column, draft: Folder) -> None:
-    in_few_files(table.read().where(unwanted)).write.parquet((draft / "rows").path)
-    for label, parent in table.places().items():
-        rows = table.rows_in(label)
-        affected = [number for (number,) in rows.where(unwanted).select(label).distinct().collect()]
-        rows.where(F.col(label).isin(affected) & ~unwanted).write.partitionBy(label).parquet((draft / label).path)
+def _copy_affected(store: Store, split: _Split, draft: Folder) -> None:
+    for label, parent in store.places().items():
+        going, staying = split(store.rows_in(label))
+        affected = [number for (number,) in going.select(label).distinct().collect()]
+        if affected:
+            store.write_copies(staying.where(F.col(label).isin(affected)), label, draft / label)
         for part in (f"{label}={number}" for number in affected):
             copy = (draft / label / part).create()
-            for side_file in SIDE_FILES:
+            for side_file in store.side_files:
                 if (parent / part / side_file).exists():
                     copy.write_file(side_file, (parent / part).read_file(side_file))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillwatch.folders import Folder, OwnFolder
 from tillwatch.operators.ordering import with_running
 from tillwatch.schemas import no_rows
+from tillwatch.sinks.stores import Store
 
 # What Spark gives one task to read.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
@@ -25,9 +26,6 @@ _BATCHES_PER_SECTION = 100_000
 _LEFT_IN_PLACE = "_left_in_place.json"
 _SCHEMA_FILE = "_schema.json"
 
-# What a folder of a table may hold beside its rows.
-SIDE_FILES = (_LEFT_IN_PLACE, _SCHEMA_FILE)
-
 
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather the few rows that a large scan has let through, so that its tasks don't each write a tiny file."""
@@ -137,13 +135,15 @@ class HighWaterMark(StoredValue):
         return value
 
 
-class BatchTable:
+class BatchTable(Store):
     """An append-only table with a folder `batch_no=N` per step.
 
     `spark.read.parquet(path)` sees the batches as they were appended, for as long as none has been deleted.
     `read` uses compacted copies where they exist. These are hidden, so no reader meets a row twice.
     """
 
+    side_files = (_LEFT_IN_PLACE, _SCHEMA_FILE)
+
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -258,11 +258,9 @@ class BatchTable:
         return [self._batch(number).path for number in copied if number not in only_copies]
 
     def places(self) -> dict[str, Folder]:
-        """Where batches and compacted spans lie, by the label with which their folders are numbered."""
         return {"batch_no": self.folder, "through": self._compacted}
 
     def rows_in(self, label: str) -> DataFrame:
-        """The rows in one of the `places`, superseded or not, with the number of their folder."""
         place, schema = self.places()[label], StructType(list(self.schema))
         for column in dict.fromkeys(["batch_no", label]):
             schema.add(column, "long")
