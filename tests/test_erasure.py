@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_HUGE, files_below, rows_of, settings, table
 from tillwatch.cli import main
@@ -13,6 +14,7 @@ from tillwatch.folders import Folder
 from tillwatch.operators.patterns import ChildRule, Rules
 from tillwatch.plans.erasure import Layer, erase_customers, erase_from_lake, layers_of, left_to_delete
 from tillwatch.plans.lakehouse import Lakehouse
+from tillwatch.plans.retraction import retract
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.removal import ScratchTable
 
@@ -21,10 +23,10 @@ def open_lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"), rules=Rules(child=ChildRule(min_txns=2)), file_rows=3)
 
 
-def deliver(lake: Lakehouse, chunk_id: int, customers: list[str]) -> None:
+def deliver(lake: Lakehouse, chunk_id: int, customers: list[str], amount: int = 1) -> None:
     path = Path(lake.landing) / f"chunk_{chunk_id}" / "payments.csv"
     path.parent.mkdir(parents=True)
-    path.write_text("customer,gender,merchant,amount\n" + "".join(f"'{name}',F,M,1\n" for name in customers))
+    path.write_text("customer,gender,merchant,amount\n" + "".join(f"'{name}',F,M,{amount}\n" for name in customers))
     lake.load_bronze()
     lake.load_silver()
 
@@ -121,6 +123,17 @@ def test_a_stopped_erasure_is_finished_and_the_lake_goes_on(spark, tmp_path, mon
     assert rows_of(lake.gold.exported().select("customer")) == expected
 
 
+def test_a_finding_that_waits_to_be_passed_on_is_erased_too(spark, tmp_path):
+    lake = open_lake(spark, tmp_path)
+    deliver(lake, 0, ["erased", "other"] * 2)
+    deliver(lake, 1, ["erased", "other"], amount=900)
+    retract(lake, F.col("amount") == 900, "large-payments")
+    erase_from_lake(lake, customer_list(spark, "erased"), "request-1")
+    deliver(lake, 2, ["later"])
+    lake.export_detections()
+    assert rows_of(lake.gold.contents().select("customer")) == [("other",)]
+
+
 def test_command_on_a_lake_that_has_only_bronze(spark, tmp_path, capsys):
     lake = open_lake(spark, tmp_path)
     (Path(lake.landing) / "chunk_0").mkdir(parents=True)

@@ -19,7 +19,7 @@ from tillwatch.errors import ErasureOutdatedError
 from tillwatch.folders import Folder, plain_name
 from tillwatch.functions.text import strip_apostrophes
 from tillwatch.plans.lakehouse import Lakehouse
-from tillwatch.schemas import no_rows, require_columns
+from tillwatch.schemas import require_columns
 from tillwatch.scratch import scratch_scope
 from tillwatch.session import workload_defaults
 from tillwatch.sinks.audit_log import FAILURE, SUCCESS, AuditLog
@@ -91,8 +91,7 @@ def erase_from_lake(lake: Lakehouse, customers: DataFrame, name: str) -> DataFra
     lake.gold.refresh()
     if step:
         with lake.audit.reporting_failure(ERASURE_JOB), workload_defaults(lake.spark), scratch_scope():
-            pairs = detector.pairs.read(before=step).join(receipt, "customer", "left_semi")
-            detector.correct(pairs, no_rows(lake.spark, lake.silver.table.schema), step)
+            detector.forget(receipt, step)
     return receipt
 
 

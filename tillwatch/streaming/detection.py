@@ -27,11 +27,12 @@ from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
 from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, mean_of_totals, pair_totals
 from tillwatch.operators.patterns import Rules
-from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, require_columns, text_schema
+from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, no_rows, require_columns, text_schema
 from tillwatch.scratch import materialize
 from tillwatch.sinks.audit_log import SUCCESS, AuditLog
 from tillwatch.sinks.gold import GoldFolder
 from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
+from tillwatch.sinks.removal import erase_rows
 from tillwatch.sinks.tables import BatchTable, StoredValue, in_few_files
 from tillwatch.streaming.job import BatchJob
 
@@ -136,6 +137,12 @@ class DetectionJob(BatchJob):
             self._count_matches(step)
             self._corrected.append(self.register.brought_by(step), step)
 
+    def forget(self, customers: DataFrame, step: int) -> None:
+        """A correction to no payments of each `customer`. What earlier corrections raised for them isn't passed on."""
+        erase_rows(self._corrected, F.col("customer"), customers.select("customer"), f"step-{step}")
+        pairs = self.pairs.read(before=step).join(customers, "customer", "left_semi")
+        self.correct(pairs, no_rows(self.spark, text_schema(REQUIRED_COLUMNS)), step)
+
     def _pass_on(self, changes: DataFrame, batch_no: int, started_at: datetime) -> None:
         """Hand the register's new rows to whoever needs them."""
 
