@@ -89,13 +89,16 @@ def test_a_task_that_dies_after_writing_doubles_nothing(spark, tmp_path, monkeyp
     def write_then_die(*args):
         yield from write_partition(*args)
         if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / f"death-{TaskContext.get().partitionId()}").touch()
             raise ConnectionError("executor lost")
 
     monkeypatch.setattr(warc, "_write_partition", write_then_die)
     pages = [(number, "http://example.com/", "<p>" * (number % 50)) for number in range(200)]
     assert write_warc(table(spark, pages, PAGES).repartition(3), str(tmp_path / "twice"), archive_bytes=5_000) == 200
     assert summary(read_pages(spark, str(tmp_path / "twice"))) == expected_pages(pages)
-    assert len(list(tmp_path.glob("twice/_draft-*"))) == 3
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["death-0", "death-1", "death-2", "twice"]
+    # Other programs don't skip hidden folders as Spark does.
+    assert sum(gzip.decompress(file.read_bytes()).count(b"WARC-Page-ID") for file in tmp_path.rglob("*.gz")) == 200
 
 
 def test_empty_table(spark, tmp_path):
@@ -110,6 +113,23 @@ def test_revisit_without_its_response_is_reported(spark, tmp_path):
     assert summary(read_pages(spark, str(tmp_path))) == [(9, None, None, "revisit", None, error)]
 
 
+def test_a_revisit_that_names_no_response_is_resolved_by_its_digest(spark, tmp_path):
+    def record(kind: str, page_id: int, payload: bytes) -> bytes:
+        digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+        headers = {"WARC-Type": kind, "WARC-Page-ID": page_id, "WARC-Payload-Digest": digest}
+        return gzip_record(headers, payload if kind == "response" else b"")
+
+    (tmp_path / "first.warc.gz").write_bytes(record("response", 2, b"body") + record("response", 1, b"body"))
+    (tmp_path / "later.warc.gz").write_bytes(record("revisit", 3, b"body") + record("revisit", 4, b"other"))
+    pages = read_pages(spark, str(tmp_path)).selectExpr("page_id", "string(payload)", "refers_to", "error")
+    assert rows_of(pages) == [
+        (1, "body", None, None),
+        (2, "body", None, None),
+        (3, "body", 1, None),
+        (4, None, None, "the revisited response is missing"),
+    ]
+
+
 @given(st.lists(st.binary(max_size=300)), st.integers(1, 200))
 def test_any_blocks_come_back(blocks, repeats):
     members = [gzip_record({"WARC-Type": "resource"}, block * repeats) for block in blocks]

@@ -35,6 +35,7 @@ ARCHIVE_BYTES = 64 * 1024 * 1024
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 * 1024 * 1024
+_FINISHED = "finished"
 
 _RECORD_SCHEMA = pa.schema(
     {
@@ -93,7 +94,7 @@ def _info_record(file_name: str, date: str) -> bytes:
 def _write_partition(store: FileSystem, root: str, date: str, archive_bytes: int, batches: Batches) -> Batches:
     """Each attempt fills a hidden folder and renames it. If a task is run twice, the first rename wins."""
     part = f"part-{TaskContext.get().partitionId():05d}"
-    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    draft, finished = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{_FINISHED}/{part}"
     records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
     written = 0
     for file_no, first in enumerate(records):
@@ -108,9 +109,9 @@ def _write_partition(store: FileSystem, root: str, date: str, archive_bytes: int
                     break
     if written:
         with suppress(OSError):
-            store.move(draft, f"{root}/{part}")
-        if store.get_file_info(f"{root}/{part}").type != FileType.Directory:
-            raise OSError(f"could not rename {draft} to {part}")
+            store.move(draft, finished)
+        if store.get_file_info(finished).type != FileType.Directory:
+            raise OSError(f"could not rename {draft} to {finished}")
     yield pa.record_batch({"pages": pa.array([written], pa.int64())})
 
 
@@ -137,7 +138,8 @@ def write_warc(
     """Write a record for each row's `page_id`, `url` and `html` below the new folder `path`, and count them.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and
-    the others revisit it. All other pages are responses. The folder appears once it is complete.
+    the others revisit it. All other pages are responses. The folder appears once it is complete, without
+    what failed attempts of a task have written.
 
     - Null html is an empty payload, and a null URL is "about:blank". Payloads of any length are written whole.
     - Repeated rows each get a record. A page without an id is a response that nothing refers to.
@@ -148,11 +150,15 @@ def write_warc(
         raise FileExistsError(f"{target} already exists")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    parent, _, name = target.uri().rpartition("/")
-    with scratch_scope(), workload_defaults(target.spark), Folder(target.spark, parent).publishing(name) as draft:
-        write = partial(_write_partition, *task_store(draft.create()), date, archive_bytes)
+    parent = Folder(target.spark, target.uri().rpartition("/")[0])
+    with scratch_scope(), workload_defaults(target.spark), parent.drafting() as attempts:
+        finished = (attempts / _FINISHED).create()
+        write = partial(_write_partition, *task_store(attempts), date, archive_bytes)
         counts = _with_refers_to(payloads, min_revisit_bytes).mapInArrow(write, "pages long")
-        return counts.agg(F.sum("pages")).collect()[0][0] or 0
+        written = counts.agg(F.sum("pages")).collect()[0][0] or 0
+        finished.move_to(target)
+    attempts.remove()
+    return written
 
 
 def _record_rows(store: FileSystem | None, files: Batches, payloads: bool) -> Iterator[dict]:
@@ -213,23 +219,26 @@ def read_warc(
 def read_pages(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
     """The responses and revisits of `read_warc`, each revisit with the payload of the response that it names.
 
-    `refers_to` is that response's `page_id`. Damaged stretches, and revisits whose response is missing, have an
-    `error`.
+    `refers_to` is that response's `page_id`. Some crawlers name none; such a revisit gets the response with the
+    smallest id that declares the same payload digest. Damaged stretches, and revisits whose response is missing,
+    have an `error`.
     """
     content = ["payload", "payload_bytes", "payload_digest"]
     own = ["page_id", "url", "fetched_at", "record_type"]
     is_wanted = "record_type IN ('response', 'revisit') OR error IS NOT NULL"
     records = read_warc(spark, path, payloads=payloads).where(is_wanted)
-    records = materialize(records.select(*own, *content, "error", "record_id", "revisited_id"))
+    declared = F.lower(F.col("headers")["warc-payload-digest"]).alias("declared_digest")
+    records = materialize(records.select(*own, *content, "error", "record_id", "revisited_id", declared))
     is_revisit = F.expr("record_type <=> 'revisit' AND error IS NULL")
-    revisits = records.where(is_revisit).select(*own, F.col("revisited_id").alias("record_id"))
+    revisits = records.where(is_revisit).select(*own, F.coalesce("revisited_id", "declared_digest").alias("known_as"))
     originals = (
         records.where("record_type = 'response' AND error IS NULL")
-        .join(materialize(revisits.select("record_id").distinct()), "record_id", "left_semi")
-        .select("record_id", *content, F.col("page_id").alias("refers_to"))
-        .dropDuplicates(["record_id"])
+        .withColumn("known_as", F.explode(F.array("record_id", "declared_digest")))
+        .join(materialize(revisits.select("known_as").distinct()), "known_as", "left_semi")
+        .groupBy("known_as")
+        .agg(*(F.any_value(name).alias(name) for name in content), F.min("page_id").alias("refers_to"))
     )
-    resolved = revisits.join(materialize(originals), "record_id", "left").select(
+    resolved = revisits.join(materialize(originals), "known_as", "left").select(
         *own, *content, "refers_to", F.when(F.col("payload_digest").isNull(), "the revisited response is missing")
     )
     others = records.where(~is_revisit).select(*own, *content, F.lit(None).cast("long").alias("refers_to"), "error")
