@@ -1,3 +1,4 @@
+import posixpath
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -75,6 +76,14 @@ def test_log_becomes_intervals(spark):
     ]
 
 
+def test_dot_segments_are_resolved_as_in_a_file_path(spark):
+    chance = random.Random(3)
+    paths = ["/" + "/".join(chance.choices(["a", "b", "...", ".", "..", ".."], k=length % 12)) for length in range(600)]
+    entries = table(spark, [(path, f"a.test{path}", "block", day(0)) for path in paths], ENTRIES)
+    targets = dict(rows_of(validity_intervals(entries).select("list_name", "target")))
+    assert targets == {path: f"a.test{posixpath.normpath(path)}".rstrip("/") for path in paths}
+
+
 # The user names and passwords are made up.
 VERDICTS = {
     " HTTPS://user:p@ss@WWW.Bad.Test.:8080/a?b#c ": "block",
@@ -84,6 +93,14 @@ VERDICTS = {
     "http://" + "a." * 100_000 + "bad.test" + "/b" * 100_000: "block",
     "http://bad.test//open/page": "allow",
     "http://bad.test/Open": "block",
+    "http://b%61d%2Etest/": "block",
+    "http://bad.test/./%6fpen/100%": "allow",
+    "http://bad.test/open%2Fpage": "block",
+    "http://bad.test/%256Fpen": "block",
+    "http://bad.test/open/%2e%2E/closed": "block",
+    "http://bad.test/open//../page?up=/..": "allow",
+    "http://bad.test" + "/b" * 50_000 + "/.." * 50_001 + "/open": "allow",
+    "http://bad.test/caf%c3%a9": "allow",
     "http://bad.test@good.test/": "unlisted",
     "http://notbad.test/bad.test": "unlisted",
     "http://10.0.2.1/": "unlisted",
@@ -101,6 +118,7 @@ def test_odd_captures(spark):
     ancient, remote = datetime(1700, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)
     entries = [(None, target, "block", ancient) for target in ("bad.test", "192.0.2.1", "2.1", "[2001:db8::1]")]
     entries += [("l", "bad.test/open", "allow", day(0))] * 2 + [("l", "later.test", "block", remote)]
+    entries += [("l", "bad.test/caf%C3%A9", "allow", day(0))]
     captures = [(1, url, day(0)) for url in VERDICTS] + [(None, "later.test", None)] * 2
     frame = with_clashing_columns(table(spark, captures, CAPTURES), "host", "time", "verdict", "target", "action")
     judged = judge_captures(frame, with_clashing_columns(table(spark, entries, ENTRIES), "start", "strength"))

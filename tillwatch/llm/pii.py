@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import let, running
+
 MIN_SCORE = 0.5
 
 # How many characters before and after a span are its context, and by how much a word there moves the score.
@@ -24,21 +26,6 @@ _DOUBTING_WORDS = ("version", "build", "release", "order", "invoice", "serial",
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once however often a lambda in `body` reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of a non-empty array. Strides double, as appending would take quadratic time."""
-
-    def widen(partial: Column, stride: Column) -> Column:
-        return F.transform(partial, lambda value, at: F.coalesce(combine(F.get(partial, at - stride), value), value))
-
-    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
-    return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), values, widen)
-
-
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -209,17 +196,17 @@ def _spans_of(text: Column, recogniser: Recogniser, min_score: float) -> Column:
             return F.when(recogniser.validator(found[at]), described) if recogniser.validator else described
 
         advances = F.transform(found, lambda candidate, at: F.length(gaps[at]) + F.length(candidate))
-        ends = _let(advances, lambda values: _running(values, lambda a, b: a + b))
+        ends = let(advances, lambda values: running(values, lambda a, b: a + b))
         return F.filter(
             F.transform(ends, span),
             lambda scored: scored.isNotNull() if recogniser.conclusive else scored.score >= min_score,
         )
 
     def if_any(found: Column) -> Column:
-        located = _let(F.split(text, recogniser.pattern), lambda gaps: spans(found, gaps))
+        located = let(F.split(text, recogniser.pattern), lambda gaps: spans(found, gaps))
         return F.when(F.size(found) > 0, located).otherwise(F.array().cast(_SPANS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
+    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
 
 
 def personal_spans(
@@ -236,7 +223,7 @@ def personal_spans(
         return F.when(is_possible, _spans_of(text, recogniser, min_score)).otherwise(F.array().cast(_SPANS))
 
     has_signs = F.array(*map(text.rlike, signs))
-    return _let(has_signs, lambda has_sign: F.concat(*(of_kind(each, has_sign) for each in recognisers)))
+    return let(has_signs, lambda has_sign: F.concat(*(of_kind(each, has_sign) for each in recognisers)))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -254,11 +241,11 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(ordered, piece), ""), between(F.array_max(covered), F.length(text)))
 
     def from_ordered(ordered: Column) -> Column:
-        parts = F.struct(F.encode(text, "UTF-32").alias("wide"), _running(ordered.end, F.greatest).alias("covered"))
-        return _let(parts, lambda bound: rebuilt(bound.wide, ordered, bound.covered))
+        parts = F.struct(F.encode(text, "UTF-32").alias("wide"), running(ordered.end, F.greatest).alias("covered"))
+        return let(parts, lambda bound: rebuilt(bound.wide, ordered, bound.covered))
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
-    return F.when(F.size(spans) > 0, _let(F.sort_array(by_start), from_ordered)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.sort_array(by_start), from_ordered)).otherwise(text)
 
 
 def find_personal_data(

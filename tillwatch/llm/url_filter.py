@@ -8,6 +8,7 @@ covers its URL, the interval around the fetch time. All of it is plain DataFrame
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import let, running
 from tillwatch.llm.decisions import join_decisions
 from tillwatch.operators.ordering import with_running
 from tillwatch.scratch import materialize
@@ -24,6 +25,10 @@ _URL = (
 )
 _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
+# The characters that mean the same whether or not they are escaped (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
+_ESCAPE = r"%\p{XDigit}{2}"
+
 # Running minima over a target's entries are cut into sections of about a day.
 _SECTION_SHIFT = 36
 
@@ -31,12 +36,44 @@ _SECTION_SHIFT = 36
 _NEVER = 2**63 - 1
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """Escapes of unreserved characters become those characters, and all others get upper-case digits."""
+
+    def plain(piece: Column) -> Column:
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).try_cast("int"))
+        spelling = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(F.substring(piece, 1, 3)))
+        return F.when(piece.rlike(f"^{_ESCAPE}"), F.overlay(piece, spelling, 1, 3)).otherwise(piece)
+
+    return F.when(url.contains("%"), F.array_join(F.transform(F.split(url, "(?=%)"), plain), "")).otherwise(url)
+
+
+def _without_steps_up(segments: Column) -> Column:
+    """Take out each ".." with the segment that it leaves.
+
+    Counted from the end, a segment stays if it brings the surplus of names over ".." to a new high.
+    """
+
+    def staying(backwards: Column) -> Column:
+        steps = F.transform(backwards, lambda segment: F.when(segment == "..", -1).otherwise(1))
+        highs = let(running(steps, lambda a, b: a + b), lambda surplus: running(surplus, F.greatest))
+        return let(highs, lambda high: F.filter(backwards, lambda _, at: high[at] > highest_before(high, at)))
+
+    def highest_before(high: Column, at: Column) -> Column:
+        return F.greatest(F.get(high, at - 1), F.lit(0))
+
+    return F.reverse(let(F.reverse(segments), staying))
+
+
 def _host(url: Column) -> Column:
-    return F.nullif(F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit(".")), F.lit(""))
+    return F.nullif(F.btrim(F.lower(F.regexp_extract(_with_plain_escapes(url), _URL, 1)), F.lit(".")), F.lit(""))
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.rtrim(F.regexp_extract(url, _URL, 2)), r"[/\\]"), "")
+    def resolved(segments: Column) -> Column:
+        return F.when(F.array_contains(segments, ".."), _without_steps_up(segments)).otherwise(segments)
+
+    path = F.rtrim(F.regexp_extract(_with_plain_escapes(url), _URL, 2))
+    return F.array_remove(let(F.array_remove(F.split(path, r"[/\\]"), "."), resolved), "")
 
 
 def _micros(time: str) -> Column:
@@ -122,7 +159,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Among equals, block wins, and then the first list name. Without an active entry it is "unlisted".
 
     - An entry counts from the very time it is listed. A capture without a time meets the lists' last state.
-    - A URL that is null, empty or without a host is "invalid". Hosts match in any case, paths exactly.
+    - A URL that is null, empty or without a host is "invalid". Hosts match in any case, paths only in their own.
+    - Needless escapes and the segments "." and ".." are resolved first, so they can't get a URL past a list.
     - Repeated captures each get the same verdict. Either table may be empty.
     - Other columns pass through, but for those named like the results.
     """
