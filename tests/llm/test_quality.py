@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, table
 from tests.llm.brute_force import with_clashing_columns
+from tillwatch.llm import quality
 from tillwatch.llm.label_model import Labeller, fit_label_model
 from tillwatch.llm.quality import QualityModel, QualitySettings, fit_quality_model
 from tillwatch.llm.queries import quality_scores
@@ -86,6 +87,20 @@ def test_fitting_on_next_to_nothing(spark, docs):
     assert fitted.score(frame).count() == len(docs)
 
 
+def test_the_sample_stays_bounded_however_long_the_texts_are(spark, monkeypatch):
+    samples, fit_weights = [], quality._fit_weights
+
+    def fit_and_note(features, *args):
+        samples.append(features)
+        return fit_weights(features, *args)
+
+    monkeypatch.setattr(quality, "_fit_weights", fit_and_note)
+    books = spark.range(60).selectExpr("array_join(transform(sequence(1, 3000), at -> hex(hash(id, at))), ' ') AS text")
+    fitted = fit_quality_model(books, QualitySettings(sample_features=30_000))
+    assert 25_000 < len(samples[0].flatten()) <= 30_000
+    assert fitted.labels.rows == 60
+
+
 def test_signals_of_a_known_text(alphabet):
     (signals,) = Words(pa.array(["The the, THE été Été. | a1 ДА!"]), alphabet).signals().to_pylist()
     assert {name: value * 8 for name, value in signals.items()} == {

@@ -54,10 +54,12 @@ class QualitySettings:
     """`labellers` are conditions on the `SIGNALS` of a text, and their accuracies are estimated on all documents.
 
     The scorer has `buckets` weights and is fitted on at most `sample_rows` distinct texts, drawn by `seed`.
+    Drawing stops sooner if they would have more than `sample_features` features, of eight bytes each, in all.
     """
 
     labellers: tuple[Labeller, ...] = LABELLERS
     sample_rows: int = 10_000
+    sample_features: int = 10_000_000
     buckets: int = 2**18
     seed: int = 0
 
@@ -133,29 +135,35 @@ class QualityModel:
         return docs.withColumn("quality_score", quality("text")).withColumn("keep", F.col("quality_score") >= min_score)
 
 
-def fit_quality_model(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
-    """Learn from the `text` of all documents that have any. If none has, every text with words scores one half."""
-    alphabet = Alphabet()
-    texts = docs.select("text").where(F.col("text").rlike(r"(?U)\S"))
-    with workload_defaults(docs.sparkSession):
-        labels = fit_label_model(texts.select(_signals(alphabet)).select("signals.*"), settings.labellers)
+def _training_sample(texts: DataFrame, total: int, alphabet: Alphabet, settings: QualitySettings) -> pa.Table:
+    """The `features` and `votes` of as many of `total` whole texts as the settings allow, the same on every run."""
 
     @F.arrow_udf("array<struct<bucket: int, share: float>>")
     def features(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, _TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([_sparse_features(Words(part, alphabet), settings.buckets) for part in parts])
 
-    drawn = texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "text") / 2.0**64 + 0.5)
-    drawn = materialize(drawn.where(F.col("draw") * labels.rows <= settings.sample_rows).distinct())
-    last_draw = drawn.select("draw").orderBy("draw").limit(settings.sample_rows).agg(F.max("draw")).first()[0]
-    sample = (
-        drawn.where(F.col("draw") <= F.lit(last_draw))
+    drawn = materialize(
+        texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "text") / 2.0**64 + 0.5)
+        .where(F.col("draw") * total <= settings.sample_rows)
+        .distinct()
         .select("draw", features("text").alias("features"), _signals(alphabet))
         .select("draw", "features", "signals.*")
-        .select("draw", "features", votes_of(settings.labellers).alias("votes"))
-        .toArrow()
-        .sort_by("draw")
+        .select("draw", "features", F.size("features").alias("size"), votes_of(settings.labellers).alias("votes"))
     )
+    firsts = drawn.select("draw", "size").orderBy("draw").limit(settings.sample_rows).toArrow()
+    draws, sizes = (column.to_numpy() for column in firsts.columns)
+    last_draw = float(draws[sizes.cumsum() <= settings.sample_features].max(initial=-1))
+    return drawn.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+
+
+def fit_quality_model(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
+    """Learn from the `text` of all documents that have any. If none has, every text with words scores one half."""
+    alphabet = Alphabet()
+    texts = docs.select("text").where(F.col("text").rlike(r"(?U)\S"))
+    with workload_defaults(docs.sparkSession):
+        labels = fit_label_model(texts.select(_signals(alphabet)).select("signals.*"), settings.labellers)
+    sample = _training_sample(texts, labels.rows, alphabet, settings)
     votes = sample["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(settings.labellers))
     weights = _fit_weights(sample["features"].combine_chunks(), labels.posterior(votes), settings)
     return QualityModel(labels, weights)
