@@ -104,6 +104,15 @@ class KeyedTable(ABC):
         changed = self._combine(self._to_combine(_matching(whole, changed_keys), changes))
         return null_safe_join(whole, changed_keys, self.keys, "left_anti").unionByName(changed)
 
+    def unmerged(self, *, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows that `read` would merge; a key's later ones have a higher `batch_no`.
+
+        A caller that groups by the keys anyway can merge them in the same shuffle.
+        """
+        version, later = self._stored(before)
+        whole = self._whole(version, among).withColumn("batch_no", F.lit(_EMPTY))
+        return _matching(whole.unionByName(self._later(version).batches(later)) if later else whole, among)
+
     def next_batch_no(self) -> int:
         version, later = self._stored()
         return max(later, default=version) + 1

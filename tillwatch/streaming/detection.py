@@ -12,6 +12,7 @@ Only the findings that start or stop holding are written.
 
 from abc import abstractmethod
 from collections import Counter
+from collections.abc import Mapping
 from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import reduce
@@ -50,25 +51,35 @@ _COUNTERS = {
     "f_customers": "bigint(customer IS NOT NULL AND {totals}.is_female)",
 }
 
+# What each aggregate makes of a pair's old and given value, either of which may be null.
+_COMBINED = {"sum": "coalesce(old.{0} + given.{0}, old.{0}, given.{0})", "bool_or": "greatest(old.{0}, given.{0})"}
+
 
 def _with_means(totals: DataFrame) -> DataFrame:
     return totals.where("txn_count > 0").select(*PAIR, "txn_count", mean_of_totals().alias("avg_value"))
 
 
 def _next_totals(given: DataFrame, earlier: DataFrame, *, replacing: bool) -> DataFrame:
-    """Each pair's totals once `given` is added to `earlier`, or replaces it, and the `gains` of its merchant."""
+    """Each pair's totals once `given` is added to its last `earlier` row, or replaces it, and the `gains` of that."""
 
-    def totals(name: str, rows: str) -> Column:
-        fields = (f"{how}({field}) FILTER (WHERE {rows}) AS {field}" for field, how in TOTALS_AGGREGATES.items())
+    def totals(name: str, by_aggregate: Mapping[str, str]) -> Column:
+        fields = (f"{by_aggregate[how].format(field)} AS {field}" for field, how in TOTALS_AGGREGATES.items())
         return F.expr(f"struct({', '.join(fields)}) AS {name}")
 
     gains = ", ".join(
         f"zeroifnull({share.format(totals='new')}) - zeroifnull({share.format(totals='old')}) AS {name}"
         for name, share in _COUNTERS.items()
     )
-    parts = given.selectExpr("*", "true AS is_given").union(earlier.drop("gains").selectExpr("*", "false"))
-    both = parts.groupBy(*PAIR).agg(totals("new", "is_given" if replacing else "true"), totals("old", "NOT is_given"))
-    return both.selectExpr(*PAIR, "new.*", f"struct({gains}) AS gains")
+    return (
+        given.unionByName(earlier.drop("gains"), allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            totals("given", {how: f"{how}({{0}}) FILTER (WHERE batch_no IS NULL)" for how in _COMBINED}),
+            totals("old", dict.fromkeys(_COMBINED, "max_by({0}, batch_no)")),
+        )
+        .select(*PAIR, "old", F.col("given").alias("new") if replacing else totals("new", _COMBINED))
+        .selectExpr(*PAIR, "new.*", f"struct({gains}) AS gains")
+    )
 
 
 class DetectionJob(BatchJob):
@@ -151,7 +162,8 @@ class DetectionJob(BatchJob):
         return reduce(DataFrame.union, map(self._corrected.batch, corrections), self.register.brought_by(step))
 
     def _store_totals(self, totals: DataFrame, pairs: DataFrame, step: int, *, replacing: bool) -> None:
-        self.pairs.merge(_next_totals(totals, self.pairs.read(before=step, among=pairs), replacing=replacing), step)
+        earlier = self.pairs.unmerged(before=step, among=pairs)
+        self.pairs.merge(_next_totals(totals, earlier, replacing=replacing), step)
         self.merchants.merge(self.pairs.brought_by(step).select("merchant", "gains.*"), step)
 
     def _store_findings(self, found: DataFrame, known: DataFrame, step: int) -> None:
@@ -159,7 +171,7 @@ class DetectionJob(BatchJob):
 
     def _check_all(self) -> tuple[DataFrame, DataFrame]:
         totals = self.pairs.read().where("txn_count > 0").drop("gains")
-        return self.rules.matches(materialize(totals)), self.register.read()
+        return self.rules.matches(materialize(totals)), self.register.unmerged()
 
     def _check_step(self, step: int) -> tuple[DataFrame, DataFrame]:
         """The findings that hold among those that the step can have changed, and the register's rows for those."""
@@ -171,7 +183,7 @@ class DetectionJob(BatchJob):
             matches.append(rules.upgrade.matches(materialize(_with_means(self.pairs.read(among=eligible)))))
         found = reduce(DataFrame.union, (rows.select(*MATCH_COLUMNS) for rows in matches))
 
-        known = self.register.read(among=touched)
+        known = self.register.unmerged(among=touched)
         marked = null_safe_join(known, pairs.select(*PAIR, F.lit(True).alias("is_touched")), PAIR, "left")
         concerned = marked.where(F.col("is_touched") | (F.col("patternid") != rules.child.pattern_id))
         return found, concerned.drop("is_touched")
@@ -192,14 +204,14 @@ class DetectionJob(BatchJob):
 
 
 def _changes(found: DataFrame, known: DataFrame) -> DataFrame:
-    """New rows of the register for the findings that have started or stopped holding."""
+    """New rows of the register for the findings that have started or stopped holding since their last `known` row."""
     is_found = F.col("holds").isNull()
     return (
         found.unionByName(known, allowMissingColumns=True)
         .groupBy(*MATCH_COLUMNS)
         .agg(
             F.bool_or(is_found).alias("holds_now"),
-            F.coalesce(F.bool_or("holds"), F.lit(False)).alias("held"),
+            F.coalesce(F.max_by("holds", "batch_no"), F.lit(False)).alias("held"),
             F.bool_and(is_found).alias("is_first"),
         )
         .where("holds_now != held")
