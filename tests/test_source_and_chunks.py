@@ -243,3 +243,9 @@ def test_a_paced_export_that_falls_behind_catches_up(exporter):
     time.sleep(1)
     assert list(releases) == [0]
     assert_complete(exporter)
+
+
+def test_an_export_that_speeds_up_doubles_what_has_landed_with_each_tick(exporter):
+    releases = exporter.export_paced(1, tick_seconds=0, speed_up=True)
+    assert [len(files_below(Path(exporter.landing))) for _ in releases] == [1, 2, 4, 5]
+    assert_complete(exporter)

@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     live = command("live", parents=[layers, source], help="run all layers side by side")
     live.add_argument("--chunks-per-tick", type=_count, default=1)
     live.add_argument("--tick-seconds", type=float, default=1.0)
+    live.add_argument("--speed-up", action="store_true", help="keep doubling the releases, for a large source")
     live.add_argument("--until-idle", action="store_true", help="stop once all rows have passed through")
     command("export-chunks", parents=[layers, source], help="cut a source into the landing folder")
     bronze = command("load-bronze", parents=[layers], help="load newly landed files")
@@ -146,7 +147,7 @@ def _run(args: argparse.Namespace) -> None:
             _lakehouse(args).run_once(_source(args))
         case "live":
             pace = {"chunks_per_tick": args.chunks_per_tick, "tick_seconds": args.tick_seconds}
-            run_live(_lakehouse(args), _source(args), until_idle=args.until_idle, **pace)
+            run_live(_lakehouse(args), _source(args), speed_up=args.speed_up, until_idle=args.until_idle, **pace)
         case "export-chunks":
             _lakehouse(args).export_chunks(_source(args))
         case "load-bronze":
