@@ -196,6 +196,20 @@ def test_a_late_row_corrects_its_sliding_windows(spark, tmp_path):
     assert seen == [[(2, 5.0)] * 4, [(2, 5.0)]]
 
 
+@pytest.mark.parametrize(("window_days", "slide_days", "bulk_share"), [(28, 7, 0), (6, 4, 0), (28, 7, 1e9)])
+def test_sliding_windows_are_exact_though_a_payment_is_stored_once(
+    spark, tmp_path, window_days, slide_days, bulk_share
+):
+    job = SlidingChildJob(spark, str(tmp_path), ChildRule(2 * window_days, 10.0), window_days, slide_days)
+    job.slices.bulk_share = bulk_share
+    # Spread evenly over days and loads, so that full windows just reach the count and no slice stands out.
+    loads = [[(str(24 * day), None, "C", "F", amount) for day in range(42)] for amount in ("2", "4")]
+    loads[0].append(("1", "M", "rare", "F", "1"))
+    seen = after_each_load(job, loads, BRONZE, lambda: job.result().drop("window_start"))
+    assert seen == [[], [(None, "C", 2 * window_days, 3.0)] * ((42 - window_days) // slide_days + 1)]
+    assert job.slices.read().agg(F.sum("txn_count")).first()[0] == 85
+
+
 def test_a_timely_end_that_arrives_late_clears_its_alert(spark, tmp_path):
     def event(job_name: str, status: str, seconds: int):
         return job_name, status, datetime(2025, 1, 1, 0, 0, 7, tzinfo=UTC) + timedelta(seconds=seconds)

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -33,6 +33,9 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark gives an input that it can't measure a size beyond this.
+_UNKNOWN_BYTES = 2**56
+
 # For each session and lent setting, how many blocks are using it.
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _lending = threading.Lock()
@@ -48,6 +51,13 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, _LEAST_CLUSTER_TASKS)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """About how many stored bytes `rows` are computed from. Inputs of unknown size don't count. No job is run."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def _defaults(spark: SparkSession) -> dict[str, str]:
     slots = task_slots(spark)
     # Adaptive execution merges shuffle partitions that are too small, but doesn't split those of an aggregate.

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillwatch.folders import Folder
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.schemas import no_rows
+from tillwatch.session import input_bytes
 from tillwatch.sinks.tables import BatchTable, Versions
 
 # The table is rewritten once a few later batches have this share of its size, or once they are this many.
@@ -31,6 +32,9 @@ _MOST_BUCKETS = 65_536
 # Up to this size of the later batches, a read broadcasts their keys, and no other row is shuffled.
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
+# From this share of the table's size on, looking a batch's keys up costs more than passing over all rows.
+_BULK_SHARE = 0.1
+
 # The version before the first batch, which has no rows.
 _EMPTY = -1
 _LAYOUT_FILE = "_buckets_and_bytes"
@@ -65,6 +69,7 @@ class KeyedTable(ABC):
         self.keys = list(keys)
         self.fold_every = fold_every
         self.bucket_bytes = bucket_bytes
+        self.bulk_share = _BULK_SHARE
         self._versions = Versions(spark, path)
 
     @abstractmethod
@@ -113,6 +118,17 @@ class KeyedTable(ABC):
         whole = self._whole(version, among).withColumn("batch_no", F.lit(_EMPTY))
         return _matching(whole.unionByName(self._later(version).batches(later)) if later else whole, among)
 
+    def part_count(self) -> int:
+        """The most rows that `unmerged` can have for one key."""
+        version, later = self._stored()
+        return (version != _EMPTY) + len(later)
+
+    def is_bulk(self, rows: DataFrame) -> bool:
+        """Whether `rows` are so many, compared with the table, that it doesn't pay to look their keys up."""
+        version, later = self._stored()
+        size = self._layout(version)[1] + (self._later(version).folder.size() if later else 0)
+        return input_bytes(rows) >= self.bulk_share * size
+
     def next_batch_no(self) -> int:
         version, later = self._stored()
         return max(later, default=version) + 1

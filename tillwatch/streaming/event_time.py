@@ -1,23 +1,29 @@
 """Streams over bronze rows that go by when a payment was made, not by when it arrived."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY_SECONDS, HOUR_SECONDS, STEP_ORIGIN, utc_day_start
 from tillwatch.operators.cleaning import clean, with_event_time
 from tillwatch.operators.joins import null_safe_join
-from tillwatch.operators.pairs import comparable
+from tillwatch.operators.pairs import mean_of_totals
 from tillwatch.operators.patterns import ChildRule
 from tillwatch.schemas import PAIR, SOURCE_FIELDS, text_schema
+from tillwatch.scratch import materialize
+from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
 from tillwatch.sinks.tables import BatchTable, HighWaterMark, in_few_files
-from tillwatch.streaming.job import AppendJob, BatchJob, UpsertJob
+from tillwatch.streaming.job import AppendJob, BatchJob
 
 # A day closes once a payment made this long after its end has been seen.
 ALLOWED_DELAY = timedelta(hours=1)
 
 _WINDOW_SCHEMA = "window_start timestamp, merchant string, customer string, txn_count bigint, avg_value double"
+_SLICE_SCHEMA = (
+    "merchant string, customer string, slice_start timestamp, txn_count bigint, amount_count bigint, amount_sum double"
+)
 
 
 class DailyPairStatsJob(AppendJob):
@@ -93,16 +99,16 @@ class LateRowsJob(BatchJob):
         self.latest_event.raise_to(batch.agg(F.max(seconds)).first()[0], batch_no)
 
 
-class SlidingChildJob(UpsertJob):
+class SlidingChildJob(BatchJob):
     """The small-payment rule over sliding windows. There is no watermark: any late row corrects its windows.
 
+    Windows are made of slices that don't overlap, by default weeks. A payment is added to its pair's totals in
+    one of the `slices`, and windows are summed from those only where a batch can have changed a frequent one.
+
     Counts only grow, so only windows that are frequent enough are stored. Their mean can still move
     either way, and is checked on reading.
     """
 
-    keys = ("window_start", *PAIR)
-    schema = _WINDOW_SCHEMA
-
     def __init__(
         self,
         spark: SparkSession,
@@ -115,22 +121,49 @@ class SlidingChildJob(UpsertJob):
         self.rule = rule
         self.window_days = window_days
         self.slide_days = slide_days
+        self.slice_days = math.gcd(window_days, slide_days)
+        self.slices = TotalsTable(spark, f"{folder}/slices", _SLICE_SCHEMA, [*PAIR, "slice_start"])
+        self.table = UpsertTable(spark, f"{folder}/table", _WINDOW_SCHEMA, ["window_start", *PAIR])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        offset_days = int(STEP_ORIGIN.timestamp()) // DAY_SECONDS % self.slide_days
-        window = F.window("event_time", f"{self.window_days} days", f"{self.slide_days} days", f"{offset_days} days")
-        return (
-            clean(with_event_time(stream))
-            .groupBy(window, *PAIR)
-            .agg(F.count("*").alias("txn_count"), F.avg("amount").alias("mean"))
-            .where(self.rule.is_frequent())
-            .select(
-                F.col("window.start").alias("window_start"),
-                *PAIR,
-                "txn_count",
-                comparable(F.col("mean")).alias("avg_value"),
-            )
+        return clean(with_event_time(stream)).select(
+            *PAIR,
+            _windows("event_time", self.slice_days, self.slice_days)["start"].alias("slice_start"),
+            F.expr("1L AS txn_count"),
+            F.expr("bigint(amount IS NOT NULL) AS amount_count"),
+            F.col("amount").alias("amount_sum"),
         )
 
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        self.slices.merge(batch, batch_no)
+        if self.table.next_batch_no() <= batch_no:
+            windows = (
+                self._slices_to_sum(batch_no)
+                .groupBy(_windows("slice_start", self.window_days, self.slide_days), *PAIR)
+                .agg(*(F.sum(name).alias(name) for name in self.slices.aggregates))
+                .where(self.rule.is_frequent())
+                .withColumns({"window_start": F.col("window.start"), "avg_value": mean_of_totals()})
+            )
+            self.table.merge(windows, batch_no)
+
+    def _slices_to_sum(self, batch_no: int) -> DataFrame:
+        """All slices of a small batch's pairs or, after a large batch, of the pairs that may have a frequent window."""
+        brought = self.slices.brought_by(batch_no)
+        if not self.slices.is_bulk(brought):
+            return self.slices.unmerged(among=brought.select(*PAIR))
+        # A window is the sum of at most this many stored rows, so one of them has at least its share of the count.
+        most_rows = self.slices.part_count() * (self.window_days // self.slice_days)
+        # Pairs that merely share the code of a busy one are summed too, which changes no result.
+        slices = self.slices.unmerged().withColumn("code", F.hash(*PAIR))
+        busy = slices.where(F.col("txn_count") >= math.ceil(self.rule.min_txns / most_rows))
+        return slices.join(materialize(busy.select("code").distinct()), "code", "left_semi")
+
     def result(self) -> DataFrame:
+        """The windows in which a pair meets the rule, as of the last finished batch."""
         return self.table.read().where(self.rule.holds())
+
+
+def _windows(time: str, days: int, slide_days: int) -> Column:
+    """The windows that hold `time`. One of them starts at step 0."""
+    offset_days = int(STEP_ORIGIN.timestamp()) // DAY_SECONDS % slide_days
+    return F.window(time, f"{days} days", f"{slide_days} days", f"{offset_days} days")
