@@ -1,5 +1,6 @@
 """Small tools shared by the tests."""
 
+import uuid
 from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -60,6 +61,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def tasks_per_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many tasks each stage had that `action` ran, in the order of the stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = map(tracker.getStageInfo, sorted(stage_ids))
+    return [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def run_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dict[Hashable, Future]]:
     """Compute the `case` of each selected test of a module, a few at a time.
 
