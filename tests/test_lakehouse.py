@@ -181,6 +181,21 @@ def test_bronze_gains_columns_across_restarts_and_takes_files_however_old(open_l
     assert rows_of(batches) == [(f"WRITE_BATCH_{n}", *end) for n in (0, 1) for end in [("STARTED", 1), ("SUCCESS", 0)]]
 
 
+def test_scheduled_loads_list_neither_for_a_schema_nor_for_block_locations(spark, open_lakehouse, monkeypatch):
+    def append(rows, batch_no):
+        lean.append(spark.conf.get("spark.sql.sources.ignoreDataLocality"))
+        return store(rows, batch_no)
+
+    lakehouse, lean = open_lakehouse(), []
+    store, lakehouse.bronze.table.append = lakehouse.bronze.table.append, append
+    for chunk_id in "ab":
+        land(lakehouse, chunk_id, "customer\nC1\n")
+        lakehouse.load_bronze()
+        monkeypatch.setattr("tillwatch.plans.lakehouse.stream_files", out_of_order)
+    assert lean == ["true", "true"]
+    assert rows_of(lakehouse.bronze.loaded_files()) == [("a", 1, 0), ("b", 1, 1)]
+
+
 def test_a_column_that_arrives_while_the_streams_run_reaches_silver(open_lakehouse):
     lakehouse = open_lakehouse()
     query = lakehouse.silver_feed().keep_up()
