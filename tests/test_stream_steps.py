@@ -99,6 +99,20 @@ def test_a_detector_batch_stores_only_what_it_has_changed(spark, tmp_path):
     assert rows_of(changes) == [("PatId2", "C1", False), ("PatId3", "", True)]
 
 
+@pytest.mark.parametrize(("bulk_share", "lookups"), [(0, [False, False]), (1e9, [False, True])])
+def test_only_a_small_detector_batch_looks_its_pairs_up(spark, tmp_path, bulk_share, lookups):
+    def unmerged(*, before, among):
+        looked_up.append(among is not None)
+        return read(before=before, among=among)
+
+    job, looked_up = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns=2))), []
+    read, job.pairs.unmerged, job.pairs.bulk_share = job.pairs.unmerged, unmerged, bulk_share
+    loads = [[(None, "C", "F", 1.0), ("idle", "C", "F", 1.0)], [(None, "C", "M", None), (None, "C", "M", 2.0)]]
+    assert after_each_load(job, loads, SILVER, job.findings) == [[], [("PatId2", "CHILD", "C", None)]]
+    assert rows_of(job.pairs.brought_by(1)) == [(None, "C", 3, 2, 3.0, True, True, (2, 1, 0))]
+    assert looked_up == lookups
+
+
 def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
     job, rest = UniqueSilverJob(spark, str(tmp_path)), ("x" * 3_000,) * 8
     loads = [[("1", None, *rest)] * 2, [("1", None, *rest), (None, "1", *rest), ("1", "", *rest)]]

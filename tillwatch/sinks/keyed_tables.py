@@ -10,7 +10,7 @@ however many keys the history has.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,6 +82,10 @@ class KeyedTable(ABC):
 
     def merge(self, rows: DataFrame, batch_no: int) -> bool:
         """Merge a batch in. Returns False, without computing `rows`, if that has been done before."""
+        return self.merge_derived(lambda: rows, batch_no)
+
+    def merge_derived(self, derive: Callable[[], DataFrame], batch_no: int) -> bool:
+        """`merge` rows that are derived from this table. If a rewrite is due, `derive` already reads its result."""
         version, later = self._stored()
         if batch_no <= max(later, default=version):
             return False
@@ -90,7 +94,7 @@ class KeyedTable(ABC):
             version = later[-1]
         elif version == _EMPTY:
             self._versions.publish(_EMPTY, Folder.create)
-        return self._later(version).append(self._reduce(rows.select(self.schema.names)), batch_no)
+        return self._later(version).append(self._reduce(derive().select(self.schema.names)), batch_no)
 
     def read(self, *, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table now, or as batch `before` found it.

@@ -12,7 +12,7 @@ Only the findings that start or stop holding are written.
 
 from abc import abstractmethod
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import reduce
@@ -26,7 +26,7 @@ from tillwatch.folders import Folder
 from tillwatch.functions.times import run_stamps
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.ordering import number_stored
-from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, mean_of_totals, pair_totals
+from tillwatch.operators.pairs import TOTALS_AGGREGATES, TOTALS_SCHEMA, as_totals, mean_of_totals, pair_totals
 from tillwatch.operators.patterns import Rules
 from tillwatch.schemas import MATCH_COLUMNS, PAIR, REQUIRED_COLUMNS, no_rows, require_columns, text_schema
 from tillwatch.scratch import materialize
@@ -59,8 +59,15 @@ def _with_means(totals: DataFrame) -> DataFrame:
     return totals.where("txn_count > 0").select(*PAIR, "txn_count", mean_of_totals().alias("avg_value"))
 
 
+def _touching(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("is_touched", F.lit(True))
+
+
 def _next_totals(given: DataFrame, earlier: DataFrame, *, replacing: bool) -> DataFrame:
-    """Each pair's totals once `given` is added to its last `earlier` row, or replaces it, and the `gains` of that."""
+    """Each pair's totals once `given` is added to its last `earlier` row, or replaces it, and the `gains` of that.
+
+    Only the pairs that have a row in `given` that `is_touched` are returned.
+    """
 
     def totals(name: str, by_aggregate: Mapping[str, str]) -> Column:
         fields = (f"{by_aggregate[how].format(field)} AS {field}" for field, how in TOTALS_AGGREGATES.items())
@@ -76,7 +83,9 @@ def _next_totals(given: DataFrame, earlier: DataFrame, *, replacing: bool) -> Da
         .agg(
             totals("given", {how: f"{how}({{0}}) FILTER (WHERE batch_no IS NULL)" for how in _COMBINED}),
             totals("old", dict.fromkeys(_COMBINED, "max_by({0}, batch_no)")),
+            F.expr("bool_or(is_touched) AS is_touched"),
         )
+        .where("is_touched")
         .select(*PAIR, "old", F.col("given").alias("new") if replacing else totals("new", _COMBINED))
         .selectExpr(*PAIR, "new.*", f"struct({gains}) AS gains")
     )
@@ -118,8 +127,7 @@ class DetectionJob(BatchJob):
                 raise CorrectionUnfinishedError(f"a correction of {self.folder} must be finished first")
             rules_changed = self._rules_used.change_to(repr(self.rules), step)
             if self.register.next_batch_no() <= step:
-                added = materialize(pair_totals(batch))
-                self._store_totals(added, added.select(*PAIR), step, replacing=False)
+                self._store_totals(lambda: self._totals_with(batch, step), step)
                 # What other rules have found can't be carried over.
                 self._store_findings(*self._check_all() if rules_changed and step else self._check_step(step), step)
             self._audit_matches(self._count_matches(step), batch_no)
@@ -140,9 +148,7 @@ class DetectionJob(BatchJob):
         changes are passed on with the next batch.
         """
         if self.register.next_batch_no() <= step:
-            pairs = materialize(pairs.select(*PAIR).distinct())
-            rows = null_safe_join(self.transform(silver), pairs, PAIR, "left_semi")
-            self._store_totals(pair_totals(rows), pairs, step, replacing=True)
+            self._store_totals(lambda: self._totals_anew(pairs, self.transform(silver), step), step)
             self._store_findings(*self._check_step(step), step)
         if not self._corrected.has_batch(step):
             self._count_matches(step)
@@ -161,9 +167,23 @@ class DetectionJob(BatchJob):
         corrections = takewhile(self._corrected.has_batch, range(step - 1, -1, -1))
         return reduce(DataFrame.union, map(self._corrected.batch, corrections), self.register.brought_by(step))
 
-    def _store_totals(self, totals: DataFrame, pairs: DataFrame, step: int, *, replacing: bool) -> None:
-        earlier = self.pairs.unmerged(before=step, among=pairs)
-        self.pairs.merge(_next_totals(totals, earlier, replacing=replacing), step)
+    def _totals_with(self, batch: DataFrame, step: int) -> DataFrame:
+        """A small batch looks its pairs up. A large one meets all stored totals in a single shuffle."""
+        if self.pairs.is_bulk(batch):
+            added, among = as_totals(batch), None
+        else:
+            added = materialize(pair_totals(batch))
+            among = added.select(*PAIR)
+        return _next_totals(_touching(added), self.pairs.unmerged(before=step, among=among), replacing=False)
+
+    def _totals_anew(self, pairs: DataFrame, silver: DataFrame, step: int) -> DataFrame:
+        pairs = materialize(pairs.select(*PAIR).distinct())
+        rows = null_safe_join(silver, pairs, PAIR, "left_semi")
+        given = as_totals(rows).unionByName(_touching(pairs), allowMissingColumns=True)
+        return _next_totals(given, self.pairs.unmerged(before=step, among=pairs), replacing=True)
+
+    def _store_totals(self, derive: Callable[[], DataFrame], step: int) -> None:
+        self.pairs.merge_derived(derive, step)
         self.merchants.merge(self.pairs.brought_by(step).select("merchant", "gains.*"), step)
 
     def _store_findings(self, found: DataFrame, known: DataFrame, step: int) -> None:
