@@ -35,3 +35,11 @@ def test_a_run_per_load_has_only_that_load_to_list(spark, tmp_path):
     replay = LandingReplay(files, load=F.expr("int(chunk_id) div 2"))
     replay.run_each(job := Watcher(spark, tmp_path, files_and_loads_in_sight))
     assert job.seen == [(2, 1)] * 4
+
+
+def test_loads_are_set_apart_without_sorting_the_rows(spark):
+    replay = Replay(spark.range(60, numPartitions=2).selectExpr("id", "int(id % 3) AS load_no"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert replay.loads == [0, 1, 2]

@@ -17,6 +17,9 @@ _MIN_FILE_ROWS = 15_000
 
 _LOAD = "replayed_load"
 
+# With a file open for each load, a task needn't sort all its rows by load first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class _Deliveries:
     """A copy of the data with a folder per load, delivered to `stream` in ascending order.
@@ -82,7 +85,7 @@ class Replay(_Deliveries):
         super().__init__(spark)
         by_load = table.withColumn(_LOAD, F.col("load_no") if load is None else load)
         file_rows = max(_MIN_FILE_ROWS, table.count() // (_FILES_PER_CORE * task_slots(spark)))
-        with workload_defaults(spark):
+        with workload_defaults(spark, _OPEN_FILES):
             by_load.write.partitionBy(_LOAD).option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
         self.loads = self._waiting.numbered(_LOAD)
         self.stream = parquet_stream(self._delivered, table.schema)
