@@ -2,7 +2,8 @@ from contextlib import ExitStack
 
 import pytest
 
-from tillwatch.scratch import scratch_path
+from tests.helpers import tasks_per_stage
+from tillwatch.scratch import materialize, scratch_path
 from tillwatch.session import keep_arrow_batches_small, workload_defaults
 
 SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -61,3 +62,20 @@ def test_small_arrow_batches_outlast_a_loan_but_never_replace_the_callers_size(s
         with workload_defaults(session):
             keep_arrow_batches_small(session)
     assert (foreign.conf.get(key), opinionated.conf.get(key)) == (str(4 * 1024 * 1024), "1000")
+
+
+def test_a_larger_table_is_read_by_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.files.minPartitionNum", "1")
+    foreign.range(9_000_000, numPartitions=9).selectExpr("xxhash64(id) AS code").write.parquet(f"{tmp_path}/codes")
+    codes = foreign.read.parquet(f"{tmp_path}/codes")
+    assert tasks_per_stage(foreign, lambda: materialize(codes.where("code % 100000 = 0"))) == [3]
+
+
+def test_a_larger_input_is_shuffled_into_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr("tillwatch.session._BYTES_PER_PARTITION", 8_000)
+    foreign = spark.newSession()
+    for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        foreign.conf.set(f"spark.sql.adaptive.{key}", "1")
+    keys = foreign.range(20_000).selectExpr("id % 5000 AS key").distinct()
+    assert tasks_per_stage(foreign, lambda: materialize(keys))[-1] == 20

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.folders import Folder, OwnFolder
-from tillwatch.session import is_single_machine, workload_defaults
+from tillwatch.session import is_single_machine, partitions_for, workload_defaults
 
 _scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -68,6 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    with workload_defaults(spark):
+    with workload_defaults(spark, partitions_for(rows)):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

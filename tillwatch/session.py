@@ -19,7 +19,9 @@ _ARROW_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 102
 _DEFAULTS = {
     **_ARROW_BATCH,
     # Chunk and gold files are small: let a task take more of them.
-    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Payments take ten times their stored size once a task groups or sorts them.
+    "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
     # Splitting a chain merchant's join partition is worth an additional shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterations run the same steps over and over, which need compiling only once.

@@ -19,7 +19,7 @@ from tillwatch.operators.ordering import with_running
 from tillwatch.schemas import no_rows
 from tillwatch.sinks.stores import Store
 
-# What Spark gives one task to read.
+# What Spark by default gives one task to read.
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 _BATCHES_PER_SECTION = 100_000
