@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import SILVER, rows_of, table
 from tillwatch.errors import CheckpointLostError, MissingColumnsError
 from tillwatch.folders import Folder
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.patterns import ChildRule, DeiRule, Rules, UpgradeRule, detect
 from tillwatch.schemas import MATCH_COLUMNS, SOURCE_FIELDS, text_schema
 from tillwatch.sinks.audit_log import AuditLog
@@ -113,6 +114,19 @@ def test_only_a_small_detector_batch_looks_its_pairs_up(spark, tmp_path, bulk_sh
     assert looked_up == lookups
 
 
+def test_only_frequent_pairs_are_joined_with_the_known_findings(spark, tmp_path, monkeypatch):
+    def counting_join(left, right, *how):
+        joined.append(right.count())
+        return null_safe_join(left, right, *how)
+
+    monkeypatch.setattr("tillwatch.streaming.detection.null_safe_join", counting_join)
+    job, joined = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns=3))), []
+    rare = [("M", f"C{number}", "F", 1.0) for number in range(50)]
+    loads = [rare + [("M", "often", "F", amount)] * 3 for amount in (1.0, 99.0)]
+    assert after_each_load(job, loads, SILVER, job.findings) == [[("PatId2", "CHILD", "often", "M")], []]
+    assert joined == [1, 1]
+
+
 def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
     job, rest = UniqueSilverJob(spark, str(tmp_path)), ("x" * 3_000,) * 8
     loads = [[("1", None, *rest)] * 2, [("1", None, *rest), (None, "1", *rest), ("1", "", *rest)]]

@@ -129,7 +129,8 @@ class DetectionJob(BatchJob):
             if self.register.next_batch_no() <= step:
                 self._store_totals(lambda: self._totals_with(batch, step), step)
                 # What other rules have found can't be carried over.
-                self._store_findings(*self._check_all() if rules_changed and step else self._check_step(step), step)
+                checked = self._check_all() if rules_changed and step else self._check_step(step, only_added=True)
+                self._store_findings(*checked, step)
             self._audit_matches(self._count_matches(step), batch_no)
             self._pass_on(self._changes_since_last_batch(step), batch_no, started_at)
 
@@ -149,7 +150,7 @@ class DetectionJob(BatchJob):
         """
         if self.register.next_batch_no() <= step:
             self._store_totals(lambda: self._totals_anew(pairs, self.transform(silver), step), step)
-            self._store_findings(*self._check_step(step), step)
+            self._store_findings(*self._check_step(step, only_added=False), step)
         if not self._corrected.has_batch(step):
             self._count_matches(step)
             self._corrected.append(self.register.brought_by(step), step)
@@ -193,7 +194,7 @@ class DetectionJob(BatchJob):
         totals = self.pairs.read().where("txn_count > 0").drop("gains")
         return self.rules.matches(materialize(totals)), self.register.unmerged()
 
-    def _check_step(self, step: int) -> tuple[DataFrame, DataFrame]:
+    def _check_step(self, step: int, *, only_added: bool) -> tuple[DataFrame, DataFrame]:
         """The findings that hold among those that the step can have changed, and the register's rows for those."""
         rules, pairs, touched = self.rules, self.pairs.brought_by(step), self.merchants.keys_of(step)
         merchants = materialize(self.merchants.read(among=touched))
@@ -204,7 +205,9 @@ class DetectionJob(BatchJob):
         found = reduce(DataFrame.union, (rows.select(*MATCH_COLUMNS) for rows in matches))
 
         known = self.register.unmerged(among=touched)
-        marked = null_safe_join(known, pairs.select(*PAIR, F.lit(True).alias("is_touched")), PAIR, "left")
+        # Where counts have only grown, a pair that is still too rare has no small-payment finding to lose.
+        suspects = pairs.where(rules.child.is_frequent()) if only_added else pairs
+        marked = null_safe_join(known, _touching(suspects.select(*PAIR)), PAIR, "left")
         concerned = marked.where(F.col("is_touched") | (F.col("patternid") != rules.child.pattern_id))
         return found, concerned.drop("is_touched")
 
