@@ -127,6 +127,25 @@ def test_only_frequent_pairs_are_joined_with_the_known_findings(spark, tmp_path,
     assert joined == [1, 1]
 
 
+@pytest.mark.parametrize(("bulk_share", "is_joined"), [(0, False), (1e9, True)])
+def test_a_correction_of_many_pairs_needs_no_join(spark, tmp_path, capsys, bulk_share, is_joined):
+    job = DetectionJob(spark, str(tmp_path), Rules(child=ChildRule(min_txns=2)))
+    good = [("kept", "C", "F", 1.0), ("raised", None, "F", 1.0)] * 2 + [(None, "C", "F", 1.0)]
+    bad = [("raised", None, "M", 999.0), (None, "C", "F", 1.0), *[("gone", "C", "M", 1.0)] * 2]
+    seen = after_each_load(job, [good + bad], SILVER, lambda: job.findings().select("merchant"))
+    assert seen == [[(None,), ("gone",), ("kept",)]]
+
+    job.pairs.bulk_share = bulk_share
+    correction = table(spark, bad, SILVER), table(spark, good, SILVER), 1
+    job._totals_anew(*correction).explain()
+    assert ("Join" in capsys.readouterr().out) == is_joined
+    job.correct(*correction)
+    assert rows_of(job.findings().select("merchant")) == [("kept",), ("raised",)]
+    assert rows_of(job.pairs.keys_of(1)) == [(None, "C"), ("gone", "C"), ("raised", None)]
+    counters = [(None, 1, 0, 1), ("gone", 0, 0, 0), ("kept", 2, 0, 1), ("raised", 2, 0, 0)]
+    assert rows_of(job.merchants.read()) == counters
+
+
 def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
     job, rest = UniqueSilverJob(spark, str(tmp_path)), ("x" * 3_000,) * 8
     loads = [[("1", None, *rest)] * 2, [("1", None, *rest), (None, "1", *rest), ("1", "", *rest)]]

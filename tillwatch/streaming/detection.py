@@ -178,10 +178,12 @@ class DetectionJob(BatchJob):
         return _next_totals(_touching(added), self.pairs.unmerged(before=step, among=among), replacing=False)
 
     def _totals_anew(self, pairs: DataFrame, silver: DataFrame, step: int) -> DataFrame:
+        """Few pairs are looked up. For many, all pairs are counted in a single shuffle and the others dropped."""
         pairs = materialize(pairs.select(*PAIR).distinct())
-        rows = null_safe_join(silver, pairs, PAIR, "left_semi")
+        among = None if self.pairs.is_bulk(pairs) else pairs
+        rows = silver if among is None else null_safe_join(silver, among, PAIR, "left_semi")
         given = as_totals(rows).unionByName(_touching(pairs), allowMissingColumns=True)
-        return _next_totals(given, self.pairs.unmerged(before=step, among=pairs), replacing=True)
+        return _next_totals(given, self.pairs.unmerged(before=step, among=among), replacing=True)
 
     def _store_totals(self, derive: Callable[[], DataFrame], step: int) -> None:
         self.pairs.merge_derived(derive, step)
