@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.folders import Folder
 from tillwatch.scratch import scratch_folder
 from tillwatch.session import task_slots, workload_defaults
 from tillwatch.sinks.restore import restore_landing
@@ -32,7 +33,8 @@ class _Deliveries:
 
     def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "replay")
-        self._waiting, self._delivered = self._folder / "waiting", self._folder / "delivered"
+        # All sessions of an application share its scratch folder, but the stream must belong to the caller's.
+        self._waiting, self._delivered = self._folder / "waiting", Folder(spark, self._folder.path) / "delivered"
         self._deliveries = 0
 
     def deliver_next(self) -> bool:
@@ -48,7 +50,7 @@ class _Deliveries:
         """Deliver everything to running queries, a load per batch. Then stop them and drop the copy."""
         try:
             # A file stream lists and splits its files by the settings that the session has at each trigger.
-            with workload_defaults(self._folder.spark):
+            with workload_defaults(self.stream.sparkSession):
                 while self.deliver_next():
                     for query in queries:
                         catch_up(query)
