@@ -155,6 +155,14 @@ def test_a_payment_is_remembered_in_a_fixed_width(spark, tmp_path):
     assert [kind for _, kind in state.dtypes] == ["bigint"] * 3
 
 
+def test_only_repeated_payments_are_grouped_to_find_their_first_row(spark, tmp_path):
+    job, schema = UniqueSilverJob(spark, str(tmp_path)), f"seq_no bigint, load_no int, {text_schema(SOURCE_FIELDS)}"
+    batch = job.transform(table(spark, [(9 - n, 1, step, *[None] * 9) for n, step in enumerate("12232")], schema))
+    assert rows_of(batch.where("copies IS NOT NULL").select("copies")) == [(3,)]
+    job.process(batch, 0)
+    assert rows_of(job.table.read().select("seq_no")) == [(5,), (6,), (9,)]
+
+
 def test_a_follower_neither_lists_nor_opens_a_long_history(spark, tmp_path, monkeypatch):
     def append(batch_no: int) -> None:
         (tmp_path / "table" / "_draft").mkdir(parents=True)

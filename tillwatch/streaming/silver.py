@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.cleaning import UNUSED_FIELDS, clean
 from tillwatch.operators.findings import action_flags
 from tillwatch.schemas import PAIR, SOURCE_FIELDS
-from tillwatch.scratch import materialize
+from tillwatch.scratch import materialize, scratch_path
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.tables import BatchTable, WideningTable
 from tillwatch.streaming.job import AppendJob, BatchJob, advance_state
@@ -51,25 +51,34 @@ class UniqueSilverJob(BatchJob):
         self.table = BatchTable(spark, f"{folder}/table", self.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The batch's cleaned rows, and for each of their digests a row with the `copies` so far."""
+        """The batch's cleaned rows, and for each of their digests that has come repeatedly the `copies` so far."""
         # A hash skips nulls, so it is told where they are.
         fields = [part for name in SOURCE_FIELDS for part in (F.isnull(name), F.col(name))]
         digested = stream.withColumns({name: F.xxhash64(F.lit(seed), *fields) for seed, name in enumerate(_DIGEST)})
         rows = clean(digested).select(*_DIGEST, *self.table.schema.names)
-        return rows.unionByName(rows.groupBy(_DIGEST).agg(F.count("*").alias("copies")), allowMissingColumns=True)
+        repeated = rows.groupBy(_DIGEST).agg(F.count("*").alias("copies")).where("copies > 1")
+        return rows.unionByName(repeated, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        is_row = F.col("copies").isNull()
-        is_new = F.count_if(is_row) == F.max("copies")
-        arrival_first = F.struct(*dict.fromkeys(["load_no", "seq_no", *self.table.schema.names]))
+        if self.table.has_batch(batch_no):
+            advance_state(batch)
+            return
+        # Read in the job's own session, as a stream with state runs without adaptive execution.
+        path, names = scratch_path(self.spark, "batch"), self.table.schema.names
+        batch.write.parquet(path)
+        stored = self.spark.read.schema(batch.schema).parquet(path)
+        rows = stored.where("copies IS NULL").drop("copies")
+        repeated = materialize(stored.where("copies IS NOT NULL").select(*_DIGEST, "copies"))
+        # Most payments come once and pass as they are. Only the others are grouped to find their first row.
+        arrival_first = F.struct(*dict.fromkeys(["load_no", "seq_no", *names]))
         originals = (
-            batch.groupBy(_DIGEST)
-            .agg(F.min(F.when(is_row, arrival_first)).alias("row"), is_new.alias("is_new"))
+            rows.join(repeated, _DIGEST)
+            .groupBy(_DIGEST)
+            .agg(F.min(arrival_first).alias("row"), (F.count("*") == F.max("copies")).alias("is_new"))
             .where("is_new")
-            .select([f"row.{name}" for name in self.table.schema.names])
+            .select([f"row.{name}" for name in names])
         )
-        if not self.table.append(originals, batch_no):
-            advance_state(batch)
+        self.table.append(rows.join(repeated, _DIGEST, "left_anti").select(names).union(originals), batch_no)
 
 
 class TaggingJob(AppendJob):
