@@ -7,12 +7,16 @@ from tillwatch.operators.cleaning import UNUSED_FIELDS, clean
 from tillwatch.operators.findings import action_flags
 from tillwatch.schemas import PAIR, SOURCE_FIELDS
 from tillwatch.scratch import materialize, scratch_path
+from tillwatch.session import partitions_for
 from tillwatch.sinks.audit_log import AuditLog
 from tillwatch.sinks.tables import BatchTable, WideningTable
 from tillwatch.streaming.job import AppendJob, BatchJob, advance_state
 
 _DIGEST = ["digest_a", "digest_b"]
 
+# Where each partition of one side is at most this large, a join looks rows up in it instead of sorting both sides.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(64 * 1024 * 1024)}
+
 
 class SilverJob(BatchJob):
     """Cleans every bronze row into `table`, auditing each batch with its row count and outcome."""
@@ -82,7 +86,11 @@ class UniqueSilverJob(BatchJob):
 
 
 class TaggingJob(AppendJob):
-    """Tags each transaction with the actions that `detections` hold for its customer and merchant."""
+    """Tags each transaction with the actions that `detections` hold for its customer and merchant.
+
+    Actions that are too many to broadcast are shuffled into partitions that grow in number with `detections`.
+    A joining task holds only its share of them. The transactions pass through, however large a batch is.
+    """
 
     schema = (
         "seq_no bigint, customer string, merchant string, amount double, "
@@ -92,6 +100,7 @@ class TaggingJob(AppendJob):
     def __init__(self, spark: SparkSession, folder: str, detections: DataFrame):
         super().__init__(spark, folder)
         self.detections = detections
+        self.settings = {**_HASH_JOINS, **partitions_for(detections)}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Reduced to one row per key once, so that no batch reads the detections or multiplies a row.
