@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.findings import without_findings
 from tillwatch.schemas import FINDING, MATCH_COLUMNS, PAIR, text_schema
+from tillwatch.session import partitions_for, workload_defaults
 from tillwatch.sinks.keyed_tables import TotalsTable, UpsertTable
 from tillwatch.sinks.tables import LookupTable
 
@@ -69,5 +70,7 @@ class NewFindingsLedger:
         known = self.table.read(before=run_no).select(*FINDING)
         for table in known_elsewhere:
             known = known.union(table.select(*FINDING))
-        self.table.append(without_findings(matches, known), run_no)
+        new = without_findings(matches, known)
+        with workload_defaults(new.sparkSession, partitions_for(new)):
+            self.table.append(new, run_no)
         return self.table.batch(run_no)
